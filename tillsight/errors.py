@@ -1,17 +1,29 @@
 """Errors that tell the caller what to repair."""
 
 
-class MissingColumnsError(ValueError):
+class TillsightError(Exception):
+    """A problem with a job's inputs or settings, as opposed to a fault in Spark or the library."""
+
+
+class MissingInputError(TillsightError):
+    """The data folder lacks an input that the job needs."""
+
+
+class MissingColumnsError(TillsightError):
     """An input lacks columns that the job needs."""
 
 
-class MissingOutputError(FileNotFoundError):
+class MissingOutputError(TillsightError):
     """A stored table is absent, or was not written to the end."""
 
 
-class IncompleteGridError(ValueError):
+class MissingSharedFolderError(TillsightError):
+    """A cluster names no folder for intermediate results."""
+
+
+class IncompleteGridError(TillsightError):
     """A segment or action grid leaves a cell without a name."""
 
 
-class UntrainableError(ValueError):
+class UntrainableError(TillsightError):
     """The training rows cannot carry a classifier."""

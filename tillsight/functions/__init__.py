@@ -1,5 +1,7 @@
 """Column expressions shared by the operators. All of them stay inside the JVM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,18 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names in backticks, for names from the data that may hold dots or spaces."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the keywords' names."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column, under its own name."""
+    return named(**{name: f"sum({name})" for name in names})

@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillsight.functions import ColumnOrName, column
+from tillsight.functions.literals import literal
 
 
 def moment(value: datetime | None) -> Column:
     """A zone-less timestamp literal; ``lit`` would tie the value to the machine's zone."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.expr(literal(value) if value else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def days(count: int | Column) -> Column:
@@ -25,7 +26,7 @@ def whole_days(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def day(time: ColumnOrName) -> Column:
     """The calendar date of a time."""
-    return column(time).cast("date")
+    return F.to_date(time)
 
 
 def month_end(time: ColumnOrName) -> Column:

@@ -1,19 +1,22 @@
 """A table that holds every invoice line once, however often and however late it is delivered."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import moment, month_end
+from tillsight.functions import named
+from tillsight.functions.literals import is_among, literal
+from tillsight.functions.times import month_end
 from tillsight.operators.skew import is_small
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
 from tillsight.sources.scratch import cached
 
+# Keeps a small delivery from being written as many tiny files.
+_LINES_PER_WRITER = 50_000
+
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
     """The rows whose ``key``, null equal to null, is not among the ``known`` rows.
@@ -22,14 +25,13 @@ def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str], at_most:
     number ``at_most`` few enough, their hashes are broadcast first, to drop nearly all known rows
     at the scan. The real comparison follows, so a collision of hashes costs nothing.
     """
-    known = known.select(*key)
     if is_small(at_most):
-        digest = F.xxhash64(*key).alias("_digest")
-        wanted = F.broadcast(rows.select(digest))
-        known = known.select(*key, digest).join(wanted, "_digest", "left_semi")
-    known = known.select(*[F.col(name).alias(f"_known_{name}") for name in key]).distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key]
-    return rows.join(known, same, "left_anti")
+        digest = f"xxhash64({', '.join(key)})"
+        wanted = F.broadcast(rows.selectExpr(f"{digest} AS _digest"))
+        known = known.join(wanted, F.expr(f"{digest} = _digest"), "left_semi")
+    known = known.selectExpr(*[f"{name} AS _known_{name}" for name in key]).distinct()
+    same = " AND ".join(f"{name} <=> _known_{name}" for name in key)
+    return rows.join(known, F.expr(same), "left_anti")
 
 
 class LineTable(BatchTable):
@@ -61,17 +63,13 @@ class LineTable(BatchTable):
         if self.has(batch):
             return
         with cached(lines):
-            months = lines.groupBy(month_end("invoice_ts"))
-            spans = months.agg(F.min("invoice_ts"), F.max("invoice_ts"), F.count("*")).collect()
-            in_spans = reduce(
-                operator.or_,
-                (F.col("invoice_ts").between(moment(a), moment(b)) for _, a, b, _ in spans),
-                F.lit(False),
+            months = lines.groupBy(month_end("invoice_ts").alias("month_end")).agg(
+                *named(first="min(invoice_ts)", last="max(invoice_ts)", lines="count(*)")
             )
-            stored = self.stored().where(F.col("month_end").isin([span[0] for span in spans]))
-            known = self._with_ledger(stored).where(in_spans)
-            count = sum(span[3] for span in spans)
-            self._append_by_month(batch, absent_from(lines, known, LINE_COLUMNS, count))
+            spans = months.collect()
+            count = sum(span.lines for span in spans)
+            absent = absent_from(lines, self._known_during(spans), LINE_COLUMNS, count)
+            self._append_by_month(batch, absent.coalesce(count // _LINES_PER_WRITER + 1))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The stored lines, or those that the given batches added."""
@@ -81,6 +79,12 @@ class LineTable(BatchTable):
         """The lines of earlier batches and of the ledger; the ledger's may repeat."""
         return self._with_ledger(self.stored([n for n in self.batches() if n < batch]))
 
+    def _known_during(self, spans: Sequence[Row]) -> DataFrame:
+        """The months skip folders, and their time spans skip row groups, also in the ledger."""
+        stored = self.stored().where(is_among("month_end", (span.month_end for span in spans)))
+        during = (f"invoice_ts BETWEEN {literal(s.first)} AND {literal(s.last)}" for s in spans)
+        return self._with_ledger(stored).where(" OR ".join(during) or "false")
+
     def _with_ledger(self, stored: DataFrame) -> DataFrame:
         lines = stored.select(*LINE_COLUMNS)
         return lines if self.ledger is None else lines.union(self.ledger.select(*LINE_COLUMNS))

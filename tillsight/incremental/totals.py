@@ -16,6 +16,7 @@ _TOTALS = (
     "customer_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_invoices bigint, "
     f"n_cancelled bigint, n_lines bigint, net_quantity bigint, net_spend {MONEY}"
 )
+_COUNTS = ("n_invoices", "n_cancelled", "n_unique_products")
 
 
 class CustomerTotals:
@@ -54,8 +55,10 @@ class CustomerTotals:
         """Take in a delivery of raw lines, and finish any earlier one that was interrupted."""
         self.added.insert_absent(clean_lines(raw, self.settings))
         for batch in self.table.lagging_behind(self.added):
-            extremes = {"first_ts": F.min, "last_ts": F.max}
-            self.table.accumulate(batch, self._additions(batch), extremes)
+            lines = self.added.read([batch])
+            additions = self._amounts(lines).unionByName(self._new_values(lines, batch))
+            customers = lines.select("customer_id")
+            self.table.accumulate(batch, additions, customers, first_ts="min", last_ts="max")
 
     def at_start(self) -> DataFrame:
         """The totals over the ledger alone."""
@@ -69,30 +72,32 @@ class CustomerTotals:
         counts = products.agg(F.count("*").alias("n_unique_products"))
         return totals.join(counts, "customer_id", "left").fillna({"n_unique_products": 0})
 
-    def _additions(self, batch: int) -> DataFrame:
-        """What a batch of added lines adds to each of its customers' totals."""
-        lines = self.added.read([batch])
+    def _amounts(self, lines: DataFrame) -> DataFrame:
+        """What each added line adds to its customer's times and sums."""
+        zeros = [f"0 AS {name}" for name in _COUNTS]
+        return line_activity(lines).selectExpr(
+            "customer_id", "invoice_ts AS first_ts", "invoice_ts AS last_ts", *zeros, *AMOUNTS
+        )
+
+    def _new_values(self, lines: DataFrame, batch: int) -> DataFrame:
+        """What each invoice and product that is new to its customer adds to their counts."""
         counted = self._counted_values(lines).distinct()
         known = self._counted_values(self.added.known_before(batch))
         new = absent_from(counted, known, counted.columns, at_most=2 * lines.count())
-        counts = new.select(
+        return new.withColumn("n_cancelled", is_cancellation().cast("int")).selectExpr(
             "customer_id",
-            F.col("invoice").isNotNull().cast("int").alias("n_invoices"),
-            is_cancellation().cast("int").alias("n_cancelled"),
-            F.col("stock_code").isNotNull().cast("int").alias("n_unique_products"),
-        )
-        both = line_activity(lines).unionByName(counts, allowMissingColumns=True)
-        return both.groupBy("customer_id").agg(
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-            *[F.sum(F.zeroifnull(name)).alias(name) for name in (*counts.columns[1:], *AMOUNTS)],
+            "NULL AS first_ts",
+            "NULL AS last_ts",
+            "int(invoice IS NOT NULL) AS n_invoices",
+            "n_cancelled",
+            "int(stock_code IS NOT NULL) AS n_unique_products",
+            *[f"0 AS {name}" for name in AMOUNTS],
         )
 
     def _counted_values(self, lines: DataFrame) -> DataFrame:
         """Each line's invoice and, if products are counted, its stock code, in separate rows."""
-        nothing = F.lit(None).cast("string")
-        values = [F.col("invoice"), nothing]
         if self.count_products:
-            values += [nothing, F.col("stock_code")]
-        rows = F.stack(F.lit(len(values) // 2), *values).alias("invoice", "stock_code")
-        return lines.select("customer_id", rows)
+            values = ["stack(2, invoice, NULL, NULL, stock_code) AS (invoice, stock_code)"]
+        else:
+            values = ["invoice", "string(NULL) AS stock_code"]
+        return lines.selectExpr("customer_id", *values)

@@ -7,10 +7,12 @@ arguments are keywords with defaults: ``settings``, and ``output_dir`` if the jo
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillsight.functions import quoted
+
 Job = Callable[..., DataFrame]
 
 
@@ -18,10 +20,14 @@ def job(function: Job) -> Job:
     """Mark a job. Money is exact in its work and its stored tables, and a double in its result."""
 
     @wraps(function)
-    def run(*args, **options) -> DataFrame:
-        result = function(*args, **options)
-        money = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
-        return result.withColumns({name: F.col(name).cast("double") for name in money})
+    def run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+        return money_as_double(function(spark, str(data_dir), **options))
 
     run.is_job = True
     return run
+
+
+def money_as_double(rows: DataFrame) -> DataFrame:
+    """The rows with every decimal column as a double."""
+    money = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({n: F.expr(f"double({q})") for n, q in zip(money, quoted(money))})

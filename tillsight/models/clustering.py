@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.literals import array_of, literal
 from tillsight.models.layout import ready_for_fitting
 from tillsight.operators.ranking import bucket_between, quantile_borders
 from tillsight.operators.spines import fill_spine
@@ -92,7 +93,7 @@ def nearest(centres: Centres) -> Column:
     numbers = sorted(centres)
     distances = F.array(*[_squared_distance(centres[number]) for number in numbers])
     position = F.array_position(distances, F.array_min(distances))
-    return F.element_at(F.lit(numbers), position.cast("int"))
+    return F.element_at(array_of(numbers), position.cast("int"))
 
 
 def clusters_from_spend(metrics: DataFrame, k: int, max_passes: int = 20) -> DataFrame:
@@ -102,7 +103,7 @@ def clusters_from_spend(metrics: DataFrame, k: int, max_passes: int = 20) -> Dat
     means imply that nobody moves any more.
     """
     borders = quantile_borders(metrics, ["monetary"], k)["monetary"]
-    band = bucket_between(F.col("monetary"), borders) - 1
+    band = bucket_between("monetary", borders) - 1
     points = with_axes(metrics).select("customer_id", *AXES, band.alias("cluster"))
 
     with cached(points):
@@ -126,7 +127,7 @@ def segment_crosstab(clustered: DataFrame) -> DataFrame:
     counts = materialize(counts)
     clusters = counts.agg(F.collect_set("cluster")).first()[0]
     sizes = counts.groupBy("segment").agg(F.sum("customers").alias("segment_customers"))
-    spine = sizes.withColumn("cluster", F.explode(F.lit(clusters).cast("array<int>")))
+    spine = sizes.withColumn("cluster", F.explode(array_of(clusters).cast("array<int>")))
     cells = fill_spine(spine, counts, zeros=["customers"])
     return cells.select("cluster", "segment", "customers", "segment_customers")
 
@@ -143,5 +144,5 @@ def _means(assigned: DataFrame) -> Centres:
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
-    offsets = [f"({axis} - {value!r}D)" for axis, value in zip(AXES, centre)]
+    offsets = [f"({axis} - {literal(value)})" for axis, value in zip(AXES, centre)]
     return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))

@@ -1,5 +1,6 @@
 """A train/test split with exact sizes that keeps the share of churners equal on both sides."""
 
+from collections.abc import Mapping
 from fractions import Fraction
 from math import ceil
 
@@ -7,27 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.churn import LABEL
-from tillsight.operators.ranking import with_rank
+from tillsight.operators.ranking import Border, bucket_between, rows_at_ranks
 from tillsight.settings import DEFAULTS, Settings
 
 TRAIN, TEST = "train", "test"
 
 
 def with_side(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``side``.
+    """Add ``side`` to a stored table of labelled customers.
 
     Each class is ordered by a seeded hash of the customer id, and its first customers fill its
     quota of the test side. Unlike ``sampleBy``, that depends on neither chance nor partitioning.
     """
-    drawn = labelled.withColumn("_draw", F.xxhash64(F.lit(settings.seed), "customer_id"))
-    ranked = with_rank(drawn, ["_draw", "customer_id"], within=[LABEL], few_groups=True)
-    size, churned = ranked.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-
-    test_size = ceil(Fraction(size * settings.test_percent, 100))
-    test_churned = round(Fraction(test_size * churned, size or 1))
-    quota = F.when(F.col(LABEL) == 1, test_churned).otherwise(test_size - test_churned)
-    side = F.when(F.col("rank") <= quota, TEST).otherwise(TRAIN)
-    return ranked.select(*labelled.columns, side.alias("side"))
+
+    def quotas(sizes: Mapping[tuple, int]) -> dict[tuple, list[int]]:
+        customers = sum(sizes.values())
+        tested = ceil(Fraction(customers * settings.test_percent, 100))
+        churners = round(Fraction(tested * sizes.get((1,), 0), customers or 1))
+        return {(label,): [n] for label, n in enumerate([tested - churners, churners]) if n}
+
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(settings.seed), "customer_id"))
+    order = ["draw", "customer_id"]
+    last_tested = rows_at_ranks(drawn.select(LABEL, *order), order, [LABEL], quotas)
+
+    is_tested = F.lit(False)
+    for (label,), (last,) in last_tested.items():
+        in_quota = bucket_between("draw", [Border(last.draw, last.customer_id)]) == 1
+        is_tested |= (F.col(LABEL) == label) & in_quota
+    return drawn.withColumn("side", F.when(is_tested, TEST).otherwise(TRAIN)).drop("draw")
 
 
 def side_of(split: DataFrame, side: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import IncompleteGridError
 from tillsight.functions import display
+from tillsight.functions.literals import array_of
 from tillsight.functions.numbers import rounded_mean
 from tillsight.operators.ranking import bucket_between, quantile_borders
 from tillsight.operators.spines import fill_spine
@@ -19,7 +20,7 @@ ACTION_COLUMNS = ("churn_probability", "risk_tier", "value_tier", "recommended_a
 
 def tier_name(bucket: Column) -> Column:
     """The name of tier 1, 2 or 3."""
-    return F.element_at(F.lit(list(TIERS)), bucket)
+    return F.element_at(array_of(TIERS), bucket)
 
 
 def check_action_grid(grid: Mapping[str, Sequence[str]]) -> None:
@@ -38,8 +39,8 @@ def with_actions(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     check_action_grid(settings.action_grid)
     measures = ("churn_probability", "historical_clv")
     borders = quantile_borders(scored, measures, len(TIERS))
-    risk, value = (bucket_between(F.col(name), borders[name]) for name in measures)
-    actions = F.lit([action for tier in TIERS for action in settings.action_grid[tier]])
+    risk, value = (bucket_between(name, borders[name]) for name in measures)
+    actions = array_of(action for tier in TIERS for action in settings.action_grid[tier])
     return scored.withColumns(
         {
             "risk_tier": tier_name(risk),

@@ -5,13 +5,14 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import quoted, sums
 from tillsight.functions.numbers import ratio, total
 from tillsight.functions.times import month_end
 from tillsight.operators import cohorts
 from tillsight.operators.cleaning import is_anonymous, is_priced, is_product, line_total
 from tillsight.operators.skew import per_customer
 from tillsight.operators.spines import fill_labels, fill_spine, month_spine
-from tillsight.operators.totals import ACTIVITY_KEY, AMOUNTS, customer_totals, sums
+from tillsight.operators.totals import ACTIVITY_KEY, AMOUNTS, customer_totals
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.schemas import MONEY
 from tillsight.sources.scratch import materialize
@@ -60,7 +61,7 @@ def activity_by_fate(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         )
 
     def known(lines: DataFrame) -> DataFrame:
-        counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("_count"))
+        counted = lines.groupBy(*quoted(lines.columns)).agg(F.count("*").alias("_count"))
         shares = F.stack(
             F.lit(2),
             *(first_copy_fate(settings), F.lit(1).cast("long")),

@@ -58,7 +58,8 @@ def _purchases_by_date(purchases: DataFrame, cancelled: DataFrame) -> DataFrame:
         .groupBy(*_PRODUCT, "date")
         .agg(F.max("purchase").alias("purchase"))
     )
-    earlier = Window.partitionBy(*_PRODUCT).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(*_PRODUCT).orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     return dated.unionByName(closing.withColumn("purchase", F.max("purchase").over(earlier)))
 
 

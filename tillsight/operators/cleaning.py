@@ -6,35 +6,36 @@ Text is compared exactly throughout: ``m`` and ``POST `` are products, ``c123``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.literals import is_among
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.ledger import require_columns
 from tillsight.sources.schemas import LINE_COLUMNS
-from tillsight.sources.tables import require_columns
 
 
 def is_anonymous() -> Column:
     """The line belongs to no known customer."""
-    return F.col("customer_id").isNull()
+    return F.expr("customer_id IS NULL")
 
 
 def is_priced() -> Column:
     """The line has a price above 0. Never null."""
-    return F.col("price").isNotNull() & (F.col("price") > 0)
+    return F.expr("price IS NOT NULL AND price > 0")
 
 
 def is_product(settings: Settings = DEFAULTS) -> Column:
     """The line is not a fee or adjustment. A missing stock code counts as a product."""
-    code = F.col("stock_code")
-    return code.isNull() | ~code.isin(list(settings.non_product_codes))
+    is_fee = is_among("stock_code", settings.non_product_codes)
+    return F.expr(f"stock_code IS NULL OR NOT {is_fee}")
 
 
 def is_cancellation() -> Column:
     """The invoice number starts with a capital C. Never null."""
-    return F.coalesce(F.col("invoice").startswith("C"), F.lit(False))
+    return F.expr("coalesce(startswith(invoice, 'C'), false)")
 
 
 def line_total() -> Column:
     """The line's exact, signed value."""
-    return F.col("quantity") * F.col("price")
+    return F.expr("quantity * price")
 
 
 def usable_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import quoted
+from tillsight.functions.literals import literal
 from tillsight.functions.numbers import ratio
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.skew import per_customer
@@ -24,12 +26,12 @@ NO_COHORT = "none"
 
 def is_wholesale(settings: Settings = DEFAULTS) -> Column:
     """On totals: the customer's net units exceed the threshold times their invoices."""
-    return F.col("net_quantity") > F.col("n_invoices") * settings.wholesale_units
+    return F.expr(f"net_quantity > n_invoices * {literal(settings.wholesale_units)}")
 
 
 def is_negative_spend() -> Column:
     """On totals: the customer got back more than they paid."""
-    return F.col("net_spend") < 0
+    return F.expr("net_spend < 0")
 
 
 def cohort(settings: Settings = DEFAULTS) -> Column:
@@ -63,7 +65,7 @@ def cohort_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         cleaned = clean_lines(lines, settings)
         cohorts = line_totals(cleaned).select("customer_id", cohort(settings).alias("cohort"))
         labelled = cleaned.join(cohorts.hint(join_hint), "customer_id")
-        return labelled.select(*cleaned.columns, "cohort")
+        return labelled.select(*quoted(cleaned.columns), "cohort")
 
     return per_customer(
         raw, partial(label, join_hint="shuffle_hash"), partial(label, join_hint="broadcast")

@@ -134,4 +134,5 @@ def _from_the_top(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     scores = scored.groupBy(*by, "score").agg(
         F.count("*").alias("customers"), F.sum(LABEL).alias("churned")
     )
-    return with_running_sums(scores, [F.desc("score")], ["customers", "churned"], within=by)
+    scores = scores.withColumn("descending", -F.col("score"))
+    return with_running_sums(scores, ["descending"], ["customers", "churned"], within=by)

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import sums
 from tillsight.functions.numbers import ratio, total
 from tillsight.functions.times import day, month_end, whole_days
 from tillsight.operators.rfm import ALL_SEGMENTS, with_overall_segment
 from tillsight.operators.spines import fill_labels, fill_spine
-from tillsight.operators.totals import first_seen, sums
+from tillsight.operators.totals import first_seen
 from tillsight.sources.tables import constant_table
 
 GAP_PERCENTS = (50, 75, 90)

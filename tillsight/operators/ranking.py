@@ -2,59 +2,53 @@
 
 Rows are range-partitioned into ordered slices and stored, which freezes the sampled slice
 borders. A row's position is then its position in its slice plus the size of the slices before.
-Only that summary, a row per slice and group, meets a window over a whole group.
+Only that summary, a row per slice and group, is ever seen in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.functions import ColumnOrName
-from tillsight.functions.numbers import quotient
+from tillsight.functions import ColumnOrName, named, sums
+from tillsight.functions.literals import is_among, literal
 from tillsight.sources.scratch import materialize
 
-# The highest pair of value and customer id that still belongs to a bucket.
-Border = tuple[Column, Column]
+
+class Border(NamedTuple):
+    """The last customer of a bucket."""
+
+    value: int | float | Decimal
+    customer_id: int
+
+
+# The borders between the buckets of each measure, ascending.
+Borders = Mapping[str, Sequence[Border | str]]
 
 
 def with_rank(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    within: Sequence[str] = (),
-    few_groups: bool = False,
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``rank`` from 1 in its group, and the ``group_size``.
 
-    ``order`` must be unique within a group. Pass ``few_groups`` if the number of groups is
-    bounded whatever the data; the slice summary is then broadcast without waiting for its size.
+    ``order`` must be unique within a group.
     """
-    keys = [*within, *order]
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    sliced = materialize(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
-    slices = sliced.groupBy("_slice", *within).agg(
-        F.count("*").alias("_size"), F.min("_row").alias("_first_row")
-    )
+    ordered, slices = _sorted_slices(rows, order, within)
     before, overall = _across_slices("_size", within)
     offsets = slices.select(
-        "_slice",
-        *within,
-        (before + 1 - F.col("_first_row")).alias("_offset"),
-        overall.alias("group_size"),
+        "_slice", *within, *named(_offset=f"{before} + 1 - _first_row", group_size=overall)
     )
-    if few_groups or not within:
-        offsets = F.broadcast(offsets)
-    return sliced.join(offsets, ["_slice", *within], "left").select(
-        *rows.columns, (F.col("_row") + F.col("_offset")).alias("rank"), "group_size"
+    return _join_offsets(ordered, offsets, within).selectExpr(
+        *rows.columns, "_row + _offset AS rank", "group_size"
     )
 
 
 def with_running_sums(
-    rows: DataFrame, order: Sequence[ColumnOrName], summed: Sequence[str], within: Sequence[str]
+    rows: DataFrame, order: Sequence[str], summed: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<name>`` up to each row and the group's ``total_<name>`` for ``summed``.
 
@@ -63,15 +57,47 @@ def with_running_sums(
     ordered = rows.repartitionByRange(*within, *order)
     sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
     keys = ["_slice", *within]
-    offsets = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in summed])
-    in_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    results = []
+    in_slice = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    offsets, results = [], []
     for name in summed:
         before, overall = _across_slices(name, within)
-        offsets = offsets.withColumns({f"_before_{name}": before, f"total_{name}": overall})
-        running = F.col(f"_before_{name}") + F.sum(name).over(in_slice)
-        results += [running.alias(f"running_{name}"), f"total_{name}"]
-    return sliced.join(offsets.drop(*summed), keys, "left").select(*rows.columns, *results)
+        offsets += [f"{before} AS _before_{name}", f"{overall} AS total_{name}"]
+        results += [
+            f"_before_{name} + sum({name}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) "
+            f"AS running_{name}",
+            f"total_{name}",
+        ]
+    slices = sliced.groupBy(*keys).agg(*sums(*summed)).selectExpr(*keys, *offsets)
+    return _join_offsets(sliced, slices, within).selectExpr(*rows.columns, *results)
+
+
+def rows_at_ranks(
+    rows: DataFrame,
+    order: Sequence[str],
+    within: Sequence[str],
+    choose: Callable[[Mapping[tuple, int]], Mapping[tuple, Sequence[int]]],
+) -> dict[tuple, list[Row]]:
+    """Fetch the few rows at chosen ranks of each group. The number of groups must be bounded.
+
+    ``choose`` gets the size of every group and answers with the ranks, from 1, wanted of each.
+    """
+    ordered, summary = _sorted_slices(rows, order, within)
+    slices = defaultdict(list)
+    for _, *group, size, first_row in sorted(summary.collect()):
+        slices[tuple(group)].append(range(first_row, first_row + size))
+
+    def row_id(group: tuple, rank: int) -> int:
+        for ids in slices[group]:
+            if rank <= len(ids):
+                return ids[rank - 1]
+            rank -= len(ids)
+        raise IndexError(f"A rank lies beyond the end of the group {group}")
+
+    ranks = choose({group: sum(map(len, parts)) for group, parts in slices.items()})
+    wanted = {group: [row_id(group, rank) for rank in ranks[group]] for group in ranks}
+    fetched = ordered.where(is_among("_row", chain(*wanted.values()))).collect()
+    found = {row["_row"]: row for row in fetched}
+    return {group: [found[row] for row in ids] for group, ids in wanted.items()}
 
 
 def rank_bucket(buckets: int) -> Column:
@@ -80,79 +106,83 @@ def rank_bucket(buckets: int) -> Column:
     Buckets are closed on the right and cut at interpolated quantiles of the ranks. ``ntile``
     differs: it deals seven rows into five buckets as 1 1 2 2 3 4 5, and this as 1 1 2 3 4 5 5.
     """
-    steps = F.greatest(F.col("group_size") - 1, F.lit(1))
-    rounded_up = quotient((F.col("rank") - 1) * buckets + steps - 1, steps)
-    return F.greatest(rounded_up, F.lit(1)).cast("int")
+    rounded_up = f"((rank - 1) * {buckets} + group_size - 2) DIV (group_size - 1)"
+    return F.expr(f"int(if(rank = 1, 1, {rounded_up}))")
 
 
-def bucket_between(value: Column, borders: Sequence[Border], split_ties: bool = True) -> Column:
-    """A customer's bucket, given the borders between the buckets.
+def bucket_between(
+    measure: str, borders: Sequence[Border | str], split_ties: bool = True
+) -> Column:
+    """A customer's bucket by the column ``measure``, given the borders between the buckets.
 
+    A border that differs from row to row is given as SQL for a struct with a border's fields.
     Equal values are told apart by customer id, or else all get the lowest bucket among them.
     """
-    bucket = F.lit(1)
-    for border, customer in borders:
-        above = value > border
-        if split_ties:
-            above |= (value == border) & (F.col("customer_id") > customer)
-        bucket += above.cast("int")
-    return bucket
-
-
-def quantile_borders(
-    customers: DataFrame, measures: Sequence[str], buckets: int
-) -> Mapping[str, Sequence[Border]]:
+    steps = ["1"]
+    for border in borders:
+        if isinstance(border, Border):
+            value, customer = map(literal, border)
+        else:
+            value, customer = (f"{border}.{field}" for field in Border._fields)
+        tie_break = f" OR {measure} = {value} AND customer_id > {customer}" if split_ties else ""
+        steps.append(f"int({measure} > {value}{tie_break})")
+    return F.expr(" + ".join(steps))
+
+
+def quantile_borders(customers: DataFrame, measures: Sequence[str], buckets: int) -> Borders:
     """For each measure, the exact borders at which ``bucket_between`` equals ``rank_bucket``.
 
     All measures share one narrow sort, and the customer table itself is not shuffled.
     """
-    borders = {name: [] for name in measures}
-    for row in _border_rows(customers, measures, buckets, within=()).collect():
-        name = measures[row.measure]
-        borders[name].append((F.lit(row[name]), F.lit(row.customer_id)))
-    return borders
-
+    no_customers = {name: [] for name in measures}
+    return grouped_borders(customers, measures, buckets, within=()).get((), no_customers)
 
-def with_period_borders(
-    customers: DataFrame, measures: Sequence[str], buckets: int, period: str
-) -> tuple[DataFrame, Mapping[str, Sequence[Border]]]:
-    """``quantile_borders`` within each calendar ``period``.
 
-    Returns the table with helper columns, and borders that refer to them. One row per period is
-    broadcast.
-    """
-    columns, borders = [], {name: [] for name in measures}
-    for measure, name in enumerate(measures):
-        for number in range(1, buckets):
-            helper = f"_{name}_border_{number}"
-            wanted = (F.col("measure") == measure) & (F.col("border") == number)
-            columns.append(F.max(F.when(wanted, F.struct(name, "customer_id"))).alias(helper))
-            borders[name].append((F.col(helper)[name], F.col(helper)["customer_id"]))
-    per_period = _border_rows(customers, measures, buckets, [period]).groupBy(period).agg(*columns)
-    return customers.join(F.broadcast(materialize(per_period)), period), borders
-
-
-def _border_rows(
+def grouped_borders(
     customers: DataFrame, measures: Sequence[str], buckets: int, within: Sequence[str]
-) -> DataFrame:
-    """The last customer of each bucket but the top one, by ``measure`` and ``border`` number."""
-    stacked = customers.withColumn("measure", F.explode(F.lit(list(range(len(measures))))))
-    # Each measure keeps a column of its own, and so its exact type.
-    values = [F.when(F.col("measure") == i, F.col(m)).alias(m) for i, m in enumerate(measures)]
-    ranked = with_rank(
-        stacked.select(*within, "measure", *values, "customer_id"),
-        order=[*measures, "customer_id"],
-        within=[*within, "measure"],
-        few_groups=True,
-    )
-    numbered = ranked.withColumn("border", F.explode(F.lit(list(range(1, buckets)))))
-    last_rank = quotient(F.col("border") * (F.col("group_size") - 1), buckets) + 1
-    return numbered.where(F.col("rank") == last_rank)
+) -> dict[tuple, Borders]:
+    """``quantile_borders`` for each of a bounded number of groups, such as months."""
+
+    def last_ranks(sizes: Mapping[tuple, int]) -> dict[tuple, list[int]]:
+        return {group: border_ranks(size, buckets) for group, size in sizes.items()}
+
+    # A row per customer and measure. Each measure keeps a column of its own, and so its type.
+    stacked = customers.withColumn("measure", F.expr(f"explode(sequence(0, {len(measures) - 1}))"))
+    values = [f"if(measure = {i}, {name}, NULL) AS {name}" for i, name in enumerate(measures)]
+    stacked = stacked.selectExpr(*within, "measure", *values, "customer_id")
+    found = rows_at_ranks(stacked, [*measures, "customer_id"], [*within, "measure"], last_ranks)
+
+    borders = defaultdict(dict)
+    for (*group, measure), rows in found.items():
+        name = measures[measure]
+        borders[tuple(group)][name] = [Border(row[name], row.customer_id) for row in rows]
+    return dict(borders)
 
 
-def _across_slices(name: str, within: Sequence[str]) -> tuple[Column, Column]:
+def border_ranks(size: int, buckets: int) -> list[int]:
+    """The last rank of each bucket but the top one, among ``size`` rows."""
+    return [number * (size - 1) // buckets + 1 for number in range(1, buckets)]
+
+
+def _sorted_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with a ``_row`` id that counts up within a ``_slice``, and their summary."""
+    keys = [*within, *order]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ids = named(_slice="spark_partition_id()", _row="monotonically_increasing_id()")
+    ordered = materialize(ordered.select("*", *ids))
+    summary = named(_size="count(*)", _first_row="min(_row)")
+    return ordered, ordered.groupBy("_slice", *within).agg(*summary)
+
+
+def _across_slices(name: str, within: Sequence[str]) -> tuple[str, str]:
     """On a slice summary: a column's sum over the group's earlier slices, and over all of them."""
-    in_order = Window.partitionBy(*within).orderBy("_slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.coalesce(F.sum(name).over(earlier), F.lit(0)), F.sum(name).over(every)
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    frame = f"sum({name}) OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"coalesce({frame} 1 PRECEDING), 0)", f"{frame} UNBOUNDED FOLLOWING)"
+
+
+def _join_offsets(sliced: DataFrame, offsets: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Without groups there is one offset per partition; with them, Spark goes by their size."""
+    return sliced.join(offsets if within else F.broadcast(offsets), ["_slice", *within], "left")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.errors import IncompleteGridError
+from tillsight.functions.literals import array_of
 from tillsight.functions.numbers import rounded_mean
 from tillsight.functions.times import whole_days
-from tillsight.operators.ranking import Border, bucket_between, quantile_borders
+from tillsight.operators.ranking import Borders, bucket_between, quantile_borders
 from tillsight.operators.skew import broadcast_if_small
 from tillsight.settings import DEFAULTS, Settings
 
@@ -32,9 +33,7 @@ def with_metrics(totals: DataFrame, as_of: Column) -> DataFrame:
 
 
 def with_segments(
-    metrics: DataFrame,
-    settings: Settings = DEFAULTS,
-    borders: Mapping[str, Sequence[Border]] | None = None,
+    metrics: DataFrame, settings: Settings = DEFAULTS, borders: Borders | None = None
 ) -> DataFrame:
     """Add the scores from 1 to 5 and the segment, by the table's own quintiles or given borders.
 
@@ -44,15 +43,15 @@ def with_segments(
     segment = _segment(settings.segment_grid)
     if borders is None:
         borders = quantile_borders(metrics, MEASURES, len(SCORES))
-    staleness = bucket_between(F.col("recency"), borders["recency"], split_ties=False)
+    staleness = bucket_between("recency", borders["recency"], split_ties=False)
     scored = metrics.withColumns(
         {
             "r_score": len(SCORES) + 1 - staleness,
-            "f_score": bucket_between(F.col("frequency"), borders["frequency"]),
-            "m_score": bucket_between(F.col("monetary"), borders["monetary"]),
+            "f_score": bucket_between("frequency", borders["frequency"]),
+            "m_score": bucket_between("monetary", borders["monetary"]),
         }
     )
-    merged = F.rint((F.col("f_score") + F.col("m_score")) / 2).cast("int")
+    merged = F.expr("int(rint((f_score + m_score) / 2))")
     return scored.withColumn("fm_score", merged).withColumn("segment", segment)
 
 
@@ -61,7 +60,7 @@ def house_segments(scored: DataFrame, grids: DataFrame) -> DataFrame:
 
     Each rule set is completed to all 25 cells first, so customers reach it by an equi-join.
     """
-    scores = F.explode(F.lit(list(SCORES)))
+    scores = F.explode(array_of(SCORES))
     cells = grids.select("grid").distinct().withColumn("r_score", scores)
     cells = cells.withColumn("fm_score", scores)
     named = cells.join(grids, cells.columns, "left").fillna({"segment": UNCLASSIFIED})
@@ -98,5 +97,5 @@ def _segment(grid: Mapping[int, Sequence[str]]) -> Column:
             raise IncompleteGridError(
                 f"The segment grid would leave customers with recency score {score} unclassified"
             )
-    names = F.lit([name for score in SCORES for name in grid[score]])
-    return F.element_at(names, (F.col("r_score") - 1) * len(SCORES) + F.col("fm_score"))
+    names = array_of(name for score in SCORES for name in grid[score])
+    return F.element_at(names, F.expr(f"(r_score - 1) * {len(SCORES)} + fm_score"))

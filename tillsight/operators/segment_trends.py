@@ -1,5 +1,9 @@
 """Segments over time: month-end snapshots, dated versions, migration and what followed."""
 
+from collections.abc import Iterable
+from datetime import datetime
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +11,21 @@ from tillsight.functions.numbers import ratio
 from tillsight.functions.times import days, month_number, numbered_month_end
 from tillsight.operators import rfm
 from tillsight.operators.churn import LABEL
-from tillsight.operators.ranking import with_period_borders
+from tillsight.operators.ranking import grouped_borders
 from tillsight.operators.totals import carry_forward, running_totals
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.schemas import MONEY
 from tillsight.sources.scratch import materialize
+from tillsight.sources.tables import constant_table
 
 NOT_YET_SEEN = "Not Yet Seen"
 
+_BORDERS = (
+    "recency_borders array<struct<value: bigint, customer_id: bigint>>, "
+    "frequency_borders array<struct<value: bigint, customer_id: bigint>>, "
+    f"monetary_borders array<struct<value: {MONEY}, customer_id: bigint>>"
+)
+
 
 def monthly_snapshots(activity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scores and segment of every customer seen so far, as of each ``month_end``.
@@ -22,15 +34,27 @@ def monthly_snapshots(activity: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """
     running = running_totals(activity, month_number)
     running = materialize(running.drop("first_ts", "n_cancelled", "n_lines", "net_quantity"))
-    standing = carry_forward(running, last_period=running.agg(F.max("period")).first()[0] or 0)
-
-    latest = materialize(standing.groupBy("period").agg(F.max("last_ts").alias("latest")))
-    dated = standing.join(F.broadcast(latest), "period")
-    metrics = rfm.with_metrics(dated, F.col("latest") + days(1))
-    metrics, borders = with_period_borders(metrics, rfm.MEASURES, len(rfm.SCORES), "period")
-    return rfm.with_segments(metrics, settings, borders).select(
-        numbered_month_end("period").alias("month_end"), *rfm.RFM_COLUMNS
-    )
+    latest = dict(running.groupBy("period").agg(F.max("last_ts")).collect())
+    months = range(min(latest, default=0), max(latest, default=-1) + 1)
+
+    def per_month(schema: str, **columns: Iterable) -> DataFrame:
+        spark = activity.sparkSession
+        return F.broadcast(constant_table(spark, f"period int, {schema}", period=months, **columns))
+
+    # A month without lines keeps the time of the month before.
+    times = accumulate((latest.get(month, datetime.min) for month in months), max)
+    standing = carry_forward(running, last_period=months.stop - 1)
+    standing = standing.join(per_month("latest timestamp_ntz", latest=times), "period")
+    metrics = rfm.with_metrics(standing, F.col("latest") + days(1))
+
+    found = grouped_borders(metrics, rfm.MEASURES, len(rfm.SCORES), within=["period"])
+    lists = {f"{name}_borders": [found[month,][name] for month in months] for name in rfm.MEASURES}
+    borders = {
+        name: [f"{name}_borders[{i}]" for i in range(len(rfm.SCORES) - 1)] for name in rfm.MEASURES
+    }
+    metrics = metrics.join(per_month(_BORDERS, **lists), "period")
+    scored = rfm.with_segments(metrics, settings, borders)
+    return scored.select(numbered_month_end("period").alias("month_end"), *rfm.RFM_COLUMNS)
 
 
 def segment_versions(snapshots: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Estimates from mergeable summaries of bounded size, for when a sort is not worth its cost."""
 
-from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import sums
+from tillsight.functions.literals import literal
 from tillsight.functions.times import month_end
 from tillsight.operators.lifetime_value import TAIL_PERCENTS, VALUE_MEASURES
-from tillsight.operators.ranking import Border
+from tillsight.operators.ranking import Border, Borders, border_ranks
 from tillsight.operators.rfm import with_overall_segment
-from tillsight.operators.totals import sums
 
 # 2^14 registers: about 8 KB per sketch, and a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -18,6 +18,8 @@ _DISTINCT_PRECISION = 14
 # An estimated percentile is off by at most one rank in this many rows.
 _RANK_ACCURACY = 10_000
 
+_EXACT_IN_DOUBLES = 2**53
+
 
 def monthly_summaries(activity: DataFrame) -> DataFrame:
     """Per month: exact lines and revenue, and HyperLogLog sketches of customers and invoices."""
@@ -58,55 +60,50 @@ def value_percentiles(valued: DataFrame, percents: Sequence[int] = TAIL_PERCENTS
     )
 
 
-def estimated_borders(
-    customers: DataFrame, measures: Sequence[str], buckets: int
-) -> Mapping[str, Sequence[Border]]:
-    """Like ``quantile_borders``, from three aggregations and without sorting or shuffling rows.
+def estimated_borders(customers: DataFrame, measures: Sequence[str], buckets: int) -> Borders:
+    """Like ``quantile_borders``, from a few aggregations and without sorting or shuffling rows.
 
     Many customers share a value, such as one order, so a border usually falls inside a tie. The
     value at the border is estimated first, then the border's exact place within the tie is
     counted, and last the customer id at that place is estimated.
     """
-    size, lowest_id = customers.agg(F.count("*"), F.min("customer_id")).first()
+    borders = {name: [] for name in measures}
+    size = customers.count()
     if not size:
-        return {name: [] for name in measures}
-    ranks = [number * (size - 1) // buckets + 1 for number in range(1, buckets)]
-    doubles = {name: F.col(name).cast("double") for name in measures}
-
-    shares = [_share(rank, size) for rank in ranks]
-    values = customers.agg(
-        *[F.percentile_approx(doubles[name], shares, _RANK_ACCURACY) for name in measures]
-    ).first()
+        return borders
+
+    ranks = border_ranks(size, buckets)
+    values = customers.selectExpr(*[_at_ranks(name, ranks, size) for name in measures]).first()
     targets = [
         (name, rank, value)
         for name, estimates in zip(measures, values)
         for rank, value in zip(ranks, estimates)
     ]
 
-    ties = customers.agg(
-        *[
-            F.array(F.count_if(doubles[name] < value), F.count_if(doubles[name] == value))
-            for name, _, value in targets
-        ]
-    ).first()
-
-    # The sketch holds doubles, which keep distances between large ids better than the ids.
-    offset = (F.col("customer_id").cast("decimal(20,0)") - lowest_id).cast("double")
-    offsets = customers.agg(
-        *[
-            F.percentile_approx(
-                F.when(doubles[name] == value, offset), _share(rank - below, equal), _RANK_ACCURACY
-            )
-            for (name, rank, value), (below, equal) in zip(targets, ties)
-        ]
-    ).first()
-
-    borders = {name: [] for name in measures}
-    for (name, _, value), distance in zip(targets, offsets):
-        borders[name].append((F.lit(value), F.lit(lowest_id + Decimal(distance))))
+    counts = [
+        f"array(count_if({name} < {literal(value)}), count_if({name} = {literal(value)}))"
+        for name, _, value in targets
+    ]
+    ties = customers.selectExpr(*counts).first()
+
+    def estimate_ids(origins: Sequence[int]) -> list[int]:
+        places = []
+        for (name, rank, value), (below, tied), origin in zip(targets, ties, origins):
+            distance = f"if({name} = {literal(value)}, customer_id - {origin}BD, NULL)"
+            places.append(_at_ranks(distance, [rank - below], tied))
+        distances = customers.selectExpr(*places).first()
+        return [origin + int(distance) for origin, (distance,) in zip(origins, distances)]
+
+    ids = estimate_ids([0] * len(targets))
+    if max(map(abs, ids)) >= _EXACT_IN_DOUBLES:
+        # The sketch holds doubles, which blur such ids but not their distance from a near guess.
+        ids = estimate_ids(ids)
+    for (name, _, value), customer_id in zip(targets, ids):
+        borders[name].append(Border(value, customer_id))
     return borders
 
 
-def _share(rank: int, size: int) -> float:
-    """The percentile that picks the row at ``rank``, or the nearest one if it lies outside."""
-    return min(max((rank - 0.5) / size, 0.0), 1.0)
+def _at_ranks(expression: str, ranks: Sequence[int], size: int) -> str:
+    """An aggregate that estimates the values at these ranks, or at the nearest that exist."""
+    shares = ", ".join(literal(min(max((rank - 0.5) / size, 0.0), 1.0)) for rank in ranks)
+    return f"percentile_approx(double({expression}), array({shares}), {_RANK_ACCURACY})"

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.literals import is_among
+
 # The most rows of a few narrow columns that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -30,7 +32,7 @@ def is_small(row_count: int) -> bool:
 def heavy_customers(rows: DataFrame) -> list[int]:
     """Customers with too many rows for one task; at most four per shuffle partition can exist."""
     parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.where(F.col("customer_id").isNotNull()).rollup("customer_id").count()
+    counts = rows.where("customer_id IS NOT NULL").rollup("customer_id").count()
     largest = dict(counts.orderBy(F.desc("count")).take(parts + 1))
     all_rows = largest.pop(None, 0)
     return sorted(customer for customer, count in largest.items() if count * parts > all_rows)
@@ -47,8 +49,8 @@ def per_customer(
     function. Rows without a customer are left out.
     """
     heavy = heavy_customers(rows)
-    is_heavy = F.col("customer_id").isin(heavy)
-    ordinary = rows.where(F.col("customer_id").isNotNull() & ~is_heavy)
+    is_heavy = is_among("customer_id", heavy)
+    ordinary = rows.where(f"customer_id IS NOT NULL AND NOT {is_heavy}")
     result = work(ordinary.repartition("customer_id"))
     if heavy:
         result = result.unionByName((heavy_work or work)(rows.where(is_heavy)))
@@ -63,7 +65,7 @@ def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") ->
     """
     if is_small(customers.count()):
         return rows.join(F.broadcast(customers), "customer_id", how)
-    is_heavy = F.col("customer_id").isin(heavy_customers(rows))
-    ordinary = rows.where(~is_heavy).join(customers, "customer_id", how)
+    is_heavy = is_among("customer_id", heavy_customers(rows))
+    ordinary = rows.where(f"NOT {is_heavy}").join(customers, "customer_id", how)
     heavy = rows.where(is_heavy).join(F.broadcast(customers.where(is_heavy)), "customer_id", how)
     return ordinary.unionByName(heavy)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import named, sums
 from tillsight.functions.numbers import ratio, ratio_or_zero
 from tillsight.operators.cleaning import is_cancellation
 from tillsight.sources.schemas import MONEY
@@ -20,11 +21,11 @@ ACTIVITY_KEY = ("customer_id", "invoice", "invoice_ts")
 
 def line_activity(cleaned: DataFrame) -> DataFrame:
     """Cleaned lines in the shape of activity, one row each. Missing amounts count as 0."""
-    return cleaned.select(
+    return cleaned.selectExpr(
         *ACTIVITY_KEY,
-        F.lit(1).alias("n_lines"),
-        F.zeroifnull("quantity").alias("net_quantity"),
-        F.zeroifnull("line_total").cast(MONEY).alias("net_spend"),
+        "1 AS n_lines",
+        "coalesce(quantity, 0) AS net_quantity",
+        f"CAST(coalesce(line_total, 0) AS {MONEY}) AS net_spend",
     )
 
 
@@ -36,12 +37,10 @@ def invoice_activity(cleaned: DataFrame) -> DataFrame:
 def customer_totals(activity: DataFrame) -> DataFrame:
     """Totals per customer. Grouping by invoice first turns distinct counts into plain counts."""
     invoices = activity.groupBy("customer_id", "invoice").agg(
-        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"), *sums(*AMOUNTS)
+        *named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)"), *sums(*AMOUNTS)
     )
     return invoices.groupBy("customer_id").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.count("invoice").alias("n_invoices"),
+        *named(first_ts="min(first_ts)", last_ts="max(last_ts)", n_invoices="count(invoice)"),
         F.count_if(is_cancellation()).alias("n_cancelled"),
         *sums(*AMOUNTS),
     )
@@ -98,9 +97,7 @@ def running_totals(
         counts.append("n_unique_products")
 
     periods = additions.groupBy("customer_id", period_of("invoice_ts").alias("period")).agg(
-        F.min("invoice_ts").alias("first_ts"),
-        F.max("invoice_ts").alias("last_ts"),
-        *sums(*counts, *AMOUNTS),
+        *named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)"), *sums(*counts, *AMOUNTS)
     )
     in_order = Window.partitionBy("customer_id").orderBy("period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,8 +116,3 @@ def carry_forward(running: DataFrame, last_period: int) -> DataFrame:
     until = F.least(F.col("next_period") - 1, F.lit(last_period))
     started = running.where(F.col("period") <= last_period)
     return started.withColumn("period", F.explode(F.sequence("period", until)))
-
-
-def sums(*names: str) -> list[Column]:
-    """The sum of each named column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]

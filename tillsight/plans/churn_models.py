@@ -91,7 +91,7 @@ def compare_churn_models(
     """
     output = OutputFolder(spark, output_dir)
     output.write(TRAINING_TABLE, load_history(spark, data_dir, settings).training_rows)
-    split = materialize(with_side(output.read(TRAINING_TABLE, schemas.TRAINING_TABLE), settings))
+    split = with_side(output.read(TRAINING_TABLE, schemas.TRAINING_TABLE), settings)
     training = side_of(split, TRAIN)
     logistic = classifiers.fit_logistic(training)
     boosted = classifiers.fit_boosted_trees(training, settings)
@@ -147,7 +147,7 @@ def churn_model_backtest(
 
 
 def _load_split(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return materialize(with_side(load_history(spark, data_dir, settings).training_rows, settings))
+    return with_side(materialize(load_history(spark, data_dir, settings).training_rows), settings)
 
 
 def _holdout_scores(split: DataFrame, model: PipelineModel) -> DataFrame:

@@ -6,7 +6,7 @@ from tillsight.job import job
 from tillsight.operators import audits
 from tillsight.operators.cancellations import match_cancellations
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.tables import read_ledger
+from tillsight.sources.ledger import read_ledger
 
 
 @job

@@ -10,7 +10,7 @@ from tillsight.operators.customer_base import (
     ledger_totals,
 )
 from tillsight.settings import Settings
-from tillsight.sources.tables import read_ledger
+from tillsight.sources.ledger import read_ledger
 
 
 def load_customers(

@@ -10,8 +10,8 @@ from tillsight.operators.customer_base import ledger_totals
 from tillsight.operators.totals import return_rates
 from tillsight.plans.inputs import load_customers
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.tables import read_ledger
 
 COHORT_LINES = "cohort_lines"
 RETURN_RATES = "customer_return_rate"

@@ -23,10 +23,11 @@ from tillsight.operators.customer_base import CustomerBase
 from tillsight.operators.segment_trends import monthly_snapshots
 from tillsight.plans.inputs import load_history
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
 from tillsight.sources.scratch import materialize
-from tillsight.sources.tables import read_feed, read_ledger
+from tillsight.sources.tables import read_feed
 
 
 @job

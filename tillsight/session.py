@@ -1,18 +1,28 @@
 """A Spark session for the command line. Jobs also run on any session of the caller's."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# No result depends on these. The jobs plan many short queries that share their first stages, so
+# it pays to keep more generated code and to skip recording a call site for every expression.
+_TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
-    local_cores: int | None = None, config: dict[str, str] | None = None
+    local_cores: int | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session.
 
     Without ``local_cores`` the master and its sizing are left to ``spark-submit``.
     """
-    builder = SparkSession.builder.appName("tillsight").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillsight").config(map=_TUNING)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config("spark.ui.showConsoleProgress", "false")
-    return builder.config(map=config or {}).getOrCreate()
+    return builder.config(map=dict(config or {})).getOrCreate()

@@ -5,15 +5,15 @@ batches are never rewritten and unfinished ones are never read, so repeating an
 neither loses nor doubles rows. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillsight.functions import named
 from tillsight.sources.files import SUCCESS_MARKER, matching
 from tillsight.sources.outputs import OutputFolder, table_writer
-from tillsight.sources.scratch import cached
 
 # The batch that holds a table's starting rows, if it has any. Changes are numbered from 1.
 STARTING_BATCH = 0
@@ -51,7 +51,7 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as that batch, unless it is finished already."""
         if not self.has(batch):
-            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+            typed = rows.selectExpr(*[_typed(field.name, field) for field in self.schema])
             table_writer(typed, self.partition_by).parquet(self._batch_path(batch))
 
     def stored(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -60,8 +60,7 @@ class BatchTable:
         schema = StructType(list(self.schema)).add("batch", "long")
         paths = [self._batch_path(n) for n in (self.batches() if batches is None else batches)]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(1).select(*nulls).where(F.lit(False))
+            return spark.sql(f"SELECT {', '.join(_typed('NULL', f) for f in schema)} WHERE false")
         reader = spark.read.schema(schema).option("basePath", self.folder.path(self.name))
         return reader.parquet(*paths)
 
@@ -93,11 +92,11 @@ class KeyedTable(BatchTable):
         batches = [n for n in batches if n >= snapshot]
         rows = self.stored(batches)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col("is_deleted")).select(*self.columns)
+        return rows.where("NOT is_deleted").select(*self.columns)
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Store one row per changed key; a true ``is_deleted`` column removes the key."""
@@ -110,17 +109,18 @@ class KeyedTable(BatchTable):
         self.append(batch, changes)
 
     def accumulate(
-        self,
-        batch: int,
-        additions: DataFrame,
-        merge: Mapping[str, Callable[[str], Column]] | None = None,
+        self, batch: int, additions: DataFrame, keys: DataFrame | None = None, **merge: str
     ) -> None:
-        """Upsert the keys of ``additions``, combining them with their stored rows.
+        """Combine ``additions``, any number of rows per key, with the stored rows and upsert them.
 
-        ``merge`` gives the aggregate function of each column that is not simply summed.
+        ``keys`` must cover the additions, and keeps all other rows from being rewritten; a small
+        table can do without. Columns are summed, unless ``merge`` names another SQL aggregate.
         """
-        merge = {name: F.sum for name in self.columns if name not in self.key} | dict(merge or {})
-        with cached(additions.select(*self.columns)) as added:
-            earlier = self.read(before=batch, keys=added.select(*self.key))
-            both = earlier.unionByName(added).groupBy(*self.key)
-            self.upsert(batch, both.agg(*[how(name).alias(name) for name, how in merge.items()]))
+        values = [name for name in self.columns if name not in self.key]
+        merged = named(**{name: f"{merge.get(name, 'sum')}({name})" for name in values})
+        both = self.read(before=batch, keys=keys).unionByName(additions.select(*self.columns))
+        self.upsert(batch, both.groupBy(*self.key).agg(*merged))
+
+
+def _typed(expression: str, field: StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"

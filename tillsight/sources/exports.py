@@ -7,9 +7,10 @@ give records with the columns ``file_id``, ``file_name`` and ``record``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.sources.files import exists, listing_digest
+from tillsight.errors import MissingInputError
+from tillsight.sources.files import any_match, exists, join_path, listing_digest
 from tillsight.sources.schemas import EXPORT_HEADER, LINE_COLUMNS, LINE_TYPES
-from tillsight.sources.tables import read_export_archive, table_path
+from tillsight.sources.tables import EXPORT_ARCHIVE, read_export_archive, table_path
 
 ENCODING = "ISO-8859-1"
 FILE_PATTERN = "*.csv"
@@ -37,22 +38,41 @@ _FORMATS = {
 _MANDATORY = ("invoice_ts",)
 
 
+def has_archive(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds an archive table of exports. It goes before any CSV files there."""
+    return exists(spark, table_path(data_dir, EXPORT_ARCHIVE))
+
+
+def has_files(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds exports as CSV files."""
+    return any_match(spark, join_path(data_dir, FILE_PATTERN))
+
+
 def exports_digest(spark: SparkSession, data_dir: str) -> str:
     """A text that changes whenever the exports in a folder do."""
-    archive = table_path(data_dir, "invoice_exports")
-    if exists(spark, archive):
-        return listing_digest(spark, archive)
+    if has_archive(spark, data_dir):
+        return listing_digest(spark, table_path(data_dir, EXPORT_ARCHIVE))
     return listing_digest(spark, data_dir, FILE_PATTERN)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all exports in a folder, without headers and empty records."""
-    if exists(spark, table_path(data_dir, "invoice_exports")):
+    if has_archive(spark, data_dir):
         return archive_records(read_export_archive(spark, data_dir))
-    return _file_records(spark.read.schema("record string").options(**_WHOLE_RECORDS).csv(data_dir))
+    if not has_files(spark, data_dir):
+        raise MissingInputError(f"{data_dir} holds neither {EXPORT_ARCHIVE}.parquet nor CSV files")
+    return read_files(spark, data_dir)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the CSV files in ``folder``. A large file is split among many tasks.
+
+    Spark's reader also takes a record of nothing but white space for an empty one.
+    """
+    return _file_records(spark.read.schema("record string").options(**_WHOLE_RECORDS).csv(folder))
 
 
-def stream_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the CSV files that arrive in ``folder``, as a stream."""
     reader = spark.readStream.schema("record string").options(**_WHOLE_RECORDS)
     return _file_records(reader.csv(folder))

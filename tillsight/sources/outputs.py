@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.errors import MissingOutputError
+from tillsight.functions import quoted
 from tillsight.sources.files import SUCCESS_MARKER, exists, join_path
 from tillsight.sources.scratch import scratch_folder
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # Options under which every value survives a round trip: white space, line breaks, quotes,
-# backslashes, microseconds and null fields.
-_FORMAT_OPTIONS = {
+# backslashes, microseconds, and empty text as opposed to null.
+_WRITE_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
-        "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "mode": "FAILFAST",
+        "timestampNTZFormat": _TIME_FORMAT,
     },
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
+    "json": {"ignoreNullFields": "false", "timestampNTZFormat": _TIME_FORMAT},
+}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": _WRITE_OPTIONS["csv"] | {"multiLine": "true", "nullValue": "\0", "mode": "FAILFAST"},
+    "json": _WRITE_OPTIONS["json"] | {"mode": "FAILFAST"},
 }
 
 
@@ -64,9 +70,9 @@ class OutputFolder:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Store ``rows`` as Parquet, CSV or JSON and return them as read back."""
-        writer = table_writer(rows, partition_by).options(**_FORMAT_OPTIONS[file_format])
+        writer = table_writer(rows, partition_by).options(**_WRITE_OPTIONS[file_format])
         writer.format(file_format).save(self.path(name))
-        return self.read(name, rows.schema, file_format).select(*rows.columns)
+        return self.read(name, rows.schema, file_format).select(*quoted(rows.columns))
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]
@@ -76,11 +82,11 @@ class OutputFolder:
             return self.write(name, rows, partition_by=partition_by)
         writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
-        return self.read(name, rows.schema).select(*rows.columns)
+        return self.read(name, rows.schema).select(*quoted(rows.columns))
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """A stored table with its declared schema. A half-written table is refused."""
         if not self.has(name):
             raise MissingOutputError(f"The table {name} is missing or unfinished in {self.root}")
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format])
+        reader = self.spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
         return reader.format(file_format).load(self.path(name))

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.errors import MissingSharedFolderError
 from tillsight.sources.files import join_path, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,10 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tillsight-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+        raise MissingSharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Stages of a long job that a later run need not repeat."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable
@@ -10,16 +11,14 @@ from pyspark.sql.types import StructType
 from tillsight.sources.files import exists, listing_digest, read_text, write_text
 from tillsight.sources.outputs import OutputFolder
 
-_RECEIPT = "_RECEIPT"
-
 log = logging.getLogger(__name__)
 
 
 class Stages:
     """Tables that are built once per ``recipe``, a text that identifies inputs and settings.
 
-    After a table is written it gets a receipt with the recipe, its schema and a digest of its
-    files. A table is reused only if all of that still holds, so neither a half-written table nor
+    The last step of a stage is an empty receipt file, named after the recipe and the table's
+    files. A table is reused only while that name still fits, so neither a half-written table nor
     one from other inputs or settings is taken for a finished one.
     """
 
@@ -35,27 +34,17 @@ class Stages:
         self, name: str, store: Callable[[], DataFrame], file_format: str = "parquet"
     ) -> DataFrame:
         """The stored table ``name``, which ``store()`` writes and returns unless it is finished."""
-        schema = self._finished_schema(name)
-        if schema is not None:
+        spark, schema_file = self.output.spark, self.output.path(name, "_SCHEMA")
+        if self.output.has(name) and exists(spark, self._receipt(name)):
             log.info("%s is finished already", name)
+            schema = StructType.fromJson(json.loads(read_text(spark, schema_file)))
             return self.output.read(name, schema, file_format)
         log.info("Building %s", name)
         stored = store()
-        receipt = {**self._state(name), "schema": stored.schema.jsonValue()}
-        write_text(self.output.spark, self.output.path(name, _RECEIPT), json.dumps(receipt))
+        write_text(spark, schema_file, stored.schema.json())
+        write_text(spark, self._receipt(name), "")
         return stored
 
-    def _state(self, name: str) -> dict[str, str]:
-        files = listing_digest(self.output.spark, self.output.path(name))
-        return {"recipe": self.recipe, "files": files}
-
-    def _finished_schema(self, name: str) -> StructType | None:
-        path = self.output.path(name, _RECEIPT)
-        if not (self.output.has(name) and exists(self.output.spark, path)):
-            return None
-        try:
-            receipt = json.loads(read_text(self.output.spark, path))
-        except json.JSONDecodeError:
-            return None
-        schema = receipt.pop("schema")
-        return StructType.fromJson(schema) if receipt == self._state(name) else None
+    def _receipt(self, name: str) -> str:
+        state = f"{self.recipe}; {listing_digest(self.output.spark, self.output.path(name))}"
+        return self.output.path(name, f"_RECEIPT_{hashlib.sha256(state.encode()).hexdigest()}")

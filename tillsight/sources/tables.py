@@ -1,14 +1,17 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillsight.errors import MissingColumnsError
+from tillsight.errors import MissingInputError
 from tillsight.sources import schemas
-from tillsight.sources.files import join_path
+from tillsight.sources.files import exists, join_path
+
+EXPORT_ARCHIVE = "invoice_exports"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,55 +19,35 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Refuse an input that lacks one of the named columns."""
-    present = rows.columns
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise MissingColumnsError(f"The input lacks the columns {missing}; it has {present}")
-
-
-def normalize_columns(
-    lines: DataFrame, names: Mapping[str, str] = schemas.EXPORT_HEADER
-) -> DataFrame:
-    """Give invoice lines the library's column names and types; further columns pass through."""
-    lines = lines.withColumnsRenamed(dict(names))
-    require_columns(lines, schemas.LINE_COLUMNS)
-    found = dict(lines.dtypes)
-    wrong = {name: kind for name, kind in schemas.LINE_TYPES.items() if found[name] != kind}
-    return lines.withColumns({name: F.col(name).cast(kind) for name, kind in wrong.items()})
-
-
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw invoice lines.
-
-    The files' own schema is read and checked, since imposing one would turn a missing column
-    into nulls and hide further ones.
-    """
-    return normalize_columns(spark.read.parquet(table_path(data_dir, "invoice_lines")))
-
-
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines delivered after the ledger closed, at least once each."""
-    return spark.read.schema(schemas.FEED).parquet(table_path(data_dir, "invoice_feed"))
+    return _read(spark, data_dir, "invoice_feed", schemas.FEED)
 
 
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received CSV exports, one row per file."""
-    path = table_path(data_dir, "invoice_exports")
-    return spark.read.schema(schemas.EXPORT_ARCHIVE).parquet(path)
+    return _read(spark, data_dir, EXPORT_ARCHIVE, schemas.EXPORT_ARCHIVE)
 
 
 def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores that other systems logged."""
-    return spark.read.schema(schemas.SCORE_LOG).parquet(table_path(data_dir, "score_log"))
+    return _read(spark, data_dir, "score_log", schemas.SCORE_LOG)
 
 
 def read_segment_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """House rule sets that name cells of the segment grid."""
-    return spark.read.schema(schemas.SEGMENT_GRIDS).parquet(table_path(data_dir, "segment_grids"))
+    return _read(spark, data_dir, "segment_grids", schemas.SEGMENT_GRIDS)
 
 
-def constant_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
+def constant_table(spark: SparkSession, schema: str, **columns: Iterable) -> DataFrame:
     """A few fixed rows, given column by column. Going through Arrow needs no Python workers."""
-    return spark.createDataFrame(pa.table({k: list(v) for k, v in columns.items()}), schema)
+    struct = StructType.fromDDL(schema)
+    values = {name: list(column) for name, column in columns.items()}
+    return spark.createDataFrame(pa.table(values, to_arrow_schema(struct)), struct)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not exists(spark, path):
+        raise MissingInputError(f"{data_dir} holds no table {name}.parquet")
+    return spark.read.schema(schema).parquet(path)

@@ -9,9 +9,9 @@ from tillsight.job import job
 from tillsight.operators.cleaning import usable_lines
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.scratch import cached
-from tillsight.sources.tables import read_ledger
 from tillsight.streaming.base import StreamJob
 
 _ALERTS = (

@@ -32,14 +32,24 @@ class StreamJob(ABC):
         """The job's answer from everything processed so far."""
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume on a stream. Without a ``trigger`` it stops when it has caught up."""
+        """Start or resume on a stream, with a trigger such as ``processingTime="1 minute"``."""
         return [
             writer.option("checkpointLocation", self.folder.path("checkpoints", name))
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**trigger)
             .start()
             for name, writer in self.writers(stream).items()
         ]
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that the stream has delivered since the last run, then stop."""
+        queries = self.start(stream, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, not yet started."""
 
@@ -60,11 +70,5 @@ class StreamJob(ABC):
         for number, delivery in enumerate(in_order_of(rows, order, batches)):
             if not self.folder.has(f"{inbox}/{number}"):
                 table_writer(delivery).parquet(self.folder.path(inbox, str(number)))
-            queries = self.start(reader.parquet(self.folder.path(inbox)))
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
+            self.catch_up(reader.parquet(self.folder.path(inbox)))
         return self.result()

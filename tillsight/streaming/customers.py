@@ -13,12 +13,12 @@ from tillsight.operators.cleaning import clean_lines, usable_lines
 from tillsight.operators.cohorts import NO_COHORT, RETAIL, cohort
 from tillsight.operators.customer_base import CustomerBase, ledger_totals
 from tillsight.operators.rfm import with_metrics
-from tillsight.operators.totals import sums
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import LINE_COLUMNS, MONEY
-from tillsight.sources.tables import read_feed, read_ledger
+from tillsight.sources.tables import read_feed
 from tillsight.streaming.base import StreamJob
 
 _ADDED_REVENUE = f"month_end date, cohort string, n_lines bigint, revenue {MONEY}"
@@ -78,8 +78,6 @@ class AddedRevenue(StreamJob):
                 .agg(F.count("*").alias("n_lines"), total("line_total").alias("revenue"))
                 .join(self.cohorts, "customer_id", "left")
                 .fillna({"cohort": NO_COHORT})
-                .groupBy("month_end", "cohort")
-                .agg(*sums("n_lines", "revenue"))
             )
             self.months.accumulate(number, additions)
 
@@ -106,9 +104,9 @@ class Winbacks(StreamJob):
         later = rows.where(F.col("invoice_ts") > moment(self.closed_at)).select(*LINE_COLUMNS)
         self.lines.insert_absent(clean_lines(later, self.settings))
         for number in self.returned.lagging_behind(self.lines):
+            lines = self.lines.read([number])
             additions = (
-                self.lines.read([number])
-                .groupBy("customer_id")
+                lines.groupBy("customer_id")
                 .agg(
                     F.min("invoice_ts").alias("returned_ts"),
                     total("line_total").alias("revenue_since"),
@@ -116,8 +114,8 @@ class Winbacks(StreamJob):
                 .join(self.churned, "customer_id")
                 .withColumn("silent_days", whole_days("last_ts", "returned_ts"))
             )
-            earliest = {"segment": F.min, "returned_ts": F.min, "silent_days": F.min}
-            self.returned.accumulate(number, additions, earliest)
+            earliest = dict.fromkeys(["segment", "returned_ts", "silent_days"], "min")
+            self.returned.accumulate(number, additions, lines.select("customer_id"), **earliest)
 
     def result(self) -> DataFrame:
         return self.returned.read()

@@ -34,7 +34,7 @@ def is_late(settings: Settings = DEFAULTS) -> Column:
 
 
 class ExportIngest(StreamJob):
-    """Cleans exports as they arrive: a stream of archive rows, or ``exports.stream_records``."""
+    """Cleans exports as they arrive: a stream of archive rows, or ``exports.stream_files``."""
 
     name = "export_ingest"
 
@@ -119,9 +119,15 @@ def stream_export_ingest(
     batches: int = DEFAULT_BATCHES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load and clean CSV exports as they arrive, even when a file is sent twice."""
+    """Load and clean CSV exports as they arrive, even when a file is sent twice.
+
+    An archive table is replayed. Of a folder of CSV files, each run takes those that are new.
+    """
     ingest = ExportIngest(OutputFolder(spark, output_dir), settings)
-    return ingest.replay(read_export_archive(spark, data_dir), "file_id", batches)
+    if exports.has_archive(spark, data_dir):
+        return ingest.replay(read_export_archive(spark, data_dir), "file_id", batches)
+    ingest.catch_up(exports.stream_files(spark, data_dir))
+    return ingest.result()
 
 
 @job

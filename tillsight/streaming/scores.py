@@ -16,10 +16,11 @@ from tillsight.operators.customer_base import ledger_history
 from tillsight.operators.score_log import is_valid_score, newest_scores
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import LINE_COLUMNS, MONEY
 from tillsight.sources.scratch import materialize
-from tillsight.sources.tables import read_feed, read_ledger, read_score_log
+from tillsight.sources.tables import read_feed, read_score_log
 from tillsight.streaming.base import StreamJob
 
 _NEWEST = "model string, customer_id bigint, score_id bigint, scored_at timestamp_ntz, score double"
