@@ -22,6 +22,13 @@ def test_a_job_runs_with_changed_settings_and_keeps_its_table(spark, tmp_path, c
     assert spark.read.parquet(f"{tmp_path}/out/inactivity_churn_labels").count() == 2
 
 
+def test_any_result_can_be_kept_as_csv(spark, tmp_path):
+    data_dir = write_data(tmp_path / "in", invoice_lines=[line(5), line(5, "C2")])
+    main(["customer_return_rate", data_dir, "--result-dir", str(tmp_path)])
+    (file,) = tmp_path.glob("customer_return_rate.csv/*.csv")
+    assert file.read_text() == "customer_id,n_invoices,n_cancelled,return_rate\n5,2,1,0.5\n"
+
+
 def test_a_problem_with_the_input_ends_in_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["kpi_summary", str(tmp_path)])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillsight.operators import actions, skew
+from tillsight.operators.cohorts import cohort_lines
 from tillsight.operators.customer_base import ledger_totals
 from tillsight.plans.preparation import customer_return_rate
 from tillsight.sources.ledger import read_ledger
@@ -49,6 +50,16 @@ def test_cleaning_and_totalling_ordinary_customers_takes_one_shuffle(
     assert plan_of(ledger_totals(read_ledger(spark, small_dir)), capsys).count("Exchange") == 1
 
 
+def test_the_cohort_split_joins_back_on_the_shuffle_it_cleaned_with(
+    spark, small_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "heavy_customers", lambda rows: [-1])
+    lines = cohort_lines(read_ledger(spark, small_dir))
+    lines.collect()
+    executed = plan_of(lines, capsys).split("Initial Plan")[0]
+    assert executed.count("- Exchange") == executed.count("- ReusedExchange") == 1
+
+
 def test_filters_and_pruning_reach_the_scan(spark, small_dir, capsys):
     plan = plan_of(customer_return_rate(spark, small_dir), capsys, "formatted")
     assert "IsNotNull(customer_id)" in plan and "GreaterThan(price,0.000)" in plan

@@ -12,6 +12,7 @@ from tillsight.catalog import all_jobs
 from tillsight.errors import TillsightError
 from tillsight.session import build_session
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.outputs import FORMATS, OutputFolder
 
 # The keyword arguments that jobs may have besides ``settings``.
 _OPTIONS = {
@@ -40,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with the input tables or CSV exports")
         command.add_argument("--rows", type=int, default=20, help="number of result rows to print")
-        command.add_argument("--local-cores", type=int, help="run on this machine, on that many")
+        command.add_argument("--result-dir", help="store the whole result below this folder")
+        command.add_argument("--result-format", choices=FORMATS, default="csv")
+        command.add_argument("--local-cores", type=int, help="run locally, on that many cores")
         for option in inspect.unwrap(job).__kwdefaults__ or ():
             if option == "settings":
                 command.add_argument(
@@ -74,17 +77,22 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    job, rows, cores = (options.pop(name) for name in ("job", "rows", "local_cores"))
-    if "settings" in options:
+    given = parser.parse_args(arguments)
+    options = {name: value for name, value in vars(given).items() if name in _OPTIONS}
+    if "settings" in given:
         try:
-            options["settings"] = parse_settings(options["settings"])
+            options["settings"] = parse_settings(given.settings)
         except (TypeError, ValueError) as error:
             parser.error(f"--set: {error}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
+    spark = build_session(given.local_cores)
     try:
-        job(build_session(cores), **options).show(rows, truncate=False)
+        result = given.job(spark, given.data_dir, **options)
     except TillsightError as error:
         parser.exit(1, f"tillsight: {error}\n")
+    if given.result_dir:
+        name = f"{given.job.__name__}.{given.result_format}"
+        result = OutputFolder(spark, given.result_dir).write(name, result, given.result_format)
+    result.show(given.rows, truncate=False)

@@ -46,9 +46,13 @@ class CustomerTotals:
         schema = f"{_TOTALS}, n_unique_products bigint" if count_products else _TOTALS
         self.table = KeyedTable(folder, "customer_totals", schema, key=["customer_id"])
 
+    def is_started(self) -> bool:
+        """Whether the ledger's totals are stored."""
+        return self.table.has(STARTING_BATCH)
+
     def start(self, totals: DataFrame | None = None) -> None:
         """Store the ledger's totals, unless that is done. Pass them if they are at hand."""
-        if not self.table.has(STARTING_BATCH):
+        if not self.is_started():
             self.table.upsert(STARTING_BATCH, self._ledger_totals() if totals is None else totals)
 
     def absorb(self, raw: DataFrame) -> None:

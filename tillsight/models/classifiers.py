@@ -66,9 +66,13 @@ def with_probability(
     return model.transform(customers).select(*customers.columns, probability.alias(name))
 
 
-def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
-    """Store a model and return it as a later job would find it."""
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a model together with its feature order, in place of an earlier one."""
     model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """A stored model, ready for ``with_probability``."""
     return PipelineModel.load(path)
 
 

@@ -1,6 +1,6 @@
 """K-means on recency, frequency and spend, as a check on the rule-based segments."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from typing import NamedTuple
@@ -25,15 +25,20 @@ AXES = ("z_recency", "z_frequency", "z_monetary")
 Centres = Mapping[int, Sequence[float]]
 
 _MAX_ITERATIONS = 300
-# A fit ends when no centre moves farther than this many standard deviations.
-_TOLERANCE = 0.002
+
+# A fit ends when no centre moves farther than so many standard deviations. The last small moves
+# take most of the passes but hardly change the inertia, so only the best start makes them.
+_SEARCH_TOLERANCE = 0.02
+_FINAL_TOLERANCE = 0.001
+
 # Starts are fitted side by side, so that their short Spark jobs keep the executors busy.
-_CONCURRENT_FITS = 8
+_CONCURRENT_FITS = 10
 
 
 class _Fit(NamedTuple):
     k: int
     inertia: float
+    seed: int
     centres: Centres
 
 
@@ -68,15 +73,18 @@ def best_centres(
     vectors = points.select("customer_id", array_to_vector(F.array(*AXES)).alias("features"))
 
     with ready_for_fitting(vectors, size) as rows, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        rows.count()
-        running = [
-            pool.submit(inheritable_thread_target(spark)(_fit), rows, k, settings.seed + start)
-            for k, start in product(ks, range(settings.cluster_starts))
-        ]
-        fits = [fit.result() for fit in running]
-    return {
-        k: min((fit for fit in fits if fit.k == k), key=lambda fit: fit.inertia).centres for k in ks
-    }
+
+        def fit_all(starts: Iterable[tuple[int, int]], tolerance: float) -> list[_Fit]:
+            running = [
+                pool.submit(inheritable_thread_target(spark)(_fit), rows, k, seed, tolerance)
+                for k, seed in starts
+            ]
+            return [fit.result() for fit in running]
+
+        seeds = range(settings.seed, settings.seed + settings.cluster_starts)
+        tried = fit_all(product(ks, seeds), _SEARCH_TOLERANCE)
+        best = [(k, min(fit for fit in tried if fit.k == k).seed) for k in ks]
+        return {fit.k: fit.centres for fit in fit_all(best, _FINAL_TOLERANCE)}
 
 
 def with_cluster(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,10 +98,9 @@ def nearest(centres: Centres) -> Column:
     """The number of the centre nearest to the row's point; ties go to the lowest number."""
     if not centres:
         return F.lit(None).cast("int")
-    numbers = sorted(centres)
-    distances = F.array(*[_squared_distance(centres[number]) for number in numbers])
-    position = F.array_position(distances, F.array_min(distances))
-    return F.element_at(array_of(numbers), position.cast("int"))
+    distances = {number: _squared_distance(centres[number]) for number in sorted(centres)}
+    cases = " ".join(f"WHEN {distance} THEN {number}" for number, distance in distances.items())
+    return F.expr(f"CASE least({', '.join(distances.values())}, NULL) {cases} END")
 
 
 def clusters_from_spend(metrics: DataFrame, k: int, max_passes: int = 20) -> DataFrame:
@@ -114,11 +121,11 @@ def clusters_from_spend(metrics: DataFrame, k: int, max_passes: int = 20) -> Dat
             if centres == previous:
                 break
 
-    to_own_mean = F.lit(None)
+    squared = F.lit(None)
     for number, centre in centres.items():
         own = F.col("cluster") == number
-        to_own_mean = F.when(own, _squared_distance(centre)).otherwise(to_own_mean)
-    return assigned.select("customer_id", "cluster", F.sqrt(to_own_mean).alias("distance"))
+        squared = F.when(own, F.expr(_squared_distance(centre))).otherwise(squared)
+    return assigned.select("customer_id", "cluster", F.sqrt(squared).alias("distance"))
 
 
 def segment_crosstab(clustered: DataFrame) -> DataFrame:
@@ -132,17 +139,16 @@ def segment_crosstab(clustered: DataFrame) -> DataFrame:
     return cells.select("cluster", "segment", "customers", "segment_customers")
 
 
-def _fit(vectors: DataFrame, k: int, seed: int) -> _Fit:
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(vectors)
+def _fit(vectors: DataFrame, k: int, seed: int, tolerance: float) -> _Fit:
+    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(vectors)
     by_spend = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-    return _Fit(k, model.summary.trainingCost, dict(enumerate(by_spend)))
+    return _Fit(k, model.summary.trainingCost, seed, dict(enumerate(by_spend)))
 
 
 def _means(assigned: DataFrame) -> Centres:
-    means = assigned.groupBy("cluster").agg(F.array(*[F.avg(axis) for axis in AXES]))
-    return dict(means.collect())
+    return {number: mean for number, *mean in assigned.groupBy("cluster").avg(*AXES).collect()}
 
 
-def _squared_distance(centre: Sequence[float]) -> Column:
+def _squared_distance(centre: Sequence[float]) -> str:
     offsets = [f"({axis} - {literal(value)})" for axis, value in zip(AXES, centre)]
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)

@@ -27,4 +27,5 @@ def ready_for_fitting(customers: DataFrame, row_count: int) -> Iterator[DataFram
     """The ``arranged`` rows, cached while models are fitted, with checkpoints enabled."""
     enable_checkpoints(customers.sparkSession)
     with cached(arranged(customers, row_count)) as rows:
+        rows.count()
         yield rows

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import quotient, ratio, ratio_or_zero
+from tillsight.functions.numbers import quotient, ratio, ratio_or_zero, total
 from tillsight.functions.times import days, moment, whole_days
 from tillsight.operators.rfm import with_metrics
 from tillsight.operators.spines import fill_labels
@@ -87,6 +87,17 @@ def population_at_cutoff(activity: DataFrame, totals: DataFrame, cutoff: Column)
     return report.select("status", cutoff.alias("cutoff_ts"), *figures)
 
 
+def returns_after_cutoff(activity: DataFrame, cutoff: Column) -> DataFrame:
+    """The customers with activity on both sides of the cutoff, and the silence that spans it."""
+    time = F.col("invoice_ts")
+    sides = activity.groupBy("customer_id").agg(
+        F.max(F.when(time <= cutoff, time)).alias("last_seen_ts"),
+        F.min(F.when(time > cutoff, time)).alias("returned_ts"),
+        total("net_spend", time > cutoff).alias("outcome_spend"),
+    )
+    return sides.dropna().withColumn("silent_days", whole_days("last_seen_ts", "returned_ts"))
+
+
 def class_balance(labelled: DataFrame, group: str) -> DataFrame:
     """Customers, churners and churn rate per group."""
     churned = F.count_if(F.col(LABEL).cast("boolean"))

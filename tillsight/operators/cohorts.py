@@ -54,6 +54,14 @@ def cohort_flags(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def non_retail_customers(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The customers whom either flag keeps out of the retail cohort, with the reason."""
+    reasons = (F.when(F.col(f"is_{flag}"), flag) for flag in ("wholesale", "negative_spend"))
+    flagged = cohort_flags(totals, settings).where("NOT is_retail")
+    reason = F.concat_ws(" and ", *reasons).alias("reason")
+    return flagged.select("customer_id", reason, "units_per_invoice", "net_spend")
+
+
 def cohort_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cleaned lines with their customer's ``cohort``.
 

@@ -125,6 +125,17 @@ def tier_outcomes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Predicted against actual churn, and the mean squared error, in equal bands of the score."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)) / bands
+    return scored.groupBy(*by, band.alias("score_from")).agg(
+        F.count("*").alias("customers"),
+        F.avg("score").alias("avg_score"),
+        F.avg(LABEL).alias("churn_rate"),
+        F.avg((F.col("score") - F.col(LABEL)) ** 2).alias("brier_score"),
+    )
+
+
 def _support(label: int) -> Column:
     return F.col(_OUTCOMES[label, 0]) + F.col(_OUTCOMES[label, 1])
 

@@ -47,7 +47,10 @@ def repurchase_gaps(activity: DataFrame) -> DataFrame:
 
 
 def gap_histogram(gaps: DataFrame) -> DataFrame:
-    """Gaps and customers per gap length, with the share of gaps that are at most that long."""
+    """Gaps and customers per gap length, with the share of gaps that are at most that long.
+
+    The window sees one row per length, so fewer rows than the data has days.
+    """
     lengths = gaps.groupBy("gap_days").agg(
         *sums("n_gaps"), F.count_distinct("customer_id").alias("n_customers")
     )

@@ -89,13 +89,17 @@ def with_overall_segment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment", F.explode(F.array("segment", F.lit(ALL_SEGMENTS))))
 
 
-def _segment(grid: Mapping[int, Sequence[str]]) -> Column:
-    """The grid as a lookup. Scores cannot leave it, so a full grid leaves nobody unclassified."""
+def check_segment_grid(grid: Mapping[int, Sequence[str]]) -> None:
+    """Make sure that no customer is unclassified: scores cannot leave a grid of all 25 cells."""
     for score in SCORES:
         names = grid.get(score, ())
         if len(names) != len(SCORES) or not all(names) or UNCLASSIFIED in names:
             raise IncompleteGridError(
                 f"The segment grid would leave customers with recency score {score} unclassified"
             )
+
+
+def _segment(grid: Mapping[int, Sequence[str]]) -> Column:
+    check_segment_grid(grid)
     names = array_of(name for score in SCORES for name in grid[score])
     return F.element_at(names, F.expr(f"(r_score - 1) * {len(SCORES)} + fm_score"))

@@ -11,6 +11,7 @@ from tillsight.functions.times import month_end
 from tillsight.operators.lifetime_value import TAIL_PERCENTS, VALUE_MEASURES
 from tillsight.operators.ranking import Border, Borders, border_ranks
 from tillsight.operators.rfm import with_overall_segment
+from tillsight.operators.statistics import measured
 
 # 2^14 registers: about 8 KB per sketch, and a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -47,12 +48,10 @@ def roll_up_summaries(summaries: DataFrame) -> DataFrame:
 
 def value_percentiles(valued: DataFrame, percents: Sequence[int] = TAIL_PERCENTS) -> DataFrame:
     """Estimated percentiles of both lifetime value figures, per segment and for ``ALL``."""
-    doubles = valued.select("segment", *[F.col(name).cast("double") for name in VALUE_MEASURES])
-    values = doubles.unpivot("segment", list(VALUE_MEASURES), "measure", "value").dropna()
     estimates = F.percentile_approx("value", [p / 100 for p in percents], _RANK_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        with_overall_segment(values)
+        with_overall_segment(measured(valued, VALUE_MEASURES, keep=["segment"]))
         .groupBy("segment", "measure")
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
         .select("*", F.explode(by_percent).alias("pct", "estimate"))

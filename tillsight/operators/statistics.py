@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import named, sums
 from tillsight.functions.numbers import quotient, ratio
 from tillsight.operators.ranking import with_running_sums
 from tillsight.operators.spines import fill_labels
@@ -33,6 +34,12 @@ def scales(rows: DataFrame, names: Sequence[str]) -> Mapping[str, Scale]:
     return {name: Scale(*pair) for name, pair in zip(names, rows.agg(*figures).first())}
 
 
+def measured(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of the named columns in long form: ``measure`` and a double ``value``."""
+    doubles = rows.selectExpr(*keep, *[f"double({name}) AS {name}" for name in names])
+    return doubles.unpivot(list(keep), list(names), "measure", "value").where("value IS NOT NULL")
+
+
 def describe(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per named column, its ``measure``: count, mean, spread, extremes and percentiles.
 
@@ -40,10 +47,8 @@ def describe(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) ->
     running count over the distinct values, because the built-in ``percentile`` gathers all
     distinct values in one task.
     """
-    doubles = rows.select(*[F.col(name).cast("double") for name in names])
-    values = doubles.unpivot([], list(names), "measure", "value").dropna()
     value, weight, n = F.col("value"), F.col("weight"), F.col("total_weight")
-    distinct = values.groupBy("measure", "value").agg(F.count("*").alias("weight"))
+    distinct = measured(rows, names).groupBy("measure", "value").agg(F.count("*").alias("weight"))
     counted = with_running_sums(
         distinct.withColumn("mass", value * weight), ["value"], ["weight", "mass"], ["measure"]
     )
@@ -67,6 +72,23 @@ def describe(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) ->
     return fill_labels(summary, "measure", names, zeros=["n"])
 
 
+def distribution_shifts(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per named column: its mean in both tables, and the exact Kolmogorov-Smirnov distance.
+
+    That is the largest difference between the tables in the share of rows up to any one value.
+    """
+    sides = ("before", "after")
+    both = measured(before, names).selectExpr("*", "1 AS before", "0 AS after")
+    both = both.union(measured(after, names).selectExpr("*", "0 AS before", "1 AS after"))
+    distinct = both.groupBy("measure", "value").agg(*sums(*sides))
+    counted = with_running_sums(distinct, ["value"], sides, within=["measure"])
+    old_share, new_share = (ratio(f"running_{side}", f"total_{side}") for side in sides)
+    return counted.groupBy("measure").agg(
+        *named(**{f"mean_{s}": f"try_divide(sum(value * {s}), sum({s}))" for s in sides}),
+        F.max(F.abs(old_share - new_share)).alias("ks_distance"),
+    )
+
+
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The Pearson matrix of the named columns; null wherever a column is constant."""
     values = {name: F.col(name).cast("double") for name in names}

@@ -9,7 +9,7 @@ from tillsight.job import job
 from tillsight.operators import churn, gaps
 from tillsight.operators.churn import FEATURES, LABEL
 from tillsight.operators.spines import fill_labels
-from tillsight.operators.statistics import describe
+from tillsight.operators.statistics import describe, distribution_shifts
 from tillsight.plans.inputs import load_customers, load_history
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import OutputFolder
@@ -69,6 +69,15 @@ def holdout_population(
     return churn.population_at_cutoff(history.activity, history.members, history.cutoff)
 
 
+@job
+def returning_customers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the modelled customers who came back after the cutoff, when, and what they spent."""
+    history = load_history(spark, data_dir, settings)
+    return churn.returns_after_cutoff(history.retail_activity, history.cutoff)
+
+
 @job
 def feature_summary(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
@@ -79,6 +88,16 @@ def feature_summary(
     return summary.withColumnRenamed("measure", "feature")
 
 
+@job
+def feature_drift(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure how far the features that the model scores have moved from those it learned on."""
+    history = load_history(spark, data_dir, settings)
+    shifts = distribution_shifts(history.training_rows, history.scoring_rows, FEATURES)
+    return shifts.withColumnRenamed("measure", "feature")
+
+
 @job
 def churn_rates(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the class balance under the inactivity rule and under the hold-out label."""

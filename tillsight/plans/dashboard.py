@@ -7,9 +7,12 @@ needs are first built from the data folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.job import job
-from tillsight.operators import actions, revenue
+from tillsight.operators import actions, revenue, rfm
+from tillsight.operators.ranking import with_rank
+from tillsight.plans.inputs import load_customers
 from tillsight.plans.reporting import build_report_artifacts
 from tillsight.plans.retention import ACTION_TABLE, logged_score_actions
+from tillsight.plans.segmentation import SEGMENTS
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import reports, schemas
 from tillsight.sources.outputs import OutputFolder
@@ -30,6 +33,22 @@ def dashboard_overview(
     return revenue.overview(reports.read_kpi_summary(stored), reports.read_monthly_revenue(stored))
 
 
+@job
+def segment_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stored_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Show each segment's size and its average customer, largest segment first."""
+    if stored_dir is None:
+        segmented = load_customers(spark, data_dir, settings).segmented
+    else:
+        segmented = OutputFolder(spark, stored_dir).read(SEGMENTS, schemas.SEGMENT_TABLE)
+    return rfm.segments_by_size(segmented)
+
+
 @job
 def risk_value_matrix(
     spark: SparkSession,
@@ -54,6 +73,20 @@ def action_summary(
     return actions.cell_summary(_action_table(spark, data_dir, stored_dir, settings))
 
 
+@job
+def customer_directory(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stored_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Number the customers who can be looked up by ascending id, for a picker to page through."""
+    table = _action_table(spark, data_dir, stored_dir, settings)
+    ranked = with_rank(table.select("customer_id", "segment"), ["customer_id"])
+    return ranked.selectExpr("customer_id", "rank AS position", "segment")
+
+
 @job
 def customer_lookup(
     spark: SparkSession,

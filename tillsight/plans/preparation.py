@@ -62,6 +62,15 @@ def customer_cohort_flags(
     return cohorts.cohort_flags(ledger_totals(read_ledger(spark, data_dir), settings), settings)
 
 
+@job
+def excluded_customers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the accounts that the retail analyses leave out and why, for a person to check."""
+    totals = ledger_totals(read_ledger(spark, data_dir), settings)
+    return cohorts.non_retail_customers(totals, settings)
+
+
 @job
 def cohort_summary(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS

@@ -15,7 +15,7 @@ from tillsight.operators.churn import inactivity_labels
 from tillsight.operators.cohorts import RETAIL, WHOLESALE
 from tillsight.operators.customer_base import TradingHistory
 from tillsight.operators.lifetime_value import CLV_COLUMNS
-from tillsight.operators.rfm import RFM_COLUMNS
+from tillsight.operators.rfm import RFM_COLUMNS, check_segment_grid
 from tillsight.operators.totals import invoice_activity
 from tillsight.plans import churn_labels, ingestion, preparation, retention
 from tillsight.plans.clusters import CLUSTERS
@@ -44,6 +44,7 @@ def full_refresh(
     Returns the rows, customers and revenue of each output as stored. Finished stages are reused
     only while the exports and the settings stay the same.
     """
+    check_segment_grid(settings.segment_grid)
     check_action_grid(settings.action_grid)
     output = OutputFolder(spark, output_dir)
     stages = Stages(output, recipe=f"{exports.exports_digest(spark, data_dir)}; {settings}")

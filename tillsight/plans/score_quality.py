@@ -54,3 +54,11 @@ def risk_tier_backtest(
 ) -> DataFrame:
     """Show what the relative risk tiers meant in past runs: predicted against actual churn."""
     return evaluation.tier_outcomes(score_outcomes(spark, data_dir, settings=settings), RUN)
+
+
+@job
+def score_calibration(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check whether each run's scores may be shown as probabilities, band by band."""
+    return evaluation.calibration(score_outcomes(spark, data_dir, settings=settings), RUN)

@@ -32,6 +32,7 @@ def rfm_segments(
 
     A segment grid that could leave a customer unclassified is refused.
     """
+    rfm.check_segment_grid(settings.segment_grid)
     segmented = load_customers(spark, data_dir, settings).segmented
     return OutputFolder(spark, output_dir).write(SEGMENTS, segmented.select(*rfm.RFM_COLUMNS))
 
@@ -70,14 +71,6 @@ def rfm_correlation(
     return correlations(load_customers(spark, data_dir, settings).metrics, rfm.MEASURES)
 
 
-@job
-def segment_profile(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Show each segment's size and its average customer, ranked by size."""
-    return rfm.segments_by_size(load_customers(spark, data_dir, settings).segmented)
-
-
 @job
 def custom_grid_segments(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS

@@ -4,7 +4,6 @@ Run again on the same ``output_dir``, a job continues from what is stored there:
 interrupted run, takes in what is new in the feed, and changes nothing otherwise.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tillsight.incremental.revenue import PublishedRevenue
 from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.job import job
-from tillsight.models.classifiers import fit_boosted_trees, save_and_load, with_probability
+from tillsight.models.classifiers import fit_boosted_trees, load_model, save_model, with_probability
 from tillsight.operators.churn import FEATURES, with_features
 from tillsight.operators.cleaning import clean_lines, first_arrivals
 from tillsight.operators.customer_base import CustomerBase
@@ -150,10 +149,9 @@ def rescore_with_saved_model(
     """
     output, history = OutputFolder(spark, output_dir), load_history(spark, data_dir, settings)
     if model_dir is None:
-        fitted = fit_boosted_trees(materialize(history.training_rows), settings)
-        model = save_and_load(fitted, output.path("churn_model"))
-    else:
-        model = PipelineModel.load(model_dir)
+        model_dir = output.path("churn_model")
+        save_model(fit_boosted_trees(materialize(history.training_rows), settings), model_dir)
+    model = load_model(model_dir)
     previous = with_probability(history.scoring_rows, model, "previous_probability")
 
     totals = CustomerTotals(output, read_ledger(spark, data_dir), settings, count_products=True)

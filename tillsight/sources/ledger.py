@@ -35,7 +35,7 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_columns(lines: DataFrame, names: Mapping[str, str] = EXPORT_HEADER) -> DataFrame:
     """Give invoice lines the library's column names and types; further columns pass through."""
-    lines = lines.withColumnsRenamed(dict(names))
+    lines = lines.withColumnsRenamed({old: names[old] for old in lines.columns if old in names})
     require_columns(lines, LINE_COLUMNS)
     found = dict(lines.dtypes)
     wrong = {name: kind for name, kind in LINE_TYPES.items() if found[name] != kind}

@@ -10,6 +10,8 @@ from tillsight.functions import quoted
 from tillsight.sources.files import SUCCESS_MARKER, exists, join_path
 from tillsight.sources.scratch import scratch_folder
 
+FORMATS = ("parquet", "csv", "json")
+
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Options under which every value survives a round trip: white space, line breaks, quotes,

@@ -43,6 +43,9 @@ SCORE_LOG = (
 SEGMENT_GRIDS = "grid string, r_score int, fm_score int, segment string"
 
 CLEANED_LINES = f"{LINES}, is_cancellation boolean, line_total decimal(23,3)"
+SEGMENT_TABLE = (
+    f"customer_id bigint, recency bigint, frequency bigint, monetary {MONEY}, segment string"
+)
 TRAINING_TABLE = (
     f"customer_id bigint, recency bigint, frequency bigint, monetary {MONEY}, "
     "tenure_days bigint, n_unique_products bigint, avg_order_value double, return_rate double, "

@@ -9,7 +9,7 @@ from tillsight.functions.times import days
 from tillsight.incremental.deliveries import DEFAULT_BATCHES
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.job import job
-from tillsight.models.classifiers import fit_logistic, save_and_load, with_probability
+from tillsight.models.classifiers import fit_logistic, load_model, save_model, with_probability
 from tillsight.operators.churn import with_features
 from tillsight.operators.cohorts import RETAIL, cohort
 from tillsight.operators.customer_base import ledger_history
@@ -116,13 +116,14 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Score right after each new order the risk that the customer will not come back.
 
-    The logistic baseline is fitted on the ledger alone, and stored as ``baseline_model``.
+    The first run fits the logistic baseline on the ledger and stores it as ``baseline_model``.
     """
     output, ledger = OutputFolder(spark, output_dir), read_ledger(spark, data_dir)
-    history = ledger_history(ledger, settings)
-    fitted = fit_logistic(materialize(history.training_rows))
-    model = save_and_load(fitted, output.path("baseline_model"))
+    model_dir = output.path("baseline_model")
     totals = CustomerTotals(output, ledger, settings, count_products=True)
-    totals.start(history.with_products(history.everybody))
-    scores = OrderScores(output, totals, model)
+    if not totals.is_started():
+        history = ledger_history(ledger, settings)
+        save_model(fit_logistic(materialize(history.training_rows)), model_dir)
+        totals.start(history.with_products(history.everybody))
+    scores = OrderScores(output, totals, load_model(model_dir))
     return scores.replay(read_feed(spark, data_dir), "arrived_at", batches)
