@@ -4,6 +4,7 @@ The flagship test fits the full 200 trees. Tests of how jobs use a model get by
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.ml import PipelineModel
 from tests import brute_force
 from tests.building import line, read_rows, write_data
 from tests.comparing import assert_same_rows, sql_result, tuples
+from tests.side_by_side import side_by_side
 from tillsight.errors import UntrainableError
 from tillsight.models import classifiers
 from tillsight.models.split import with_side
@@ -22,7 +24,7 @@ from tillsight.operators.lifetime_value import CLV_COLUMNS
 from tillsight.plans import churn_models
 from tillsight.plans.retention import segment_risk_value
 from tillsight.plans.updates import rescore_with_saved_model
-from tillsight.settings import ACTION_GRID, Settings
+from tillsight.settings import ACTION_GRID, DEFAULTS, Settings
 from tillsight.streaming.scores import stream_churn_scores
 
 FEW_TREES = Settings(trees=8, learning_rate=0.2)
@@ -48,8 +50,30 @@ def training(medium_dir):
 
 
 @pytest.fixture(scope="module")
-def sides(spark, medium_dir):
-    return by_customer(churn_models.stratified_split(spark, medium_dir))
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, awkward_dir, out):
+    def on(data_dir, job, **options):
+        return partial(job, spark, data_dir, **{"settings": FEW_TREES} | options)
+
+    runs = {
+        "flagship": on(medium_dir, segment_risk_value, settings=DEFAULTS),
+        "rescoring": on(awkward_dir, rescore_with_saved_model, output_dir=out / "rescoring"),
+        "split": on(medium_dir, churn_models.stratified_split),
+        "odds": on(medium_dir, churn_models.logistic_odds_ratios),
+        "logistic": on(medium_dir, churn_models.logistic_holdout_scores),
+        "boosted": on(medium_dir, churn_models.boosted_holdout_scores),
+        "comparison": on(medium_dir, churn_models.compare_churn_models, output_dir=out),
+        "importance": on(medium_dir, churn_models.feature_importance),
+        "backtest": on(medium_dir, churn_models.churn_model_backtest, output_dir=out),
+        "awkward flagship": on(awkward_dir, segment_risk_value),
+        "stream": on(awkward_dir, stream_churn_scores, batches=3),
+    }
+    with side_by_side(runs) as results:
+        yield lambda name: results[name].result()
 
 
 @pytest.mark.parametrize(("size", "churners"), [(0, 0), (1, 1), (7, 0), (11, 1), (1003, 437)])
@@ -66,14 +90,15 @@ def test_the_split_has_exact_sizes_whatever_the_partitioning(spark, spread_spark
     assert abs(sum(tested) * size - len(tested) * churners) < max(size, 1)
 
 
-def test_the_split_is_unrelated_to_the_customer_id(sides, training):
+def test_the_split_is_unrelated_to_the_customer_id(result_of, training):
+    sides = by_customer(result_of("split"))
     assert sides.is_churned.equals(training.is_churned)
     assert 0.44 < brute_force.pairwise_auc(sides.side == "test", sides.index) < 0.56
 
 
-def test_odds_ratios_are_those_of_the_optimum(spark, medium_dir, training):
+def test_odds_ratios_are_those_of_the_optimum(result_of, training):
     optimum = brute_force.Logistic(matrix(training), training.is_churned.to_numpy())
-    found = churn_models.logistic_odds_ratios(spark, medium_dir).toPandas()
+    found = result_of("odds").toPandas()
     assert list(found.term) == [*FEATURES, "intercept"]
     np.testing.assert_allclose(found.odds_ratio, np.exp(optimum.weights), rtol=1e-5)
     np.testing.assert_allclose(found.mean_value, [*optimum.mean, np.nan])
@@ -86,8 +111,8 @@ def test_a_constant_feature_has_no_effect(spark, training):
     assert tuples(odds.where("term = 'return_rate'"), "std_value", "odds_ratio") == [(0, 1)]
 
 
-def test_logistic_scores_come_from_the_training_side_alone(spark, medium_dir, training, sides):
-    scores = by_customer(churn_models.logistic_holdout_scores(spark, medium_dir))
+def test_logistic_scores_come_from_the_training_side_alone(result_of, training):
+    scores, sides = by_customer(result_of("logistic")), by_customer(result_of("split"))
     assert scores.side.equals(sides.side)
     train = training[sides.side == "train"]
     optimum = brute_force.Logistic(matrix(train), train.is_churned.to_numpy())
@@ -96,16 +121,13 @@ def test_logistic_scores_come_from_the_training_side_alone(spark, medium_dir, tr
     assert scores.predicted.eq(scores.churn_probability > 0.5).all()
 
 
-def test_the_comparison_reports_the_held_out_scores(spark, medium_dir, training, tmp_path):
-    scores = by_customer(churn_models.boosted_holdout_scores(spark, medium_dir, settings=FEW_TREES))
+def test_the_comparison_reports_the_held_out_scores(result_of, training, out):
+    scores = by_customer(result_of("boosted"))
     train, test = scores[scores.side == "train"], scores[scores.side == "test"]
     constant = brute_force.log_loss(train.is_churned, train.is_churned.mean())
     assert brute_force.log_loss(train.is_churned, train.churn_probability) < constant
 
-    report = churn_models.compare_churn_models(
-        spark, medium_dir, output_dir=tmp_path, settings=FEW_TREES
-    )
-    report = report.toPandas().set_index("model")
+    report = result_of("comparison").toPandas().set_index("model")
     trees = report.loc["boosted_trees"]
     counts = pd.crosstab(test.is_churned, test.predicted).to_numpy().ravel().tolist()
     assert [trees.tn, trees.fp, trees.fn, trees.tp] == counts
@@ -115,34 +137,31 @@ def test_the_comparison_reports_the_held_out_scores(spark, medium_dir, training,
     assert trees.roc_auc == pytest.approx(area)
     recency_alone = brute_force.pairwise_auc(training.is_churned, training.recency)
     assert len(report) == 2 and report.roc_auc.min() > recency_alone - 0.08
-    assert len(pd.read_parquet(tmp_path / "holdout_class_report")) == 8
+    assert len(pd.read_parquet(out / "holdout_class_report")) == 8
 
 
-def test_the_trees_rely_most_on_recency(spark, medium_dir):
-    found = churn_models.feature_importance(spark, medium_dir, settings=FEW_TREES).toPandas()
+def test_the_trees_rely_most_on_recency(result_of):
+    found = result_of("importance").toPandas()
     assert sorted(found.feature) == sorted(FEATURES) and found.feature[0] == "recency"
     assert found.importance.sum() == pytest.approx(1) and found.importance.is_monotonic_decreasing
 
 
-def test_the_backtest_learns_from_the_earlier_cutoff(spark, medium_dir, training, tmp_path):
-    scores = churn_models.churn_model_backtest(
-        spark, medium_dir, output_dir=tmp_path, settings=FEW_TREES
-    )
-    scores = by_customer(scores)
+def test_the_backtest_learns_from_the_earlier_cutoff(result_of, medium_dir, training, out):
+    scores = by_customer(result_of("backtest"))
     rolling = sql_result("rolling_training_datasets", medium_dir).to_pandas()
     earlier = rolling[rolling.cutoff_ts == sorted(rolling.cutoff_ts.unique())[-2]]
     optimum = brute_force.Logistic(matrix(earlier), earlier.is_churned.to_numpy())
     expected = optimum.predict(matrix(training))
     np.testing.assert_allclose(scores.logistic_probability, expected, atol=1e-5)
 
-    areas = pd.read_parquet(tmp_path / "backtest_auc").set_index("model").auc
+    areas = pd.read_parquet(out / "backtest_auc").set_index("model").auc
     boosted = brute_force.pairwise_auc(training.is_churned, scores.boosted_probability)
     assert areas["boosted_trees"] == pytest.approx(boosted)
     assert boosted > brute_force.pairwise_auc(training.is_churned, training.recency) - 0.05
 
 
-def test_the_flagship_agrees_with_an_independent_fit(spark, medium_dir, training):
-    result = segment_risk_value(spark, medium_dir)
+def test_the_flagship_agrees_with_an_independent_fit(result_of, medium_dir, training):
+    result = result_of("flagship")
     assert_same_rows(result.select(*CLV_COLUMNS), sql_result("customer_clv", medium_dir))
 
     table, now = by_customer(result), by_customer(sql_result("current_features", medium_dir))
@@ -157,25 +176,25 @@ def test_the_flagship_agrees_with_an_independent_fit(spark, medium_dir, training
         assert row.recommended_action == ACTION_GRID[row.risk_tier][TIERS.index(row.value_tier)]
 
 
-def test_rescoring_uses_the_ledgers_model_on_the_merged_lines(spark, awkward_dir, tmp_path):
-    scores = rescore_with_saved_model(spark, awkward_dir, output_dir=tmp_path, settings=FEW_TREES)
-    merged_dir = with_feed_booked(awkward_dir, tmp_path / "merged")
+def test_rescoring_uses_the_ledgers_model_on_the_merged_lines(spark, result_of, awkward_dir, out):
+    scores = result_of("rescoring")
+    merged_dir = with_feed_booked(awkward_dir, out / "merged")
     features = scores.select("customer_id", *FEATURES)
     assert_same_rows(features, sql_result("current_features", merged_dir))
 
     table = by_customer(scores)
-    before = by_customer(segment_risk_value(spark, awkward_dir, settings=FEW_TREES))
+    before = by_customer(result_of("awkward flagship"))
     expected = before.churn_probability.reindex(table.index)
     np.testing.assert_allclose(table.previous_probability, expected)
     assert expected.isna().any()
 
-    model_dir = str(tmp_path / "churn_model")
+    model_dir = str(out / "rescoring" / "churn_model")
     assert PipelineModel.load(model_dir).stages[0].getInputCols() == list(FEATURES)
     assert_same_rows(rescore_with_saved_model(spark, awkward_dir, model_dir=model_dir), scores)
 
 
-def test_streamed_scores_cover_the_retail_customers_with_new_lines(spark, awkward_dir):
-    scores = by_customer(stream_churn_scores(spark, awkward_dir, batches=3))
+def test_streamed_scores_cover_the_retail_customers_with_new_lines(result_of, awkward_dir):
+    scores = by_customer(result_of("stream"))
     totals = by_customer(sql_result("upsert_customer_totals", awkward_dir)).query(
         "status != 'unchanged' and net_quantity <= 1000 * n_invoices and net_spend >= 0"
     )

@@ -64,14 +64,14 @@ def test_the_sweep_reports_true_inertia_and_silhouette(spark, medium_dir):
         np.testing.assert_allclose(rows.silhouette, true, atol=0.005)
 
 
-@pytest.mark.parametrize(("distinct_points", "ks"), [(0, []), (1, []), (3, [2])])
-def test_few_distinct_points_limit_the_clusters(spark, tmp_path, distinct_points, ks):
-    lines = [line(i, price=str(1 + i % distinct_points)) for i in range(3 * distinct_points)]
+@pytest.mark.parametrize(("distinct", "copies", "ks"), [(0, 0, []), (1, 1, []), (3, 3, [2])])
+def test_few_distinct_points_limit_the_clusters(spark, tmp_path, distinct, copies, ks):
+    lines = [line(i, price=str(1 + i % distinct)) for i in range(copies * distinct)]
     data_dir, settings = write_data(tmp_path, invoice_lines=lines), Settings(cluster_starts=2)
     sweep = clusters.kmeans_sweep(spark, data_dir, settings=settings)
     assert sorted({row.k for row in sweep.collect()}) == ks
     profile = clusters.cluster_profile(spark, data_dir, settings=settings)
-    assert tuples(profile, "customers") == [(3,)] * distinct_points
+    assert tuples(profile, "customers") == [(copies,)] * distinct
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])

@@ -1,12 +1,14 @@
 """Every job that has a plain SQL statement gives that statement's result."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.comparing import STATEMENTS, assert_same_rows, sql_result
+from tests.side_by_side import side_by_side
 from tillsight.catalog import all_jobs
 from tillsight.operators import skew
 
@@ -23,10 +25,9 @@ def run_selected_jobs(request, spark: SparkSession, data_dir: str) -> Iterator[d
     def run(name: str):
         return JOBS[name](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=5)
     names = [item.callspec.params["name"] for item in selected]
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side({name: partial(run, name) for name in names}) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", NAMES)

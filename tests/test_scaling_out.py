@@ -9,6 +9,7 @@ from tillsight.operators import actions, skew
 from tillsight.operators.cohorts import cohort_lines
 from tillsight.operators.customer_base import ledger_totals
 from tillsight.plans.preparation import customer_return_rate
+from tillsight.sources import exports
 from tillsight.sources.ledger import read_ledger
 
 
@@ -66,6 +67,11 @@ def test_filters_and_pruning_reach_the_scan(spark, small_dir, capsys):
     assert "description" not in plan
 
 
+def test_filtering_checked_records_does_not_repeat_the_parse(spark, small_dir, capsys):
+    checked = exports.check_records(exports.read_records(spark, small_dir))
+    assert plan_of(exports.rejected_records(checked), capsys).count("regexp_extract_all") == 1
+
+
 def test_the_call_list_is_cut_before_its_shuffle(spark, capsys):
     table = spark.range(100).selectExpr(
         "id AS customer_id",

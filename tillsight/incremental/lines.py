@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.functions import named
-from tillsight.functions.literals import is_among, literal
+from tillsight.functions.literals import literal
 from tillsight.functions.times import month_end
 from tillsight.operators.skew import is_small
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
@@ -81,7 +81,7 @@ class LineTable(BatchTable):
 
     def _known_during(self, spans: Sequence[Row]) -> DataFrame:
         """The months skip folders, and their time spans skip row groups, also in the ledger."""
-        stored = self.stored().where(is_among("month_end", (span.month_end for span in spans)))
+        stored = self.stored_partitions([f"month_end={span.month_end}" for span in spans])
         during = (f"invoice_ts BETWEEN {literal(s.first)} AND {literal(s.last)}" for s in spans)
         return self._with_ledger(stored).where(" OR ".join(during) or "false")
 

@@ -98,9 +98,8 @@ def nearest(centres: Centres) -> Column:
     """The number of the centre nearest to the row's point; ties go to the lowest number."""
     if not centres:
         return F.lit(None).cast("int")
-    distances = {number: _squared_distance(centres[number]) for number in sorted(centres)}
-    cases = " ".join(f"WHEN {distance} THEN {number}" for number, distance in distances.items())
-    return F.expr(f"CASE least({', '.join(distances.values())}, NULL) {cases} END")
+    options = [f"struct({_squared_distance(c)}, {n} AS number)" for n, c in centres.items()]
+    return F.expr(f"least({', '.join(options)}, NULL).number")
 
 
 def clusters_from_spend(metrics: DataFrame, k: int, max_passes: int = 20) -> DataFrame:
@@ -140,7 +139,9 @@ def segment_crosstab(clustered: DataFrame) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, k: int, seed: int, tolerance: float) -> _Fit:
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(vectors)
+    # The block solver, which MLlib may pick by itself, fails on fewer than k distinct points.
+    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance, solver="row")
+    model = kmeans.fit(vectors)
     by_spend = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     return _Fit(k, model.summary.trainingCost, seed, dict(enumerate(by_spend)))
 
@@ -150,5 +151,4 @@ def _means(assigned: DataFrame) -> Centres:
 
 
 def _squared_distance(centre: Sequence[float]) -> str:
-    offsets = [f"({axis} - {literal(value)})" for axis, value in zip(AXES, centre)]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    return " + ".join(f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(AXES, centre))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import ratio
 from tillsight.models.clustering import AXES, best_centres, nearest
-from tillsight.models.layout import arranged
 from tillsight.operators.rfm import ALL_SEGMENTS
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.scratch import materialize
@@ -34,16 +33,15 @@ def with_silhouette(points: DataFrame) -> DataFrame:
     Points have the ``AXES``, a ``group``, and a ``grouping`` that tells apart several divisions
     of the same customers. The silhouette is null in a grouping with a single group.
     """
+    points = materialize(points)
     estimate = _estimator(_cells(points))
     return points.withColumn("silhouette", estimate(F.struct("grouping", "group", *AXES)))
 
 
 def segment_silhouettes(points: DataFrame) -> DataFrame:
     """The mean silhouette of each ``segment`` and of ``ALL`` customers."""
-    grouped = arranged(points.select("customer_id", "segment", *AXES), points.count()).withColumns(
-        {"grouping": F.lit(0), "group": F.col("segment")}
-    )
-    segments = with_silhouette(grouped).groupBy("segment")
+    grouped = points.select(F.lit(0).alias("grouping"), F.col("segment").alias("group"), *AXES)
+    segments = with_silhouette(grouped).groupBy(F.col("group").alias("segment"))
     segments = materialize(
         segments.agg(F.count("*").alias("customers"), F.avg("silhouette").alias("silhouette"))
     )
@@ -64,11 +62,11 @@ def compare_cluster_counts(
     A ``k`` that is not below the number of distinct points is skipped.
     """
     points = materialize(points.select("customer_id", *AXES))
-    size, distinct = points.agg(F.count("*"), F.count_distinct(*AXES)).first()
+    distinct = points.select(*AXES).distinct().count()
     clusterings = best_centres(points, [k for k in ks if k < distinct], settings)
     memberships = F.array(*[F.struct(F.lit(k), nearest(found)) for k, found in clusterings.items()])
     memberships = memberships.cast("array<struct<grouping: int, group: int>>")
-    members = with_silhouette(arranged(points, size).select(*AXES, F.inline(memberships)))
+    members = with_silhouette(points.select(*AXES, F.inline(memberships)))
 
     clusters = members.groupBy(F.col("grouping").alias("k"), F.col("group").alias("cluster")).agg(
         F.count("*").alias("customers"),

@@ -12,6 +12,7 @@ from tillsight.sources import exports
 from tillsight.sources.outputs import OutputFolder
 
 EXPORT_RECORDS = "export_records"
+QUARANTINE = "quarantine"
 
 
 def store_records(output: OutputFolder, data_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def export_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """List the records that could not be loaded and why, so that their sender can repair them."""
-    stored = store_records(OutputFolder(spark, output_dir), data_dir)
-    return exports.rejected_records(stored).drop("file_name")
+    checked = exports.check_records(exports.read_records(spark, data_dir))
+    rejects = OutputFolder(spark, output_dir).write(QUARANTINE, exports.rejected_records(checked))
+    return rejects.drop("file_name")
 
 
 @job

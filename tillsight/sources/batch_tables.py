@@ -32,9 +32,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        pattern = self.folder.path(self._batch_name("*"), SUCCESS_MARKER)
-        folders = (marker.split("/")[-2] for marker in matching(self.folder.spark, pattern))
-        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
+        return sorted(number for number, _ in self._find(SUCCESS_MARKER))
 
     def next_batch(self) -> int:
         """The number for the next batch of changes."""
@@ -52,24 +50,38 @@ class BatchTable:
         """Store ``rows`` as that batch, unless it is finished already."""
         if not self.has(batch):
             typed = rows.selectExpr(*[_typed(field.name, field) for field in self.schema])
-            table_writer(typed, self.partition_by).parquet(self._batch_path(batch))
+            path = self.folder.path(self._batch_name(batch))
+            table_writer(typed, self.partition_by).parquet(path)
 
     def stored(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given or of all finished batches, with their ``batch`` number."""
+        numbers = self.batches() if batches is None else batches
+        return self._read_folders([self._batch_name(number) for number in numbers])
+
+    def stored_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """``stored``, but only for partitions given as ``column=value``; no others are listed."""
+        found = self._find("{" + ",".join(partitions) + "}") if partitions else []
+        finished = set(self.batches())
+        folders = [f"{self._batch_name(n)}/{partition}" for n, partition in found if n in finished]
+        return self._read_folders(folders)
+
+    def _find(self, pattern: str) -> list[tuple[int, str]]:
+        """The batch number and name of every entry of a batch folder that fits a glob pattern."""
+        paths = matching(self.folder.spark, self.folder.path(self._batch_name("*"), pattern))
+        entries = (path.split("/")[-2:] for path in paths)
+        return [(int(batch.removeprefix("batch=")), name) for batch, name in entries]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         schema = StructType(list(self.schema)).add("batch", "long")
-        paths = [self._batch_path(n) for n in (self.batches() if batches is None else batches)]
-        if not paths:
+        if not names:
             return spark.sql(f"SELECT {', '.join(_typed('NULL', f) for f in schema)} WHERE false")
         reader = spark.read.schema(schema).option("basePath", self.folder.path(self.name))
-        return reader.parquet(*paths)
+        return reader.parquet(*map(self.folder.path, names))
 
     def _batch_name(self, batch: int | str) -> str:
         return f"{self.name}/batch={batch}"
 
-    def _batch_path(self, batch: int) -> str:
-        return self.folder.path(self._batch_name(batch))
-
 
 class KeyedTable(BatchTable):
     """A table with upserts and deletes, in which a key's row from the latest batch counts.

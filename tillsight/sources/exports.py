@@ -110,9 +110,11 @@ def check_records(records: DataFrame) -> DataFrame:
         expected = F.lit(name in _MANDATORY) | F.col(name).isNotNull()
         reason = reason.when(expected & F.col(f"typed_{name}").isNull(), name)
 
+    # Exploding a single value stops Catalyst from copying the whole parse into every later filter.
+    judged = typed.withColumn("reason", F.explode(F.array(reason)))
     accepted = F.col("reason").isNull()
     values = {name: F.col(f"typed_{name}" if name in _FORMATS else name) for name in LINE_COLUMNS}
-    return typed.withColumn("reason", reason).select(
+    return judged.select(
         "file_id",
         "file_name",
         *[F.when(accepted, value).alias(name) for name, value in values.items()],

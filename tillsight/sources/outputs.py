@@ -41,7 +41,7 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return (
         rows.write.mode("overwrite")
         .partitionBy(*partition_by)
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "STATIC")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
@@ -82,7 +82,7 @@ class OutputFolder:
         """Replace only those partitions of a Parquet table that occur in ``rows``."""
         if not self.has(name):
             return self.write(name, rows, partition_by=partition_by)
-        writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path(name))
         return self.read(name, rows.schema).select(*quoted(rows.columns))
 

@@ -42,7 +42,7 @@ class ExportIngest(StreamJob):
         super().__init__(folder)
         self.settings = settings
         self.lines = LineTable(folder, "export_lines")
-        self.rejects = BatchTable(folder, "export_rejects", _REJECTS)
+        self.rejects = BatchTable(folder, "export_quarantine", _REJECTS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         records = exports.archive_records(rows) if "content" in rows.columns else rows
