@@ -4,18 +4,20 @@ Purchases and cancellations are laid out on one timeline per customer and produc
 purchase is carried forward, so no pairs of lines are ever formed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import total
-from tillsight.functions.times import day, whole_days
+from tillsight.functions.times import whole_days
 from tillsight.operators.cleaning import clean_lines, is_cancellation, usable_lines
+from tillsight.operators.ranking import with_running_max
 from tillsight.operators.skew import per_customer
 from tillsight.settings import DEFAULTS, Settings
 
-_PRODUCT = ("customer_id", "stock_code")
+_TIMELINE = ("customer_id", "stock_code")
+
+# At the same time, purchases come before cancellations.
+_IN_ORDER = ("invoice_ts", "is_cancellation", "invoice")
 
 
 def match_cancellations(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,64 +26,41 @@ def match_cancellations(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     Of purchases at the same time the greatest invoice wins. Quantities need not agree.
     """
 
-    def ordinary(lines: DataFrame) -> DataFrame:
-        return _carry_purchases(_purchases(lines, settings), _cancelled(lines, settings), _PRODUCT)
-
-    def heavy(lines: DataFrame) -> DataFrame:
-        cancelled = _cancelled(lines, settings).withColumn("date", day("cancelled_ts"))
-        purchases = _purchases_by_date(_purchases(lines, settings), cancelled)
-        return _carry_purchases(purchases, cancelled, (*_PRODUCT, "date"))
-
-    named = raw.where(F.col("invoice").isNotNull() & F.col("stock_code").isNotNull())
-    return per_customer(named, ordinary, heavy)
-
-
-def _purchases(lines: DataFrame, settings: Settings) -> DataFrame:
-    bought = usable_lines(lines, settings).where(~is_cancellation() & (F.col("quantity") > 0))
-    return bought.select(*_PRODUCT, F.struct("invoice_ts", "invoice").alias("purchase"))
-
-
-def _cancelled(lines: DataFrame, settings: Settings) -> DataFrame:
-    cancellations = clean_lines(lines.where(is_cancellation()), settings)
-    return cancellations.groupBy(*_PRODUCT, "invoice").agg(
-        F.min("invoice_ts").alias("cancelled_ts"), total("line_total").alias("cancelled_value")
-    )
-
-
-def _purchases_by_date(purchases: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Cut timelines into dates that stand alone, each opening with the last purchase before it."""
-    time = F.col("purchase.invoice_ts")
-    winners = purchases.groupBy(*_PRODUCT, time).agg(F.max("purchase").alias("purchase"))
-    dated = winners.select(*_PRODUCT, day(time).alias("date"), "purchase")
-    closing = (
-        dated.unionByName(cancelled.select(*_PRODUCT, "date"), allowMissingColumns=True)
-        .groupBy(*_PRODUCT, "date")
-        .agg(F.max("purchase").alias("purchase"))
+    def in_one_window(lines: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*_TIMELINE).orderBy(*_IN_ORDER)
+        latest = F.max("purchase").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+        return _events(lines, settings).withColumn("running_purchase", latest)
+
+    def across_tasks(lines: DataFrame) -> DataFrame:
+        events = _events(lines, settings).distinct()
+        return with_running_max(events, _IN_ORDER, "purchase", within=_TIMELINE)
+
+    named = raw.where("invoice IS NOT NULL AND stock_code IS NOT NULL")
+    carried = per_customer(named, in_one_window, heavy_work=across_tasks)
+    return carried.where("is_cancellation").select(
+        "customer_id",
+        "invoice",
+        "stock_code",
+        F.col("invoice_ts").alias("cancelled_ts"),
+        "cancelled_value",
+        F.col("running_purchase.invoice").alias("purchase_invoice"),
+        F.col("running_purchase.invoice_ts").alias("purchase_ts"),
+        whole_days("running_purchase.invoice_ts", "invoice_ts").alias("days_to_cancel"),
     )
-    by_date = Window.partitionBy(*_PRODUCT).orderBy("date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    return dated.unionByName(closing.withColumn("purchase", F.max("purchase").over(earlier)))
 
 
-def _carry_purchases(purchases: DataFrame, cancelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A purchase sorts before a cancellation of the same time, as its ``cancelled_ts`` is null.
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(F.coalesce("cancelled_ts", "purchase.invoice_ts"), "cancelled_ts")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _events(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Lines that are a ``purchase``, and each cancelled product at its earliest time."""
+    bought = usable_lines(lines, settings).where(~is_cancellation()).where("quantity > 0")
+    purchases = bought.selectExpr(
+        *_TIMELINE,
+        "invoice",
+        "invoice_ts",
+        "false AS is_cancellation",
+        "struct(invoice_ts, invoice) AS purchase",
     )
-    return (
-        purchases.unionByName(cancelled, allowMissingColumns=True)
-        .withColumn("purchase", F.max("purchase").over(so_far))
-        .where(F.col("cancelled_ts").isNotNull())
-        .select(
-            "customer_id",
-            "invoice",
-            "stock_code",
-            "cancelled_ts",
-            "cancelled_value",
-            F.col("purchase.invoice").alias("purchase_invoice"),
-            F.col("purchase.invoice_ts").alias("purchase_ts"),
-            whole_days("purchase.invoice_ts", "cancelled_ts").alias("days_to_cancel"),
-        )
+    cancellations = clean_lines(lines.where(is_cancellation()), settings)
+    cancelled = cancellations.groupBy(*_TIMELINE, "invoice", "is_cancellation").agg(
+        F.min("invoice_ts").alias("invoice_ts"), total("line_total").alias("cancelled_value")
     )
+    return purchases.unionByName(cancelled, allowMissingColumns=True)

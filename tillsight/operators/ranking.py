@@ -1,4 +1,4 @@
-"""Exact ranks, running sums and quantile buckets without sending a group through one task.
+"""Exact ranks, running figures and quantile buckets without sending a group through one task.
 
 Rows are range-partitioned into ordered slices and stored, which freezes the sampled slice
 borders. A row's position is then its position in its slice plus the size of the slices before.
@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.functions import ColumnOrName, named, sums
+from tillsight.functions import named, sums
 from tillsight.functions.literals import is_among, literal
 from tillsight.sources.scratch import materialize
 
@@ -30,18 +30,15 @@ class Border(NamedTuple):
 Borders = Mapping[str, Sequence[Border | str]]
 
 
-def with_rank(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()
-) -> DataFrame:
+def with_rank(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``rank`` from 1 in its group, and the ``group_size``.
 
     ``order`` must be unique within a group.
     """
     ordered, slices = _sorted_slices(rows, order, within)
-    before, overall = _across_slices("_size", within)
-    offsets = slices.select(
-        "_slice", *within, *named(_offset=f"{before} + 1 - _first_row", group_size=overall)
-    )
+    before, overall = _across_slices("sum(_size)", within)
+    offset = f"coalesce({before}, 0) + 1 - _first_row"
+    offsets = slices.select("_slice", *within, *named(_offset=offset, group_size=overall))
     return _join_offsets(ordered, offsets, within).selectExpr(
         *rows.columns, "_row + _offset AS rank", "group_size"
     )
@@ -54,23 +51,33 @@ def with_running_sums(
 
     ``order`` must be unique within a group.
     """
-    ordered = rows.repartitionByRange(*within, *order)
-    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
-    keys = ["_slice", *within]
-    in_slice = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    sliced, so_far = _slices(rows, order, within)
     offsets, results = [], []
     for name in summed:
-        before, overall = _across_slices(name, within)
-        offsets += [f"{before} AS _before_{name}", f"{overall} AS total_{name}"]
-        results += [
-            f"_before_{name} + sum({name}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) "
-            f"AS running_{name}",
-            f"total_{name}",
-        ]
-    slices = sliced.groupBy(*keys).agg(*sums(*summed)).selectExpr(*keys, *offsets)
+        before, overall = _across_slices(f"sum({name})", within)
+        offsets += [f"coalesce({before}, 0) AS _before_{name}", f"{overall} AS total_{name}"]
+        results += [f"_before_{name} + sum({name}) {so_far} AS running_{name}", f"total_{name}"]
+    slices = sliced.groupBy("_slice", *within).agg(*sums(*summed))
+    slices = slices.selectExpr("_slice", *within, *offsets)
     return _join_offsets(sliced, slices, within).selectExpr(*rows.columns, *results)
 
 
+def with_running_max(
+    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str]
+) -> DataFrame:
+    """Add ``running_<name>``, the greatest value of a column in its group up to each row.
+
+    ``order`` must be unique within a group.
+    """
+    sliced, so_far = _slices(rows, order, within)
+    before, _ = _across_slices("max(_greatest)", within)
+    slices = sliced.groupBy("_slice", *within).agg(F.max(name).alias("_greatest"))
+    slices = slices.selectExpr("_slice", *within, f"{before} AS _before")
+    return _join_offsets(sliced, slices, within).selectExpr(
+        *rows.columns, f"greatest(_before, max({name}) {so_far}) AS running_{name}"
+    )
+
+
 def rows_at_ranks(
     rows: DataFrame,
     order: Sequence[str],
@@ -164,8 +171,16 @@ def border_ranks(size: int, buckets: int) -> list[int]:
     return [number * (size - 1) // buckets + 1 for number in range(1, buckets)]
 
 
+def _slices(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> tuple[DataFrame, str]:
+    """The stored rows with their ``_slice``, and the window up to each row within its slice."""
+    ordered = rows.repartitionByRange(*within, *order)
+    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
+    window = f"PARTITION BY {', '.join(['_slice', *within])} ORDER BY {', '.join(order)}"
+    return sliced, f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+
+
 def _sorted_slices(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str]
+    rows: DataFrame, order: Sequence[str], within: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows with a ``_row`` id that counts up within a ``_slice``, and their summary."""
     keys = [*within, *order]
@@ -176,11 +191,11 @@ def _sorted_slices(
     return ordered, ordered.groupBy("_slice", *within).agg(*summary)
 
 
-def _across_slices(name: str, within: Sequence[str]) -> tuple[str, str]:
-    """On a slice summary: a column's sum over the group's earlier slices, and over all of them."""
+def _across_slices(aggregate: str, within: Sequence[str]) -> tuple[str, str]:
+    """On a slice summary: an aggregate over the group's earlier slices, and over all of them."""
     group = f"PARTITION BY {', '.join(within)}" if within else ""
-    frame = f"sum({name}) OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return f"coalesce({frame} 1 PRECEDING), 0)", f"{frame} UNBOUNDED FOLLOWING)"
+    frame = f"{aggregate} OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"{frame} 1 PRECEDING)", f"{frame} UNBOUNDED FOLLOWING)"
 
 
 def _join_offsets(sliced: DataFrame, offsets: DataFrame, within: Sequence[str]) -> DataFrame:
