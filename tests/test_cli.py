@@ -29,9 +29,10 @@ def test_any_result_can_be_kept_as_csv(spark, tmp_path):
     assert file.read_text() == "customer_id,n_invoices,n_cancelled,return_rate\n5,2,1,0.5\n"
 
 
-def test_a_problem_with_the_input_ends_in_one_line(spark, tmp_path, capsys):
+@pytest.mark.parametrize("job", ["kpi_summary", "full_refresh"])
+def test_a_problem_with_the_input_ends_in_one_line(spark, tmp_path, capsys, job):
     with pytest.raises(SystemExit) as stop:
-        main(["kpi_summary", str(tmp_path)])
+        main([job, str(tmp_path)])
     assert stop.value.code == 1
     assert capsys.readouterr().err.startswith(f"tillsight: {tmp_path} holds neither")
 
@@ -41,7 +42,10 @@ def test_settings_are_given_as_json():
     assert settings == Settings(non_product_codes=["FEE"], segment_grid={1: ["Lost"]})
 
 
-@pytest.mark.parametrize("assignment", ["colour=1", "trees=many", "trees=0", "test_percent=100"])
+@pytest.mark.parametrize(
+    "assignment",
+    ["colour=1", "trees=many", "trees=0", "trees=1.5", "test_percent=100", 'non_product_codes="M"'],
+)
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):
         parse_settings([assignment])

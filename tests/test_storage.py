@@ -8,12 +8,13 @@ import pytest
 
 from tests.building import line, lines_frame, write_data
 from tests.comparing import assert_same_rows, tuples
-from tillsight.errors import MissingOutputError, MissingSharedFolderError
+from tillsight.errors import MissingOutputError, MissingSharedFolderError, UnusableOutputError
 from tillsight.plans.dashboard import dashboard_overview
 from tillsight.plans.preparation import split_cohorts
 from tillsight.plans.reporting import build_report_artifacts
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.ledger import read_ledger
+from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.scratch import materialize, shared_folder
 from tillsight.sources.tables import constant_table
 
@@ -59,6 +60,11 @@ def test_the_dashboard_needs_the_report_files_and_nothing_else(spark, tmp_path):
     assert ("summary", "Total Revenue", "£1,502") in tuples(overview)
 
 
+def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(UnusableOutputError, match="wildcard"):
+        OutputFolder(spark, tmp_path / "live [1]")
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result-dir", help="store the whole result below this folder")
         command.add_argument("--result-format", choices=FORMATS, default="csv")
         command.add_argument("--local-cores", type=int, help="run locally, on that many cores")
+        command.add_argument("--spark-log-level", default="ERROR", help="such as WARN or INFO")
         for option in inspect.unwrap(job).__kwdefaults__ or ():
             if option == "settings":
                 command.add_argument(
@@ -69,7 +70,7 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
         if name not in known:
             raise ValueError(f"Unknown setting {name}; choose from {', '.join(known)}")
         changes[name] = json.loads(value)
-    if "segment_grid" in changes:
+    if isinstance(changes.get("segment_grid"), dict):
         changes["segment_grid"] = {int(r): row for r, row in changes["segment_grid"].items()}
     return dataclasses.replace(DEFAULTS, **changes)
 
@@ -82,12 +83,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "settings" in given:
         try:
             options["settings"] = parse_settings(given.settings)
-        except (TypeError, ValueError) as error:
+        except ValueError as error:
             parser.error(f"--set: {error}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
     spark = build_session(given.local_cores)
+    spark.sparkContext.setLogLevel(given.spark_log_level)
     try:
         result = given.job(spark, given.data_dir, **options)
     except TillsightError as error:

@@ -21,6 +21,10 @@ class MissingSharedFolderError(TillsightError):
     """A cluster names no folder for intermediate results."""
 
 
+class UnusableOutputError(TillsightError):
+    """A job cannot store its tables in the folder that it was given."""
+
+
 class IncompleteGridError(TillsightError):
     """A segment or action grid leaves a cell without a name."""
 

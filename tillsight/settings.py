@@ -1,7 +1,9 @@
 """Business rules and model parameters, with their defaults."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from numbers import Real
+from typing import get_origin
 
 # Stock codes that stand for postage, fees, discounts, adjustments and tests instead of goods.
 NON_PRODUCT_CODES = (
@@ -84,6 +86,10 @@ class Settings:
     cluster_starts: int = 10
 
     def __post_init__(self) -> None:
+        for setting in fields(self):
+            value, kind = getattr(self, setting.name), get_origin(setting.type) or setting.type
+            if isinstance(value, str) or not isinstance(value, Real if kind is float else kind):
+                raise ValueError(f"{setting.name} must be of type {kind.__name__}, not {value!r}")
         least = {
             "inactivity_days": 1,
             "holdout_days": 1,

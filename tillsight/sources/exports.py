@@ -16,6 +16,7 @@ ENCODING = "ISO-8859-1"
 FILE_PATTERN = "*.csv"
 
 # Makes the CSV reader hand over each record whole: no quoting, and a separator outside Latin-1.
+# Its warning that the header does not name that one column is harmless.
 _WHOLE_RECORDS = {
     "encoding": ENCODING,
     "header": "true",
@@ -52,6 +53,7 @@ def exports_digest(spark: SparkSession, data_dir: str) -> str:
     """A text that changes whenever the exports in a folder do."""
     if has_archive(spark, data_dir):
         return listing_digest(spark, table_path(data_dir, EXPORT_ARCHIVE))
+    _require_files(spark, data_dir)
     return listing_digest(spark, data_dir, FILE_PATTERN)
 
 
@@ -59,8 +61,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all exports in a folder, without headers and empty records."""
     if has_archive(spark, data_dir):
         return archive_records(read_export_archive(spark, data_dir))
-    if not has_files(spark, data_dir):
-        raise MissingInputError(f"{data_dir} holds neither {EXPORT_ARCHIVE}.parquet nor CSV files")
+    _require_files(spark, data_dir)
     return read_files(spark, data_dir)
 
 
@@ -135,6 +136,11 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "record", "reason")
 
 
+def _require_files(spark: SparkSession, data_dir: str) -> None:
+    if not has_files(spark, data_dir):
+        raise MissingInputError(f"{data_dir} holds neither {EXPORT_ARCHIVE}.parquet nor CSV files")
+
+
 def _file_records(lines: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     return lines.select(

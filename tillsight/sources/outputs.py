@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.errors import MissingOutputError
+from tillsight.errors import MissingOutputError, UnusableOutputError
 from tillsight.functions import quoted
 from tillsight.sources.files import SUCCESS_MARKER, exists, join_path
 from tillsight.sources.scratch import scratch_folder
 
 FORMATS = ("parquet", "csv", "json")
 
+_WILDCARDS = "*?[]{}"
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Options under which every value survives a round trip: white space, line breaks, quotes,
@@ -55,6 +56,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = str(path) if path else scratch_folder(spark)
+        if any(character in self.root for character in _WILDCARDS):
+            raise UnusableOutputError(f"Spark would read {self.root} back as a wildcard pattern")
 
     def path(self, *names: str) -> str:
         """The location of a table or file in the folder."""
