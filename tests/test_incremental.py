@@ -86,6 +86,14 @@ def test_restating_covers_every_kind_of_change_and_happens_once(spark, output):
     assert tuples(reports.read_kpi_summary(output)) == [(1, 4, 4, "2023-02-01 to 2023-04-06")]
 
 
+def test_a_history_that_is_months_behind_catches_up(spark, tmp_path):
+    lines = [line(1 + month % 3, str(month), day=31 * month) for month in range(7)]
+    for known in (2, 7):
+        data_dir = write_data(tmp_path / str(known), invoice_lines=lines[:known])
+        history = updates.merge_segment_history(spark, data_dir, output_dir=tmp_path / "out")
+    assert_same_rows(history, sql_result("merge_segment_history", data_dir))
+
+
 def test_merging_a_month_twice_writes_no_version(spark, output):
     january, february = date(2023, 1, 31), date(2023, 2, 28)
 

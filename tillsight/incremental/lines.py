@@ -21,9 +21,9 @@ _LINES_PER_WRITER = 50_000
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
     """The rows whose ``key``, null equal to null, is not among the ``known`` rows.
 
-    An anti join cannot broadcast its left side and would shuffle everything known. If the rows
-    number ``at_most`` few enough, their hashes are broadcast first, to drop nearly all known rows
-    at the scan. The real comparison follows, so a collision of hashes costs nothing.
+    An anti join cannot broadcast its left side and would shuffle everything known. So if the
+    bound ``at_most`` on the rows allows it, their hashes are broadcast first, to drop nearly all
+    known rows at the scan. The real comparison follows, so a collision of hashes costs nothing.
     """
     if is_small(at_most):
         digest = f"xxhash64({', '.join(key)})"

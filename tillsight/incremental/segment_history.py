@@ -23,13 +23,11 @@ class SegmentHistory:
     def merge(self, snapshots: DataFrame) -> None:
         """Close and open versions where the snapshots show a change; write nothing else.
 
-        Snapshots from before a customer's current version are history already and are ignored.
+        Months up to that of the newest version are history already and are ignored.
         """
         current = self.table.read().where("is_current")
-        since = current.select("customer_id", "valid_from")
-        newer = snapshots.join(since, "customer_id", "left").where(
-            F.col("valid_from").isNull() | (F.col("month_end") > F.col("valid_from"))
-        )
+        newest = self.table.stored().agg(F.max("valid_from")).first()[0]
+        newer = snapshots.where(F.col("month_end") > newest) if newest else snapshots
         timeline = ["customer_id", "month_end", "segment"]
         opening = current.withColumnRenamed("valid_from", "month_end").select(*timeline)
         versions = segment_versions(opening.union(newer.select(*timeline)))

@@ -23,8 +23,8 @@ class CustomerTotals:
     """The totals of all customers over a closed ledger and the lines delivered since.
 
     Sums, minima and maxima simply combine. For the distinct counts, a batch's invoices and
-    products are looked up in a scan of the earlier lines' key columns; those lines are neither
-    shuffled nor totalled again.
+    products are looked up in a scan of the earlier lines' key columns, as ``absent_from`` does
+    it; those lines are not cleaned or totalled again.
 
     Attributes:
         added: The delivered lines that were new.

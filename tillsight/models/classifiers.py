@@ -5,7 +5,7 @@ Both are pipelines that begin with the feature order, so a saved model carries i
 
 import math
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import UntrainableError
-from tillsight.models.layout import ready_for_fitting
+from tillsight.models.layout import arranged_for_fitting
 from tillsight.operators.churn import FEATURES, LABEL
 from tillsight.operators.statistics import scales
 from tillsight.settings import DEFAULTS, Settings
@@ -119,5 +119,5 @@ def _trainable_size(training: DataFrame) -> int:
 
 def _fit(classifier: Estimator, training: DataFrame, size: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    with ready_for_fitting(training.select("customer_id", *FEATURES, LABEL), size) as rows:
-        return Pipeline(stages=[assembler, classifier]).fit(rows)
+    vectors = assembler.transform(training).select("customer_id", "features", LABEL)
+    return PipelineModel([assembler, classifier.fit(arranged_for_fitting(vectors, size))])

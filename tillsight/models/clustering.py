@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.literals import array_of, literal
-from tillsight.models.layout import ready_for_fitting
+from tillsight.models.layout import arranged_for_fitting
 from tillsight.operators.ranking import bucket_between, quantile_borders
 from tillsight.operators.spines import fill_spine
 from tillsight.operators.statistics import scales
@@ -71,20 +71,20 @@ def best_centres(
         return {k: {} for k in ks}
     spark = points.sparkSession
     vectors = points.select("customer_id", array_to_vector(F.array(*AXES)).alias("features"))
+    rows = arranged_for_fitting(vectors, size)
 
-    with ready_for_fitting(vectors, size) as rows, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-
-        def fit_all(starts: Iterable[tuple[int, int]], tolerance: float) -> list[_Fit]:
+    def fit_all(starts: Iterable[tuple[int, int]], tolerance: float) -> list[_Fit]:
+        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
             running = [
                 pool.submit(inheritable_thread_target(spark)(_fit), rows, k, seed, tolerance)
                 for k, seed in starts
             ]
-            return [fit.result() for fit in running]
+        return [fit.result() for fit in running]
 
-        seeds = range(settings.seed, settings.seed + settings.cluster_starts)
-        tried = fit_all(product(ks, seeds), _SEARCH_TOLERANCE)
-        best = [(k, min(fit for fit in tried if fit.k == k).seed) for k in ks]
-        return {fit.k: fit.centres for fit in fit_all(best, _FINAL_TOLERANCE)}
+    seeds = range(settings.seed, settings.seed + settings.cluster_starts)
+    tried = fit_all(product(ks, seeds), _SEARCH_TOLERANCE)
+    best = [(k, min(fit for fit in tried if fit.k == k).seed) for k in ks]
+    return {fit.k: fit.centres for fit in fit_all(best, _FINAL_TOLERANCE)}
 
 
 def with_cluster(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

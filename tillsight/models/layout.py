@@ -1,31 +1,22 @@
 """A fixed arrangement of customer rows for iterative fitting."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.scratch import cached, enable_checkpoints
+from tillsight.sources.scratch import checkpointed
 
 # The number of partitions is the square root of the rows over this: 9 for 150,000 customers,
 # some 700 for a billion. Every pass merges one summary per partition, so both must stay moderate.
 _ROWS_PER_SQUARED_PARTITION = 2_000
 
 
-def arranged(customers: DataFrame, row_count: int) -> DataFrame:
+def arranged_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
     """The rows in partitions and an order that depend on the customers alone.
 
     MLlib seeds its sampling per partition, so a seed repeats a fit only on the same arrangement.
+    A checkpoint keeps that arrangement, and spares hundreds of passes the plan behind the rows.
     """
     partitions = max(2, math.ceil(math.sqrt(row_count / _ROWS_PER_SQUARED_PARTITION)))
-    return customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-
-
-@contextmanager
-def ready_for_fitting(customers: DataFrame, row_count: int) -> Iterator[DataFrame]:
-    """The ``arranged`` rows, cached while models are fitted, with checkpoints enabled."""
-    enable_checkpoints(customers.sparkSession)
-    with cached(arranged(customers, row_count)) as rows:
-        rows.count()
-        yield rows
+    ordered = customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    return checkpointed(ordered)

@@ -1,4 +1,4 @@
-"""Jobs that show what the cleaning rules remove, so that a person can judge them."""
+"""Jobs that show what the cleaning rules remove, so that a person can weigh them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -122,7 +122,10 @@ def merge_segment_history(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep a dated history of segments, opening a version only when a segment changes."""
+    """Keep a dated history of segments, opening a version only when a segment changes.
+
+    The first run stores all months but the last. Every run then merges the months that are new.
+    """
     history = load_history(spark, data_dir, settings)
     snapshots = monthly_snapshots(history.retail_activity, settings)
     snapshots = snapshots.select("customer_id", "month_end", "segment")
@@ -130,7 +133,7 @@ def merge_segment_history(
 
     versions = SegmentHistory(OutputFolder(spark, output_dir))
     versions.start(snapshots.where(~is_last))
-    versions.merge(snapshots.where(is_last))
+    versions.merge(snapshots)
     return versions.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # it pays to keep more generated code and to skip recording a call site for every expression.
 _TUNING = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

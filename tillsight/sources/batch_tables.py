@@ -87,7 +87,7 @@ class KeyedTable(BatchTable):
     """A table with upserts and deletes, in which a key's row from the latest batch counts.
 
     A batch holds only the keys that changed. Every ``snapshot_every``-th batch holds the whole
-    table instead, so a read never spans more batches than that, and older ones may be archived.
+    table instead, so a read never spans more batches than that.
     """
 
     snapshot_every = 16

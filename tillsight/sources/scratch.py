@@ -32,12 +32,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_transient_folder(spark, shared_folder(spark), f"tillsight-{uuid.uuid4().hex}")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative MLlib algorithms cut their lineage in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table.
 
@@ -50,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and order.
+
+    This also gives MLlib the folder in which it cuts the lineage of its own iterations.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
