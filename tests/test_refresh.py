@@ -1,14 +1,18 @@
-"""The full refresh and the stages that let it resume."""
+"""Stages that are not repeated: in the full refresh, and in a prepared ledger."""
 
 import logging
 from pathlib import Path
 
 import pytest
 
+from tests.building import line, write_data
 from tests.comparing import assert_same_rows, sql_result
 from tillsight.plans import retention
 from tillsight.plans.dashboard import action_summary, dashboard_overview
+from tillsight.plans.inputs import PREPARED_FOLDER_SETTING
 from tillsight.plans.refresh import full_refresh
+from tillsight.plans.reporting import kpi_summary
+from tillsight.plans.segmentation import rfm_segments
 from tillsight.settings import Settings
 from tillsight.sources.exports import exports_digest
 from tillsight.sources.stages import Stages
@@ -51,6 +55,25 @@ def test_only_an_intact_stage_of_the_same_recipe_is_reused(spark, output, recipe
     assert Stages(output, recipe).table("numbers", lambda: spark.range(2)).count() == rows
 
 
+def test_jobs_share_a_prepared_ledger_until_it_or_the_rules_change(spark, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set(PREPARED_FOLDER_SETTING, str(tmp_path / "prepared"))
+    caplog.set_level(logging.INFO, "tillsight")
+
+    def revenue_and_cleanings(job, column: str, **options) -> tuple[float, int]:
+        revenue = job(session, tmp_path / "data", **options).first()[column]
+        return revenue, caplog.messages.count("Building prepared_activity")
+
+    lines = [line(price="2"), line(price="2"), line(price="5", stock_code="POST")]
+    write_data(tmp_path / "data", invoice_lines=lines)
+    assert revenue_and_cleanings(kpi_summary, "total_revenue") == (2, 1)
+    assert revenue_and_cleanings(rfm_segments, "monetary") == (2, 1)
+    write_data(tmp_path / "data", invoice_lines=[*lines, line(price="1")])
+    assert revenue_and_cleanings(rfm_segments, "monetary") == (3, 2)
+    no_fees = Settings(non_product_codes=())
+    assert revenue_and_cleanings(kpi_summary, "total_revenue", settings=no_fees) == (8, 3)
+
+
 def test_the_digest_follows_the_exports_and_nothing_else(spark, tmp_path):
     digests = []
     for name in ("a.csv", "notes.txt", "b.csv"):

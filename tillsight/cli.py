@@ -10,6 +10,7 @@ from datetime import date
 
 from tillsight.catalog import all_jobs
 from tillsight.errors import TillsightError
+from tillsight.plans.inputs import PREPARED_FOLDER_SETTING
 from tillsight.session import build_session
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import FORMATS, OutputFolder
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="number of result rows to print")
         command.add_argument("--result-dir", help="store the whole result below this folder")
         command.add_argument("--result-format", choices=FORMATS, default="csv")
+        command.add_argument("--prepared-dir", help="share the cleaned ledger with later jobs here")
         command.add_argument("--local-cores", type=int, help="run locally, on that many cores")
         command.add_argument("--spark-log-level", default="ERROR", help="such as WARN or INFO")
         for option in inspect.unwrap(job).__kwdefaults__ or ():
@@ -90,6 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     spark = build_session(given.local_cores)
     spark.sparkContext.setLogLevel(given.spark_log_level)
+    if given.prepared_dir:
+        spark.conf.set(PREPARED_FOLDER_SETTING, given.prepared_dir)
     try:
         result = given.job(spark, given.data_dir, **options)
     except TillsightError as error:

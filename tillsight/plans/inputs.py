@@ -1,26 +1,61 @@
-"""The two starting points that most jobs share."""
+"""The two starting points that most jobs share.
 
-from pyspark.sql import SparkSession
+Cleaning the ledger is most of a job's cost. If the session names a folder in
+``spark.tillsight.prepared.dir``, the first job stores the outcome there, and later jobs start from
+it for as long as the ledger's files and the cleaning rules stay the same.
+"""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.operators.cleaning import usable_lines
 from tillsight.operators.cohorts import RETAIL
 from tillsight.operators.customer_base import (
     CustomerBase,
     TradingHistory,
+    ledger_activity,
     ledger_history,
     ledger_totals,
 )
+from tillsight.operators.totals import customer_totals
 from tillsight.settings import Settings
-from tillsight.sources.ledger import read_ledger
+from tillsight.sources.ledger import ledger_digest, read_ledger
+from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.stages import Stages
+
+PREPARED_FOLDER_SETTING = "spark.tillsight.prepared.dir"
 
 
 def load_customers(
     spark: SparkSession, data_dir: str, settings: Settings, cohort_name: str = RETAIL
 ) -> CustomerBase:
     """The ledger's customers as they stand now; the cheaper choice where it is enough."""
-    totals = ledger_totals(read_ledger(spark, data_dir), settings)
+    if stages := _prepared_stages(spark, data_dir, settings):
+        activity = _prepared_activity(stages, data_dir, settings)
+        totals = stages.table("prepared_totals", lambda: customer_totals(activity))
+    else:
+        totals = ledger_totals(read_ledger(spark, data_dir), settings)
     return CustomerBase(totals, settings, cohort_name)
 
 
 def load_history(spark: SparkSession, data_dir: str, settings: Settings) -> TradingHistory:
     """The ledger's retail customers together with their past activity."""
-    return ledger_history(read_ledger(spark, data_dir), settings)
+    raw = read_ledger(spark, data_dir)
+    if stages := _prepared_stages(spark, data_dir, settings):
+        activity = _prepared_activity(stages, data_dir, settings)
+        return TradingHistory(activity, usable_lines(raw, settings), settings)
+    return ledger_history(raw, settings)
+
+
+def _prepared_stages(spark: SparkSession, data_dir: str, settings: Settings) -> Stages | None:
+    folder = spark.conf.get(PREPARED_FOLDER_SETTING, None)
+    if not folder:
+        return None
+    recipe = f"{data_dir}; {ledger_digest(spark, data_dir)}; {sorted(settings.non_product_codes)}"
+    return Stages(OutputFolder(spark, folder), recipe)
+
+
+def _prepared_activity(stages: Stages, data_dir: str, settings: Settings) -> DataFrame:
+    def build() -> DataFrame:
+        return ledger_activity(read_ledger(stages.output.spark, data_dir), settings)
+
+    return stages.table("prepared_activity", build)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import MissingColumnsError, MissingInputError
 from tillsight.sources import exports
-from tillsight.sources.files import exists
+from tillsight.sources.files import exists, listing_digest
 from tillsight.sources.schemas import EXPORT_HEADER, LINE_COLUMNS, LINE_TYPES
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import table_path
@@ -22,17 +22,21 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's own schema is read and checked, since imposing one would turn a missing column
     into nulls and hide further ones.
     """
-    path = table_path(data_dir, "invoice_lines")
-    if exists(spark, path):
+    if path := _table(spark, data_dir):
         return normalize_columns(spark.read.parquet(path))
-    if not exports.has_files(spark, data_dir):
-        raise MissingInputError(f"{data_dir} holds neither invoice_lines.parquet nor CSV exports")
     checked = materialize(exports.check_records(exports.read_files(spark, data_dir)))
     if rejected := exports.rejected_records(checked).count():
         log.warning("Left out %d broken records; the job export_rejects lists them", rejected)
     return exports.accepted_lines(checked).drop("file_id")
 
 
+def ledger_digest(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes whenever the files that ``read_ledger`` reads do."""
+    if path := _table(spark, data_dir):
+        return listing_digest(spark, path)
+    return listing_digest(spark, data_dir, exports.FILE_PATTERN)
+
+
 def normalize_columns(lines: DataFrame, names: Mapping[str, str] = EXPORT_HEADER) -> DataFrame:
     """Give invoice lines the library's column names and types; further columns pass through."""
     lines = lines.withColumnsRenamed({old: names[old] for old in lines.columns if old in names})
@@ -48,3 +52,13 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnsError(f"The input lacks the columns {missing}; it has {present}")
+
+
+def _table(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of the ledger table, or nothing if CSV exports stand in for it."""
+    path = table_path(data_dir, "invoice_lines")
+    if exists(spark, path):
+        return path
+    if not exports.has_files(spark, data_dir):
+        raise MissingInputError(f"{data_dir} holds neither invoice_lines.parquet nor CSV exports")
+    return None
