@@ -100,7 +100,7 @@ def test_odds_ratios_are_those_of_the_optimum(result_of, training):
     optimum = brute_force.Logistic(matrix(training), training.is_churned.to_numpy())
     found = result_of("odds").toPandas()
     assert list(found.term) == [*FEATURES, "intercept"]
-    np.testing.assert_allclose(found.odds_ratio, np.exp(optimum.weights), rtol=1e-5)
+    np.testing.assert_allclose(found.odds_ratio, np.exp(optimum.weights), rtol=1e-10)
     np.testing.assert_allclose(found.mean_value, [*optimum.mean, np.nan])
     np.testing.assert_allclose(found.std_value, [*optimum.std, np.nan])
 

@@ -3,8 +3,7 @@
 Both are pipelines that begin with the feature order, so a saved model carries it along.
 """
 
-import math
-
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -13,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import UntrainableError
+from tillsight.functions.literals import literal
 from tillsight.models.layout import arranged_for_fitting
 from tillsight.operators.churn import FEATURES, LABEL
-from tillsight.operators.statistics import scales
+from tillsight.operators.statistics import scales, standardized
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import constant_table
 
@@ -83,15 +83,17 @@ def odds_ratios(logistic: PipelineModel, training: DataFrame) -> DataFrame:
     """
     regression = logistic.stages[-1]
     weights = regression.coefficients.toArray()
-    means, stds = zip(*scales(training, FEATURES).values())
-    log_odds = [*(weights * stds), regression.intercept + weights @ means]
+    scaling = scales(training, FEATURES)
+    means, stds = zip(*scaling.values())
+    log_odds = np.append(weights * stds, regression.intercept + weights @ means)
+    log_odds = _newton_step(standardized(training, scaling), log_odds)
     return constant_table(
         training.sparkSession,
         "term string, mean_value double, std_value double, odds_ratio double",
         term=[*FEATURES, "intercept"],
         mean_value=[*means, None],
         std_value=[*stds, None],
-        odds_ratio=[math.exp(value) for value in log_odds],
+        odds_ratio=np.exp(log_odds),
     )
 
 
@@ -108,6 +110,22 @@ def importances(spark: SparkSession, boosted: PipelineModel) -> DataFrame:
     )
 
 
+def _newton_step(scaled: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Bring nearly optimal logistic weights, the intercept last, to full precision in one pass.
+
+    MLlib stops about six digits from the optimum. That is plenty for scoring, but published
+    weights should not differ in their last digits with the machines that computed them.
+    """
+    terms = [*FEATURES, "1"]
+    margin = " + ".join(f"{term} * {literal(w)}" for term, w in zip(terms, weights.tolist()))
+    fitted = scaled.selectExpr(*FEATURES, LABEL, f"1 / (1 + exp(-({margin}))) AS p")
+    factors = [f"(p - {LABEL})", *[f"p * (1 - p) * {term}" for term in terms]]
+    sums = fitted.selectExpr(*[f"sum({f} * {term})" for f in factors for term in terms]).first()
+    gradient, *curvature = np.reshape(sums, (len(factors), len(terms)))
+    penalty = np.diag([1.0] * len(FEATURES) + [0.0])
+    return weights - np.linalg.solve(curvature + penalty, gradient + penalty @ weights)
+
+
 def _trainable_size(training: DataFrame) -> int:
     size, churned = training.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     if size == 0:

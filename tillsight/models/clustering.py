@@ -15,7 +15,7 @@ from tillsight.functions.literals import array_of, literal
 from tillsight.models.layout import arranged_for_fitting
 from tillsight.operators.ranking import bucket_between, quantile_borders
 from tillsight.operators.spines import fill_spine
-from tillsight.operators.statistics import scales
+from tillsight.operators.statistics import scales, standardized
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.scratch import cached, materialize
 
@@ -54,9 +54,7 @@ def with_axes(metrics: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
     )
     unscaled = metrics.withColumns(dict(zip(AXES, values)))
-    return unscaled.withColumns(
-        {axis: scale.standardize(F.col(axis)) for axis, scale in scales(unscaled, AXES).items()}
-    )
+    return standardized(unscaled, scales(unscaled, AXES))
 
 
 def best_centres(

@@ -34,14 +34,15 @@ def check_action_grid(grid: Mapping[str, Sequence[str]]) -> None:
 def with_actions(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add tiers by ``churn_probability`` and ``historical_clv``, and the recommended action.
 
-    Tiers are relative: a third of the customers is at high risk whatever the probabilities.
+    Tiers are relative: a third of the customers is at high risk whatever the probabilities. Each
+    partition is put in order of id, so that a lookup in the stored table can skip most of it.
     """
     check_action_grid(settings.action_grid)
     measures = ("churn_probability", "historical_clv")
     borders = quantile_borders(scored, measures, len(TIERS))
     risk, value = (bucket_between(name, borders[name]) for name in measures)
     actions = array_of(action for tier in TIERS for action in settings.action_grid[tier])
-    return scored.withColumns(
+    return scored.sortWithinPartitions("customer_id").withColumns(
         {
             "risk_tier": tier_name(risk),
             "value_tier": tier_name(value),

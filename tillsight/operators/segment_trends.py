@@ -1,6 +1,5 @@
 """Segments over time: month-end snapshots, dated versions, migration and what followed."""
 
-from collections.abc import Iterable
 from datetime import datetime
 from itertools import accumulate
 
@@ -11,7 +10,7 @@ from tillsight.functions.numbers import ratio
 from tillsight.functions.times import days, month_number, numbered_month_end
 from tillsight.operators import rfm
 from tillsight.operators.churn import LABEL
-from tillsight.operators.ranking import grouped_borders
+from tillsight.operators.ranking import Borders, grouped_borders
 from tillsight.operators.totals import carry_forward, running_totals
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.schemas import MONEY
@@ -21,7 +20,7 @@ from tillsight.sources.tables import constant_table
 NOT_YET_SEEN = "Not Yet Seen"
 
 _BORDERS = (
-    "recency_borders array<struct<value: bigint, customer_id: bigint>>, "
+    "period int, recency_borders array<struct<value: bigint, customer_id: bigint>>, "
     "frequency_borders array<struct<value: bigint, customer_id: bigint>>, "
     f"monetary_borders array<struct<value: {MONEY}, customer_id: bigint>>"
 )
@@ -32,27 +31,7 @@ def monthly_snapshots(activity: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     All months come from one pass over the activity and share one sort for their quintiles.
     """
-    running = running_totals(activity, month_number)
-    running = materialize(running.drop("first_ts", "n_cancelled", "n_lines", "net_quantity"))
-    latest = dict(running.groupBy("period").agg(F.max("last_ts")).collect())
-    months = range(min(latest, default=0), max(latest, default=-1) + 1)
-
-    def per_month(schema: str, **columns: Iterable) -> DataFrame:
-        spark = activity.sparkSession
-        return F.broadcast(constant_table(spark, f"period int, {schema}", period=months, **columns))
-
-    # A month without lines keeps the time of the month before.
-    times = accumulate((latest.get(month, datetime.min) for month in months), max)
-    standing = carry_forward(running, last_period=months.stop - 1)
-    standing = standing.join(per_month("latest timestamp_ntz", latest=times), "period")
-    metrics = rfm.with_metrics(standing, F.col("latest") + days(1))
-
-    found = grouped_borders(metrics, rfm.MEASURES, len(rfm.SCORES), within=["period"])
-    lists = {f"{name}_borders": [found[month,][name] for month in months] for name in rfm.MEASURES}
-    borders = {
-        name: [f"{name}_borders[{i}]" for i in range(len(rfm.SCORES) - 1)] for name in rfm.MEASURES
-    }
-    metrics = metrics.join(per_month(_BORDERS, **lists), "period")
+    metrics, borders = _with_monthly_borders(_monthly_metrics(activity))
     scored = rfm.with_segments(metrics, settings, borders)
     return scored.select(numbered_month_end("period").alias("month_end"), *rfm.RFM_COLUMNS)
 
@@ -93,3 +72,34 @@ def segment_outcomes(segmented_at_cutoff: DataFrame) -> DataFrame:
         F.avg(LABEL).alias("churn_rate"),
         F.sum("outcome_spend").alias("outcome_revenue"),
     )
+
+
+def _monthly_metrics(activity: DataFrame) -> DataFrame:
+    """Every customer's metrics in each month since their first, a day after its latest line."""
+    running = running_totals(activity, month_number)
+    running = materialize(running.drop("first_ts", "n_cancelled", "n_lines", "net_quantity"))
+    latest = dict(running.groupBy("period").agg(F.max("last_ts")).collect())
+    months = range(min(latest, default=0), max(latest, default=-1) + 1)
+    clocks = constant_table(
+        activity.sparkSession,
+        "period int, latest timestamp_ntz",
+        period=months,
+        # A month without lines keeps the time of the month before.
+        latest=accumulate((latest.get(month, datetime.min) for month in months), max),
+    )
+    standing = carry_forward(running, last_period=months.stop - 1)
+    return rfm.with_metrics(standing.join(F.broadcast(clocks), "period"), F.col("latest") + days(1))
+
+
+def _with_monthly_borders(metrics: DataFrame) -> tuple[DataFrame, Borders]:
+    """The rows with their month's quintile borders in helper columns, and how to address those."""
+    by_month = grouped_borders(metrics, rfm.MEASURES, len(rfm.SCORES), within=["period"])
+    table = constant_table(
+        metrics.sparkSession,
+        _BORDERS,
+        period=[month for (month,) in by_month],
+        **{f"{name}_borders": [each[name] for each in by_month.values()] for name in rfm.MEASURES},
+    )
+    numbers = range(len(rfm.SCORES) - 1)
+    borders = {name: [f"{name}_borders[{i}]" for i in numbers] for name in rfm.MEASURES}
+    return metrics.join(F.broadcast(table), "period"), borders

@@ -19,10 +19,6 @@ class Scale(NamedTuple):
     mean: float
     std: float
 
-    def standardize(self, value: Column) -> Column:
-        """The value's distance from the mean in standard deviations; 0 for a constant column."""
-        return (value - self.mean) / self.std if self.std else F.lit(0.0)
-
 
 def scales(rows: DataFrame, names: Sequence[str]) -> Mapping[str, Scale]:
     """The scale of each named column, from one pass."""
@@ -34,6 +30,16 @@ def scales(rows: DataFrame, names: Sequence[str]) -> Mapping[str, Scale]:
     return {name: Scale(*pair) for name, pair in zip(names, rows.agg(*figures).first())}
 
 
+def standardized(rows: DataFrame, scaling: Mapping[str, Scale]) -> DataFrame:
+    """Replace columns by their distance from the mean in standard deviations; 0 if constant."""
+    return rows.withColumns(
+        {
+            name: (F.col(name).cast("double") - mean) / std if std else F.lit(0.0)
+            for name, (mean, std) in scaling.items()
+        }
+    )
+
+
 def measured(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The non-null values of the named columns in long form: ``measure`` and a double ``value``."""
     doubles = rows.selectExpr(*keep, *[f"double({name}) AS {name}" for name in names])

@@ -25,7 +25,11 @@ def store_records(output: OutputFolder, data_dir: str) -> DataFrame:
 def ingest_invoice_exports(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the Latin-1 CSV exports into typed invoice lines and quarantine broken records."""
+    """Load the Latin-1 CSV exports into typed invoice lines and quarantine broken records.
+
+    The lines go to ``export_records/status=accepted``. The rejected records, with their file, text
+    and reason, go to ``export_records/status=rejected``.
+    """
     return exports.accepted_lines(store_records(OutputFolder(spark, output_dir), data_dir))
 
 

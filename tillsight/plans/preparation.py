@@ -48,7 +48,11 @@ def split_cohorts(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the cleaned lines of retail and wholesale customers apart, and all return rates."""
+    """Store the cleaned lines of retail and wholesale customers apart, and all return rates.
+
+    The tables are ``cohort_lines/cohort=retail``, ``cohort_lines/cohort=wholesale`` and
+    ``customer_return_rate``. Returns the lines as read back.
+    """
     output, raw = OutputFolder(spark, output_dir), read_ledger(spark, data_dir)
     store_return_rates(output, raw, settings)
     return store_cohort_lines(output, raw, settings)
