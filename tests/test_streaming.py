@@ -4,9 +4,10 @@ from random import Random
 
 import pytest
 
-from tests.building import HEADER, at, line, lines_frame, read_rows, write_table
+from tests.building import HEADER, at, line, lines_frame, read_rows, write_data, write_table
 from tests.comparing import assert_same_rows, sql_result, tuples
 from tests.failing import stopping_after
+from tillsight.errors import UnusableOutputError
 from tillsight.job import money_as_double
 from tillsight.sources import schemas
 from tillsight.sources.tables import read_feed, read_score_log
@@ -30,6 +31,18 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path,
     assert_same_rows(resumed, sql_result(job.__name__, awkward_dir))
 
 
+def test_a_replay_continues_a_grown_feed_and_refuses_a_rewritten_one(spark, output, tmp_path):
+    def replay(*arrival_days: int):
+        feed = [{"feed_id": day, "arrived_at": at(day), **line()} for day in arrival_days]
+        data_dir = write_data(tmp_path / str(len(feed)), invoice_feed=feed)
+        return intake.stream_feed_audit(spark, data_dir, output_dir=output.root, batches=1)
+
+    replay(1)
+    assert tuples(replay(1, 3), "received", "duplicates") == [(1, 0), (1, 1)]
+    with pytest.raises(UnusableOutputError, match="has changed"):
+        replay(1, 2, 3)
+
+
 def test_late_rows_reach_the_side_table_once(spark, awkward_dir, output):
     with stopping_after("late_rows", 1):
         intake.stream_clean_lines(spark, awkward_dir, output_dir=output.root)

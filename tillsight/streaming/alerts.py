@@ -11,6 +11,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.schemas import LINES
 from tillsight.sources.scratch import cached
 from tillsight.streaming.base import StreamJob
 
@@ -32,6 +33,7 @@ class InactivityAlerts(StreamJob):
     """
 
     name = "inactivity_alerts"
+    input_schema = LINES
 
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)

@@ -3,11 +3,14 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillsight.errors import UnusableOutputError
+from tillsight.functions.literals import literal
 from tillsight.incremental.deliveries import DEFAULT_BATCHES, in_order_of
-from tillsight.sources.batch_tables import STARTING_BATCH
-from tillsight.sources.outputs import OutputFolder, table_writer
+from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
+from tillsight.sources.outputs import OutputFolder
 
 
 class StreamJob(ABC):
@@ -19,6 +22,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    input_schema: str
 
     def __init__(self, folder: OutputFolder):
         self.folder = folder
@@ -32,7 +36,7 @@ class StreamJob(ABC):
         """The job's answer from everything processed so far."""
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume on a stream, with a trigger such as ``processingTime="1 minute"``."""
+        """Start or resume on a stream, with a trigger such as ``processingTime="1 hour"``."""
         return [
             writer.option("checkpointLocation", self.folder.path("checkpoints", name))
             .trigger(**trigger)
@@ -62,13 +66,26 @@ class StreamJob(ABC):
         """Backfill: stream a stored table through the job, in ranges of its ``order`` column.
 
         Each range is dropped into an inbox as files, and the stream resumes from its checkpoint
-        to consume them. A second replay into the same folder only finishes the first.
+        to consume them. A later replay into the same folder continues after the last range.
         """
-        inbox = f"inbox/{self.name}"
-        reader = self.folder.spark.readStream.schema(rows.schema)
+        inbox = BatchTable(self.folder, f"inbox/{self.name}", self.input_schema)
+        reader = self.folder.spark.readStream.schema(self.input_schema)
         reader = reader.option("recursiveFileLookup", "true")
-        for number, delivery in enumerate(in_order_of(rows, order, batches)):
-            if not self.folder.has(f"{inbox}/{number}"):
-                table_writer(delivery).parquet(self.folder.path(inbox, str(number)))
-            self.catch_up(reader.parquet(self.folder.path(inbox)))
+        for delivery in in_order_of(_undelivered(rows, order, inbox), order, batches):
+            inbox.append(inbox.next_batch(), delivery)
+            self.catch_up(reader.parquet(self.folder.path(inbox.name)))
         return self.result()
+
+
+def _undelivered(rows: DataFrame, order: str, inbox: BatchTable) -> DataFrame:
+    """The rows after those in the inbox. Rows added before that point would be lost, so raise."""
+    if not inbox.batches():
+        return rows
+    delivered, last = inbox.stored().agg(F.count("*"), F.max(order)).first()
+    is_old = f"{order} <= {literal(last)}" if delivered else "false"
+    if rows.where(is_old).count() != delivered:
+        raise UnusableOutputError(
+            f"The input up to {order} {last} has changed since it was replayed into "
+            f"{inbox.folder.root}; replay it into a new folder"
+        )
+    return rows.where(f"NOT {is_old}")

@@ -17,7 +17,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.schemas import LINE_COLUMNS, MONEY
+from tillsight.sources.schemas import FEED, LINES, LINE_COLUMNS, MONEY
 from tillsight.sources.tables import read_feed
 from tillsight.streaming.base import StreamJob
 
@@ -32,6 +32,7 @@ class LiveCustomers(StreamJob):
     """Keeps every customer's totals current from a stream of raw lines."""
 
     name = "live_customers"
+    input_schema = LINES
 
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)
@@ -60,6 +61,7 @@ class AddedRevenue(StreamJob):
     """Sums what the feed adds to each month, by the cohort that customers have in the ledger."""
 
     name = "added_revenue"
+    input_schema = FEED
 
     def __init__(self, folder: OutputFolder, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(folder)
@@ -89,6 +91,7 @@ class Winbacks(StreamJob):
     """Spots customers who count as churned in the ledger and are active again after its end."""
 
     name = "winbacks"
+    input_schema = FEED
 
     def __init__(self, folder: OutputFolder, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(folder)

@@ -37,6 +37,7 @@ class ExportIngest(StreamJob):
     """Cleans exports as they arrive: a stream of archive rows, or ``exports.stream_files``."""
 
     name = "export_ingest"
+    input_schema = schemas.EXPORT_ARCHIVE
 
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)
@@ -59,6 +60,7 @@ class FeedCleaner(StreamJob):
     """Cleans the feed and sets late rows aside, so that only recent stored lines are consulted."""
 
     name = "feed_cleaner"
+    input_schema = schemas.FEED
 
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)
@@ -80,6 +82,7 @@ class FeedAudit(StreamJob):
     """Counts per day of arrival what each cleaning rule removes. Needs rows in arrival order."""
 
     name = "feed_audit"
+    input_schema = schemas.FEED
 
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)

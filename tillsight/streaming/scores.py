@@ -18,7 +18,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.schemas import LINE_COLUMNS, MONEY
+from tillsight.sources.schemas import FEED, LINE_COLUMNS, MONEY, SCORE_LOG
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_feed, read_score_log
 from tillsight.streaming.base import StreamJob
@@ -38,6 +38,7 @@ class LatestScores(StreamJob):
     """
 
     name = "latest_scores"
+    input_schema = SCORE_LOG
     quarantine = "invalid_scores"
 
     def __init__(self, folder: OutputFolder):
@@ -66,6 +67,7 @@ class OrderScores(StreamJob):
     """Scores retail customers a day after their own last line, whenever they get a new one."""
 
     name = "order_scores"
+    input_schema = FEED
 
     def __init__(self, folder: OutputFolder, totals: CustomerTotals, model: PipelineModel):
         """``totals`` must be started, and must count products."""
