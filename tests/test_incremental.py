@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, sql_result, tuples
 from tests.failing import stopping_after
 from tillsight.incremental.cohorts import CohortTables
 from tillsight.incremental.deliveries import in_order_of
+from tillsight.incremental.lines import absent_from, possibly_among
 from tillsight.incremental.revenue import PublishedRevenue
 from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.incremental.totals import CustomerTotals
@@ -27,6 +28,16 @@ def test_deliveries_are_consecutive_and_complete(spark):
     assert [value for delivery in deliveries for (value,) in tuples(delivery)] == ids
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(10**6, 10_020), (1000, 18_000), (1, 10**5)])
+def test_the_filter_never_hides_a_known_row(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr("tillsight.incremental.lines._FILTER_WORDS", words)
+    known = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, NULL, 'text') AS other")
+    rows = spark.range(90_000, 100_003).selectExpr("id", "if(id % 2 = 0, NULL, 'text') AS other")
+    assert 10_000 <= possibly_among(known, rows, rows.columns).count() <= most_passing
+    absent = absent_from(rows, known, rows.columns)
+    assert tuples(absent) == [(100_000, None), (100_001, "text"), (100_002, None)]
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [

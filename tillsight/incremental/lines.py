@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillsight.functions import named
 from tillsight.functions.literals import literal
 from tillsight.functions.times import month_end
-from tillsight.operators.skew import is_small
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
@@ -17,23 +16,38 @@ from tillsight.sources.scratch import cached
 # Keeps a small delivery from being written as many tiny files.
 _LINES_PER_WRITER = 50_000
 
+# Lets through one stray row in 2,000 for a million keys, and one in 16 for ten million.
+_FILTER_WORDS = 1_000_000
 
-def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
+
+def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose ``key``, null equal to null, is not among the ``known`` rows.
 
-    An anti join cannot broadcast its left side and would shuffle everything known. So if the
-    bound ``at_most`` on the rows allows it, their hashes are broadcast first, to drop nearly all
-    known rows at the scan. The real comparison follows, so a collision of hashes costs nothing.
+    An anti join cannot broadcast its left side and would shuffle everything known, so known rows
+    that cannot match are dropped at the scan first.
     """
-    if is_small(at_most):
-        digest = f"xxhash64({', '.join(key)})"
-        wanted = F.broadcast(rows.selectExpr(f"{digest} AS _digest"))
-        known = known.join(wanted, F.expr(f"{digest} = _digest"), "left_semi")
+    known = possibly_among(known, rows, key)
     known = known.selectExpr(*[f"{name} AS _known_{name}" for name in key]).distinct()
     same = " AND ".join(f"{name} <=> _known_{name}" for name in key)
     return rows.join(known, F.expr(same), "left_anti")
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that pass a Bloom filter of ``others``: all matches, and a few more.
+
+    The filter is a table of 64-bit words in which each key sets three bits. It has a fixed largest
+    size and is always broadcast; more keys only make it let more rows through.
+    """
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
+
+    def hashed(table: DataFrame) -> DataFrame:
+        keys = table.selectExpr(*key, f"xxhash64({', '.join(key)}) AS _hash")
+        return keys.selectExpr(*key, f"pmod(_hash, {_FILTER_WORDS}) AS _word", f"{bits} AS _bits")
+
+    words = hashed(others).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    return hashed(rows).join(F.broadcast(words), "_word").where("_bits & _set = _bits").select(*key)
+
+
 class LineTable(BatchTable):
     """Distinct lines by month of sale.
 
@@ -68,7 +82,7 @@ class LineTable(BatchTable):
             )
             spans = months.collect()
             count = sum(span.lines for span in spans)
-            absent = absent_from(lines, self._known_during(spans), LINE_COLUMNS, count)
+            absent = absent_from(lines, self._known_during(spans), LINE_COLUMNS)
             self._append_by_month(batch, absent.coalesce(count // _LINES_PER_WRITER + 1))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

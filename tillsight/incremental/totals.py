@@ -87,7 +87,7 @@ class CustomerTotals:
         """What each invoice and product that is new to its customer adds to their counts."""
         counted = self._counted_values(lines).distinct()
         known = self._counted_values(self.added.known_before(batch))
-        new = absent_from(counted, known, counted.columns, at_most=2 * lines.count())
+        new = absent_from(counted, known, counted.columns)
         return new.withColumn("n_cancelled", is_cancellation().cast("int")).selectExpr(
             "customer_id",
             "NULL AS first_ts",
