@@ -13,6 +13,9 @@ _TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task chains several aggregates, and each claims a memory page, by default of up to 64 MB.
+_LOCAL_TUNING = {"spark.buffer.pageSize": "4m", "spark.ui.showConsoleProgress": "false"}
+
 
 def build_session(
     local_cores: int | None = None, config: Mapping[str, str] | None = None
@@ -25,5 +28,5 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-        builder = builder.config("spark.ui.showConsoleProgress", "false")
+        builder = builder.config(map=_LOCAL_TUNING)
     return builder.config(map=dict(config or {})).getOrCreate()
