@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Constant = str | int | float | Decimal | date | datetime
+Constant = str | bytes | int | float | Decimal | date | datetime
 
 # The dollar sign is escaped because Spark substitutes ``${name}`` even inside quotes.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
@@ -21,6 +21,8 @@ def literal(value: Constant) -> str:
     """A SQL literal of exactly that value. Times stay free of any zone."""
     if isinstance(value, str):
         return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, bytes | bytearray):
+        return f"X'{value.hex()}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat()}'"
     if isinstance(value, date):

@@ -1,4 +1,4 @@
-"""Per-customer work on tables in which one account may hold a large share of the rows.
+"""Work on tables in which one key, such as an account, may hold a large share of the rows.
 
 Shuffling lines by customer once lets deduplication and every per-customer aggregate run without
 another exchange. That would put a reseller's lines on one task, so the few heavy customers are
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.literals import is_among
+from tillsight.functions.literals import Constant, is_among
 
 # The most rows of a few narrow columns that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -29,13 +29,20 @@ def is_small(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
-def heavy_customers(rows: DataFrame) -> list[int]:
-    """Customers with too many rows for one task; at most four per shuffle partition can exist."""
+def heavy_keys(rows: DataFrame, key: str, weight: str = "1") -> list[Constant]:
+    """Values of ``key`` with too many rows for one task; a row counts ``weight`` times.
+
+    At most four per shuffle partition can exist, and only they leave the executors.
+    """
     parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.where("customer_id IS NOT NULL").rollup("customer_id").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(parts + 1))
-    all_rows = largest.pop(None, 0)
-    return sorted(customer for customer, count in largest.items() if count * parts > all_rows)
+    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"sum({weight}) AS n_rows"))
+    all_rows = counts.agg(F.sum("n_rows")).scalar()
+    return sorted(row[key] for row in counts.where(F.col("n_rows") > all_rows / parts).collect())
+
+
+def heavy_customers(rows: DataFrame) -> list[int]:
+    """Customers with too many rows for one task."""
+    return heavy_keys(rows, "customer_id")
 
 
 def per_customer(
@@ -57,15 +64,23 @@ def per_customer(
     return result
 
 
-def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows that have a customer to a narrow table with one row per customer.
+def join_by_key(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: str | None = None
+) -> DataFrame:
+    """Join rows that have a ``key`` to a narrow table with one row per key.
 
     A small table is broadcast. A larger one is joined by shuffle, except for the rows of heavy
-    customers, which stay where they are and get their few partners by broadcast.
+    keys, which stay where they are and get their few partners by broadcast. If the table has a
+    column ``counted`` with each key's number of rows, they need not be counted again.
     """
-    if is_small(customers.count()):
-        return rows.join(F.broadcast(customers), "customer_id", how)
-    is_heavy = is_among("customer_id", heavy_customers(rows))
-    ordinary = rows.where(f"NOT {is_heavy}").join(customers, "customer_id", how)
-    heavy = rows.where(is_heavy).join(F.broadcast(customers.where(is_heavy)), "customer_id", how)
+    if is_small(table.count()):
+        return rows.join(F.broadcast(table), key, how)
+    is_heavy = is_among(key, heavy_keys(table, key, counted) if counted else heavy_keys(rows, key))
+    ordinary = rows.where(f"NOT {is_heavy}").join(table, key, how)
+    heavy = rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), key, how)
     return ordinary.unionByName(heavy)
+
+
+def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that have a customer to a narrow table with one row per customer."""
+    return join_by_key(rows, customers, "customer_id", how)

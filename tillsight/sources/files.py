@@ -3,6 +3,9 @@
 They go through the session's Hadoop file system, so they work on every store that Spark reads.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +73,18 @@ def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Make a new folder and remove it when the block ends. An existing one is refused."""
+    path = make_transient_folder(spark, parent, name)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,15 +5,19 @@ They are written below the shared folder that the cluster names in ``spark.check
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import MissingSharedFolderError
-from tillsight.sources.files import join_path, make_transient_folder
+from tillsight.sources.files import folder_for_block, join_path, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes rows once and returns them as a table.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet lets later steps read single columns and tells the planner the
     table's true size.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, join_path(scratch_folder(rows.sparkSession), "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` whose tables go when the block ends, so no result may still read them."""
+    with folder_for_block(spark, shared_folder(spark), f"tillsight-{uuid.uuid4().hex}") as folder:
+        yield lambda rows: _stored(rows, join_path(folder, uuid.uuid4().hex))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -63,3 +71,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table. The shuffle files behind it are of no further use, so Spark may drop them."""
+    spark = rows.sparkSession
+    cleans_up = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    if not cleans_up:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        if not cleans_up:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+    return spark.read.schema(rows.schema).parquet(path)
