@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillsight.functions import named
 from tillsight.llm.decontamination import flag_contamination
 from tillsight.llm.documents import fingerprint
+from tillsight.llm.embedding_duplicates import embedding_groups
 from tillsight.llm.identifiers import KINDS
+from tillsight.llm.language_model import score_documents
 from tillsight.llm.near_duplicates import near_duplicate_groups
 from tillsight.llm.pieces import load_model, round_trip
 from tillsight.llm.quality import score_quality
@@ -14,6 +16,7 @@ from tillsight.llm.repeats import remove_repeats
 from tillsight.llm.sanitisation import sanitise
 from tillsight.llm.sharding import assign_shards, group_links
 from tillsight.llm.shingles import Similarity
+from tillsight.llm.site_templates import extract_main_text
 from tillsight.llm.tables import read_table
 from tillsight.sources.scratch import workspace
 
@@ -62,6 +65,13 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), Similarity(words=4, threshold=0.85))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of all but a held-out seventh."""
+    scores = score_documents(_texts(spark, data_dir), is_training=~_in_fold(2, of=7))
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scores.selectExpr("doc_id", "NOT is_training AS held_out", *figures)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a rule ensemble that never saw the labels of a held-out third."""
     held_out = _in_fold(1, of=3)
@@ -71,6 +81,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and how much was deleted around it as its site's template."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_chars"
+    )
+
+
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and a digest of each document's piece ids, and a digest of their decoding."""
     return round_trip(_texts(spark, data_dir), load_model()).selectExpr(
@@ -81,6 +99,11 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group under links of cosine 0.95, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, a digest of their spans, and all spans to be hidden."""
 

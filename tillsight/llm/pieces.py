@@ -196,22 +196,20 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         self._surfaces = pa.array(model.surfaces, pa.binary())
-        self._is_visible = np.array([bool(surface) for surface in model.surfaces])
-        self._opens_word = np.zeros(len(model.surfaces), bool)
-        self._opens_word[[number for piece, number in model.ids.items() if piece[0] == " "]] = True
+        self._is_control = np.array([not surface for surface in model.surfaces])
+        self._word_openers = {number for piece, number in model.ids.items() if piece[0] == " "}
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list, without the space that encoding put in front."""
-        lengths, texts = lists.value_lengths().to_numpy(), []
-        for start, end in even_slices(lengths, BATCH_BYTES // 4):
-            ids, sizes = lists[start:end].flatten().to_numpy(), lengths[start:end]
-            joined = pc.binary_join(lists_of(self._surfaces.take(ids), sizes), b"")
-            visible = np.flatnonzero(self._is_visible[ids])
-            firsts = np.searchsorted(visible, offsets_of(sizes))
-            for data, first in zip(joined.to_pylist(), firsts):
-                opens_word = bool(data) and self._opens_word[ids[visible[first]]]
-                texts.append(_as_text(data[1:] if opens_word else data))
-        return pa.array(texts, pa.string())
+        ids, borders = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+        return pa.array([self._text(ids[a:b]) for a, b in zip(borders, borders[1:])], pa.string())
+
+    def _text(self, ids: np.ndarray) -> str:
+        """Control pieces show nothing, but no character's bytes reach across them."""
+        is_control = self._is_control[ids]
+        runs = (self._surfaces.take(run) for run in np.split(ids, np.flatnonzero(is_control)))
+        text = "".join(_as_text(bytes(run.buffers()[2] or b"")) for run in runs)
+        return text[1:] if text and ids[is_control.argmin()] in self._word_openers else text
 
 
 def _as_text(data: bytes) -> str:
