@@ -3,6 +3,8 @@
 Both are pipelines that begin with the feature order, so a saved model carries it along.
 """
 
+import logging
+
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -19,16 +21,15 @@ from tillsight.operators.statistics import scales, standardized
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import constant_table
 
+log = logging.getLogger(__name__)
+
 LOGISTIC, BOOSTED_TREES = "logistic", "boosted_trees"
 
 _LOGISTIC_ITERATIONS = 1000
 _LOGISTIC_TOLERANCE = 1e-12
 
-# MLlib does not shrink the values of small leaves, so leaves get a minimum size instead.
-_MIN_LEAF_CUSTOMERS = 10
-
 
-def fit_logistic(training: DataFrame) -> PipelineModel:
+def fit_logistic(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
     """Minimise the summed log loss plus half the squared weights of the standardised features.
 
     MLlib standardises by itself and returns weights in the features' own units. It averages the
@@ -42,7 +43,7 @@ def fit_logistic(training: DataFrame) -> PipelineModel:
         maxIter=_LOGISTIC_ITERATIONS,
         tol=_LOGISTIC_TOLERANCE,
     )
-    return _fit(regression, training, size)
+    return _fit(regression, training, size, settings)
 
 
 def fit_boosted_trees(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
@@ -52,10 +53,13 @@ def fit_boosted_trees(training: DataFrame, settings: Settings = DEFAULTS) -> Pip
         maxIter=settings.trees,
         maxDepth=settings.tree_depth,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=_MIN_LEAF_CUSTOMERS,
+        minInstancesPerNode=settings.min_leaf_customers,
         seed=settings.seed,
     )
-    return _fit(trees, training, _trainable_size(training))
+    model = _fit(trees, training, _trainable_size(training), settings)
+    if model.stages[-1].totalNumNodes == settings.trees:
+        log.warning("No tree could split, so all risks are equal; try a lower min_leaf_customers")
+    return model
 
 
 def with_probability(
@@ -135,7 +139,9 @@ def _trainable_size(training: DataFrame) -> int:
     return size
 
 
-def _fit(classifier: Estimator, training: DataFrame, size: int) -> PipelineModel:
+def _fit(
+    classifier: Estimator, training: DataFrame, size: int, settings: Settings
+) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     vectors = assembler.transform(training).select("customer_id", "features", LABEL)
-    return PipelineModel([assembler, classifier.fit(arranged_for_fitting(vectors, size))])
+    return PipelineModel([assembler, classifier.fit(arranged_for_fitting(vectors, size, settings))])

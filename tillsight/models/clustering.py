@@ -1,6 +1,6 @@
 """K-means on recency, frequency and spend, as a check on the rule-based segments."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from typing import NamedTuple
@@ -26,10 +26,8 @@ Centres = Mapping[int, Sequence[float]]
 
 _MAX_ITERATIONS = 300
 
-# A fit ends when no centre moves farther than so many standard deviations. The last small moves
-# take most of the passes but hardly change the inertia, so only the best start makes them.
-_SEARCH_TOLERANCE = 0.02
-_FINAL_TOLERANCE = 0.001
+# A fit ends when no centre moves farther than so many standard deviations.
+_TOLERANCE = 0.001
 
 # Starts are fitted side by side, so that their short Spark jobs keep the executors busy.
 _CONCURRENT_FITS = 10
@@ -69,20 +67,16 @@ def best_centres(
         return {k: {} for k in ks}
     spark = points.sparkSession
     vectors = points.select("customer_id", array_to_vector(F.array(*AXES)).alias("features"))
-    rows = arranged_for_fitting(vectors, size)
-
-    def fit_all(starts: Iterable[tuple[int, int]], tolerance: float) -> list[_Fit]:
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(spark)(_fit), rows, k, seed, tolerance)
-                for k, seed in starts
-            ]
-        return [fit.result() for fit in running]
+    rows = arranged_for_fitting(vectors, size, settings)
 
     seeds = range(settings.seed, settings.seed + settings.cluster_starts)
-    tried = fit_all(product(ks, seeds), _SEARCH_TOLERANCE)
-    best = [(k, min(fit for fit in tried if fit.k == k).seed) for k in ks]
-    return {fit.k: fit.centres for fit in fit_all(best, _FINAL_TOLERANCE)}
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(_fit), rows, k, seed)
+            for k, seed in product(ks, seeds)
+        ]
+    fits = [fit.result() for fit in running]
+    return {k: min(fit for fit in fits if fit.k == k).centres for k in ks}
 
 
 def with_cluster(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,9 +130,9 @@ def segment_crosstab(clustered: DataFrame) -> DataFrame:
     return cells.select("cluster", "segment", "customers", "segment_customers")
 
 
-def _fit(vectors: DataFrame, k: int, seed: int, tolerance: float) -> _Fit:
+def _fit(vectors: DataFrame, k: int, seed: int) -> _Fit:
     # The block solver, which MLlib may pick by itself, fails on fewer than k distinct points.
-    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance, solver="row")
+    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
     model = kmeans.fit(vectors)
     by_spend = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     return _Fit(k, model.summary.trainingCost, seed, dict(enumerate(by_spend)))

@@ -4,19 +4,21 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tillsight.settings import Settings
 from tillsight.sources.scratch import checkpointed
 
-# The number of partitions is the square root of the rows over this: 9 for 150,000 customers,
-# some 700 for a billion. Every pass merges one summary per partition, so both must stay moderate.
+# Unless set, the number of partitions is the square root of the rows over this: 9 for 150,000
+# customers, some 700 for a billion. Every pass merges one summary per partition.
 _ROWS_PER_SQUARED_PARTITION = 2_000
 
 
-def arranged_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
+def arranged_for_fitting(customers: DataFrame, row_count: int, settings: Settings) -> DataFrame:
     """The rows in partitions and an order that depend on the customers alone.
 
     MLlib seeds its sampling per partition, so a seed repeats a fit only on the same arrangement.
     A checkpoint keeps that arrangement, and spares hundreds of passes the plan behind the rows.
     """
-    partitions = max(2, math.ceil(math.sqrt(row_count / _ROWS_PER_SQUARED_PARTITION)))
+    by_size = max(2, math.ceil(math.sqrt(row_count / _ROWS_PER_SQUARED_PARTITION)))
+    partitions = settings.fit_partitions or by_size
     ordered = customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     return checkpointed(ordered)

@@ -46,7 +46,7 @@ def logistic_holdout_scores(
 ) -> DataFrame:
     """Fit the logistic baseline on the training side and score every modelled customer."""
     split = _load_split(spark, data_dir, settings)
-    return _holdout_scores(split, classifiers.fit_logistic(side_of(split, TRAIN)))
+    return _holdout_scores(split, classifiers.fit_logistic(side_of(split, TRAIN), settings))
 
 
 @job
@@ -64,7 +64,7 @@ def logistic_odds_ratios(
 ) -> DataFrame:
     """Explain churn: how one standard deviation of each feature changes its odds."""
     training = materialize(load_history(spark, data_dir, settings).training_rows)
-    return classifiers.odds_ratios(classifiers.fit_logistic(training), training)
+    return classifiers.odds_ratios(classifiers.fit_logistic(training, settings), training)
 
 
 @job
@@ -93,7 +93,7 @@ def compare_churn_models(
     output.write(TRAINING_TABLE, load_history(spark, data_dir, settings).training_rows)
     split = with_side(output.read(TRAINING_TABLE, schemas.TRAINING_TABLE), settings)
     training = side_of(split, TRAIN)
-    logistic = classifiers.fit_logistic(training)
+    logistic = classifiers.fit_logistic(training, settings)
     boosted = classifiers.fit_boosted_trees(training, settings)
     scored = _by_model(_score_both(side_of(split, TEST), logistic, boosted))
 
@@ -138,7 +138,7 @@ def churn_model_backtest(
     training = rows.where(cutoff == earlier)
     scores = _score_both(
         rows.where(cutoff == history.cutoff),
-        classifiers.fit_logistic(training),
+        classifiers.fit_logistic(training, settings),
         classifiers.fit_boosted_trees(training, settings),
     )
     areas = evaluation.area_under_roc(_by_model(scores), ["model"])

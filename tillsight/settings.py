@@ -65,8 +65,10 @@ class Settings:
         trees: Number of boosted trees.
         tree_depth: Depth of each boosted tree.
         learning_rate: Weight of each boosted tree.
+        min_leaf_customers: Fewest customers in a tree's leaf; MLlib does not shrink small leaves.
         clusters: Number of k-means clusters.
         cluster_starts: Number of k-means starts, of which the best is kept.
+        fit_partitions: Partitions in which models are fitted; 0 goes by the number of customers.
     """
 
     non_product_codes: Sequence[str] = NON_PRODUCT_CODES
@@ -82,8 +84,10 @@ class Settings:
     trees: int = 200
     tree_depth: int = 4
     learning_rate: float = 0.05
+    min_leaf_customers: int = 10
     clusters: int = 4
     cluster_starts: int = 10
+    fit_partitions: int = 0
 
     def __post_init__(self) -> None:
         for setting in fields(self):
@@ -97,8 +101,10 @@ class Settings:
             "late_after_days": 0,
             "trees": 1,
             "tree_depth": 1,
+            "min_leaf_customers": 1,
             "clusters": 2,
             "cluster_starts": 1,
+            "fit_partitions": 0,
         }
         for name, bound in least.items():
             if getattr(self, name) < bound:
