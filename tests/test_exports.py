@@ -7,8 +7,13 @@ import pytest
 
 from tests.building import HEADER, export_file, read_rows, write_data
 from tests.comparing import assert_same_rows, tuples
-from tillsight.errors import MissingInputError
-from tillsight.plans.ingestion import cohorts_from_exports, ingest_invoice_exports
+from tillsight.errors import MissingInputError, UnreadableInputError
+from tillsight.plans.ingestion import (
+    cohorts_from_exports,
+    ingest_invoice_exports,
+    load_exports_by_header,
+)
+from tillsight.plans.segmentation import rfm_segments
 from tillsight.sources import exports
 
 GOOD = {
@@ -134,3 +139,61 @@ def test_cohorts_are_stored_as_utf8_csv_with_a_header(spark, tmp_path):
 def test_a_folder_without_exports_is_refused(spark, tmp_path):
     with pytest.raises(MissingInputError):
         ingest_invoice_exports(spark, tmp_path)
+
+
+def as_folder_and_archive(tmp_path, texts: dict[str, str]) -> tuple[str, str]:
+    files = [export_file(n, texts[name]) | {"file_name": name} for n, name in enumerate(texts)]
+    (tmp_path / "files").mkdir()
+    for file in files:
+        (tmp_path / "files" / file["file_name"]).write_bytes(file["content"])
+    return str(tmp_path / "files"), write_data(tmp_path / "archive", invoice_exports=files)
+
+
+def test_a_folder_loses_no_record_that_the_archive_has(spark, tmp_path):
+    texts = {
+        "a.csv": f"{HEADER}\n \n\t\r\n\x01\n\n{record()}\n{HEADER}\n{HEADER}",
+        "b 1+1%.csv": f"\n{record()}\r\n{record()}\r\n",
+        "C.CSV": f"{HEADER}\n{record(description='ÉCRU')}",
+    }
+    from_files, from_archive = (
+        tuples(exports.read_records(spark, folder), "file_name", "record")
+        for folder in as_folder_and_archive(tmp_path, texts)
+    )
+    assert from_files == from_archive and len(from_files) == 9
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "complaint"), [("_d.csv", record(), "_d.csv"), ("d.csv", "a,b", "All 1")]
+)
+def test_hidden_files_and_wholly_broken_input_are_refused(spark, tmp_path, name, text, complaint):
+    (tmp_path / name).write_text(f"{HEADER}\n{text}")
+    with pytest.raises(UnreadableInputError, match=complaint):
+        rfm_segments(spark, tmp_path)
+
+
+def test_each_file_is_loaded_by_its_own_header(spark, tmp_path):
+    shuffled = 'Till,Price,"Customer ID",InvoiceDate,Quantity,StockCode,Invoice'
+    texts = {
+        "a.csv": f"{HEADER}\n{record()}\n{record(country='Y')}\n \n{HEADER}",
+        "b.csv": f"\n{shuffled}\n4,0.5,8.0,2023-01-01 00:00:00,3,007,9\n{record()}",
+        "c.csv": f"{HEADER},Price\n{record()},1",
+        "d.csv": HEADER.replace("Price", "price"),
+        "e.csv": f'"{HEADER}\n{record()}',
+        "f.csv": "",
+        "g.csv": "\r\n",
+    }
+    for folder in as_folder_and_archive(tmp_path, texts):
+        receipts = load_exports_by_header(spark, folder, output_dir=tmp_path / "out")
+        assert tuples(receipts.drop("file_id")) == [
+            ("a.csv", "loaded", 2, 2, 1, 2, 5.0),
+            ("b.csv", "loaded", 1, 1, 1, 0, 1.5),
+            ("c.csv", "bad_header", 0, 1, 0, 0, 0.0),
+            ("d.csv", "bad_header", 0, 0, 0, 0, 0.0),
+            ("e.csv", "bad_header", 0, 1, 0, 0, 0.0),
+            ("f.csv", "empty", 0, 0, 0, 0, 0.0),
+            ("g.csv", "empty", 0, 0, 0, 0, 0.0),
+        ]
+    headers = spark.read.parquet(f"{tmp_path}/out/export_headers").dropna(subset="fault")
+    assert tuples(headers, "fault") == [("lacks Price",), ("repeated name",), ("unclosed quote",)]
+    loaded = spark.read.parquet(f"{tmp_path}/out/records_by_header").where("invoice = '9'").first()
+    assert (loaded.stock_code, loaded.description, loaded.further) == ("007", None, {"Till": "4"})

@@ -9,6 +9,10 @@ class MissingInputError(TillsightError):
     """The data folder lacks an input that the job needs."""
 
 
+class UnreadableInputError(TillsightError):
+    """An input is there, but reading it would lose whole files or give nothing."""
+
+
 class MissingColumnsError(TillsightError):
     """An input lacks columns that the job needs."""
 

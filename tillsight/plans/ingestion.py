@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import total
 from tillsight.job import job
+from tillsight.operators.cleaning import line_total
 from tillsight.operators.cohorts import EXCLUDED
+from tillsight.operators.spines import fill_spine
 from tillsight.plans.preparation import store_cohort_lines, store_return_rates
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
@@ -13,12 +15,14 @@ from tillsight.sources.outputs import OutputFolder
 
 EXPORT_RECORDS = "export_records"
 QUARANTINE = "quarantine"
+EXPORT_HEADERS = "export_headers"
+RECORDS_BY_HEADER = "records_by_header"
 
 
 def store_records(output: OutputFolder, data_dir: str) -> DataFrame:
     """Parse the exports once and store them; ``status=rejected`` is the quarantine."""
     checked = exports.check_records(exports.read_records(output.spark, data_dir))
-    return output.write(EXPORT_RECORDS, checked, partition_by=["status"])
+    return exports.require_lines(output.write(EXPORT_RECORDS, checked, partition_by=["status"]))
 
 
 @job
@@ -33,6 +37,30 @@ def ingest_invoice_exports(
     return exports.accepted_lines(store_records(OutputFolder(spark, output_dir), data_dir))
 
 
+@job
+def load_exports_by_header(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load CSV exports by the column names in each one's header, and give a receipt per file.
+
+    Lines and quarantine go to ``records_by_header``, by status; columns that the library does not
+    know are kept in the map ``further``. ``export_headers`` has each file's header and its fault.
+    """
+    output = OutputFolder(spark, output_dir)
+    files, records = exports.read_by_header(spark, data_dir)
+    status = F.when(F.isnull("header"), "empty").when(F.isnull("fault"), "loaded")
+    files = output.write(EXPORT_HEADERS, files.withColumn("status", status.otherwise("bad_header")))
+    checked = output.write(RECORDS_BY_HEADER, exports.check_records(records), partition_by=["status"])
+
+    figures = checked.groupBy("file_id").agg(
+        *(F.count_if(F.col("status") == name).alias(name) for name in ("accepted", "rejected")),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_distinct("country").alias("n_countries"),
+        F.sum(line_total()).alias("revenue"),
+    )
+    return fill_spine(files.select("file_id", "file_name", "status"), figures, figures.columns[1:])
+
+
 @job
 def export_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None

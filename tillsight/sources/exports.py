@@ -4,27 +4,25 @@ Exports come as a folder of ``*.csv`` files or as an archive table with one row
 give records with the columns ``file_id``, ``file_name`` and ``record``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillsight.errors import MissingInputError
-from tillsight.sources.files import any_match, exists, join_path, listing_digest
+from tillsight.errors import MissingInputError, UnreadableInputError
+from tillsight.functions.literals import array_of
+from tillsight.operators.skew import join_by_key
+from tillsight.sources.files import any_match, exists, join_path, listing_digest, matching
 from tillsight.sources.schemas import EXPORT_HEADER, LINE_COLUMNS, LINE_TYPES
-from tillsight.sources.tables import EXPORT_ARCHIVE, read_export_archive, table_path
+from tillsight.sources.scratch import materialize
+from tillsight.sources.tables import EXPORT_ARCHIVE, constant_table, read_export_archive, table_path
+
+log = logging.getLogger(__name__)
 
 ENCODING = "ISO-8859-1"
-FILE_PATTERN = "*.csv"
-
-# Makes the CSV reader hand over each record whole: no quoting, and a separator outside Latin-1.
-# Its warning that the header does not name that one column is harmless.
-_WHOLE_RECORDS = {
-    "encoding": ENCODING,
-    "header": "true",
-    "lineSep": "\n",
-    "sep": "\u241f",
-    "quote": "",
-    "pathGlobFilter": FILE_PATTERN,
-}
+FILE_PATTERN = "*.[cC][sS][vV]"
 
 # One field and the comma after it. Possessive matching keeps long fields off the call stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
@@ -37,6 +35,7 @@ _FORMATS = {
     "customer_id": r"([+-]?\d+)(?:\.0)?",
 }
 _MANDATORY = ("invoice_ts",)
+_OPTIONAL_NAMES = ("Description", "Country")
 
 
 def has_archive(spark: SparkSession, data_dir: str) -> bool:
@@ -53,7 +52,7 @@ def exports_digest(spark: SparkSession, data_dir: str) -> str:
     """A text that changes whenever the exports in a folder do."""
     if has_archive(spark, data_dir):
         return listing_digest(spark, table_path(data_dir, EXPORT_ARCHIVE))
-    _require_files(spark, data_dir)
+    require_files(spark, data_dir)
     return listing_digest(spark, data_dir, FILE_PATTERN)
 
 
@@ -61,34 +60,80 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all exports in a folder, without headers and empty records."""
     if has_archive(spark, data_dir):
         return archive_records(read_export_archive(spark, data_dir))
-    _require_files(spark, data_dir)
     return read_files(spark, data_dir)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files in ``folder``. A large file is split among many tasks.
+    """The records of the CSV files in ``folder``. A large file is split among many tasks."""
+    require_files(spark, folder)
+    return file_records(file_lines(spark.read, folder))
+
 
-    Spark's reader also takes a record of nothing but white space for an empty one.
+def require_files(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder without CSV files, or with some that Spark would silently pass over."""
+    if not has_files(spark, folder):
+        raise MissingInputError(f"{folder} holds neither {EXPORT_ARCHIVE}.parquet nor CSV files")
+    if hidden := matching(spark, join_path(folder, f"[_.]{FILE_PATTERN}")):
+        raise UnreadableInputError(f"Spark reads no file whose name starts with _ or .: {hidden}")
+
+
+def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of a folder's CSV files as it is, with the ``offset`` of its part of the file.
+
+    Spark's CSV reader is not used because it drops lines of white space.
     """
-    return _file_records(spark.read.schema("record string").options(**_WHOLE_RECORDS).csv(folder))
+    lines = reader.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text = F.decode(F.col("value").cast("binary"), ENCODING)
+    return lines.select(
+        F.xxhash64(name).alias("file_id"),
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.regexp_replace(text, r"\r\z", "").alias("record"),
+    )
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files that arrive in ``folder``, as a stream."""
-    reader = spark.readStream.schema("record string").options(**_WHOLE_RECORDS)
-    return _file_records(reader.csv(folder))
+def file_records(lines: DataFrame) -> DataFrame:
+    """The non-empty ``file_lines`` after each file's first."""
+    headers = _first_lines(lines)
+    if unusual := headers.where(~_names().eqNullSafe(array_of(EXPORT_HEADER))).count():
+        log.warning("%d files with an unusual header are read in the usual column order", unusual)
+    return _after_headers(lines.where("record != ''"), headers).drop("header")
 
 
 def archive_records(archive: DataFrame) -> DataFrame:
     """Split archived files into records and spread them, so that many tasks parse a big file."""
-    text = F.decode("content", ENCODING)
-    records = F.posexplode(F.split(text, r"\r?\n")).alias("position", "record")
-    return (
-        archive.select("file_id", "file_name", records)
-        .where((F.col("position") > 0) & (F.col("record") != ""))
-        .repartition("file_id", "position")
-        .drop("position")
+    records = _archive_lines(archive).where("offset > 0 AND record != ''")
+    return records.repartition("file_id", "offset").drop("offset")
+
+
+def read_by_header(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every export's ``header``, its first non-empty record, and the records that follow one.
+
+    Both have the header's column ``names`` and its ``fault``, which is null for a usable header.
+    """
+    if has_archive(spark, data_dir):
+        files = read_export_archive(spark, data_dir)
+        lines = _archive_lines(files).repartition("file_id", "offset")
+    else:
+        require_files(spark, data_dir)
+        lines = file_lines(spark.read, data_dir)
+        names = (unquote(path.rpartition("/")[2]) for path in lines.inputFiles())
+        files = constant_table(spark, "file_name string", file_name=names)
+        files = files.withColumn("file_id", F.xxhash64("file_name"))
+    lines = lines.where("record != ''")
+
+    names = F.col("names")
+    required = array_of(name for name in EXPORT_HEADER if name not in _OPTIONAL_NAMES)
+    lacking = F.array_except(required, names)
+    fault = (
+        F.when(names.isNull(), "unclosed quote")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated name")
+        .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", ")))
     )
+    headers = materialize(_first_lines(lines).withColumn("names", _names()).withColumn("fault", fault))
+    files = files.select("file_id", "file_name").join(headers, "file_id", "left")
+    return files, _after_headers(lines, headers).drop("header")
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -97,16 +142,23 @@ def check_records(records: DataFrame) -> DataFrame:
     An ``accepted`` row has the typed line columns. A ``rejected`` row has its text in ``record``
     and the first rule it breaks in ``reason``. Spark's own CSV parser is not used for the fields
     because it mends unclosed quotes and reads the price ``"2,40"`` as 240.
+
+    Records from ``read_by_header`` are read by their own ``names``, and get a map of their
+    ``further`` columns. Others are read in the usual order.
     """
-    terminated = F.concat("record", F.lit(","))
-    well_formed = terminated.rlike(rf"\A(?:{_FIELD}){{{len(EXPORT_HEADER)}}}\z")
-    fields = F.when(well_formed, F.regexp_extract_all(terminated, F.lit(_FIELD), 1))
-    texts = records.withColumn("fields", fields).withColumns(
-        {name: _unquote(F.col("fields")[i]) for i, name in enumerate(EXPORT_HEADER.values())}
+    by_header = "names" in records.columns
+    names = F.col("names") if by_header else array_of(EXPORT_HEADER)
+
+    def field(name: str | Column) -> Column:
+        return _unquote(F.get("fields", F.array_position(names, name).cast("int") - 1))
+
+    texts = records.withColumn("fields", _fields("record")).withColumns(
+        {column: field(name) for name, column in EXPORT_HEADER.items()}
     )
     typed = texts.withColumns({f"typed_{name}": _typed(name) for name in _FORMATS})
 
-    reason = F.when(F.col("fields").isNull(), "field_count")
+    reason = F.when(F.col("fault").isNotNull() if by_header else F.lit(False), "header")
+    reason = reason.when(~F.array_size("fields").eqNullSafe(F.size(names)), "field_count")
     for name in _FORMATS:
         expected = F.lit(name in _MANDATORY) | F.col(name).isNotNull()
         reason = reason.when(expected & F.col(f"typed_{name}").isNull(), name)
@@ -115,6 +167,9 @@ def check_records(records: DataFrame) -> DataFrame:
     judged = typed.withColumn("reason", F.explode(F.array(reason)))
     accepted = F.col("reason").isNull()
     values = {name: F.col(f"typed_{name}" if name in _FORMATS else name) for name in LINE_COLUMNS}
+    if by_header:
+        others = F.array_except(names, array_of(EXPORT_HEADER))
+        values["further"] = F.map_from_arrays(others, F.transform(others, field))
     return judged.select(
         "file_id",
         "file_name",
@@ -125,6 +180,16 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
+def require_lines(checked: DataFrame) -> DataFrame:
+    """Refuse stored records of which all are rejected: they are most likely not exports at all."""
+    counts = dict(checked.groupBy("status").count().collect())
+    if rejected := counts.get("rejected"):
+        if "accepted" not in counts:
+            raise UnreadableInputError(f"All {rejected} records are broken; see export_rejects")
+        log.warning("Left out %d broken records; the job export_rejects lists them", rejected)
+    return checked
+
+
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The typed lines among checked records, with the id of their file."""
     return checked.where(F.col("status") == "accepted").select("file_id", *LINE_COLUMNS)
@@ -136,18 +201,34 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "record", "reason")
 
 
-def _require_files(spark: SparkSession, data_dir: str) -> None:
-    if not has_files(spark, data_dir):
-        raise MissingInputError(f"{data_dir} holds neither {EXPORT_ARCHIVE}.parquet nor CSV files")
+def _archive_lines(archive: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split(F.decode("content", ENCODING), r"\r?\n"))
+    return archive.select("file_id", "file_name", lines.alias("offset", "record"))
 
 
-def _file_records(lines: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    return lines.select(
-        F.xxhash64(name).alias("file_id"),
-        name.alias("file_name"),
-        F.regexp_replace("record", r"\r\z", "").alias("record"),
-    ).where(F.col("record") != "")
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line as its ``header``. Lines with one offset must still be in order."""
+    numbered = lines.withColumn("place", F.struct("offset", F.monotonically_increasing_id()))
+    return materialize(numbered.groupBy("file_id").agg(F.min_by("record", "place").alias("header")))
+
+
+def _after_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines beside their file's header, less one copy of it. Further copies are records."""
+    lines = join_by_key(lines.drop("offset"), headers, "file_id")
+    copies = lines.where("record = header").groupBy(*lines.columns).count()
+    repeats = copies.where("count > 1").withColumn("count", F.expr("explode(sequence(2, count))"))
+    return lines.where("record != header").union(repeats.drop("count"))
+
+
+def _fields(name: str) -> Column:
+    """The fields of a record as they are written; null if its quotes are broken."""
+    terminated = F.concat(name, F.lit(","))
+    well_formed = terminated.rlike(rf"\A(?:{_FIELD})++\z")
+    return F.when(well_formed, F.regexp_extract_all(terminated, F.lit(_FIELD), 1))
+
+
+def _names() -> Column:
+    return F.transform(_fields("header"), lambda field: F.coalesce(_unquote(field), F.lit("")))
 
 
 def _unquote(field: Column) -> Column:

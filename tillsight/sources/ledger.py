@@ -1,6 +1,5 @@
 """The raw invoice lines that most jobs start from."""
 
-import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,6 @@ from tillsight.sources.schemas import EXPORT_HEADER, LINE_COLUMNS, LINE_TYPES
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import table_path
 
-log = logging.getLogger(__name__)
-
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``invoice_lines`` or, in a folder without one, the lines of its CSV exports.
@@ -22,17 +19,20 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's own schema is read and checked, since imposing one would turn a missing column
     into nulls and hide further ones.
     """
-    if path := _table(spark, data_dir):
+    if path := ledger_table(spark, data_dir):
         return normalize_columns(spark.read.parquet(path))
     checked = materialize(exports.check_records(exports.read_files(spark, data_dir)))
-    if rejected := exports.rejected_records(checked).count():
-        log.warning("Left out %d broken records; the job export_rejects lists them", rejected)
-    return exports.accepted_lines(checked).drop("file_id")
+    return exports.accepted_lines(exports.require_lines(checked)).drop("file_id")
+
+
+def has_ledger(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds raw lines, as a table or as CSV exports."""
+    return exists(spark, table_path(data_dir, "invoice_lines")) or exports.has_files(spark, data_dir)
 
 
 def ledger_digest(spark: SparkSession, data_dir: str) -> str:
     """A text that changes whenever the files that ``read_ledger`` reads do."""
-    if path := _table(spark, data_dir):
+    if path := ledger_table(spark, data_dir):
         return listing_digest(spark, path)
     return listing_digest(spark, data_dir, exports.FILE_PATTERN)
 
@@ -54,7 +54,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(f"The input lacks the columns {missing}; it has {present}")
 
 
-def _table(spark: SparkSession, data_dir: str) -> str | None:
+def ledger_table(spark: SparkSession, data_dir: str) -> str | None:
     """The path of the ledger table, or nothing if CSV exports stand in for it."""
     path = table_path(data_dir, "invoice_lines")
     if exists(spark, path):
