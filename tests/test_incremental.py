@@ -8,17 +8,22 @@ import pytest
 from tests.building import line, lines_frame, read_rows, write_data
 from tests.comparing import assert_same_rows, sql_result, tuples
 from tests.failing import stopping_after
+from tillsight.errors import UnusableOutputError
 from tillsight.incremental.cohorts import CohortTables
 from tillsight.incremental.deliveries import in_order_of
-from tillsight.incremental.lines import absent_from, possibly_among
+from tillsight.incremental.lines import LineTable, absent_from
 from tillsight.incremental.revenue import PublishedRevenue
 from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.job import money_as_double
+from tillsight.operators import segment_trends
 from tillsight.plans import updates
-from tillsight.sources import reports
+from tillsight.plans.inputs import continued_output
+from tillsight.settings import Settings
+from tillsight.sources import reports, schemas
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.tables import constant_table
+from tillsight.streaming import customers, scores
 
 
 def test_deliveries_are_consecutive_and_complete(spark):
@@ -28,12 +33,9 @@ def test_deliveries_are_consecutive_and_complete(spark):
     assert [value for delivery in deliveries for (value,) in tuples(delivery)] == ids
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(10**6, 10_020), (1000, 18_000), (1, 10**5)])
-def test_the_filter_never_hides_a_known_row(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr("tillsight.incremental.lines._FILTER_WORDS", words)
+def test_absent_rows_are_found_with_null_equal_to_null(spark):
     known = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, NULL, 'text') AS other")
     rows = spark.range(90_000, 100_003).selectExpr("id", "if(id % 2 = 0, NULL, 'text') AS other")
-    assert 10_000 <= possibly_among(known, rows, rows.columns).count() <= most_passing
     absent = absent_from(rows, known, rows.columns)
     assert tuples(absent) == [(100_000, None), (100_001, "text"), (100_002, None)]
 
@@ -89,10 +91,9 @@ def test_restating_covers_every_kind_of_change_and_happens_once(spark, output):
     feed = lines_frame(spark, [line(1, quantity=5000), line(2, "3", day=61), line(2, "4", day=95)])
     published = PublishedRevenue(output, lines_frame(spark, ledger))
     published.start()
-    statuses = [row[-1] for row in tuples(published.absorb(feed))]
-    assert statuses == ["deleted", "unchanged", "updated", "inserted"]
-
-    assert tuples(published.absorb(feed), "status") == [("unchanged",)] * 3
+    for _ in range(2):
+        statuses = [row[-1] for row in tuples(published.absorb(feed))]
+        assert statuses == ["deleted", "unchanged", "updated", "inserted"]
     assert [revenue for _, revenue in tuples(reports.read_monthly_revenue(output))] == [1, 2, 1]
     assert tuples(reports.read_kpi_summary(output)) == [(1, 4, 4, "2023-02-01 to 2023-04-06")]
 
@@ -115,7 +116,7 @@ def test_merging_a_month_twice_writes_no_version(spark, output):
     history = SegmentHistory(output)
     history.start(snapshot(january, {1: "Lost", 2: "Lost"}))
     for _ in range(2):
-        history.merge(snapshot(february, {1: "Lost", 2: "Champions", 3: "Promising"}))
+        history.merge(snapshot(february, {1: "Lost", 2: "Champions", 3: "Promising"}), february)
     assert tuples(history.read()) == [
         (1, january, None, "Lost", True),
         (2, january, february, "Lost", False),
@@ -123,3 +124,65 @@ def test_merging_a_month_twice_writes_no_version(spark, output):
         (3, february, None, "Promising", True),
     ]
     assert [history.table.stored([batch]).count() for batch in (1, 2)] == [3, 0]
+
+
+def test_a_history_follows_an_open_month_like_a_fresh_run(spark, tmp_path, monkeypatch):
+    ranked, borders = [], segment_trends._with_monthly_borders
+
+    def note_months(metrics):
+        ranked.append(metrics.select("period").distinct().count())
+        return borders(metrics)
+
+    monkeypatch.setattr(segment_trends, "_with_monthly_borders", note_months)
+    lines = [line(customer, str(customer), customer, customer) for customer in range(1, 7)]
+    steps = [
+        [line(1, "7", day=35)],
+        # The others buy again in their old order, so segments change back; and one customer is new.
+        [line(customer, f"1{customer}", day=40 + customer) for customer in range(2, 8)],
+        # A bulk order takes a customer out of the retail cohort, and so out of every month.
+        [line(3, "20", day=50, quantity=9000)],
+    ]
+    for number, step in enumerate(steps):
+        data_dir = write_data(tmp_path / str(number), invoice_lines=(lines := lines + step))
+        history = updates.merge_segment_history(spark, data_dir, output_dir=tmp_path / "out")
+        assert_same_rows(history, sql_result("merge_segment_history", data_dir))
+    assert ranked == [2, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        updates.merge_feed_into_cleaned,
+        updates.upsert_customer_totals,
+        updates.cohort_changes_after_feed,
+        updates.restate_monthly_revenue,
+        updates.rescore_with_saved_model,
+        updates.refresh_actions_after_feed,
+        customers.stream_monthly_revenue,
+        customers.stream_winbacks,
+        scores.stream_churn_scores,
+    ],
+)
+def test_a_start_from_another_ledger_or_other_rules_is_refused(spark, tmp_path, job):
+    first, grown = (write_data(tmp_path / str(n), invoice_lines=[line(n)] * n) for n in (1, 2))
+    continued_output(spark, tmp_path / "out", Settings(), first)
+    for data_dir, settings in ((grown, Settings()), (first, Settings(wholesale_units=5))):
+        with pytest.raises(UnusableOutputError, match="another ledger or with other settings"):
+            job(spark, data_dir, output_dir=tmp_path / "out", settings=settings)
+
+
+def test_a_delivery_reads_only_its_own_customers_and_times(spark, small_dir, output, capsys):
+    totals = CustomerTotals(output, read_ledger(spark, small_dir), count_products=True)
+    totals.start()
+    delivery = lines_frame(spark, [line(77)])
+    totals.values.of_customers(delivery, before=1).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(customer_id,77)" in plan and "invoice_lines" not in plan
+    totals.added.contemporaries(delivery).explain("formatted")
+    assert "LessThanOrEqual(invoice_ts," in capsys.readouterr().out
+
+
+def test_a_month_is_one_file_however_many_tasks_hold_its_lines(spark, output):
+    table = LineTable(output, "lines", schemas.LINES)
+    table.start(lines_frame(spark, [line(day=day) for day in range(90)]).repartition(16))
+    assert len(table.stored().inputFiles()) == 3

@@ -29,6 +29,18 @@ def test_only_the_dominant_customer_is_heavy(skewed):
     assert skew.heavy_customers(skewed) == [0]
 
 
+def test_only_heavy_customers_are_collected_however_many_partitions(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    rows = session.range(30_000, numPartitions=4).selectExpr("id * sign(id % 3) AS customer_id")
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: collected.append(self) or collect(self))
+    assert skew.heavy_customers(rows) == [0]
+    (query,) = collected
+    assert query.count() == 1
+    assert "TakeOrdered" not in query._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ordinary_customers_are_gathered_and_heavy_ones_are_not(skewed):
     placed = skew.per_customer(skewed, lambda rows: rows.withColumn("task", F.spark_partition_id()))
     tasks = dict(placed.groupBy("customer_id").agg(F.count_distinct("task")).collect())
@@ -83,3 +95,5 @@ def test_the_call_list_is_cut_before_its_shuffle(spark, capsys):
     )
     below_shuffle = plan_of(actions.call_list(table, 5), capsys).split("Exchange")[1]
     assert "WindowGroupLimit" in below_shuffle
+    long_list = actions.call_list(table, 5000)
+    assert_same_rows(long_list.where("call_rank <= 5"), actions.call_list(table, 5))

@@ -7,7 +7,6 @@ import pytest
 from tests.building import HEADER, at, line, lines_frame, read_rows, write_data, write_table
 from tests.comparing import assert_same_rows, sql_result, tuples
 from tests.failing import stopping_after
-from tillsight.errors import UnusableOutputError
 from tillsight.job import money_as_double
 from tillsight.sources import schemas
 from tillsight.sources.tables import read_feed, read_score_log
@@ -19,6 +18,7 @@ from tillsight.streaming import alerts, customers, intake, scores
     [
         (intake.stream_export_ingest, "export_lines"),
         (intake.stream_feed_audit, "audited_lines"),
+        (customers.stream_customer_rfm, "customer_values"),
         (customers.stream_monthly_revenue, "added_revenue"),
         (customers.stream_winbacks, "lines_after_close"),
         (alerts.stream_inactivity_alerts, "active_spells"),
@@ -31,16 +31,37 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path,
     assert_same_rows(resumed, sql_result(job.__name__, awkward_dir))
 
 
-def test_a_replay_continues_a_grown_feed_and_refuses_a_rewritten_one(spark, output, tmp_path):
-    def replay(*arrival_days: int):
+def test_a_stopped_scoring_stream_ends_like_an_undisturbed_one(spark, small_dir, tmp_path):
+    with stopping_after("customer_totals", 1):
+        scores.stream_churn_scores(spark, small_dir, output_dir=tmp_path)
+    resumed = scores.stream_churn_scores(spark, small_dir, output_dir=tmp_path)
+    assert_same_rows(resumed, scores.stream_churn_scores(spark, small_dir, batches=1))
+
+
+def test_an_audit_continues_a_rewritten_feed_even_with_an_earlier_copy(spark, output, tmp_path):
+    def audit(*arrival_days: int) -> list[tuple]:
         feed = [{"feed_id": day, "arrived_at": at(day), **line()} for day in arrival_days]
-        data_dir = write_data(tmp_path / str(len(feed)), invoice_feed=feed)
-        return intake.stream_feed_audit(spark, data_dir, output_dir=output.root, batches=1)
+        data_dir = write_data(tmp_path / "data", invoice_feed=feed)
+        counts = intake.stream_feed_audit(spark, data_dir, output_dir=output.root, batches=1)
+        return [row[1:] for row in tuples(counts, "arrival_date", "received", "duplicates", "kept")]
+
+    assert audit(2, 3) == [(1, 0, 1), (1, 1, 0)]
+    assert audit(1, 2, 3) == [(1, 0, 1), (1, 1, 0), (1, 1, 0)]
+
+
+def test_a_table_is_streamed_in_place_and_late_files_are_taken_later(spark, output, tmp_path):
+    def arrive(number: int, day: int) -> None:
+        path = tmp_path / "invoice_lines.parquet" / f"{number}.parquet"
+        write_table(path, "invoice_lines", [line(1, str(number), day)])
 
-    replay(1)
-    assert tuples(replay(1, 3), "received", "duplicates") == [(1, 0), (1, 1)]
-    with pytest.raises(UnusableOutputError, match="has changed"):
-        replay(1, 2, 3)
+    arrive(1, day=10)
+    arrive(2, day=20)
+    customers.stream_customer_rfm(spark, tmp_path, output_dir=output.root)
+    arrive(3, day=0)
+    totals = customers.stream_customer_rfm(spark, tmp_path, output_dir=output.root)
+    assert tuples(totals, "last_ts", "frequency") == [(at(20), 3)]
+    added = customers.LiveCustomers(output).totals.added.stored()
+    assert tuples(added, "batch", "invoice") == [(1, "1"), (2, "2"), (3, "3")]
 
 
 def test_late_rows_reach_the_side_table_once(spark, awkward_dir, output):
@@ -49,7 +70,7 @@ def test_late_rows_reach_the_side_table_once(spark, awkward_dir, output):
     lines = intake.stream_clean_lines(spark, awkward_dir, output_dir=output.root)
     assert_same_rows(lines, sql_result("stream_clean_lines", awkward_dir))
     late = read_feed(spark, awkward_dir).where("arrived_at - invoice_ts > INTERVAL 7 DAYS")
-    assert_same_rows(intake.FeedCleaner(output).late.stored().drop("batch"), late)
+    assert_same_rows(intake.FeedCleaner(output).late.read(), late)
 
 
 def test_the_newest_valid_score_wins_and_invalid_ones_are_set_aside(spark, awkward_dir, output):
@@ -79,7 +100,7 @@ def test_a_running_stream_takes_lines_in_any_order(
     reader = spark.readStream.schema(schemas.LINES).option("maxFilesPerTrigger", 1)
 
     job = stream_job(output)
-    (query,) = job.start(reader.parquet(str(tmp_path / "inbox")), processingTime="1 second")
+    query = job.start(reader.parquet(str(tmp_path / "inbox")), processingTime="1 second")
     try:
         query.processAllAvailable()
     finally:
@@ -89,11 +110,11 @@ def test_a_running_stream_takes_lines_in_any_order(
 
 def test_an_alert_falls_due_by_others_activity_and_is_completed_on_return(spark, output):
     job = alerts.InactivityAlerts(output)
-    job.process(lines_frame(spark, [line(1, day=0), line(2, day=89)]), 1)
+    job.process(lines_frame(spark, [line(1, day=0), line(2, day=89)]))
     assert job.result().isEmpty()
-    job.process(lines_frame(spark, [line(2, day=90)]), 2)
+    job.process(lines_frame(spark, [line(2, day=90)]))
     assert tuples(job.result()) == [(1, at(0), at(90), None)]
-    job.process(lines_frame(spark, [line(1, day=100)]), 3)
+    job.process(lines_frame(spark, [line(1, day=100)]))
     assert tuples(job.result()) == [(1, at(0), at(90), at(100))]
 
 

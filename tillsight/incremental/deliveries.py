@@ -1,4 +1,4 @@
-"""A stored table cut into consecutive deliveries, to backfill or replay an incremental job."""
+"""Rows that came all at once, cut into consecutive deliveries for an incremental job."""
 
 from datetime import datetime
 from itertools import pairwise
@@ -18,6 +18,8 @@ def in_order_of(rows: DataFrame, name: str, batches: int = DEFAULT_BATCHES) -> l
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
+    if batches == 1:
+        return [rows]
     low, high = rows.agg(F.min(name), F.max(name)).first()
     if low is None:
         return [rows]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import named
@@ -13,41 +13,14 @@ from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
 from tillsight.sources.scratch import cached
 
-# Keeps a small delivery from being written as many tiny files.
-_LINES_PER_WRITER = 50_000
-
-# Lets through one stray row in 2,000 for a million keys, and one in 16 for ten million.
-_FILTER_WORDS = 1_000_000
-
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key``, null equal to null, is not among the ``known`` rows.
-
-    An anti join cannot broadcast its left side and would shuffle everything known, so known rows
-    that cannot match are dropped at the scan first.
-    """
-    known = possibly_among(known, rows, key)
+    """The rows whose ``key``, null equal to null, is not among the ``known`` rows."""
     known = known.selectExpr(*[f"{name} AS _known_{name}" for name in key]).distinct()
     same = " AND ".join(f"{name} <=> _known_{name}" for name in key)
     return rows.join(known, F.expr(same), "left_anti")
 
 
-def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of ``rows`` that pass a Bloom filter of ``others``: all matches, and a few more.
-
-    The filter is a table of 64-bit words in which each key sets three bits. It has a fixed largest
-    size and is always broadcast; more keys only make it let more rows through.
-    """
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
-
-    def hashed(table: DataFrame) -> DataFrame:
-        keys = table.selectExpr(*key, f"xxhash64({', '.join(key)}) AS _hash")
-        return keys.selectExpr(*key, f"pmod(_hash, {_FILTER_WORDS}) AS _word", f"{bits} AS _bits")
-
-    words = hashed(others).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
-    return hashed(rows).join(F.broadcast(words), "_word").where("_bits & _set = _bits").select(*key)
-
-
 class LineTable(BatchTable):
     """Distinct lines by month of sale.
 
@@ -61,48 +34,45 @@ class LineTable(BatchTable):
         name: str,
         schema: str = CLEANED_LINES,
         ledger: DataFrame | None = None,
+        key: Sequence[str] = LINE_COLUMNS,
     ):
-        """Lines of ``ledger`` count as known without being copied into the table."""
+        """Lines of ``ledger`` count as known without being copied into the table.
+
+        Rows are the same if their ``key`` is, which must imply that their time of sale is.
+        """
         super().__init__(folder, name, f"{schema}, month_end date", partition_by=["month_end"])
         self.ledger = ledger
+        self.key = key
         self.columns = self.schema.names[:-1]
 
     def start(self, lines: DataFrame) -> None:
         """Store the starting lines, which must be distinct."""
         self._append_by_month(STARTING_BATCH, lines)
 
-    def insert_absent(self, lines: DataFrame, batch: int | None = None) -> None:
-        """Store as the next, or the given, batch those of the distinct ``lines`` that are new."""
-        batch = self.next_batch() if batch is None else batch
-        if self.has(batch):
-            return
+    def insert_absent(self, lines: DataFrame) -> None:
+        """Store as the next batch those of the distinct ``lines`` that are new."""
         with cached(lines):
-            months = lines.groupBy(month_end("invoice_ts").alias("month_end")).agg(
-                *named(first="min(invoice_ts)", last="max(invoice_ts)", lines="count(*)")
-            )
-            spans = months.collect()
-            count = sum(span.lines for span in spans)
-            absent = absent_from(lines, self._known_during(spans), LINE_COLUMNS)
-            self._append_by_month(batch, absent.coalesce(count // _LINES_PER_WRITER + 1))
+            absent = absent_from(lines, self.contemporaries(lines), self.key)
+            self._append_by_month(self.next_batch(), absent)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The stored lines, or those that the given batches added."""
         return self.stored(batches).select(*self.columns)
 
-    def known_before(self, batch: int) -> DataFrame:
-        """The lines of earlier batches and of the ledger; the ledger's may repeat."""
-        return self._with_ledger(self.stored([n for n in self.batches() if n < batch]))
+    def contemporaries(self, lines: DataFrame) -> DataFrame:
+        """The stored and the ledger's lines from the time spans of ``lines``, with their batch.
 
-    def _known_during(self, spans: Sequence[Row]) -> DataFrame:
-        """The months skip folders, and their time spans skip row groups, also in the ledger."""
-        stored = self.stored_partitions([f"month_end={span.month_end}" for span in spans])
+        The months skip folders, and their time spans skip row groups, also in the ledger.
+        """
+        months = lines.groupBy(month_end("invoice_ts").alias("month_end"))
+        spans = months.agg(*named(first="min(invoice_ts)", last="max(invoice_ts)")).collect()
+        known = self.stored_partitions([f"month_end={span.month_end}" for span in spans])
+        if self.ledger is not None:
+            known = known.unionByName(self.ledger.select(*LINE_COLUMNS), allowMissingColumns=True)
         during = (f"invoice_ts BETWEEN {literal(s.first)} AND {literal(s.last)}" for s in spans)
-        return self._with_ledger(stored).where(" OR ".join(during) or "false")
-
-    def _with_ledger(self, stored: DataFrame) -> DataFrame:
-        lines = stored.select(*LINE_COLUMNS)
-        return lines if self.ledger is None else lines.union(self.ledger.select(*LINE_COLUMNS))
+        return known.where(" OR ".join(during) or "false")
 
     def _append_by_month(self, batch: int, lines: DataFrame) -> None:
-        dated = lines.withColumn("month_end", month_end("invoice_ts"))
+        """Rebalancing gives a month one file, or several of a good size if it is large."""
+        dated = lines.withColumn("month_end", month_end("invoice_ts")).hint("rebalance", "month_end")
         self.append(batch, dated.sortWithinPartitions("month_end", "invoice_ts"))

@@ -12,7 +12,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import reports
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.schemas import MONEY
+from tillsight.sources.schemas import MONEY, MONTHLY_REVENUE
 from tillsight.sources.scratch import materialize
 
 _ACTIVITY = (
@@ -34,23 +34,25 @@ class PublishedRevenue:
         self.settings = settings
         self.added = LineTable(folder, "added_lines", ledger=usable_lines(ledger, settings))
         self.activity = BatchTable(folder, "invoice_activity", _ACTIVITY)
+        self.starting = BatchTable(folder, "starting_revenue", MONTHLY_REVENUE)
 
     def start(self) -> None:
-        """Publish the series, unless it is there."""
+        """Keep the ledger's own series and publish it, unless that is done."""
         if not self.activity.has(STARTING_BATCH):
             self.activity.append(STARTING_BATCH, ledger_activity(self.ledger, self.settings))
-        if not self.folder.has(reports.MONTHLY_REVENUE):
-            reports.write_monthly_revenue(self.folder, revenue.monthly_revenue(self._history()))
+        if not self.starting.has(STARTING_BATCH):
+            series = revenue.monthly_revenue(self._history())
+            self.starting.append(STARTING_BATCH, reports.write_monthly_revenue(self.folder, series))
 
     def absorb(self, raw: DataFrame) -> DataFrame:
-        """Take in raw lines, update both reports, and return what happened to each month."""
+        """Take in raw lines, update both reports, and compare each month with the start."""
         self.added.insert_absent(clean_lines(raw, self.settings))
         for batch in self.activity.lagging_behind(self.added):
             self.activity.append(batch, invoice_activity(self.added.read([batch])))
 
         history = self._history()
-        published = reports.read_monthly_revenue(self.folder)
-        changes = materialize(revenue.revenue_changes(published, revenue.monthly_revenue(history)))
+        starting = self.starting.stored().drop("batch")
+        changes = materialize(revenue.revenue_changes(starting, revenue.monthly_revenue(history)))
         merged = changes.where(F.col("status") != "deleted")
         merged = merged.select("month_end", F.col("new_revenue").alias("revenue"))
         reports.write_monthly_revenue(self.folder, merged)
@@ -58,5 +60,5 @@ class PublishedRevenue:
         return changes
 
     def _history(self) -> TradingHistory:
-        lines = self.added.known_before(self.added.next_batch())
+        lines = self.added.read().unionByName(self.added.ledger, allowMissingColumns=True)
         return TradingHistory(self.activity.stored(), lines, self.settings)

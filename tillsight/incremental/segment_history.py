@@ -1,11 +1,18 @@
 """A dated history of each customer's segment: a slowly changing dimension of type 2."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.segment_trends import segment_versions
-from tillsight.sources.batch_tables import STARTING_BATCH, KeyedTable
+from tillsight.functions.literals import literal
+from tillsight.functions.times import month_end
+from tillsight.operators.segment_trends import monthly_snapshots, segment_versions
+from tillsight.operators.totals import ACTIVITY_KEY
+from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable, KeyedTable
 from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.scratch import cached
 
 _VERSIONS = "customer_id bigint, valid_from date, valid_to date, segment string, is_current boolean"
 
@@ -15,24 +22,55 @@ class SegmentHistory:
 
     def __init__(self, folder: OutputFolder):
         self.table = KeyedTable(folder, "segment_history", _VERSIONS, ["customer_id", "valid_from"])
+        self.basis = BatchTable(folder, "segment_history_basis", "month_end date, digest bigint")
+
+    def follow(self, activity: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Make the history that of the retail ``activity``, ranking no more months than needed.
+
+        A digest of each month's activity is kept with the history. Usually only the open month and
+        new ones differ from it; a late line or a change of cohort reaches further back.
+        """
+        digest = F.xxhash64(*ACTIVITY_KEY, "net_spend", F.lit(str(settings.segment_grid)))
+        basis = activity.groupBy(month_end("invoice_ts").alias("month_end"))
+        basis = basis.agg(F.bit_xor(digest).alias("digest"))
+        months = set(basis.collect())
+
+        last = self.table.next_batch() - 1
+        if self.basis.has(last):
+            differing = months ^ set(self.basis.stored([last]).drop("batch").collect())
+            if not differing:
+                return
+            since = min(differing).month_end
+        else:
+            since = date.min
+        snapshots = monthly_snapshots(activity, settings, first=since)
+        if not self.table.has(STARTING_BATCH):
+            since = max(months).month_end if months else since
+            self.start(snapshots.where(f"month_end < {literal(since)}"))
+        self.basis.append(self.merge(snapshots, since), basis)
 
     def start(self, snapshots: DataFrame) -> None:
         """Store the history that a run of monthly snapshots tells, unless there is one."""
         self.table.upsert(STARTING_BATCH, segment_versions(snapshots))
 
-    def merge(self, snapshots: DataFrame) -> None:
-        """Close and open versions where the snapshots show a change; write nothing else.
+    def merge(self, snapshots: DataFrame, since: date) -> int:
+        """Let the snapshots from the month ending on ``since`` replace what is stored for then.
 
-        Months up to that of the newest version are history already and are ignored.
+        Versions are closed, reopened, inserted or withdrawn; nothing else is written. Returns the
+        number of the batch with these changes.
         """
-        current = self.table.read().where("is_current")
-        newest = self.table.stored().agg(F.max("valid_from")).first()[0]
-        newer = snapshots.where(F.col("month_end") > newest) if newest else snapshots
+        start = literal(since)
+        stored = self.table.read().where(f"is_current OR valid_to >= {start}")
         timeline = ["customer_id", "month_end", "segment"]
-        opening = current.withColumnRenamed("valid_from", "month_end").select(*timeline)
-        versions = segment_versions(opening.union(newer.select(*timeline)))
-        changed = versions.join(current, ["customer_id", "valid_from", "is_current"], "left_anti")
-        self.table.upsert(self.table.next_batch(), changed)
+        opening = stored.where(f"valid_from < {start}").withColumnRenamed("valid_from", "month_end")
+        newer = snapshots.where(f"month_end >= {start}")
+        versions = segment_versions(opening.select(*timeline).union(newer.select(*timeline)))
+        with cached(versions) as due:
+            changed = due.subtract(stored).withColumn("is_deleted", F.lit(False))
+            withdrawn = stored.join(due, self.table.key, "left_anti")
+            changes = changed.unionByName(withdrawn.withColumn("is_deleted", F.lit(True)))
+            self.table.upsert(batch := self.table.next_batch(), changes)
+        return batch
 
     def read(self) -> DataFrame:
         """All versions."""

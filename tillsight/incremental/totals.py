@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.incremental.lines import LineTable, absent_from
+from tillsight.incremental.customer_values import CustomerValues
+from tillsight.incremental.lines import LineTable
 from tillsight.operators.cleaning import clean_lines, is_cancellation, usable_lines
 from tillsight.operators.customer_base import ledger_totals
-from tillsight.operators.totals import AMOUNTS, first_seen, line_activity
+from tillsight.operators.totals import AMOUNTS, line_activity
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import STARTING_BATCH, KeyedTable
 from tillsight.sources.outputs import OutputFolder
@@ -23,11 +24,11 @@ class CustomerTotals:
     """The totals of all customers over a closed ledger and the lines delivered since.
 
     Sums, minima and maxima simply combine. For the distinct counts, a batch's invoices and
-    products are looked up in a scan of the earlier lines' key columns, as ``absent_from`` does
-    it; those lines are not cleaned or totalled again.
+    products are looked up among those of its customers; no earlier line is read for that.
 
     Attributes:
         added: The delivered lines that were new.
+        values: The invoices and products that have been counted.
         table: The totals by ``customer_id``.
     """
 
@@ -43,6 +44,7 @@ class CustomerTotals:
         self.count_products = count_products
         usable = None if ledger is None else usable_lines(ledger, settings)
         self.added = LineTable(folder, "added_lines", ledger=usable)
+        self.values = CustomerValues(folder, count_products)
         schema = f"{_TOTALS}, n_unique_products bigint" if count_products else _TOTALS
         self.table = KeyedTable(folder, "customer_totals", schema, key=["customer_id"])
 
@@ -53,6 +55,7 @@ class CustomerTotals:
     def start(self, totals: DataFrame | None = None) -> None:
         """Store the ledger's totals, unless that is done. Pass them if they are at hand."""
         if not self.is_started():
+            self.values.start(self.added.ledger)
             self.table.upsert(STARTING_BATCH, self._ledger_totals() if totals is None else totals)
 
     def absorb(self, raw: DataFrame) -> None:
@@ -72,8 +75,8 @@ class CustomerTotals:
         totals = ledger_totals(self.ledger, self.settings)
         if not self.count_products:
             return totals
-        products = first_seen(self.added.ledger, "stock_code").groupBy("customer_id")
-        counts = products.agg(F.count("*").alias("n_unique_products"))
+        products = self.values.stored([STARTING_BATCH]).groupBy("customer_id")
+        counts = products.agg(F.count("stock_code").alias("n_unique_products"))
         return totals.join(counts, "customer_id", "left").fillna({"n_unique_products": 0})
 
     def _amounts(self, lines: DataFrame) -> DataFrame:
@@ -85,9 +88,7 @@ class CustomerTotals:
 
     def _new_values(self, lines: DataFrame, batch: int) -> DataFrame:
         """What each invoice and product that is new to its customer adds to their counts."""
-        counted = self._counted_values(lines).distinct()
-        known = self._counted_values(self.added.known_before(batch))
-        new = absent_from(counted, known, counted.columns)
+        new = self.values.insert_absent(batch, lines)
         return new.withColumn("n_cancelled", is_cancellation().cast("int")).selectExpr(
             "customer_id",
             "NULL AS first_ts",
@@ -97,11 +98,3 @@ class CustomerTotals:
             "int(stock_code IS NOT NULL) AS n_unique_products",
             *[f"0 AS {name}" for name in AMOUNTS],
         )
-
-    def _counted_values(self, lines: DataFrame) -> DataFrame:
-        """Each line's invoice and, if products are counted, its stock code, in separate rows."""
-        if self.count_products:
-            values = ["stack(2, invoice, NULL, NULL, stock_code) AS (invoice, stock_code)"]
-        else:
-            values = ["invoice", "string(NULL) AS stock_code"]
-        return lines.selectExpr("customer_id", *values)

@@ -9,7 +9,7 @@ from tillsight.errors import IncompleteGridError
 from tillsight.functions import display
 from tillsight.functions.literals import array_of
 from tillsight.functions.numbers import rounded_mean
-from tillsight.operators.ranking import bucket_between, quantile_borders
+from tillsight.operators.ranking import bucket_between, quantile_borders, with_rank
 from tillsight.operators.spines import fill_spine
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import constant_table
@@ -17,6 +17,8 @@ from tillsight.sources.tables import constant_table
 TIERS = ("Low", "Medium", "High")
 ACTION_COLUMNS = ("churn_probability", "risk_tier", "value_tier", "recommended_action")
 
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def tier_name(bucket: Column) -> Column:
     """The name of tier 1, 2 or 3."""
@@ -51,6 +53,26 @@ def with_actions(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def action_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two action tables side by side, with what happened to each customer's action."""
+    old = old.selectExpr(
+        "customer_id",
+        "segment AS old_segment",
+        "churn_probability AS old_probability",
+        "value_tier AS old_value_tier",
+        "recommended_action AS old_action",
+    )
+    before, after = F.col("old_action"), F.col("recommended_action")
+    status = (
+        F.when(before.isNull(), "entered")
+        .when(after.isNull(), "left")
+        .when(before != after, "changed")
+        .otherwise("unchanged")
+    )
+    new = new.select("customer_id", "segment", "historical_clv", *ACTION_COLUMNS)
+    return new.join(old, "customer_id", "full").withColumn("status", status)
+
+
 def cell_summary(actions: DataFrame) -> DataFrame:
     """Customers, mean lifetime value and action of each occupied cell."""
     cells = actions.groupBy("risk_tier", "value_tier", "recommended_action").agg(
@@ -110,21 +132,23 @@ def first_customers(actions: DataFrame, count: int) -> DataFrame:
 def call_list(actions: DataFrame, per_segment: int) -> DataFrame:
     """The most valuable high-risk customers of each segment.
 
-    Spark cuts every task's rows to the top ``per_segment`` before it shuffles for the window.
+    For a short list, Spark cuts every task's rows to the top ``per_segment`` before it shuffles
+    for the window. A long list is ranked in slices, so that no segment is sorted by one task.
     """
-    by_value = Window.partitionBy("segment").orderBy(F.desc("historical_clv"), "customer_id")
-    at_stake = F.col("historical_clv") * F.col("churn_probability")
-    return (
-        actions.where(F.col("risk_tier") == TIERS[-1])
-        .withColumn("call_rank", F.row_number().over(by_value))
-        .where(F.col("call_rank") <= per_segment)
-        .select(
-            "segment",
-            "call_rank",
-            "customer_id",
-            "historical_clv",
-            "churn_probability",
-            at_stake.alias("value_at_risk"),
-            "recommended_action",
-        )
+    at_risk = actions.where(F.col("risk_tier") == TIERS[-1])
+    at_risk = at_risk.withColumn("shortfall", -F.col("historical_clv"))
+    order = ["shortfall", "customer_id"]
+    if per_segment <= int(actions.sparkSession.conf.get(_EARLY_CUT_SETTING)):
+        by_value = Window.partitionBy("segment").orderBy(*order)
+        ranked = at_risk.withColumn("rank", F.row_number().over(by_value))
+    else:
+        ranked = with_rank(at_risk, order, within=["segment"])
+    return ranked.where(F.col("rank") <= per_segment).selectExpr(
+        "segment",
+        "int(rank) AS call_rank",
+        "customer_id",
+        "historical_clv",
+        "churn_probability",
+        "historical_clv * churn_probability AS value_at_risk",
+        "recommended_action",
     )

@@ -30,8 +30,11 @@ class CustomerBase:
     """
 
     def __init__(self, totals: DataFrame, settings: Settings = DEFAULTS, cohort_name: str = RETAIL):
+        """Totals that have a ``cohort`` already keep it."""
         self.settings = settings
-        self.everybody = materialize(totals.withColumn("cohort", cohort(settings)))
+        if "cohort" not in totals.columns:
+            totals = totals.withColumn("cohort", cohort(settings))
+        self.everybody = materialize(totals)
         self.members = self.everybody.where(F.col("cohort") == cohort_name)
 
     @cached_property
@@ -73,9 +76,19 @@ class TradingHistory(CustomerBase):
         products: When each customer first had each product on a line.
     """
 
-    def __init__(self, activity: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS):
-        """``lines`` may hold repeats; they are read only if a job counts products."""
-        super().__init__(customer_totals(activity), settings)
+    def __init__(
+        self,
+        activity: DataFrame,
+        lines: DataFrame,
+        settings: Settings = DEFAULTS,
+        all_retail: bool = False,
+    ):
+        """``lines`` may hold repeats; they are read only if a job counts products.
+
+        With ``all_retail``, an earlier job has decided the cohorts and kept only that one.
+        """
+        totals = customer_totals(activity)
+        super().__init__(totals.withColumn("cohort", F.lit(RETAIL)) if all_retail else totals, settings)
         self.activity = activity
         self.products = first_seen(lines, "stock_code")
 
@@ -151,3 +164,8 @@ def ledger_history(raw: DataFrame, settings: Settings = DEFAULTS) -> TradingHist
     """The trading history of raw lines."""
     activity = materialize(ledger_activity(raw, settings))
     return TradingHistory(activity, usable_lines(raw, settings), settings)
+
+
+def retail_history(retail: DataFrame, settings: Settings = DEFAULTS) -> TradingHistory:
+    """The trading history of lines that are cleaned and known to be retail."""
+    return TradingHistory(materialize(invoice_activity(retail)), retail, settings, all_retail=True)

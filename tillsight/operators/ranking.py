@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import named, sums
 from tillsight.functions.literals import is_among, literal
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import Store, materialize, workspace
 
 
 class Border(NamedTuple):
@@ -35,7 +35,7 @@ def with_rank(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ())
 
     ``order`` must be unique within a group.
     """
-    ordered, slices = _sorted_slices(rows, order, within)
+    ordered, slices = _sorted_slices(rows, order, within, materialize)
     before, overall = _across_slices("sum(_size)", within)
     offset = f"coalesce({before}, 0) + 1 - _first_row"
     offsets = slices.select("_slice", *within, *named(_offset=offset, group_size=overall))
@@ -88,10 +88,7 @@ def rows_at_ranks(
 
     ``choose`` gets the size of every group and answers with the ranks, from 1, wanted of each.
     """
-    ordered, summary = _sorted_slices(rows, order, within)
     slices = defaultdict(list)
-    for _, *group, size, first_row in sorted(summary.collect()):
-        slices[tuple(group)].append(range(first_row, first_row + size))
 
     def row_id(group: tuple, rank: int) -> int:
         for ids in slices[group]:
@@ -100,9 +97,13 @@ def rows_at_ranks(
             rank -= len(ids)
         raise IndexError(f"A rank lies beyond the end of the group {group}")
 
-    ranks = choose({group: sum(map(len, parts)) for group, parts in slices.items()})
-    wanted = {group: [row_id(group, rank) for rank in ranks[group]] for group in ranks}
-    fetched = ordered.where(is_among("_row", chain(*wanted.values()))).collect()
+    with workspace(rows.sparkSession) as store:
+        ordered, summary = _sorted_slices(rows, order, within, store)
+        for _, *group, size, first_row in sorted(summary.collect()):
+            slices[tuple(group)].append(range(first_row, first_row + size))
+        ranks = choose({group: sum(map(len, parts)) for group, parts in slices.items()})
+        wanted = {group: [row_id(group, rank) for rank in ranks[group]] for group in ranks}
+        fetched = ordered.where(is_among("_row", chain(*wanted.values()))).collect()
     found = {row["_row"]: row for row in fetched}
     return {group: [found[row] for row in ids] for group, ids in wanted.items()}
 
@@ -180,13 +181,13 @@ def _slices(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> tup
 
 
 def _sorted_slices(
-    rows: DataFrame, order: Sequence[str], within: Sequence[str]
+    rows: DataFrame, order: Sequence[str], within: Sequence[str], store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows with a ``_row`` id that counts up within a ``_slice``, and their summary."""
     keys = [*within, *order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ids = named(_slice="spark_partition_id()", _row="monotonically_increasing_id()")
-    ordered = materialize(ordered.select("*", *ids))
+    ordered = store(ordered.select("*", *ids))
     summary = named(_size="count(*)", _first_row="min(_row)")
     return ordered, ordered.groupBy("_slice", *within).agg(*summary)
 

@@ -1,14 +1,15 @@
 """The monthly revenue series and the headline figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import display
+from tillsight.functions import display, named
 from tillsight.functions.numbers import total
-from tillsight.functions.times import month_end
+from tillsight.functions.times import moment, month_end, month_number, numbered_month_end
 from tillsight.operators.customer_base import TradingHistory
 from tillsight.operators.skew import join_customers
 from tillsight.operators.spines import fill_spine, month_spine
+from tillsight.sources.scratch import materialize
 
 
 def monthly_revenue(history: TradingHistory) -> DataFrame:
@@ -52,6 +53,35 @@ def segment_revenue(history: TradingHistory) -> DataFrame:
     return fill_spine(spine, booked, zeros=["revenue", "active_customers", "n_invoices"])
 
 
+def retention_by_acquisition(history: TradingHistory) -> DataFrame:
+    """For the customers acquired in each month: who was active in every later one, and its revenue.
+
+    Each window holds at most a row per month.
+    """
+    months = history.retail_activity.groupBy("customer_id", month_number("invoice_ts").alias("month"))
+    months = months.agg(F.sum("net_spend").alias("revenue"))
+    months = months.withColumn("acquired", F.min("month").over(Window.partitionBy("customer_id")))
+    figures = named(active_customers="count(*)", revenue="sum(revenue)")
+    active = materialize(months.groupBy("acquired", "month").agg(*figures))
+
+    spine = active.where("month = acquired").select(
+        "acquired",
+        F.col("active_customers").alias("acquired_customers"),
+        F.explode(F.sequence("acquired", month_number(moment(history.latest)))).alias("month"),
+    )
+    so_far = Window.partitionBy("acquired").orderBy("month")
+    return fill_spine(spine, active, zeros=["active_customers", "revenue"]).select(
+        numbered_month_end("acquired").alias("acquired_month_end"),
+        numbered_month_end("month").alias("month_end"),
+        *named(months_since="month - acquired"),
+        "acquired_customers",
+        "active_customers",
+        *named(retention_rate="active_customers / acquired_customers"),
+        "revenue",
+        F.sum("revenue").over(so_far).alias("cumulative_revenue"),
+    )
+
+
 def revenue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two monthly series side by side, with what happened to each month."""
     before, after = F.col("old_revenue"), F.col("new_revenue")

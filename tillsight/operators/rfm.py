@@ -71,17 +71,18 @@ def house_segments(scored: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def group_profile(metrics: DataFrame, group: str) -> DataFrame:
-    """Each group's size and its average customer, to one decimal."""
+def group_profile(metrics: DataFrame, group: str, **further: Column) -> DataFrame:
+    """Each group's size, its average customer to one decimal, and any ``further`` aggregates."""
     means = [rounded_mean(name, 1).alias(f"avg_{name}") for name in MEASURES]
-    return metrics.groupBy(group).agg(F.count("*").alias("customers"), *means)
+    others = [aggregate.alias(name) for name, aggregate in further.items()]
+    return metrics.groupBy(group).agg(F.count("*").alias("customers"), *means, *others)
 
 
-def segments_by_size(scored: DataFrame) -> DataFrame:
+def segments_by_size(scored: DataFrame, **further: Column) -> DataFrame:
     """The profile of each segment, largest first. The window sees one row per segment."""
-    largest_first = Window.orderBy(F.desc("customers"), "segment")
-    profile = group_profile(scored, "segment")
-    return profile.withColumn("size_rank", F.row_number().over(largest_first))
+    rank = F.row_number().over(Window.orderBy(F.desc("customers"), "segment")).alias("size_rank")
+    profile = group_profile(scored, "segment", **further)
+    return profile.select(*(name for name in profile.columns if name not in further), rank, *further)
 
 
 def with_overall_segment(rows: DataFrame) -> DataFrame:

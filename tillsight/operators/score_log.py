@@ -17,7 +17,7 @@ def is_valid_score() -> Column:
 
 
 def newest_scores(log: DataFrame) -> DataFrame:
-    """Each customer's newest valid entry per model. Works on a stream too."""
+    """Each customer's newest valid entry per model."""
     newest = F.max(F.struct("scored_at", "score_id", "score")).alias("entry")
     return (
         log.where(is_valid_score())

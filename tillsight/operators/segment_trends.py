@@ -1,6 +1,6 @@
 """Segments over time: month-end snapshots, dated versions, migration and what followed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -26,12 +26,19 @@ _BORDERS = (
 )
 
 
-def monthly_snapshots(activity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_snapshots(
+    activity: DataFrame,
+    settings: Settings = DEFAULTS,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
     """Scores and segment of every customer seen so far, as of each ``month_end``.
 
-    All months come from one pass over the activity and share one sort for their quintiles.
+    All months come from one pass over the activity and share one sort for their quintiles. Given
+    a date in the ``first`` or ``last`` month wanted, no others are ranked.
     """
-    metrics, borders = _with_monthly_borders(_monthly_metrics(activity))
+    metrics = _monthly_metrics(activity, first or date.min, last or date.max)
+    metrics, borders = _with_monthly_borders(metrics)
     scored = rfm.with_segments(metrics, settings, borders)
     return scored.select(numbered_month_end("period").alias("month_end"), *rfm.RFM_COLUMNS)
 
@@ -74,7 +81,7 @@ def segment_outcomes(segmented_at_cutoff: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_metrics(activity: DataFrame) -> DataFrame:
+def _monthly_metrics(activity: DataFrame, first: date, last: date) -> DataFrame:
     """Every customer's metrics in each month since their first, a day after its latest line."""
     running = running_totals(activity, month_number)
     running = materialize(running.drop("first_ts", "n_cancelled", "n_lines", "net_quantity"))
@@ -88,6 +95,8 @@ def _monthly_metrics(activity: DataFrame) -> DataFrame:
         latest=accumulate((latest.get(month, datetime.min) for month in months), max),
     )
     standing = carry_forward(running, last_period=months.stop - 1)
+    low, high = ((day.year - 1970) * 12 + day.month - 1 for day in (first, last))
+    standing = standing.where(F.col("period").between(low, high))
     return rfm.with_metrics(standing.join(F.broadcast(clocks), "period"), F.col("latest") + days(1))
 
 

@@ -5,13 +5,14 @@ needs are first built from the data folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.job import job
 from tillsight.operators import actions, revenue, rfm
 from tillsight.operators.ranking import with_rank
 from tillsight.plans.inputs import load_customers
 from tillsight.plans.reporting import build_report_artifacts
-from tillsight.plans.retention import ACTION_TABLE, logged_score_actions
+from tillsight.plans.retention import ACTION_TABLE, logged_score_actions, segment_risk_value
 from tillsight.plans.segmentation import SEGMENTS
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import reports, schemas
@@ -41,12 +42,37 @@ def segment_profile(
     stored_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Show each segment's size and its average customer, largest segment first."""
+    """Show each segment's size and its average customer, largest segment first.
+
+    ``stored_dir`` may hold the output of ``rfm_segments`` or that of ``segment_risk_value``.
+    """
+    if stored_dir is None:
+        return rfm.segments_by_size(load_customers(spark, data_dir, settings).segmented)
+    stored = OutputFolder(spark, stored_dir)
+    name = SEGMENTS if stored.has(SEGMENTS) else ACTION_TABLE
+    return rfm.segments_by_size(stored.read_checked(name, schemas.SEGMENT_TABLE))
+
+
+@job
+def segment_explorer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stored_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Show each segment's profile, churn risk and urgent cases, from the action table alone."""
+    stored = OutputFolder(spark, stored_dir)
     if stored_dir is None:
-        segmented = load_customers(spark, data_dir, settings).segmented
-    else:
-        segmented = OutputFolder(spark, stored_dir).read(SEGMENTS, schemas.SEGMENT_TABLE)
-    return rfm.segments_by_size(segmented)
+        segment_risk_value(spark, data_dir, output_dir=stored.root, settings=settings)
+    valuable, risky = (F.col(tier) == actions.TIERS[-1] for tier in ("value_tier", "risk_tier"))
+    return rfm.segments_by_size(
+        stored.read_checked(ACTION_TABLE, schemas.SEGMENT_RISKS),
+        high_value_customers=F.count_if(valuable),
+        high_risk_customers=F.count_if(risky),
+        urgent_customers=F.count_if(valuable & risky),
+        avg_churn_probability=F.avg("churn_probability"),
+    )
 
 
 @job
@@ -132,4 +158,4 @@ def _action_table(
     stored = OutputFolder(spark, stored_dir)
     if stored_dir is None:
         logged_score_actions(spark, data_dir, output_dir=stored.root, settings=settings)
-    return stored.read(ACTION_TABLE, schemas.ACTION_TABLE)
+    return stored.read_checked(ACTION_TABLE, schemas.ACTION_TABLE)

@@ -1,13 +1,17 @@
-"""The two starting points that most jobs share.
+"""The starting points that most jobs share.
 
-Cleaning the ledger is most of a job's cost. If the session names a folder in
-``spark.tillsight.prepared.dir``, the first job stores the outcome there, and later jobs start from
-it for as long as the ledger's files and the cleaning rules stay the same.
+Cleaning the ledger is most of a job's cost, and there are two ways to do it only once. A job about
+retail or wholesale customers takes the output folder of ``split_cohorts`` in place of a data folder.
+Or the session names a folder in ``spark.tillsight.prepared.dir``; the first job stores its work
+there, and later ones start from it while the ledger's files and the cleaning rules stay the same.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import usable_lines
+from tillsight.operators.cleaning import clean_lines, usable_lines
 from tillsight.operators.cohorts import RETAIL
 from tillsight.operators.customer_base import (
     CustomerBase,
@@ -15,35 +19,87 @@ from tillsight.operators.customer_base import (
     ledger_activity,
     ledger_history,
     ledger_totals,
+    retail_history,
 )
-from tillsight.operators.totals import customer_totals
+from tillsight.operators.skew import per_customer
+from tillsight.operators.totals import customer_totals, first_seen, line_totals
 from tillsight.settings import Settings
-from tillsight.sources.ledger import ledger_digest, read_ledger
+from tillsight.sources.files import any_match, exists, join_path
+from tillsight.sources.ledger import has_ledger, ledger_digest, read_ledger
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.stages import Stages
+from tillsight.sources.schemas import CLEANED_LINES
+from tillsight.sources.stages import Stages, require_same_start
 
 PREPARED_FOLDER_SETTING = "spark.tillsight.prepared.dir"
+COHORT_LINES = "cohort_lines"
+
+
+def load_totals(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The totals of the customers of all cohorts, which only the ledger has."""
+    if stages := _prepared_stages(spark, data_dir, settings):
+        activity = _prepared(stages, "activity", data_dir, lambda raw: ledger_activity(raw, settings))
+        return stages.table("prepared_totals", lambda: customer_totals(activity))
+    return ledger_totals(read_ledger(spark, data_dir), settings)
 
 
 def load_customers(
     spark: SparkSession, data_dir: str, settings: Settings, cohort_name: str = RETAIL
 ) -> CustomerBase:
-    """The ledger's customers as they stand now; the cheaper choice where it is enough."""
-    if stages := _prepared_stages(spark, data_dir, settings):
-        activity = _prepared_activity(stages, data_dir, settings)
-        totals = stages.table("prepared_totals", lambda: customer_totals(activity))
-    else:
-        totals = ledger_totals(read_ledger(spark, data_dir), settings)
-    return CustomerBase(totals, settings, cohort_name)
+    """A cohort's customers as they stand now; the cheaper choice where it is enough."""
+    if holds_stored_lines(spark, data_dir):
+        totals = line_totals(stored_lines(spark, data_dir, cohort_name))
+        return CustomerBase(totals.withColumn("cohort", F.lit(cohort_name)), settings, cohort_name)
+    return CustomerBase(load_totals(spark, data_dir, settings), settings, cohort_name)
 
 
 def load_history(spark: SparkSession, data_dir: str, settings: Settings) -> TradingHistory:
-    """The ledger's retail customers together with their past activity."""
-    raw = read_ledger(spark, data_dir)
+    """The retail customers together with their past activity."""
+    if holds_stored_lines(spark, data_dir):
+        return retail_history(stored_lines(spark, data_dir), settings)
     if stages := _prepared_stages(spark, data_dir, settings):
-        activity = _prepared_activity(stages, data_dir, settings)
-        return TradingHistory(activity, usable_lines(raw, settings), settings)
-    return ledger_history(raw, settings)
+
+        def products(raw: DataFrame) -> DataFrame:
+            return first_seen(usable_lines(raw, settings), "stock_code")
+
+        activity = _prepared(stages, "activity", data_dir, lambda raw: ledger_activity(raw, settings))
+        return TradingHistory(activity, _prepared(stages, "products", data_dir, products), settings)
+    return ledger_history(read_ledger(spark, data_dir), settings)
+
+
+def summarize_lines(
+    spark: SparkSession, data_dir: str, settings: Settings, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which treats customers independently, to cleaned lines that cover retail."""
+    if holds_stored_lines(spark, data_dir):
+        return work(stored_lines(spark, data_dir))
+    return per_customer(read_ledger(spark, data_dir), lambda raw: work(clean_lines(raw, settings)))
+
+
+def holds_stored_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has the output of ``split_cohorts``, finished or not, and no ledger."""
+    return exists(spark, join_path(folder, COHORT_LINES)) and not has_ledger(spark, folder)
+
+
+def stored_lines(spark: SparkSession, folder: str, cohort_name: str = RETAIL) -> DataFrame:
+    """A cohort's lines as ``split_cohorts`` or ``cohorts_from_exports`` stored them."""
+    stored = OutputFolder(spark, folder)
+    file_format = "csv" if any_match(spark, stored.path(COHORT_LINES, "*", "*.csv")) else "parquet"
+    lines = stored.read_checked(COHORT_LINES, f"{CLEANED_LINES}, cohort string", file_format)
+    return lines.where(F.col("cohort") == cohort_name).drop("cohort")
+
+
+def continued_output(
+    spark: SparkSession, output_dir: str | None, settings: Settings, ledger_dir: str | None = None
+) -> OutputFolder:
+    """The folder of a job that continues its tables, unless they were started on other terms.
+
+    Those are the settings and, if the job takes a ledger as closed, that ledger's files.
+    """
+    output = OutputFolder(spark, output_dir)
+    if not output_dir:
+        return output
+    ledger = ledger_digest(spark, ledger_dir) if ledger_dir else "no ledger"
+    return require_same_start(output, f"{ledger}; {settings}")
 
 
 def _prepared_stages(spark: SparkSession, data_dir: str, settings: Settings) -> Stages | None:
@@ -54,8 +110,8 @@ def _prepared_stages(spark: SparkSession, data_dir: str, settings: Settings) ->
     return Stages(OutputFolder(spark, folder), recipe)
 
 
-def _prepared_activity(stages: Stages, data_dir: str, settings: Settings) -> DataFrame:
-    def build() -> DataFrame:
-        return ledger_activity(read_ledger(stages.output.spark, data_dir), settings)
-
-    return stages.table("prepared_activity", build)
+def _prepared(
+    stages: Stages, name: str, data_dir: str, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    spark = stages.output.spark
+    return stages.table(f"prepared_{name}", lambda: build(read_ledger(spark, data_dir)))

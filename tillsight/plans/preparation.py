@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillsight.job import job
 from tillsight.operators import cohorts
 from tillsight.operators.cleaning import clean_lines, usable_lines
-from tillsight.operators.customer_base import ledger_totals
 from tillsight.operators.totals import return_rates
-from tillsight.plans.inputs import load_customers
+from tillsight.plans.inputs import COHORT_LINES, load_totals
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.scratch import materialize
 
-COHORT_LINES = "cohort_lines"
 RETURN_RATES = "customer_return_rate"
 
 
@@ -63,7 +62,7 @@ def customer_cohort_flags(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the figures and flags that keep each customer in or out of the retail cohort."""
-    return cohorts.cohort_flags(ledger_totals(read_ledger(spark, data_dir), settings), settings)
+    return cohorts.cohort_flags(load_totals(spark, data_dir, settings), settings)
 
 
 @job
@@ -71,7 +70,7 @@ def excluded_customers(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the accounts that the retail analyses leave out and why, for a person to check."""
-    totals = ledger_totals(read_ledger(spark, data_dir), settings)
+    totals = load_totals(spark, data_dir, settings)
     return cohorts.non_retail_customers(totals, settings)
 
 
@@ -80,7 +79,7 @@ def cohort_summary(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Size the retail, wholesale and excluded cohorts by customers, lines and revenue."""
-    return cohorts.cohort_sizes(load_customers(spark, data_dir, settings).everybody, settings)
+    return cohorts.cohort_sizes(materialize(load_totals(spark, data_dir, settings)), settings)
 
 
 @job
@@ -96,4 +95,4 @@ def wholesale_threshold_profile(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show where the wholesale threshold sits among order sizes, to choose it for new data."""
-    return cohorts.order_size_profile(load_customers(spark, data_dir, settings).everybody, settings)
+    return cohorts.order_size_profile(materialize(load_totals(spark, data_dir, settings)), settings)

@@ -1,4 +1,4 @@
-"""The job that rebuilds every stored table from the CSV exports."""
+"""Jobs that rebuild many stored tables at once, from the CSV exports or from stored lines."""
 
 from collections.abc import Mapping
 from functools import cache, reduce
@@ -10,22 +10,22 @@ from tillsight.functions.numbers import total
 from tillsight.job import job
 from tillsight.models.clustering import with_cluster
 from tillsight.operators import revenue
-from tillsight.operators.actions import check_action_grid
+from tillsight.operators.actions import ACTION_COLUMNS, check_action_grid
 from tillsight.operators.churn import inactivity_labels
 from tillsight.operators.cohorts import RETAIL, WHOLESALE
-from tillsight.operators.customer_base import TradingHistory
+from tillsight.operators.customer_base import TradingHistory, retail_history
 from tillsight.operators.lifetime_value import CLV_COLUMNS
-from tillsight.operators.rfm import RFM_COLUMNS, check_segment_grid
-from tillsight.operators.totals import invoice_activity
+from tillsight.operators.rfm import MEASURES, RFM_COLUMNS, check_segment_grid
 from tillsight.plans import churn_labels, ingestion, preparation, retention
 from tillsight.plans.clusters import CLUSTERS
+from tillsight.plans.inputs import stored_lines
 from tillsight.plans.segmentation import SEGMENTS
 from tillsight.plans.value import LIFETIME_VALUES
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports, reports
+from tillsight.sources.ledger import has_ledger, read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import MONEY
-from tillsight.sources.scratch import materialize
 from tillsight.sources.stages import Stages
 
 _REVENUE_COLUMNS = ("line_total", "monetary", "revenue", "total_revenue")
@@ -70,12 +70,49 @@ def full_refresh(
     )
 
 
+@job
+def analyse_stored_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Run the five customer analyses from stored retail lines, and join them per customer.
+
+    ``data_dir`` is the output folder of ``split_cohorts``. Given a folder with a ledger instead,
+    the job first stores the lines as that job would, and then reads nothing else.
+    """
+    check_segment_grid(settings.segment_grid)
+    check_action_grid(settings.action_grid)
+    output = OutputFolder(spark, output_dir)
+    if has_ledger(spark, data_dir):
+        preparation.store_cohort_lines(output, read_ledger(spark, data_dir), settings)
+        data_dir = output.root
+    history = retail_history(stored_lines(spark, data_dir), settings)
+
+    segments = output.write(SEGMENTS, history.segmented.select(*RFM_COLUMNS))
+    labels = output.write(churn_labels.INACTIVITY_LABELS, inactivity_labels(segments, settings))
+    values = output.write(LIFETIME_VALUES, history.valued.select(*CLV_COLUMNS))
+    training = output.write(churn_labels.TRAINING_TABLE, history.training_rows)
+    actions = retention.store_actions(output, retention.learned_actions(history, training))
+    parts = (
+        (segments, *MEASURES, "segment"),
+        (labels, "is_churned AS is_inactive"),
+        (values, "projected_annual_value"),
+        (training, "n_unique_products AS training_products", "is_churned AS holdout_churned"),
+        (actions, *ACTION_COLUMNS),
+    )
+    tables = (table.selectExpr("customer_id", *columns) for table, *columns in parts)
+    return reduce(lambda joined, table: joined.join(table, "customer_id", "left"), tables)
+
+
 def _retail_tables(stages: Stages, retail: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     """The stages that follow from the stored retail lines, which are read only if one must run."""
 
     @cache
     def history() -> TradingHistory:
-        return TradingHistory(materialize(invoice_activity(retail)), retail, settings)
+        return retail_history(retail, settings)
 
     tables = {}
     builders = {

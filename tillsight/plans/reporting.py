@@ -53,3 +53,11 @@ def approx_monthly_kpis(
     summaries = sketches.monthly_summaries(load_history(spark, data_dir, settings).retail_activity)
     stored = OutputFolder(spark, output_dir).write("monthly_summaries", summaries)
     return sketches.roll_up_summaries(stored)
+
+
+@job
+def acquisition_retention(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Follow each month's new retail customers through the later months, in counts and revenue."""
+    return revenue.retention_by_acquisition(load_history(spark, data_dir, settings))

@@ -1,10 +1,12 @@
 """Jobs that give every customer a retention action from their churn risk and their value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.job import job
 from tillsight.models.classifiers import fit_boosted_trees, with_probability
+from tillsight.models.reasons import score_reasons
 from tillsight.operators import actions
 from tillsight.operators.churn import with_features
 from tillsight.operators.customer_base import TradingHistory
@@ -22,9 +24,24 @@ ACTION_TABLE = "segment_risk_value"
 def learned_actions(history: TradingHistory, training: DataFrame) -> DataFrame:
     """Fit the trees on all training rows, score every customer as of now, and choose actions."""
     model = fit_boosted_trees(training, history.settings)
-    customers = with_features(history.with_products(history.valued), history.as_of)
-    scored = with_probability(customers, model).select(*CLV_COLUMNS, "churn_probability")
-    return actions.with_actions(materialize(scored), history.settings)
+    valued = history.with_products(history.valued)
+    return scored_actions(valued, history.as_of, model, history.settings)
+
+
+def scored_actions(
+    valued: DataFrame, as_of: Column, model: PipelineModel, settings: Settings
+) -> DataFrame:
+    """The action table of customers who have a lifetime value and a count of their products."""
+    scored = with_probability(with_features(valued, as_of), model)
+    scored = materialize(scored.select(*CLV_COLUMNS, "churn_probability"))
+    return actions.with_actions(scored, settings)
+
+
+def store_actions(output: OutputFolder, table: DataFrame) -> DataFrame:
+    """Store the action table and its customers per risk and value cell; return it as read back."""
+    table = output.write(ACTION_TABLE, table)
+    output.write("risk_value_matrix", actions.tier_matrix(table))
+    return table
 
 
 @job
@@ -42,9 +59,28 @@ def segment_risk_value(
     """
     actions.check_action_grid(settings.action_grid)
     output, history = OutputFolder(spark, output_dir), load_history(spark, data_dir, settings)
-    table = output.write(ACTION_TABLE, learned_actions(history, materialize(history.training_rows)))
-    output.write("risk_value_matrix", actions.tier_matrix(table))
-    return table
+    return store_actions(output, learned_actions(history, materialize(history.training_rows)))
+
+
+@job
+def churn_score_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Explain each churn score by what every feature adds to it, so that outreach can address that.
+
+    The reasons are stored beside the action table, which one and the same fitted model scores.
+    """
+    actions.check_action_grid(settings.action_grid)
+    output, history = OutputFolder(spark, output_dir), load_history(spark, data_dir, settings)
+    training = materialize(history.training_rows)
+    model = fit_boosted_trees(training, settings)
+    valued = history.with_products(history.valued)
+    store_actions(output, scored_actions(valued, history.as_of, model, settings))
+    return output.write("churn_score_reasons", score_reasons(history.scoring_rows, training, model))
 
 
 @job

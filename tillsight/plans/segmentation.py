@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.job import job
-from tillsight.operators import rfm, segment_trends
+from tillsight.operators import affinity, rfm, segment_trends
 from tillsight.operators.actions import TIERS, tier_name
 from tillsight.operators.ranking import rank_bucket, with_rank
 from tillsight.operators.sketches import estimated_borders
 from tillsight.operators.statistics import correlations
-from tillsight.plans.inputs import load_customers, load_history
+from tillsight.plans.inputs import load_customers, load_history, summarize_lines
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.tables import read_segment_grids
@@ -95,12 +95,10 @@ def monthly_rfm_snapshots(
     that month and leaves the others.
     """
     activity = load_history(spark, data_dir, settings).retail_activity
-    snapshots = segment_trends.monthly_snapshots(activity, settings)
+    snapshots = segment_trends.monthly_snapshots(activity, settings, only_month, only_month)
     output = OutputFolder(spark, output_dir)
-    if only_month is None:
-        return output.write(SNAPSHOTS, snapshots, partition_by=["month_end"])
-    month = snapshots.where(F.col("month_end") == F.last_day(F.lit(only_month)))
-    return output.replace_partitions(SNAPSHOTS, month, partition_by=["month_end"])
+    store = output.replace_partitions if only_month else output.write
+    return store(SNAPSHOTS, snapshots, partition_by=["month_end"])
 
 
 @job
@@ -119,3 +117,12 @@ def segment_churn_backtest(
     """Check whether the segments at the cutoff foretold who churned after it."""
     history = load_history(spark, data_dir, settings)
     return segment_trends.segment_outcomes(history.segmented_at_cutoff)
+
+
+@job
+def segment_product_affinity(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what each segment buys and favours, to choose what its offers should feature."""
+    products = summarize_lines(spark, data_dir, settings, affinity.product_totals)
+    return affinity.product_affinity(products, load_customers(spark, data_dir, settings).segmented)

@@ -1,13 +1,18 @@
 """Jobs that bring stored tables up to date instead of rebuilding them.
 
 Run again on the same ``output_dir``, a job continues from what is stored there: it finishes an
-interrupted run, takes in what is new in the feed, and changes nothing otherwise.
+interrupted run, takes in what is new in the feed, and changes nothing otherwise. A job that takes
+the ledger as closed refuses a folder that was started from another ledger or with other settings.
 """
 
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import moment, month_end
+from tillsight.functions.times import moment
 from tillsight.incremental.cohorts import CohortTables
 from tillsight.incremental.deliveries import DEFAULT_BATCHES, in_order_of
 from tillsight.incremental.lines import LineTable
@@ -16,12 +21,14 @@ from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.job import job
 from tillsight.models.classifiers import fit_boosted_trees, load_model, save_model, with_probability
+from tillsight.operators import actions
 from tillsight.operators.churn import FEATURES, with_features
 from tillsight.operators.cleaning import clean_lines, first_arrivals
-from tillsight.operators.customer_base import CustomerBase
-from tillsight.operators.segment_trends import monthly_snapshots
-from tillsight.plans.inputs import load_history
+from tillsight.operators.customer_base import CustomerBase, TradingHistory
+from tillsight.plans.inputs import continued_output, load_history
+from tillsight.plans.retention import scored_actions, store_actions
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.files import SUCCESS_MARKER, join_path, write_text
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
@@ -40,7 +47,8 @@ def merge_feed_into_cleaned(
 ) -> DataFrame:
     """Merge the feed into the stored cleaned lines, inserting only the lines that are absent."""
     schema = f"{CLEANED_LINES}, first_arrived_at timestamp_ntz"
-    table = LineTable(OutputFolder(spark, output_dir), "cleaned_lines", schema)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    table = LineTable(output, "cleaned_lines", schema)
     ledger = clean_lines(read_ledger(spark, data_dir).select(*LINE_COLUMNS), settings)
     table.start(ledger.withColumn("first_arrived_at", moment(None)))
     for delivery in in_order_of(read_feed(spark, data_dir), "arrived_at", batches):
@@ -58,8 +66,8 @@ def upsert_customer_totals(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep the stored customer totals current, rewriting only customers with new lines."""
-    output, ledger = OutputFolder(spark, output_dir), read_ledger(spark, data_dir)
-    totals = CustomerTotals(output, ledger, settings, count_products=True)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    totals = CustomerTotals(output, read_ledger(spark, data_dir), settings, count_products=True)
     totals.start()
     for delivery in in_order_of(read_feed(spark, data_dir), "arrived_at", batches):
         totals.absorb(delivery.select(*LINE_COLUMNS))
@@ -93,7 +101,8 @@ def cohort_changes_after_feed(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Add the feed to the stored cohorts, moving customers whose cohort it changes."""
-    tables = CohortTables(OutputFolder(spark, output_dir), read_ledger(spark, data_dir), settings)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    tables = CohortTables(output, read_ledger(spark, data_dir), settings)
     tables.start()
     tables.absorb(read_feed(spark, data_dir).select(*LINE_COLUMNS))
     return tables.changes_since_start()
@@ -108,8 +117,8 @@ def restate_monthly_revenue(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Update the published revenue after new and late lines, and show which months changed."""
-    output, ledger = OutputFolder(spark, output_dir), read_ledger(spark, data_dir)
-    published = PublishedRevenue(output, ledger, settings)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    published = PublishedRevenue(output, read_ledger(spark, data_dir), settings)
     published.start()
     return published.absorb(read_feed(spark, data_dir).select(*LINE_COLUMNS))
 
@@ -124,16 +133,11 @@ def merge_segment_history(
 ) -> DataFrame:
     """Keep a dated history of segments, opening a version only when a segment changes.
 
-    The first run stores all months but the last. Every run then merges the months that are new.
+    The first run stores all months but the last and then merges that. A later run merges every
+    month from the first whose retail lines have changed, and so equals a fresh one.
     """
-    history = load_history(spark, data_dir, settings)
-    snapshots = monthly_snapshots(history.retail_activity, settings)
-    snapshots = snapshots.select("customer_id", "month_end", "segment")
-    is_last = F.col("month_end") == month_end(moment(history.latest))
-
     versions = SegmentHistory(OutputFolder(spark, output_dir))
-    versions.start(snapshots.where(~is_last))
-    versions.merge(snapshots)
+    versions.follow(load_history(spark, data_dir, settings).retail_activity, settings)
     return versions.read()
 
 
@@ -150,17 +154,69 @@ def rescore_with_saved_model(
 
     Without ``model_dir`` the model is first fitted on the ledger and stored as ``churn_model``.
     """
-    output, history = OutputFolder(spark, output_dir), load_history(spark, data_dir, settings)
-    if model_dir is None:
-        model_dir = output.path("churn_model")
-        save_model(fit_boosted_trees(materialize(history.training_rows), settings), model_dir)
-    model = load_model(model_dir)
-    previous = with_probability(history.scoring_rows, model, "previous_probability")
+    start = _ScoredStart(spark, data_dir, output_dir, settings)
+    model = load_model(model_dir) if model_dir else start.model()
+    features = start.table("starting_features", lambda history: history.scoring_rows)
+    previous = with_probability(features, model, "previous_probability")
 
-    totals = CustomerTotals(output, read_ledger(spark, data_dir), settings, count_products=True)
-    totals.start(history.with_products(history.everybody))
-    totals.absorb(read_feed(spark, data_dir).select(*LINE_COLUMNS))
-    now = CustomerBase(totals.table.read(), settings)
+    now = start.after_feed()
     features = with_features(now.members, now.as_of).select("customer_id", *FEATURES)
     scores = with_probability(features, model).join(previous.drop(*FEATURES), "customer_id", "left")
-    return output.write("churn_scores", scores)
+    return start.output.write("churn_scores", scores)
+
+
+@job
+def refresh_actions_after_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Bring the action table up to date with the stored model, and tell whose action changed.
+
+    The customers who entered, left or changed since the ledger closed go to ``action_changes``.
+    """
+    actions.check_action_grid(settings.action_grid)
+    start = _ScoredStart(spark, data_dir, output_dir, settings)
+    model = start.model()
+
+    def starting_actions(history: TradingHistory) -> DataFrame:
+        return scored_actions(history.with_products(history.valued), history.as_of, model, settings)
+
+    old, now = start.table("starting_actions", starting_actions), start.after_feed()
+    new = store_actions(start.output, scored_actions(now.valued, now.as_of, model, settings))
+    compared = actions.action_changes(old, new)
+    start.output.write("action_changes", compared.where("status != 'unchanged'"))
+    return compared
+
+
+class _ScoredStart:
+    """What the scoring jobs keep of the closed ledger. A later run does not clean it again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings):
+        self.output = continued_output(spark, output_dir, settings, data_dir)
+        self._history = cache(lambda: load_history(spark, data_dir, settings))
+        self._feed = read_feed(spark, data_dir).select(*LINE_COLUMNS)
+        ledger = read_ledger(spark, data_dir)
+        self._totals = CustomerTotals(self.output, ledger, settings, count_products=True)
+
+    def model(self) -> PipelineModel:
+        """The boosted trees as loaded; they are fitted only if they are not stored to the end."""
+        path = self.output.path("churn_model")
+        if not self.output.has("churn_model"):
+            history = self._history()
+            save_model(fit_boosted_trees(materialize(history.training_rows), history.settings), path)
+            write_text(self.output.spark, join_path(path, SUCCESS_MARKER), "")
+        return load_model(path)
+
+    def table(self, name: str, build: Callable[[TradingHistory], DataFrame]) -> DataFrame:
+        """A table made from the ledger once."""
+        return Stages(self.output, "closed ledger").table(name, lambda: build(self._history()))
+
+    def after_feed(self) -> CustomerBase:
+        """The retail customers once the feed is taken in, with their products counted."""
+        if not self._totals.is_started():
+            self._totals.start(self._history().with_products(self._history().everybody))
+        self._totals.absorb(self._feed)
+        return CustomerBase(self._totals.table.read(), self._totals.settings)

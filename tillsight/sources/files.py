@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     system, location = _locate(spark, pattern)

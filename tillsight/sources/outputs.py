@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.errors import MissingOutputError, UnusableOutputError
+from tillsight.errors import MissingColumnsError, MissingOutputError, UnusableOutputError
 from tillsight.functions import quoted
 from tillsight.sources.files import SUCCESS_MARKER, exists, join_path
 from tillsight.sources.scratch import scratch_folder
@@ -95,3 +95,13 @@ class OutputFolder:
             raise MissingOutputError(f"The table {name} is missing or unfinished in {self.root}")
         reader = self.spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
         return reader.format(file_format).load(self.path(name))
+
+    def read_checked(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
+        """``read`` for a table of another run, whose missing columns must not pass for nulls."""
+        rows = self.read(name, schema, file_format)
+        if rows.inputFiles():
+            reader = self.spark.read.options(**_READ_OPTIONS[file_format]).format(file_format)
+            present = reader.load(self.path(name)).columns
+            if missing := [column for column in rows.columns if column not in present]:
+                raise MissingColumnsError(f"The table {name} in {self.root} lacks {missing}")
+        return rows

@@ -55,5 +55,6 @@ ACTION_TABLE = (
     f"customer_id bigint, segment string, recency bigint, historical_clv {MONEY}, "
     "churn_probability double, risk_tier string, value_tier string, recommended_action string"
 )
+SEGMENT_RISKS = f"{SEGMENT_TABLE}, churn_probability double, risk_tier string, value_tier string"
 MONTHLY_REVENUE = f"month_end date, revenue {MONEY}"
 KPI_SUMMARY = f"n_customers bigint, n_transactions bigint, total_revenue {MONEY}, date_range string"

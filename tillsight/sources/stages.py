@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillsight.sources.files import exists, listing_digest, read_text, write_text
+from tillsight.errors import UnusableOutputError
+from tillsight.sources.files import exists, listing_digest, matching, read_text, write_text
 from tillsight.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -47,4 +48,22 @@ class Stages:
 
     def _receipt(self, name: str) -> str:
         state = f"{self.recipe}; {listing_digest(self.output.spark, self.output.path(name))}"
-        return self.output.path(name, f"_RECEIPT_{hashlib.sha256(state.encode()).hexdigest()}")
+        return self.output.path(name, f"_RECEIPT_{short_digest(state)}")
+
+
+def require_same_start(output: OutputFolder, recipe: str) -> OutputFolder:
+    """Tie a folder of tables that are continued, not rebuilt, to the ``recipe`` of its first run."""
+    marker = f"_STARTED_FROM_{short_digest(recipe)}"
+    earlier = matching(output.spark, output.path("_STARTED_FROM_*"))
+    if not all(path.endswith(marker) for path in earlier):
+        raise UnusableOutputError(
+            f"The tables in {output.root} were started from another ledger or with other settings; "
+            "use a new folder"
+        )
+    write_text(output.spark, output.path(marker), recipe)
+    return output
+
+
+def short_digest(text: str) -> str:
+    """A name for a text that fits into a file's name."""
+    return hashlib.sha256(text.encode()).hexdigest()[:32]

@@ -1,5 +1,7 @@
 """A stream that raises an alert whenever a customer has been silent for too long."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,19 +9,20 @@ from tillsight.functions.times import day, days, moment
 from tillsight.incremental.deliveries import DEFAULT_BATCHES
 from tillsight.job import job
 from tillsight.operators.cleaning import usable_lines
+from tillsight.plans.inputs import continued_output
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
-from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import LINES
 from tillsight.sources.scratch import cached
 from tillsight.streaming.base import StreamJob
+from tillsight.streaming.sources import ledger_source
 
 _ALERTS = (
     "customer_id bigint, last_seen_ts timestamp_ntz, alert_ts timestamp_ntz, "
     "returned_ts timestamp_ntz"
 )
-_SPELLS = f"{_ALERTS}, first_seen_ts timestamp_ntz, is_due boolean"
+_SPELLS = f"{_ALERTS}, first_seen_ts timestamp_ntz, is_due boolean, clock timestamp_ntz"
 _KEY = ("customer_id", "last_seen_ts")
 _SPAN = ("customer_id", "first_seen_ts", "last_seen_ts")
 
@@ -41,25 +44,32 @@ class InactivityAlerts(StreamJob):
         self.spells = KeyedTable(folder, "active_spells", _SPELLS, _KEY)
         self.alerts = KeyedTable(folder, "inactivity_alerts", _ALERTS, _KEY)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         active_days = usable_lines(rows, self.settings).groupBy("customer_id", day("invoice_ts"))
         active_days = active_days.agg(
             F.min("invoice_ts").alias("first_seen_ts"), F.max("invoice_ts").alias("last_seen_ts")
         )
         with cached(active_days.select(*_SPAN)) as spans:
-            self.spells.upsert(batch, self._changed_spells(spans, self.spells.read(before=batch)))
-        self.alerts.upsert(batch, self.spells.stored([batch]).where("is_due"))
+            if latest := spans.agg(F.max("last_seen_ts")).first()[0]:
+                self.spells.upsert(self.spells.next_batch(), self._changed_spells(spans, latest))
+        for batch in self.alerts.lagging_behind(self.spells):
+            self.alerts.upsert(batch, self.spells.stored([batch]).where("is_due"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _changed_spells(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The spells of customers who were active or whose alert fell due, and those replaced."""
-        times = spans.select("last_seen_ts").union(stored.select("last_seen_ts"))
-        clock = moment(times.agg(F.max("last_seen_ts")).first()[0])
-        falling_due = stored.where(~F.col("is_due") & (F.col("alert_ts") <= clock))
+    def _changed_spells(self, spans: DataFrame, latest: datetime) -> DataFrame:
+        """The spells of customers who were active or whose alert fell due, and those replaced.
+
+        Every batch carries its clock, so the alerts that fall due are a range for the scan. Taking
+        a customer for an outdated spell in that range only rewrites their rows as they are.
+        """
+        before = self.spells.stored(self.spells.batches()[-1:]).agg(F.max("clock")).first()[0]
+        clock = moment(max(latest, before or latest))
+        passed = (F.col("alert_ts") > moment(before)) & (F.col("alert_ts") <= clock)
+        falling_due = self.spells.stored().where(passed)
         customers = spans.select("customer_id").union(falling_due.select("customer_id"))
-        earlier = stored.join(customers, "customer_id", "left_semi")
+        earlier = self.spells.read(keys=customers)
 
         spells = self._join_spans(spans.union(earlier.select(*_SPAN)), clock)
         replaced = earlier.join(spells, list(_KEY), "left_anti")
@@ -87,6 +97,7 @@ class InactivityAlerts(StreamJob):
             alert_ts.alias("alert_ts"),
             F.lead("first_seen_ts").over(in_order).alias("returned_ts"),
             (alert_ts <= clock).alias("is_due"),
+            clock.alias("clock"),
         )
 
 
@@ -100,5 +111,5 @@ def stream_inactivity_alerts(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Raise an alert each time a customer has been silent too long, and note their return."""
-    alerts = InactivityAlerts(OutputFolder(spark, output_dir), settings)
-    return alerts.replay(read_ledger(spark, data_dir), "invoice_ts", batches)
+    alerts = InactivityAlerts(continued_output(spark, output_dir, settings), settings)
+    return alerts.catch_up(ledger_source(spark, data_dir, batches))

@@ -1,24 +1,20 @@
-"""What the streaming jobs share: starting on a live stream, and replaying a stored table."""
+"""What the streaming jobs share: running on a live stream, and catching up with a source."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.errors import UnusableOutputError
-from tillsight.functions.literals import literal
-from tillsight.incremental.deliveries import DEFAULT_BATCHES, in_order_of
-from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.stages import short_digest
+from tillsight.streaming.sources import Source
 
 
 class StreamJob(ABC):
-    """A job that applies each micro-batch to tables in its folder.
+    """A job that applies each delivery to tables in its folder.
 
-    After a restart Spark hands over the last micro-batch again, under the same number, and
-    ``process`` must then leave the same tables. The checkpoint lives beside the tables and
-    belongs to them.
+    Rows may come in any order and any number of times, as they do after a restart, and
+    ``process`` must leave the same tables. The checkpoints live beside the tables and belong to them.
     """
 
     name: str
@@ -28,64 +24,31 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch: int) -> None:
-        """Apply one micro-batch. Batches are numbered from 1."""
+    def process(self, rows: DataFrame) -> None:
+        """Apply one delivery, and finish any earlier one that was interrupted."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer from everything processed so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, source: Source | DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on a stream, with a trigger such as ``processingTime="1 hour"``."""
-        return [
-            writer.option("checkpointLocation", self.folder.path("checkpoints", name))
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
+        if isinstance(source, DataFrame):
+            source = Source(source, "live", lambda rows: [rows])
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that the stream has delivered since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, not yet started."""
-
-        def process(rows: DataFrame, batch_id: int) -> None:
-            self.process(rows, STARTING_BATCH + 1 + batch_id)
-
-        return {self.name: stream.writeStream.outputMode("update").foreachBatch(process)}
+        def process(rows: DataFrame, _: int) -> None:
+            for delivery in source.deliveries(rows):
+                self.process(delivery)
 
-    def replay(self, rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Backfill: stream a stored table through the job, in ranges of its ``order`` column.
+        checkpoint = self.folder.path("checkpoints", self.name, short_digest(source.identity))
+        writer = source.stream.writeStream.foreachBatch(process)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-        Each range is dropped into an inbox as files, and the stream resumes from its checkpoint
-        to consume them. A later replay into the same folder continues after the last range.
-        """
-        inbox = BatchTable(self.folder, f"inbox/{self.name}", self.input_schema)
-        reader = self.folder.spark.readStream.schema(self.input_schema)
-        reader = reader.option("recursiveFileLookup", "true")
-        for delivery in in_order_of(_undelivered(rows, order, inbox), order, batches):
-            inbox.append(inbox.next_batch(), delivery)
-            self.catch_up(reader.parquet(self.folder.path(inbox.name)))
+    def catch_up(self, source: Source | DataFrame) -> DataFrame:
+        """Process everything that has arrived since the last run, stop, and give the result."""
+        query = self.start(source, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
-
-
-def _undelivered(rows: DataFrame, order: str, inbox: BatchTable) -> DataFrame:
-    """The rows after those in the inbox. Rows added before that point would be lost, so raise."""
-    if not inbox.batches():
-        return rows
-    delivered, last = inbox.stored().agg(F.count("*"), F.max(order)).first()
-    is_old = f"{order} <= {literal(last)}" if delivered else "false"
-    if rows.where(is_old).count() != delivered:
-        raise UnusableOutputError(
-            f"The input up to {order} {last} has changed since it was replayed into "
-            f"{inbox.folder.root}; replay it into a new folder"
-        )
-    return rows.where(f"NOT {is_old}")

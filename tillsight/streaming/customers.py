@@ -13,13 +13,14 @@ from tillsight.operators.cleaning import clean_lines, usable_lines
 from tillsight.operators.cohorts import NO_COHORT, RETAIL, cohort
 from tillsight.operators.customer_base import CustomerBase, ledger_totals
 from tillsight.operators.rfm import with_metrics
+from tillsight.plans.inputs import continued_output
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import FEED, LINES, LINE_COLUMNS, MONEY
-from tillsight.sources.tables import read_feed
 from tillsight.streaming.base import StreamJob
+from tillsight.streaming.sources import feed_source, ledger_source
 
 _ADDED_REVENUE = f"month_end date, cohort string, n_lines bigint, revenue {MONEY}"
 _WINBACKS = (
@@ -39,7 +40,7 @@ class LiveCustomers(StreamJob):
         self.settings = settings
         self.totals = CustomerTotals(folder, settings=settings)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         self.totals.absorb(rows.select(*LINE_COLUMNS))
 
     def result(self) -> DataFrame:
@@ -71,7 +72,7 @@ class AddedRevenue(StreamJob):
         self.added = LineTable(folder, "added_lines", ledger=usable_lines(ledger, settings))
         self.months = KeyedTable(folder, "added_revenue", _ADDED_REVENUE, ["month_end", "cohort"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         self.added.insert_absent(clean_lines(rows.select(*LINE_COLUMNS), self.settings))
         for number in self.months.lagging_behind(self.added):
             additions = (
@@ -103,7 +104,7 @@ class Winbacks(StreamJob):
         self.lines = LineTable(folder, "lines_after_close")
         self.returned = KeyedTable(folder, "winbacks", _WINBACKS, key=["customer_id"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         later = rows.where(F.col("invoice_ts") > moment(self.closed_at)).select(*LINE_COLUMNS)
         self.lines.insert_absent(clean_lines(later, self.settings))
         for number in self.returned.lagging_behind(self.lines):
@@ -134,8 +135,8 @@ def stream_customer_rfm(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep every customer's recency, frequency, spend and cohort current as lines stream in."""
-    live = LiveCustomers(OutputFolder(spark, output_dir), settings)
-    return live.replay(read_ledger(spark, data_dir), "invoice_ts", batches)
+    live = LiveCustomers(continued_output(spark, output_dir, settings), settings)
+    return live.catch_up(ledger_source(spark, data_dir, batches))
 
 
 @job
@@ -148,8 +149,9 @@ def stream_monthly_revenue(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Track the revenue that the feed adds to each month, by cohort at the last full run."""
-    added = AddedRevenue(OutputFolder(spark, output_dir), read_ledger(spark, data_dir), settings)
-    return added.replay(read_feed(spark, data_dir), "arrived_at", batches)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    added = AddedRevenue(output, read_ledger(spark, data_dir), settings)
+    return added.catch_up(feed_source(spark, data_dir, batches))
 
 
 @job
@@ -162,5 +164,6 @@ def stream_winbacks(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Spot churned customers as soon as they are back, so that retention offers can stop."""
-    winbacks = Winbacks(OutputFolder(spark, output_dir), read_ledger(spark, data_dir), settings)
-    return winbacks.replay(read_feed(spark, data_dir), "arrived_at", batches)
+    output = continued_output(spark, output_dir, settings, data_dir)
+    winbacks = Winbacks(output, read_ledger(spark, data_dir), settings)
+    return winbacks.catch_up(feed_source(spark, data_dir, batches))

@@ -7,19 +7,24 @@ have to drop lines that come months late, and without one the state would grow f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions import named
+from tillsight.functions.numbers import total
 from tillsight.functions.times import day, days
 from tillsight.incremental.deliveries import DEFAULT_BATCHES
 from tillsight.incremental.lines import LineTable
 from tillsight.job import job
 from tillsight.operators.audits import BAD_PRICE, Fate, first_copy_fate, has_fate
-from tillsight.operators.cleaning import clean_lines, first_arrivals, is_anonymous
+from tillsight.operators.cleaning import clean_lines, is_anonymous
+from tillsight.operators.skew import join_by_key
+from tillsight.plans.inputs import continued_output
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports, schemas
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.scratch import cached
-from tillsight.sources.tables import read_export_archive, read_feed
+from tillsight.sources.tables import EXPORT_ARCHIVE
 from tillsight.streaming.base import StreamJob
+from tillsight.streaming.sources import feed_source, folder_source, table_source
 
 _REJECTS = "file_id bigint, file_name string, record string, reason string"
 _DAILY_COUNTS = (
@@ -34,7 +39,7 @@ def is_late(settings: Settings = DEFAULTS) -> Column:
 
 
 class ExportIngest(StreamJob):
-    """Cleans exports as they arrive: a stream of archive rows, or ``exports.stream_files``."""
+    """Cleans exports as they arrive: a stream of archive rows, or a ``folder_source``."""
 
     name = "export_ingest"
     input_schema = schemas.EXPORT_ARCHIVE
@@ -45,10 +50,13 @@ class ExportIngest(StreamJob):
         self.lines = LineTable(folder, "export_lines")
         self.rejects = BatchTable(folder, "export_quarantine", _REJECTS)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         records = exports.archive_records(rows) if "content" in rows.columns else rows
         with cached(exports.check_records(records)) as checked:
-            self.rejects.append(batch, exports.rejected_records(checked))
+            quarantined = self.rejects.stored().select("file_id").distinct()
+            rejects = exports.rejected_records(checked)
+            rejects = join_by_key(rejects, quarantined, "file_id", "left_anti")
+            self.rejects.append(self.rejects.next_batch(), rejects)
             accepted = exports.accepted_lines(checked).drop("file_id")
             self.lines.insert_absent(clean_lines(accepted, self.settings))
 
@@ -66,11 +74,11 @@ class FeedCleaner(StreamJob):
         super().__init__(folder)
         self.settings = settings
         self.lines = LineTable(folder, "feed_lines")
-        self.late = BatchTable(folder, "late_rows", schemas.FEED)
+        self.late = LineTable(folder, "late_rows", schemas.FEED, key=["feed_id"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         late = is_late(self.settings)
-        self.late.append(batch, rows.where(late))
+        self.late.insert_absent(rows.where(late))
         on_time = rows.where(~late).select(*schemas.LINE_COLUMNS)
         self.lines.insert_absent(clean_lines(on_time, self.settings))
 
@@ -79,7 +87,7 @@ class FeedCleaner(StreamJob):
 
 
 class FeedAudit(StreamJob):
-    """Counts per day of arrival what each cleaning rule removes. Needs rows in arrival order."""
+    """Counts per day of arrival what each cleaning rule removes."""
 
     name = "feed_audit"
     input_schema = schemas.FEED
@@ -87,30 +95,43 @@ class FeedAudit(StreamJob):
     def __init__(self, folder: OutputFolder, settings: Settings = DEFAULTS):
         super().__init__(folder)
         self.settings = settings
-        seen = f"{schemas.LINES}, first_arrived_at timestamp_ntz"
-        self.seen = LineTable(folder, "audited_lines", seen)
+        self.seen = LineTable(folder, "audited_lines", schemas.FEED, key=["feed_id"])
         self.counts = KeyedTable(folder, "feed_audit", _DAILY_COUNTS, key=["arrival_date"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.seen.insert_absent(first_arrivals(rows.where(~is_anonymous())), batch)
-        first_copies = self.seen.read([batch]).withColumn("fate", first_copy_fate(self.settings))
-        fates = first_copies.groupBy(day("first_arrived_at").alias("arrival_date")).agg(
-            F.count("*").alias("first_copies"),
-            F.count_if(has_fate(*BAD_PRICE)).alias("bad_price"),
-            F.count_if(has_fate(Fate.NON_PRODUCT)).alias("non_product"),
-            F.count_if(has_fate(Fate.KEPT)).alias("kept"),
-        )
-        arrivals = rows.groupBy(day("arrived_at").alias("arrival_date")).agg(
+    def process(self, rows: DataFrame) -> None:
+        self.seen.insert_absent(rows)
+        for batch in self.counts.lagging_behind(self.seen):
+            new = self.seen.read([batch])
+            both = self._as_repeats(new).unionByName(self._first_copies(new, batch), True)
+            self.counts.accumulate(batch, both.fillna(0))
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
+    def _as_repeats(self, new: DataFrame) -> DataFrame:
+        """The daily counts if every row with a customer repeated an earlier one."""
+        return new.groupBy(day("arrived_at").alias("arrival_date")).agg(
             F.count("*").alias("received"),
             F.count_if(is_anonymous()).alias("anonymous"),
+            F.count_if(~is_anonymous()).alias("duplicates"),
             F.count_if(is_late(self.settings)).alias("late"),
         )
-        duplicates = F.col("received") - F.col("anonymous") - F.col("first_copies")
-        daily = arrivals.join(fates, "arrival_date", "left").fillna(0)
-        self.counts.accumulate(batch, daily.withColumn("duplicates", duplicates))
 
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def _first_copies(self, new: DataFrame, batch: int) -> DataFrame:
+        """The corrections for rows that are now a line's first copy, and for those that were."""
+        copies = self.seen.contemporaries(new).where(~is_anonymous() & (F.col("batch") <= batch))
+        firsts = named(now="min(arrived_at)", before=f"min(if(batch < {batch}, arrived_at, NULL))")
+        lines = copies.groupBy(*schemas.LINE_COLUMNS).agg(*firsts).where("NOT now <=> before")
+        steps = lines.select(
+            first_copy_fate(self.settings).alias("fate"),
+            F.expr("stack(2, now, 1, before, -1) AS (arrived_at, step)"),
+        ).where("arrived_at IS NOT NULL")
+        return steps.groupBy(day("arrived_at").alias("arrival_date")).agg(
+            (-F.sum("step")).alias("duplicates"),
+            total("step", has_fate(*BAD_PRICE)).alias("bad_price"),
+            total("step", has_fate(Fate.NON_PRODUCT)).alias("non_product"),
+            total("step", has_fate(Fate.KEPT)).alias("kept"),
+        )
 
 
 @job
@@ -122,15 +143,13 @@ def stream_export_ingest(
     batches: int = DEFAULT_BATCHES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load and clean CSV exports as they arrive, even when a file is sent twice.
-
-    An archive table is replayed. Of a folder of CSV files, each run takes those that are new.
-    """
-    ingest = ExportIngest(OutputFolder(spark, output_dir), settings)
+    """Load and clean CSV exports as they arrive, even when a file is sent twice."""
     if exports.has_archive(spark, data_dir):
-        return ingest.replay(read_export_archive(spark, data_dir), "file_id", batches)
-    ingest.catch_up(exports.stream_files(spark, data_dir))
-    return ingest.result()
+        schema = schemas.EXPORT_ARCHIVE
+        source = table_source(spark, data_dir, EXPORT_ARCHIVE, schema, "file_id", batches)
+    else:
+        source = folder_source(spark, data_dir, batches)
+    return ExportIngest(continued_output(spark, output_dir, settings), settings).catch_up(source)
 
 
 @job
@@ -143,8 +162,8 @@ def stream_clean_lines(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Clean the live feed, drop repeated deliveries, and send late rows to a side table."""
-    cleaner = FeedCleaner(OutputFolder(spark, output_dir), settings)
-    return cleaner.replay(read_feed(spark, data_dir), "arrived_at", batches)
+    cleaner = FeedCleaner(continued_output(spark, output_dir, settings), settings)
+    return cleaner.catch_up(feed_source(spark, data_dir, batches))
 
 
 @job
@@ -157,5 +176,5 @@ def stream_feed_audit(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Watch the feed's quality: per day of arrival, the rows that each rule removes."""
-    audit = FeedAudit(OutputFolder(spark, output_dir), settings)
-    return audit.replay(read_feed(spark, data_dir), "arrived_at", batches)
+    audit = FeedAudit(continued_output(spark, output_dir, settings), settings)
+    return audit.catch_up(feed_source(spark, data_dir, batches))

@@ -3,7 +3,6 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.times import days
 from tillsight.incremental.deliveries import DEFAULT_BATCHES
@@ -14,14 +13,15 @@ from tillsight.operators.churn import with_features
 from tillsight.operators.cohorts import RETAIL, cohort
 from tillsight.operators.customer_base import ledger_history
 from tillsight.operators.score_log import is_valid_score, newest_scores
+from tillsight.plans.inputs import continued_output
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import FEED, LINE_COLUMNS, MONEY, SCORE_LOG
 from tillsight.sources.scratch import materialize
-from tillsight.sources.tables import read_feed, read_score_log
 from tillsight.streaming.base import StreamJob
+from tillsight.streaming.sources import feed_source, table_source
 
 _NEWEST = "model string, customer_id bigint, score_id bigint, scored_at timestamp_ntz, score double"
 _ORDER_SCORES = (
@@ -34,30 +34,22 @@ _ORDER_SCORES = (
 class LatestScores(StreamJob):
     """Keeps each customer's newest valid score per model, and quarantines invalid scores.
 
-    Spark's state store holds one entry per model and customer, and emits those a batch touches.
+    A delivery is merged with the stored scores of its own customers; there is no other state.
     """
 
     name = "latest_scores"
     input_schema = SCORE_LOG
-    quarantine = "invalid_scores"
 
     def __init__(self, folder: OutputFolder):
         super().__init__(folder)
         self.scores = KeyedTable(folder, "latest_scores", _NEWEST, key=["model", "customer_id"])
+        self.invalid = BatchTable(folder, "invalid_scores", SCORE_LOG)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        invalid = stream.where(~is_valid_score()).writeStream.format("parquet")
-        return {
-            **super().writers(newest_scores(stream)),
-            self.quarantine: invalid.option("path", self.folder.path(self.quarantine)),
-        }
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        if self.scores.has(batch):
-            # Spark commits a batch's state only when its rows are consumed, also on a repeat.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.scores.upsert(batch, rows)
+    def process(self, rows: DataFrame) -> None:
+        invalid = rows.where(~is_valid_score()).join(self.invalid.stored(), "score_id", "left_anti")
+        self.invalid.append(self.invalid.next_batch(), invalid)
+        stored = self.scores.read(keys=rows.select(*self.scores.key))
+        self.scores.upsert(self.scores.next_batch(), newest_scores(rows.unionByName(stored)))
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -76,7 +68,7 @@ class OrderScores(StreamJob):
         self.model = model
         self.scores = KeyedTable(folder, "order_scores", _ORDER_SCORES, key=["customer_id"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame) -> None:
         self.totals.absorb(rows.select(*LINE_COLUMNS))
         for number in self.scores.lagging_behind(self.totals.table):
             active = self.totals.added.read([number]).select("customer_id").distinct()
@@ -103,8 +95,8 @@ def stream_latest_scores(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep a lookup table of each customer's newest valid score per model."""
-    latest = LatestScores(OutputFolder(spark, output_dir))
-    return latest.replay(read_score_log(spark, data_dir), "score_id", batches)
+    source = table_source(spark, data_dir, "score_log", SCORE_LOG, "score_id", batches)
+    return LatestScores(OutputFolder(spark, output_dir)).catch_up(source)
 
 
 @job
@@ -120,12 +112,12 @@ def stream_churn_scores(
 
     The first run fits the logistic baseline on the ledger and stores it as ``baseline_model``.
     """
-    output, ledger = OutputFolder(spark, output_dir), read_ledger(spark, data_dir)
-    model_dir = output.path("baseline_model")
+    output = continued_output(spark, output_dir, settings, data_dir)
+    ledger, model_dir = read_ledger(spark, data_dir), output.path("baseline_model")
     totals = CustomerTotals(output, ledger, settings, count_products=True)
     if not totals.is_started():
         history = ledger_history(ledger, settings)
-        save_model(fit_logistic(materialize(history.training_rows)), model_dir)
+        save_model(fit_logistic(materialize(history.training_rows), settings), model_dir)
         totals.start(history.with_products(history.everybody))
     scores = OrderScores(output, totals, load_model(model_dir))
-    return scores.replay(read_feed(spark, data_dir), "arrived_at", batches)
+    return scores.catch_up(feed_source(spark, data_dir, batches))
