@@ -60,9 +60,9 @@ def result_of(spark, medium_dir, awkward_dir, out):
         return partial(job, spark, data_dir, **{"settings": FEW_TREES} | options)
 
     runs = {
-        "flagship": on(medium_dir, segment_risk_value, settings=DEFAULTS),
+        "flagship": on(medium_dir, segment_risk_value, settings=DEFAULTS, output_dir=out),
         "rescoring": on(awkward_dir, rescore_with_saved_model, output_dir=out / "rescoring"),
-        "split": on(medium_dir, churn_models.stratified_split),
+        "split": on(medium_dir, churn_models.stratified_split, output_dir=out / "split"),
         "odds": on(medium_dir, churn_models.logistic_odds_ratios),
         "logistic": on(medium_dir, churn_models.logistic_holdout_scores),
         "boosted": on(medium_dir, churn_models.boosted_holdout_scores),
@@ -140,6 +140,27 @@ def test_the_comparison_reports_the_held_out_scores(result_of, training, out):
     assert len(pd.read_parquet(out / "holdout_class_report")) == 8
 
 
+def test_the_stored_summaries_count_the_returned_rows(result_of, out):
+    sides = by_customer(result_of("split")).groupby("side").is_churned
+    summary = pd.read_parquet(out / "split" / "split_summary").set_index("side")
+    assert summary.customers.to_dict() == sides.size().to_dict()
+    assert summary.churn_rate.to_dict() == pytest.approx(sides.mean().to_dict())
+
+    table = by_customer(result_of("flagship"))
+    cells = pd.read_parquet(out / "risk_value_matrix").set_index("risk_tier")
+    for (risk, value), count in table.groupby(["risk_tier", "value_tier"]).size().items():
+        assert cells.loc[risk, f"{value.lower()}_customers"] == count
+
+
+def test_a_leaf_floor_that_stops_every_split_is_reported(spark, caplog):
+    features = (f"id AS {name}" for name in ("customer_id", *FEATURES))
+    rows = spark.range(12).selectExpr(*features, "int(id > 5) AS is_churned")
+    classifiers.fit_boosted_trees(rows, Settings(trees=2, min_leaf_customers=2))
+    assert "No tree could split" not in caplog.text
+    classifiers.fit_boosted_trees(rows, Settings(trees=2))
+    assert "No tree could split" in caplog.text
+
+
 def test_the_trees_rely_most_on_recency(result_of):
     found = result_of("importance").toPandas()
     assert sorted(found.feature) == sorted(FEATURES) and found.feature[0] == "recency"

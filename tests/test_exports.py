@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, tuples
 from tillsight.errors import MissingInputError, UnreadableInputError
 from tillsight.plans.ingestion import (
     cohorts_from_exports,
+    export_rejects,
     ingest_invoice_exports,
     load_exports_by_header,
 )
@@ -118,6 +119,9 @@ def test_a_rerun_replaces_lines_and_quarantine(spark, tmp_path):
     assert tuples(lines, "file_id", "invoice") == [(5, "2")]
     quarantine = spark.read.parquet(f"{tmp_path}/out/export_records/status=rejected")
     assert tuples(quarantine, "file_name", "record") == [("5.csv", "broken 2")]
+    export_rejects(spark, data_dir, output_dir=tmp_path / "out")
+    listed = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert tuples(listed) == [(5, "5.csv", "broken 2", "field_count")]
 
 
 def test_cohorts_are_stored_as_utf8_csv_with_a_header(spark, tmp_path):

@@ -42,7 +42,8 @@ class CustomerValues(BatchTable):
         if not earlier:
             return self.stored([])
         customers = lines.select("customer_id").distinct()
-        ranges = customers.repartitionByRange(_RANGES, "customer_id").groupBy(F.spark_partition_id())
+        ranges = customers.repartitionByRange(_RANGES, "customer_id")
+        ranges = ranges.groupBy(F.spark_partition_id())
         ranges = ranges.agg(F.min("customer_id"), F.max("customer_id")).collect()
         touched = " OR ".join(f"customer_id BETWEEN {low}L AND {high}L" for _, low, high in ranges)
         nearby = self.stored(earlier).where(touched or "false")
@@ -50,7 +51,8 @@ class CustomerValues(BatchTable):
 
     def _values(self, lines: DataFrame) -> DataFrame:
         code = "stock_code" if self.with_products else "string(NULL)"
-        values = lines.selectExpr("customer_id", f"stack(2, invoice, NULL, NULL, {code})").toDF(*_KEY)
+        stacked = f"stack(2, invoice, NULL, NULL, {code}) AS (invoice, stock_code)"
+        values = lines.selectExpr("customer_id", stacked)
         return values.where("coalesce(invoice, stock_code) IS NOT NULL").distinct()
 
     def _append_in_order(self, batch: int, values: DataFrame) -> None:

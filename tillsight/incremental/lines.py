@@ -74,5 +74,6 @@ class LineTable(BatchTable):
 
     def _append_by_month(self, batch: int, lines: DataFrame) -> None:
         """Rebalancing gives a month one file, or several of a good size if it is large."""
-        dated = lines.withColumn("month_end", month_end("invoice_ts")).hint("rebalance", "month_end")
+        dated = lines.withColumn("month_end", month_end("invoice_ts"))
+        dated = dated.hint("rebalance", "month_end")
         self.append(batch, dated.sortWithinPartitions("month_end", "invoice_ts"))

@@ -44,7 +44,8 @@ def score_reasons(customers: DataFrame, training: DataFrame, boosted: PipelineMo
     )
 
     # In how many orders a feature is switched after so many others.
-    orders = f"array({', '.join(str(factorial(n) * factorial(count - 1 - n)) for n in range(count))})"
+    ways = (factorial(others) * factorial(count - 1 - others) for others in range(count))
+    orders = f"array({', '.join(map(literal, ways))})"
     after, before = f"{orders}[bit_count(switched) - 1]", f"{orders}[bit_count(switched)]"
     sums = (f"sum(parts * if(getbit(switched, {i}) = 1, {after}, -{before}))" for i in range(count))
     summed = scored.groupBy("customer_id").agg(

@@ -10,7 +10,7 @@ from tillsight.operators.skew import join_customers
 
 
 def product_totals(cleaned: DataFrame) -> DataFrame:
-    """Per customer and stock code: net units, revenue, and ``buyers`` as 1 if they ever bought it."""
+    """Per customer and stock code: net units, revenue, and 1 ``buyers`` if they bought it."""
     products = cleaned.where("stock_code IS NOT NULL").groupBy("customer_id", "stock_code")
     return products.agg(
         *named(buyers="least(1, count_if(NOT is_cancellation AND quantity > 0))"),
@@ -23,12 +23,14 @@ def product_affinity(products: DataFrame, segmented: DataFrame) -> DataFrame:
     """``product_totals`` by segment, with the share of its customers who bought and the lift."""
     segments = segmented.select("customer_id", "segment")
     figures = ("buyers", "net_units", "revenue")
-    bought = join_customers(products, segments).groupBy("segment", "stock_code").agg(*sums(*figures))
+    bought = join_customers(products, segments).groupBy("segment", "stock_code")
+    bought = bought.agg(*sums(*figures))
 
     # The grid has 25 cells, which bounds both this broadcast and the window.
     sizes = F.broadcast(segments.groupBy("segment").count())
     overall = f"try_divide(sum(buyers) OVER (PARTITION BY stock_code), {segments.count()})"
     shares = named(buyer_share="buyers / count", lift=f"try_divide(buyers / count, {overall})")
     rows = bought.join(sizes, "segment").select(*bought.columns, *shares)
-    ranked = with_rank(rows.withColumn("fewer", -F.col("buyers")), ["fewer", "stock_code"], ["segment"])
+    ordered = rows.withColumn("fewer", -F.col("buyers"))
+    ranked = with_rank(ordered, ["fewer", "stock_code"], within=["segment"])
     return ranked.selectExpr(*rows.columns, "rank AS product_rank")

@@ -88,7 +88,9 @@ class TradingHistory(CustomerBase):
         With ``all_retail``, an earlier job has decided the cohorts and kept only that one.
         """
         totals = customer_totals(activity)
-        super().__init__(totals.withColumn("cohort", F.lit(RETAIL)) if all_retail else totals, settings)
+        if all_retail:
+            totals = totals.withColumn("cohort", F.lit(RETAIL))
+        super().__init__(totals, settings)
         self.activity = activity
         self.products = first_seen(lines, "stock_code")
 

@@ -58,7 +58,8 @@ def retention_by_acquisition(history: TradingHistory) -> DataFrame:
 
     Each window holds at most a row per month.
     """
-    months = history.retail_activity.groupBy("customer_id", month_number("invoice_ts").alias("month"))
+    month = month_number("invoice_ts").alias("month")
+    months = history.retail_activity.groupBy("customer_id", month)
     months = months.agg(F.sum("net_spend").alias("revenue"))
     months = months.withColumn("acquired", F.min("month").over(Window.partitionBy("customer_id")))
     figures = named(active_customers="count(*)", revenue="sum(revenue)")

@@ -82,7 +82,8 @@ def segments_by_size(scored: DataFrame, **further: Column) -> DataFrame:
     """The profile of each segment, largest first. The window sees one row per segment."""
     rank = F.row_number().over(Window.orderBy(F.desc("customers"), "segment")).alias("size_rank")
     profile = group_profile(scored, "segment", **further)
-    return profile.select(*(name for name in profile.columns if name not in further), rank, *further)
+    usual = [name for name in profile.columns if name not in further]
+    return profile.select(*usual, rank, *further)
 
 
 def with_overall_segment(rows: DataFrame) -> DataFrame:

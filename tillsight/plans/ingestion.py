@@ -50,7 +50,8 @@ def load_exports_by_header(
     files, records = exports.read_by_header(spark, data_dir)
     status = F.when(F.isnull("header"), "empty").when(F.isnull("fault"), "loaded")
     files = output.write(EXPORT_HEADERS, files.withColumn("status", status.otherwise("bad_header")))
-    checked = output.write(RECORDS_BY_HEADER, exports.check_records(records), partition_by=["status"])
+    checked = exports.check_records(records)
+    checked = output.write(RECORDS_BY_HEADER, checked, partition_by=["status"])
 
     figures = checked.groupBy("file_id").agg(
         *(F.count_if(F.col("status") == name).alias(name) for name in ("accepted", "rejected")),

@@ -1,7 +1,7 @@
 """The starting points that most jobs share.
 
 Cleaning the ledger is most of a job's cost, and there are two ways to do it only once. A job about
-retail or wholesale customers takes the output folder of ``split_cohorts`` in place of a data folder.
+retail or wholesale customers takes the output folder of ``split_cohorts`` as its data folder.
 Or the session names a folder in ``spark.tillsight.prepared.dir``; the first job stores its work
 there, and later ones start from it while the ledger's files and the cleaning rules stay the same.
 """
@@ -37,7 +37,7 @@ COHORT_LINES = "cohort_lines"
 def load_totals(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The totals of the customers of all cohorts, which only the ledger has."""
     if stages := _prepared_stages(spark, data_dir, settings):
-        activity = _prepared(stages, "activity", data_dir, lambda raw: ledger_activity(raw, settings))
+        activity = _prepared_activity(stages, data_dir, settings)
         return stages.table("prepared_totals", lambda: customer_totals(activity))
     return ledger_totals(read_ledger(spark, data_dir), settings)
 
@@ -61,7 +61,7 @@ def load_history(spark: SparkSession, data_dir: str, settings: Settings) -> Trad
         def products(raw: DataFrame) -> DataFrame:
             return first_seen(usable_lines(raw, settings), "stock_code")
 
-        activity = _prepared(stages, "activity", data_dir, lambda raw: ledger_activity(raw, settings))
+        activity = _prepared_activity(stages, data_dir, settings)
         return TradingHistory(activity, _prepared(stages, "products", data_dir, products), settings)
     return ledger_history(read_ledger(spark, data_dir), settings)
 
@@ -110,6 +110,10 @@ def _prepared_stages(spark: SparkSession, data_dir: str, settings: Settings) ->
     return Stages(OutputFolder(spark, folder), recipe)
 
 
+def _prepared_activity(stages: Stages, data_dir: str, settings: Settings) -> DataFrame:
+    return _prepared(stages, "activity", data_dir, lambda raw: ledger_activity(raw, settings))
+
+
 def _prepared(
     stages: Stages, name: str, data_dir: str, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

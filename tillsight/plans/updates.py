@@ -33,6 +33,7 @@ from tillsight.sources.ledger import read_ledger
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
 from tillsight.sources.scratch import materialize
+from tillsight.sources.stages import Stages
 from tillsight.sources.tables import read_feed
 
 
@@ -194,7 +195,9 @@ def refresh_actions_after_feed(
 class _ScoredStart:
     """What the scoring jobs keep of the closed ledger. A later run does not clean it again."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
+    ):
         self.output = continued_output(spark, output_dir, settings, data_dir)
         self._history = cache(lambda: load_history(spark, data_dir, settings))
         self._feed = read_feed(spark, data_dir).select(*LINE_COLUMNS)
@@ -206,7 +209,8 @@ class _ScoredStart:
         path = self.output.path("churn_model")
         if not self.output.has("churn_model"):
             history = self._history()
-            save_model(fit_boosted_trees(materialize(history.training_rows), history.settings), path)
+            training = materialize(history.training_rows)
+            save_model(fit_boosted_trees(training, history.settings), path)
             write_text(self.output.spark, join_path(path, SUCCESS_MARKER), "")
         return load_model(path)
 

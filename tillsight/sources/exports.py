@@ -131,7 +131,7 @@ def read_by_header(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated name")
         .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", ")))
     )
-    headers = materialize(_first_lines(lines).withColumn("names", _names()).withColumn("fault", fault))
+    headers = _first_lines(lines).withColumn("names", _names()).withColumn("fault", fault)
     files = files.select("file_id", "file_name").join(headers, "file_id", "left")
     return files, _after_headers(lines, headers).drop("header")
 

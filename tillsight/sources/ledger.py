@@ -27,7 +27,8 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_ledger(spark: SparkSession, data_dir: str) -> bool:
     """Whether a folder holds raw lines, as a table or as CSV exports."""
-    return exists(spark, table_path(data_dir, "invoice_lines")) or exports.has_files(spark, data_dir)
+    has_table = exists(spark, table_path(data_dir, "invoice_lines"))
+    return has_table or exports.has_files(spark, data_dir)
 
 
 def ledger_digest(spark: SparkSession, data_dir: str) -> str:

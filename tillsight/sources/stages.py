@@ -52,7 +52,7 @@ class Stages:
 
 
 def require_same_start(output: OutputFolder, recipe: str) -> OutputFolder:
-    """Tie a folder of tables that are continued, not rebuilt, to the ``recipe`` of its first run."""
+    """Tie a folder whose tables are continued, not rebuilt, to its first run's ``recipe``."""
     marker = f"_STARTED_FROM_{short_digest(recipe)}"
     earlier = matching(output.spark, output.path("_STARTED_FROM_*"))
     if not all(path.endswith(marker) for path in earlier):

@@ -14,7 +14,7 @@ class StreamJob(ABC):
     """A job that applies each delivery to tables in its folder.
 
     Rows may come in any order and any number of times, as they do after a restart, and
-    ``process`` must leave the same tables. The checkpoints live beside the tables and belong to them.
+    ``process`` must leave the same tables. Checkpoints live beside the tables and belong to them.
     """
 
     name: str
