@@ -53,7 +53,10 @@ def test_counts_and_base_scores_are_exact(rows, scored):
         known = sum(t in counts for t in tokens(text))
         return number, len(tokens(text)), known, total, round(base, 4)
 
-    found = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in scored]
+    found = [
+        (row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 4))
+        for row in scored
+    ]
     assert Counter(found) == Counter(figures(*row) for row in rows)
     assert all(-np.inf < row.score < 0 for row in scored)
 
@@ -80,7 +83,8 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 def test_without_training_rows_scores_are_zero_and_without_rows_there_are_none(spark):
     quick = Sampler(burn_in=0, samples=1, min_side=1)
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(None), quick).collect()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
+    assert row.base_score == row.score == 0
     assert score_documents(documents(spark, []), sampler=quick).collect() == []
 
 

@@ -99,7 +99,8 @@ def test_long_chains_and_stars_are_connected_across_small_batches(spark):
     links = [*zip(ids[:199], ids[1:200]), *((max(ids[200:]), other) for other in ids[200:])]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
-    found = smallest_reachable(session.createDataFrame(sorted(links), "a long, b long"), materialize)
+    table = session.createDataFrame(sorted(links), "a long, b long")
+    found = smallest_reachable(table, materialize)
     assert dict(found.collect()) == {a: b for a, b in smallest_linked(ids, links).items() if a != b}
 
 

@@ -39,7 +39,8 @@ def test_any_text_is_encoded_as_by_the_library(library, coders, texts):
 @given(st.lists(st.integers(0, 2) | st.integers(0, 262) | st.integers(0, 31_999), max_size=8))
 @settings(deadline=None, max_examples=1000)
 def test_any_ids_are_decoded_as_by_the_library(library, coders, ids):
-    assert coders[1].decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
+    (text,) = coders[1].decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist()
+    assert text == library.decode(ids)
 
 
 def test_runs_of_tied_pieces_merge_from_the_left(library, coders):

@@ -9,7 +9,9 @@ from tests.llm.corpus import assert_clashes_untouched, documents, odd_rows, samp
 from tillsight.sources.scratch import materialize
 
 
-def data_folder(spark, source_dir: str, folder, rows: list[tuple], tables: int | None = None) -> str:
+def data_folder(
+    spark, source_dir: str, folder, rows: list[tuple], tables: int | None = None
+) -> str:
     """The documents, beside the sample's labels and benchmark or the first few of their rows."""
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -34,13 +36,14 @@ def planted(medium_dir):
     ]
 
 
-def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, medium_dir, tmp_path, planted):
+def test_each_stage_acts_on_what_was_planted_for_it(spark, medium_dir, tmp_path, planted):
     rows = corpus_pipeline.run(spark, data_folder(spark, medium_dir, tmp_path, planted)).collect()
     kept = {row.doc_id: row for row in rows}
     assert len(rows) == len(kept) > 0.65 * len(planted)
     assert [number for number in sorted(kept) if number >= 5000] == [5000, 5005]
     assert kept[5000].text == dict(planted)[5000] and kept[5005].text.endswith(" [EMAIL]")
-    assert all(r.round_trips and r.n_tokens == len(r.ids) and r.n_chars == len(r.text) for r in rows)
+    for row in rows:
+        assert row.round_trips and row.n_tokens == len(row.ids) and row.n_chars == len(row.text)
     assert_clashes_untouched(rows)
 
 

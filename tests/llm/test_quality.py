@@ -19,7 +19,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(medium_dir, "labels")}
     rows = jobs.quality_scores(spark, medium_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    cells = Counter((truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth)
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    cells = Counter((truth[row.doc_id], row.predicted) for row in tested)
     assert cells[0, 0] + cells[1, 1] > 0.92 * cells.total()
     assert cells[0, 0] > cells[0, 1]
 

@@ -17,8 +17,9 @@ PARTS = [*"a@.-+ (1é", "a.b", "@x.y", "255", "256", "007", "1.2.3", "+1 555 ",
 FILLER = [(100 + n, "write to the zebra at home or call the ward") for n in range(60)]
 
 
-def passes_luhn(digits: list[int]) -> bool:
-    return (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+def is_card_number(digits: list[int]) -> bool:
+    checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 16 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 def plain_search(text: str) -> list[tuple]:
@@ -28,7 +29,7 @@ def plain_search(text: str) -> list[tuple]:
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return [
@@ -75,7 +76,9 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_occur(big_spar
 
 def test_a_term_reveals_its_mutual_information_with_a_protected_one(spark):
     rows = [(number, "the Gout ward: colchicine") for number in range(4)]
-    found = revealing_terms(documents(spark, rows + FILLER), Disclosure(protected=frozenset(["gout"])))
+    found = revealing_terms(
+        documents(spark, rows + FILLER), Disclosure(protected=frozenset(["gout"]))
+    )
     assert list(map(tuple, found.collect())) == [("colchicine", 4.0, "[REDACTED]")]
 
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_clashes_untouched, documents, odd_rows, sample_rows, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_untouched,
+    documents,
+    odd_rows,
+    sample_rows,
+    with_clashes,
+)
 from tillsight.llm import jobs
 from tillsight.llm.sharding import Sharding, assign_shards, move_quotas
 

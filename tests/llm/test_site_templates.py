@@ -18,7 +18,8 @@ MENU = "<div><div>Home and garden</div><div>All rights kept</div></div>"
 def extracted(spark, pages: list[tuple]) -> list:
     ids, urls, html = zip(*pages) if pages else ((), (), ())
     columns = {"url": pa.array(urls, pa.string()), "html": pa.array(html, pa.string())}
-    return extract_main_text(with_clashes(spark, page_id=pa.array(ids, pa.int64()), **columns)).collect()
+    table = with_clashes(spark, page_id=pa.array(ids, pa.int64()), **columns)
+    return extract_main_text(table).collect()
 
 
 def test_what_a_host_repeats_goes_although_no_markup_marks_it(big_spark):
@@ -54,7 +55,7 @@ def test_what_a_host_repeats_goes_although_no_markup_marks_it(big_spark):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c --><p>a', ["a"]),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", ["a"]),
         ('<div class="ad">x</div><div id="cookieBar">x</div><div class="lead">a</div>', ["a"]),
-        ("<p>x<article><header><h1>T</h1></header><p>long story<article>c</article>", ["T", "long story"]),
+        ("x<article><header><h1>T</h1></header><p>story<article>c</article>", ["T", "story"]),
         ('<form><div class="with-sidebar"><h1>T</h1><p>story</p></div></form>', ["T", "story"]),
         ("<div><h1>T</h1><p>a longer story</p></div><div>teaser</div>", ["T", "a longer story"]),
         ('<ul><li><a href="/">Home</a></ul><p>see <a href="/">it</a> now', ["see it now"]),

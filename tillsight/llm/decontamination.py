@@ -119,7 +119,8 @@ def _seeds(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
     hashes = []
     for number, mask in enumerate(seeds.masks):
         kept = ", ".join(f"words[position + {offset}]" for offset in _offsets(mask))
-        hashes.append(f"if(position + {len(mask)} <= size(words), xxhash64({number}, {kept}), NULL)")
+        fits = f"position + {len(mask)} <= size(words)"
+        hashes.append(f"if({fits}, xxhash64({number}, {kept}), NULL)")
     positions = rows.selectExpr(owner, "words", "explode(sequence(0, size(words))) AS position")
     stacked = f"stack({len(hashes)}, {', '.join(hashes)}) AS seed"
     return positions.selectExpr(owner, "position", stacked).where("seed IS NOT NULL")

@@ -19,7 +19,7 @@ from tillsight.functions import named
 from tillsight.llm.components import LINK_SUMMARY, LinkSummary, with_components
 from tillsight.llm.documents import document_key, fingerprint, given_id
 from tillsight.llm.small_world import QUERIES_AT_ONCE, SmallWorld, dot_pairs
-from tillsight.sources.scratch import materialize, workspace
+from tillsight.sources.scratch import Store, materialize, workspace
 
 # The graph search also passes through vectors this far under the threshold.
 _MARGIN = 0.01
@@ -65,7 +65,8 @@ def embedding_groups(
         vectors = rows.withColumn("digest", digest).groupBy("id")
         vectors = store(vectors.agg(*named(digest="max(digest)", vector="max_by(vector, digest)")))
         classes = vectors.where("digest != ''").groupBy("digest")
-        classes = store(classes.agg(*named(id="min(id)", copies="count(*)", vector="first(vector)")))
+        summary = named(id="min(id)", copies="count(*)", vector="first(vector)")
+        classes = store(classes.agg(*summary))
         found = _search_all_shards(classes, threshold, search, store)
         groups = with_components(vectors.drop("vector"), classes.drop("vector"), found, store)
         groups = materialize(groups)
@@ -98,13 +99,16 @@ def audited_beam(
     beam = search.first_beam
     while beam <= search.max_beam:
         hits = (graph.within(asked, threshold - _MARGIN, beam) for asked in audits)
-        if all(truth[found].sum() >= search.recall * truth.sum() for truth, found in zip(truths, hits)):
+        counts = ((truth[found].sum(), truth.sum()) for truth, found in zip(truths, hits))
+        if all(found >= search.recall * wanted for found, wanted in counts):
             return beam
         beam *= 2
     return None
 
 
-def _search_all_shards(classes: DataFrame, threshold: float, search: GraphSearch, store) -> DataFrame:
+def _search_all_shards(
+    classes: DataFrame, threshold: float, search: GraphSearch, store: Store
+) -> DataFrame:
     count, values = classes.agg(F.count("*"), F.sum(F.size("vector"))).first()
     shards = max(1, ceil(count / search.shard_size), ceil((values or 0) / search.shard_values))
 

@@ -56,7 +56,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = store(summary)
         sharded = assign_shards(summary.drop("digest"), group_links(summary, "digest"))
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -95,7 +95,8 @@ def score_documents(
         side = max(sampler.min_side, ceil(sqrt(corpus.n_tokens / sampler.tokens_per_cell)))
         grid = Grid(corpus.n_words + 1, side, sampler.fan_out)
         dishes = store(_dishes(corpus.blocks, grid))
-        scores = _scores(corpus.blocks, dishes, _samples(corpus, dishes, grid, sampler, store), sampler)
+        samples = _samples(corpus, dishes, grid, sampler, store)
+        scores = _scores(corpus.blocks, dishes, samples, sampler)
 
         fields = ("doc_id", "is_training", "n_tokens", "n_known", "base_score")
         rows = corpus.blocks.select(F.inline(F.arrays_zip("row", *fields))).join(scores, "row")
@@ -116,9 +117,12 @@ def _dishes(blocks: DataFrame, grid: Grid) -> DataFrame:
             keys = (np.roll(codes, 1) * len(words) + codes)[pairs["is_training"]]
             keys, customers = np.unique(keys, return_counts=True)
             context, word = np.divmod(keys, len(words))
-            yield grid.send({"context": words[context], "word": words[word], "customers": customers})
+            pairs = {"context": words[context], "word": words[word], "customers": customers}
+            yield grid.send(pairs)
 
-    def gather(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(
+        cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         keys = customers = np.zeros(0, np.int64)
         for pairs in merged(row["data"] for row in rows_of(batches)):
             keys = np.append(keys, _pair_keys(pairs, grid))
@@ -236,7 +240,9 @@ def _reseated_parent(cells: DataFrame, totals: _Totals) -> DataFrame:
     """Sum the cells' counts by shard, and reseat the parent's dishes of that shard."""
     size = totals.grid.shard_size
 
-    def reseat(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reseat(
+        shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         sums = {n: np.zeros(size, np.int64) for n in ("customers", "tables", "parent_customers")}
         for row in rows_of(batches):
             for name, counts in unpack(row["data"]).items():
@@ -282,7 +288,8 @@ def _scores(
         sums = [pa.table({"row": np.zeros(0, np.int64), "score": np.zeros(0)})]
         for pairs in merged(data.as_py() for data in parcels["data"]):
             codes, rows = pd.factorize(pairs["row"])
-            sums.append(pa.table({"row": rows, "score": np.bincount(codes, np.log10(predict(pairs)))}))
+            scores = np.bincount(codes, np.log10(predict(pairs)))
+            sums.append(pa.table({"row": rows, "score": scores}))
         return pa.concat_tables(sums)
 
     crowded = dishes.selectExpr("cell", f"size DIV {sampler.tokens_per_cell} AS parts")

@@ -154,13 +154,15 @@ def _links(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The links that belong to a region within a task."""
     if len(sets) > regions.sets_to_compare and level < _ALL_LEVELS:
-        candidates = sets.take(np.random.default_rng(level).permutation(len(sets))[: regions.pivots])
+        drawn = np.random.default_rng(level).permutation(len(sets))
+        candidates = sets.take(drawn[: regions.pivots])
         places, cells, is_visit = voronoi_cells(sets, candidates, 1 - similarity.threshold)
         if np.square(np.bincount(cells)).sum() <= (_PROGRESS * len(sets)) ** 2:
             marks = visits[places] | is_visit.astype(np.int64) << level
             for cell in np.unique(cells):
                 here, marked = places[cells == cell], marks[cells == cell]
-                for a, b, jaccard in _links(sets.take(here), marked, level + 1, similarity, regions):
+                found = _links(sets.take(here), marked, level + 1, similarity, regions)
+                for a, b, jaccard in found:
                     yield here[a], here[b], jaccard
             return
 

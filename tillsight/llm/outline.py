@@ -64,7 +64,7 @@ class Element(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """A page's blocks, the characters of each that are links, and its elements, inner ones first."""
+    """A page's blocks, how many characters of each are links, and its elements, inner first."""
 
     blocks: list[str]
     linked: list[int]

@@ -42,7 +42,9 @@ class Units:
     min_words: int = 15
 
 
-def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """The stretches that ``remove_repeats`` cuts: key, start, end and first_id.
 
     Offsets count code points of the original text from 0, the end excluded, and stretches neither
@@ -54,7 +56,8 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None
     place = F.struct("rank", "id", "content", "start")
     with workspace(docs.sparkSession) as store:
         occurrences = store(_occurrences(texts.select("key.*", "rank", "text"), units))
-        firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"), *named(n="count(*)"))
+        summary = F.min(place).alias("first"), F.count("*").alias("n")
+        firsts = occurrences.groupBy("digest").agg(*summary)
         later = join_by_key(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
         later = later.where(place > F.col("first")).selectExpr(
             "struct(id, content) AS key", *_UNIT_FIELDS[:-1], "first.id AS first_id"
@@ -62,7 +65,9 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None
         return materialize(_stretches(later.repartition("key").distinct(), units.min_words))
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """The rows of ``docs`` with repeats cut from ``text``, and listed in ``removed``.
 
     Units are equal if they differ only in case, white space or Unicode compatibility forms. The
@@ -107,7 +112,7 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
             if found := [u for row in enumerate(batch["text"].to_pylist()) for u in cut_up(*row)]:
                 rows, *numbers, digests = zip(*found)
                 owners = batch.drop_columns("text").take(pa.array(rows, pa.int32()))
-                fields = [*(pa.array(n, pa.int32()) for n in numbers), pa.array(digests, pa.binary())]
+                fields = [*(pa.array(column, pa.int32()) for column in numbers), pa.array(digests)]
                 names = [*owners.column_names, *_UNIT_FIELDS]
                 yield pa.record_batch([*owners.columns, *fields], names=names)
 

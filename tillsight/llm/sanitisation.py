@@ -48,7 +48,7 @@ class Disclosure:
 
 
 def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each ``term`` that reveals too much, the most ``bits`` it reveals, and its ``replacement``."""
+    """Each ``term`` that reveals too much, with the most ``bits`` and its ``replacement``."""
     with workspace(docs.sparkSession) as store:
         texts = keyed_texts(docs)
         return materialize(_revealing(texts, store(_frequencies(texts)), disclosure, store))
@@ -116,7 +116,8 @@ def _revealing(
     certainty = F.col("count") / F.greatest("with_term", "count")
     content = F.log2(texts.count() / F.col("with_entity"))
     bits = content + F.log2(certainty)
-    is_over = (certainty > disclosure.confidence) & (bits > 0) & (bits >= disclosure.share * content)
+    is_telling = (bits > 0) & (bits >= disclosure.share * content)
+    is_over = is_telling & (certainty > disclosure.confidence)
     over = store(pairs.where(is_over).groupBy("term").agg(F.max(bits).alias("bits")))
 
     is_stem = F.col("term").endswith("*")

@@ -59,7 +59,8 @@ class SmallWorld:
         step = max(1, _VALUES_AT_ONCE // bottom.shape[1])
         for rows, sources in found:
             for start in range(0, len(rows), step):
-                asking, next_nodes = rows[start : start + step], bottom[sources[start : start + step]]
+                some = slice(start, start + step)
+                asking, next_nodes = rows[some], bottom[sources[some]]
                 places = asking[:, None] * seen.shape[1] + next_nodes % seen.shape[1]
                 places = np.sort(places[~seen.ravel()[places]])
                 places = places[np.diff(places, prepend=-1) > 0]
@@ -90,7 +91,7 @@ class SmallWorld:
         return nodes, cosines
 
     def _insert(self, new: np.ndarray, degree: int, beam: int) -> None:
-        """Vectors that arrive together cannot find each other in the graph, so they are compared."""
+        """Vectors that arrive together are not in the graph yet, so they are compared."""
         bottom, queries = self.layers[-1], self.vectors[new]
         nodes, cosines = self.nearest(queries, beam)
         is_earlier = new < new[:, None]
@@ -122,12 +123,15 @@ class SmallWorld:
         return _best(count, [-is_covered.astype(np.int8)], [nodes])[1]
 
 
-def dot_pairs(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
+def dot_pairs(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The dot products of ``left[rows]`` and ``right[others]``, in bounded memory."""
     products, step = np.empty(len(rows), left.dtype), max(1, _VALUES_AT_ONCE // 8 // left.shape[1])
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", left.take(rows[some], 0), right.take(others[some], 0))
+        pairs = left.take(rows[some], axis=0), right.take(others[some], axis=0)
+        products[some] = np.einsum("ij,ij->i", *pairs)
     return products
 
 
@@ -139,7 +143,7 @@ def _seen(nodes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _best(count: int, scores: list[np.ndarray], *beside: list[np.ndarray]) -> list[np.ndarray]:
-    """Put matrices side by side and keep each row's ``count`` highest scores, with what is beside."""
+    """Join matrices sideways and keep each row's ``count`` best scores, and what is beside."""
     tables = [np.hstack(parts) for parts in (scores, *beside)]
     order = np.argsort(-tables[0], axis=1, kind="stable")[:, :count]
     order += np.arange(len(order))[:, None] * tables[0].shape[1]

@@ -60,7 +60,7 @@ def encode_corpus(docs: DataFrame, is_training: Column, store: Store) -> Corpus:
         counts = counts.groupBy(*named(word="words")).agg(*named(rarity="-sum(counts)"))
         vocabulary = with_rank(store_briefly(counts), ["rarity", "word"])
         vocabulary = vocabulary.selectExpr("word", "rank AS id", "-rarity AS count")
-        totals = ("count(*)", "coalesce(sum(count), 0)", "count_if(count = 1)", "count_if(count = 2)")
+        totals = ("count(*)", "nvl(sum(count), 0)", "count_if(count = 1)", "count_if(count = 2)")
         n_words, n_tokens, *rare = vocabulary.selectExpr(*totals).first()
 
         def numbered(block: pa.Table, known: pa.Table) -> pa.Table:
