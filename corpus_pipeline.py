@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before kept, and the data
 fare as its operator describes, and further columns pass through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillsight.llm.pieces import load_model, round_trip
 from tillsight.llm.quality import drop_low_quality
 from tillsight.llm.sanitisation import sanitise
 from tillsight.llm.tables import read_table
+from tillsight.session import build_session
 from tillsight.sources.scratch import materialize, workspace
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in early:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("result_dir", help="a new folder for the result, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.result_dir)
