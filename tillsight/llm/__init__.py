@@ -3,9 +3,9 @@
 The operators agree on how they treat odd input:
 
 * A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD. No text is cut.
-* Rows with the same id and text are one document. Each of the rows gets the document's result.
+* Rows with the same id and text are one document, and are never told apart.
 * A row without an id is a document like any other, which comes after all those with one.
-* Further columns pass through. One that has the name of a result column is replaced by it.
+* Where the caller's rows come back, further columns pass through, unless a result has their name.
 * An empty table gives an empty result with the usual columns.
 """
 

@@ -39,7 +39,7 @@ class Units:
     """
 
     patterns: tuple[str, ...] = (LINES, SENTENCES)
-    min_words: int = 15
+    min_words: int = 25
 
 
 def repeated_spans(
