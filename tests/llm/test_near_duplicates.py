@@ -20,7 +20,7 @@ from tests.llm.corpus import (
 )
 from tillsight.llm import jobs
 from tillsight.llm.components import smallest_reachable
-from tillsight.llm.metric_join import Regions, voronoi_cells
+from tillsight.llm.metric_join import Regions, split_regions, voronoi_cells
 from tillsight.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillsight.llm.shingles import Similarity, shingle_sets
 from tillsight.sources.scratch import materialize
@@ -56,17 +56,25 @@ def drifting():
     words, base = prose(random, 400).split(), prose(random, 80).split()
     chain = [" ".join(words[start : start + 50]) for start in range(0, 350, 3)]
     cloud = [" ".join(w for w in base if random.random() > 0.015) for _ in range(90)]
+    cloud += [" ".join([*base, str(number)]) for number in range(50)]
     texts = [*chain, *cloud, *(prose(random, 30) for _ in range(20)), "A b", "a\tB", "É", "é"]
     random.shuffle(texts)
     return list(enumerate(texts))
 
 
 def test_groups_are_exact_when_regions_are_split_and_tiled(big_spark, drifting):
-    rows = drifting + [row for row in odd_rows() if row[0] is not None]
+    rows = drifting + drifting[:30] + [row for row in odd_rows() if row[0] is not None]
     found = near_duplicate_groups(documents(big_spark, rows), Similarity(4, 0.85), TINY_TASKS)
     assert sorted(map(tuple, found.collect())) == expected_groups(rows, 4, 85)
 
 
+def test_a_crowd_of_close_variants_is_never_compared_with_itself(spark):
+    variant = "array_append(sequence(-99L, -1L), id) AS shingles"
+    members = spark.range(3000).selectExpr("'all' AS region", "id", "1L AS copies", variant)
+    tasks, (core,) = split_regions(members, Similarity(), Regions(), materialize, with_cores=True)
+    assert (tasks.count(), core.count()) == (0, 3000)
+
+
 def test_every_link_between_different_sets_comes_once(spark, drifting):
     firsts = {shingles(text, 5): (number, text) for number, text in reversed(drifting)}
     pairs = similar_pairs(documents(spark, drifting)).collect()
@@ -122,7 +130,7 @@ def test_hashed_sets_overlap_like_the_shingles_themselves(texts, width):
 def test_every_near_pair_meets_in_exactly_one_cell(sets, radius):
     lists = pa.array([sorted(each) for each in sets], pa.list_(pa.int64()))
     stays = [{} for _ in sets]
-    for place, cell, is_visit in zip(*voronoi_cells(lists, lists[::2], radius)):
+    for place, cell, is_visit, _ in zip(*voronoi_cells(lists, lists[::2], radius)):
         stays[place][cell] = is_visit
     for (left, here), (right, there) in combinations(zip(sets, stays), 2):
         meetings = sum(not (here[cell] and there[cell]) for cell in here.keys() & there.keys())

@@ -6,12 +6,15 @@ twice the radius further away, so sets in that window also visit the other cell.
 cells with a lower number, and two visitors are never compared, so every pair meets exactly once.
 
 Spark splits regions until they fit a task, and the task goes on splitting until few sets are left
-to compare. A region so dense that its windows cover it is cut into tiles of a task's size.
+to compare. A region so dense that its windows cover it is cut into tiles of a task's size. The
+inequality helps there too: sets within half the radius of one pivot all link with each other, so
+such a core, however large, need not be compared with itself.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,11 @@ from tillsight.llm.shingles import Similarity
 from tillsight.operators.skew import join_by_key
 from tillsight.sources.scratch import Store
 
-_MEMBER = ("region", "id", "copies", "visits", "shingles")
+_MEMBER = ("region", "id", "copies", "marks", "shingles")
 
-# ``visits`` has a bit for each split in which a set came as a visitor, and two for tiles.
-_SPARK_LEVELS = 24
+# Sets that share a bit of their ``marks`` are not compared. Each split has a bit for its visitors,
+# each one by Spark another for its cores, and the two after the last level tell a tile's sides.
+_SPARK_LEVELS = 16
 _ALL_LEVELS = 60
 
 # A cell with more than this share of its region has not been worth the split.
@@ -46,15 +50,51 @@ class Regions:
     sets_to_compare: int = 16
 
 
+class Stays(NamedTuple):
+    """Sets in cells: the set's position, the cell, whether it only visits, its pivot's distance."""
+
+    places: np.ndarray
+    cells: np.ndarray
+    is_visit: np.ndarray
+    distances: np.ndarray
+
+
+def split_regions(
+    members: DataFrame, similarity: Similarity, regions: Regions, store: Store, with_cores: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Split the regions of ``members`` (region, id, copies, shingles) until each fits a task.
+
+    ``with_cores`` also gives tables (region, id, copies) in which all sets of a region link with
+    each other. ``join_regions`` then finds all links but these.
+    """
+    radius = 1 - similarity.threshold
+    members = members.select("*", *named(marks="0L", parent_load="double('inf')"))
+    finished, cores = [], []
+    for level in range(_SPARK_LEVELS + 1):
+        loads = store(_overloads(members, regions))
+        if loads.isEmpty():
+            finished.append(members)
+            break
+        members = join_by_key(members, loads, "region", "left")
+        can_split = F.expr(f"load <= {_PROGRESS} * parent_load AND {level < _SPARK_LEVELS}")
+        finished += [members.where("load IS NULL"), _tiles(members.where(~can_split))]
+        if not members.where(can_split).count():
+            break
+        core_mark = with_cores << (_SPARK_LEVELS + level)
+        members = store(_split(members.where(can_split), level, core_mark, radius, regions))
+        if with_cores:
+            cores.append(members.where(F.col("marks") == core_mark).select(*_MEMBER[:3]).distinct())
+    return reduce(DataFrame.union, (part.select(*_MEMBER) for part in finished)), cores
+
+
 def join_regions(
-    members: DataFrame,
+    tasks: DataFrame,
     similarity: Similarity,
     regions: Regions,
     report: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table],
     schema: str,
-    store: Store,
 ) -> DataFrame:
-    """Find every link within each region of ``members`` (region, id, copies, shingles).
+    """Find every link within the regions that ``split_regions`` made.
 
     A task hands ``report`` its sets, the positions of both ends of its links and their
     similarities, and returns what that makes of them. So links need never become rows.
@@ -62,57 +102,48 @@ def join_regions(
 
     def join(table: pa.Table) -> pa.Table:
         table = table.take(np.unique(table["id"].to_numpy(), return_index=True)[1])
-        sets, visits = table["shingles"].combine_chunks(), table["visits"].to_numpy()
-        found = _links(sets, visits, _SPARK_LEVELS, similarity, regions)
+        sets, marks = table["shingles"].combine_chunks(), table["marks"].to_numpy()
+        found = _links(sets, marks, 2 * _SPARK_LEVELS, similarity, regions)
         return report(table, *map(np.concatenate, zip(*found)))
 
-    tasks = _task_sized(members, 1 - similarity.threshold, regions, store)
     return tasks.groupBy("region").applyInArrow(join, schema)
 
 
-def voronoi_cells(
-    sets: pa.ListArray, candidates: pa.ListArray, radius: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every stay of a set in a cell: the set's position, the cell, and whether it is a visit.
+def voronoi_cells(sets: pa.ListArray, candidates: pa.ListArray, radius: float) -> Stays:
+    """The home of every set, and the cells that it visits.
 
-    Pivots are those ``candidates`` that lie out of each other's reach. Cell 0 has no pivot and is
-    the home of all sets that no pivot reaches, which keeps them out of the other cells' windows.
+    Pivots are ``candidates`` out of each other's reach, the most central first. Cell 0 has no pivot
+    and is the home of all sets that no pivot reaches, which keeps them out of the other windows.
     """
     reach = max(1 - 2 * radius - 2 * _ROUNDING, radius)
-    pivots, is_free = [], np.ones(len(candidates), bool)
-    while is_free.any():
-        pivots.append(candidates[is_free.argmax()].values)
-        is_free &= _distances(candidates, pivots[-1]) > reach
+    sizes, shared = candidates.value_lengths().to_numpy(), _intersections(candidates)
+    apart = 1 - shared / (sizes[:, None] + sizes - shared)
+    chosen = []
+    for candidate in np.argsort(apart.sum(axis=1), kind="stable"):
+        if (apart[candidate, chosen] > reach).all():
+            chosen.append(candidate)
+    pivots = [candidates[candidate].values for candidate in chosen]
 
     distances = np.column_stack([np.full(len(sets), reach), *(_distances(sets, p) for p in pivots)])
     homes = distances.argmin(axis=1)
     windows = np.array([radius, *[2 * radius] * len(pivots)]) + _ROUNDING
     in_window = distances <= distances.min(axis=1, keepdims=True) + windows
     places, cells = np.nonzero(in_window & (np.arange(len(windows)) <= homes[:, None]))
-    return places, cells, cells != homes[places]
+    return Stays(places, cells, cells != homes[places], distances[places, cells])
 
 
-def _task_sized(members: DataFrame, radius: float, regions: Regions, store: Store) -> DataFrame:
-    """The members in regions whose ``load``, counted in tasks, is about 1 at most."""
+def _overloads(members: DataFrame, regions: Regions) -> DataFrame:
+    """The regions with a ``load`` of more than one task, and their largest equally marked crowd."""
     by_size = f"least(size(shingles) / {regions.shingles_per_task}, 0.25D)"
-    load = F.expr(f"sum(greatest(1 / {regions.sets_per_task}, {by_size})) AS load")
-    members = members.select("*", *named(visits="0L", parent_load="double('inf')"))
-    finished = []
-    for level in range(_SPARK_LEVELS + 1):
-        loads = store(members.groupBy("region").agg(load).where("load > 1"))
-        if loads.isEmpty():
-            finished.append(members)
-            break
-        members = join_by_key(members, loads, "region", "left")
-        can_split = F.expr(f"load <= {_PROGRESS} * parent_load AND {level < _SPARK_LEVELS}")
-        finished += [members.where("load IS NULL"), _tiles(members.where(~can_split))]
-        if not members.where(can_split).count():
-            break
-        members = store(_split(members.where(can_split), level, radius, regions))
-    return reduce(DataFrame.union, (part.select(*_MEMBER) for part in finished))
+    load = named(load=f"sum(greatest(1 / {regions.sets_per_task}, {by_size}))")
+    loads = members.groupBy("region", "marks").agg(*load).groupBy("region")
+    crowd = "max(struct(if(marks = 0, 0, load) AS load, if(marks = 0, -1, marks) AS marks))"
+    return loads.agg(*named(load="sum(load)", crowd=crowd)).where("load > 1")
 
 
-def _split(members: DataFrame, level: int, radius: float, regions: Regions) -> DataFrame:
+def _split(
+    members: DataFrame, level: int, core_mark: int, radius: float, regions: Regions
+) -> DataFrame:
     """Move the members of large regions into Voronoi cells, a task's worth at a time."""
     draw = f"xxhash64(id, {level})"
     drawn = members.groupBy("region", F.expr(f"pmod({draw}, {regions.pivots})")).agg(
@@ -125,12 +156,13 @@ def _split(members: DataFrame, level: int, radius: float, regions: Regions) -> D
     def place(table: pa.Table, candidates: pa.Table) -> pa.Table:
         candidates = pa.array(sorted(candidates["pivot"].to_pylist()), pa.list_(pa.int64()))
         sets = table["shingles"].combine_chunks()
-        places, cells, is_visit = voronoi_cells(sets, candidates, radius)
+        places, cells, is_visit, distances = voronoi_cells(sets, candidates, radius)
         stays = table.take(places)
         cell_names = pa.array(cells).cast(stays["region"].type)
         region = pc.binary_join_element_wise(stays["region"], cell_names, "/")
-        visits = stays["visits"].to_numpy() | is_visit.astype(np.int64) << level
-        values = [region, stays["id"], stays["copies"], visits, stays["shingles"], stays["load"]]
+        marks = stays["marks"].to_numpy() | is_visit.astype(np.int64) << level
+        marks[(marks == 0) & (cells > 0) & (distances < radius / 2 - _ROUNDING)] = core_mark
+        values = [region, stays["id"], stays["copies"], marks, stays["shingles"], stays["load"]]
         return pa.table(values, names=columns.names)
 
     drawn = drawn.toDF("pivot_region", "pivot_part", "pivot").groupBy("pivot_region", "pivot_part")
@@ -138,27 +170,32 @@ def _split(members: DataFrame, level: int, radius: float, regions: Regions) -> D
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal a region into halves of a task, and let each half meet itself and each other one."""
-    halves = members.select(
+    """Deal a region into halves of a task, and let each half meet itself and each other one.
+
+    The region's crowd has halves of its own, which meet only the others.
+    """
+    in_crowd = "marks = crowd.marks"
+    crowd, rest = "ceil(2 * crowd.load)", "ceil(2 * (load - crowd.load))"
+    halves = members.where(f"{rest} > 0").selectExpr(
         "*",
-        *named(own="pmod(xxhash64(id), ceil(2 * load))"),
-        F.expr("explode(sequence(0, ceil(2 * load) - 1)) AS other"),
+        f"if({in_crowd}, {rest} + pmod(xxhash64(id), {crowd}), pmod(xxhash64(id), {rest})) AS own",
+        f"explode(sequence(0, {rest} + if({in_crowd}, 0, {crowd}) - 1)) AS other",
     )
     side = f"if(own = other, 0L, shiftleft(1L, {_ALL_LEVELS} + int(own < other)))"
     tile = "concat_ws('x', region, least(own, other), greatest(own, other))"
-    return halves.withColumns({"region": F.expr(tile), "visits": F.expr(f"visits | {side}")})
+    return halves.withColumns({"region": F.expr(tile), "marks": F.expr(f"marks | {side}")})
 
 
 def _links(
-    sets: pa.ListArray, visits: np.ndarray, level: int, similarity: Similarity, regions: Regions
+    sets: pa.ListArray, marks: np.ndarray, level: int, similarity: Similarity, regions: Regions
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The links that belong to a region within a task."""
     if len(sets) > regions.sets_to_compare and level < _ALL_LEVELS:
         drawn = np.random.default_rng(level).permutation(len(sets))
         candidates = sets.take(drawn[: regions.pivots])
-        places, cells, is_visit = voronoi_cells(sets, candidates, 1 - similarity.threshold)
+        places, cells, is_visit, _ = voronoi_cells(sets, candidates, 1 - similarity.threshold)
         if np.square(np.bincount(cells)).sum() <= (_PROGRESS * len(sets)) ** 2:
-            marks = visits[places] | is_visit.astype(np.int64) << level
+            marks = marks[places] | is_visit.astype(np.int64) << level
             for cell in np.unique(cells):
                 here, marked = places[cells == cell], marks[cells == cell]
                 found = _links(sets.take(here), marked, level + 1, similarity, regions)
@@ -169,7 +206,7 @@ def _links(
     sizes, shared = sets.value_lengths().to_numpy().astype(np.int64), _intersections(sets)
     joint = sizes[:, None] + sizes - shared
     above, below = similarity.ratio
-    is_link = (below * shared >= above * joint) & (visits[:, None] & visits == 0)
+    is_link = (below * shared >= above * joint) & (marks[:, None] & marks == 0)
     a, b = np.nonzero(np.triu(is_link, 1))
     yield a, b, shared[a, b] / joint[a, b]
 
@@ -182,7 +219,7 @@ def _distances(sets: pa.ListArray, pivot: pa.Array) -> np.ndarray:
 
 
 def _intersections(sets: pa.ListArray) -> np.ndarray:
-    """How many shingles any two different sets share, as a product of incidence matrices."""
+    """How many shingles any two sets share, as a product of incidence matrices."""
     codes = sets.flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes) > 1
     rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[is_shared[codes]]
@@ -195,4 +232,5 @@ def _intersections(sets: pa.ListArray) -> np.ndarray:
         incidence = np.zeros((len(sets), min(step, width - start)), np.float32)
         incidence[rows[inside], columns[inside] - start] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
+    np.fill_diagonal(shared, sets.value_lengths().to_numpy())
     return shared

@@ -15,10 +15,10 @@ from tillsight.functions import named
 from tillsight.llm.batches import lists_of, text_batches
 from tillsight.llm.components import LINK_SUMMARY, LinkSummary, with_components
 from tillsight.llm.documents import document_key, given_id, keyed_texts, unwrapped, wrapped
-from tillsight.llm.metric_join import Regions, join_regions
+from tillsight.llm.metric_join import Regions, join_regions, split_regions
 from tillsight.llm.neighbourhoods import own_shingles, sampled_sets, with_regions
 from tillsight.llm.shingles import Similarity, shingle_sets
-from tillsight.operators.skew import broadcast_if_small
+from tillsight.operators.skew import broadcast_if_small, join_by_key
 from tillsight.sources.scratch import Store, materialize, workspace
 
 
@@ -66,8 +66,9 @@ def similar_pairs(
 
     with workspace(docs.sparkSession) as store:
         *_, members = _classes(docs, similarity, store)
+        tasks, _ = split_regions(members, similarity, regions, store, with_cores=False)
         columns = "id long, other long, jaccard double"
-        links = join_regions(members, similarity, regions, pairs, columns, store)
+        links = join_regions(tasks, similarity, regions, pairs, columns)
         ids = given_id().alias("doc_id"), given_id("other").alias("other_id")
         return materialize(links.select(*ids, "jaccard"))
 
@@ -80,7 +81,12 @@ def _groups(docs: DataFrame, similarity: Similarity, regions: Regions) -> DataFr
 
     with workspace(docs.sparkSession) as store:
         documents, classes, members = _classes(docs, similarity, store)
-        found = join_regions(members, similarity, regions, summarize, LINK_SUMMARY, store)
+        tasks, cores = split_regions(members, similarity, regions, store, with_cores=True)
+        found = join_regions(tasks, similarity, regions, summarize, LINK_SUMMARY)
+        for core in cores:
+            totals = core.groupBy("region").agg(*named(root="min(id)", total="sum(copies)"))
+            core = join_by_key(core, totals, "region", counted="total")
+            found = found.union(core.selectExpr("id", "root", "total - copies"))
         return materialize(with_components(documents, classes, found, store))
 
 
