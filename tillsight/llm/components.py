@@ -47,13 +47,12 @@ def with_components(
     linked = classes.join(links, "id", "left").join(components, "id", "left")
     linked = linked.selectExpr(
         "digest",
-        "copies",
         "coalesce(component, id) AS component",
         "copies - 1 + coalesce(n_links, 0) AS n_links",
     )
-    members = join_by_key(members, store(linked.where("n_links > 0")), "digest", "left", "copies")
+    members = join_by_key(members, store(linked.where("n_links > 0")), "digest", "left")
     alone = {"component": F.coalesce("component", "id"), "n_links": F.coalesce("n_links", F.lit(0))}
-    return members.withColumns(alone).drop("digest", "copies")
+    return members.withColumns(alone).drop("digest")
 
 
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
