@@ -20,6 +20,10 @@ from tillsight.sources.scratch import materialize, workspace
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
+# Beyond a broadcast, the seeds of all documents must be shuffled. That is worth some hundreds of
+# megabytes on every executor, so this many seeds count as one row of a broadcast.
+_SEEDS_PER_ROW = 10
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -70,7 +74,7 @@ def benchmark_overlaps(
         item_seeds = store(_seeds(items, "item", seeds).toDF("item", "item_position", "seed"))
         all_words = items.agg(F.sum(F.size("words") + 1)).first()[0] or 0
         items = items.withColumnRenamed("words", "item_words")
-        if is_small(all_words * len(seeds.masks)):
+        if is_small(all_words * len(seeds.masks) / _SEEDS_PER_ROW):
             items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
 
         texts = keyed_texts(docs)
