@@ -96,7 +96,7 @@ def score_documents(
         grid = Grid(corpus.n_words + 1, side, sampler.fan_out)
         dishes = store(_dishes(corpus.blocks, grid))
         samples = _samples(corpus, dishes, grid, sampler, store)
-        scores = _scores(corpus.blocks, dishes, samples, sampler)
+        scores = _scores(corpus, dishes, samples, sampler)
 
         fields = ("doc_id", "is_training", "n_tokens", "n_known", "base_score")
         rows = corpus.blocks.select(F.inline(F.arrays_zip("row", *fields))).join(scores, "row")
@@ -274,7 +274,7 @@ def _reseated_parent(cells: DataFrame, totals: _Totals) -> DataFrame:
 
 
 def _scores(
-    blocks: DataFrame, dishes: DataFrame, samples: list[_Sample], sampler: Sampler
+    corpus: Corpus, dishes: DataFrame, samples: list[_Sample], sampler: Sampler
 ) -> DataFrame:
     """The ``score`` of each ``row``. A cell with a very common pair is shared among tasks."""
     chain = [sample.totals for sample in samples]
@@ -292,9 +292,12 @@ def _scores(
             sums.append(pa.table({"row": rows, "score": scores}))
         return pa.concat_tables(sums)
 
-    crowded = dishes.selectExpr("cell", f"size DIV {sampler.tokens_per_cell} AS parts")
+    blocks = corpus.blocks.select("tokens", "n_tokens", "row")
+    all_tokens = blocks.select(F.explode("n_tokens")).agg(F.sum("col")).first()[0] or 0
+    expected = F.col("size") / max(corpus.n_tokens, 1) * all_tokens
+    crowded = dishes.select("cell", F.floor(expected / sampler.tokens_per_cell).alias("parts"))
     crowded = broadcast_if_small(crowded.where("parts > 1"))
-    parcels = grid.deliver(blocks.select("tokens", "n_tokens", "row").mapInArrow(send, PARCELS))
+    parcels = grid.deliver(blocks.mapInArrow(send, PARCELS))
     parcels = parcels.join(crowded, "cell", "left")
     parcels = parcels.selectExpr("cell", "pmod(xxhash64(data), nvl(parts, 1)) AS part", "data")
     model = _by_cell(dishes, samples, grid).join(crowded, "cell", "left")
