@@ -42,12 +42,12 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), regions: Regions = Regions()
 ) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, as it is and only once."""
-    verdicts = _groups(docs, similarity, regions).where("component != id OR n_rows > 1")
-    verdicts = verdicts.selectExpr("id", "component = id AS is_first")
+    affected = _groups(docs, similarity, regions).where("component != id OR n_rows > 1")
+    affected = affected.selectExpr("id", "component = id AS is_first")
     rows = wrapped(docs, document_key()).withColumn("id", F.col("key.id"))
-    rows = rows.join(broadcast_if_small(verdicts), "id", "left")
+    rows = rows.join(broadcast_if_small(affected), "id", "left")
     kept = rows.where("is_first IS NULL")
-    if verdicts.where("is_first").count():
+    if affected.where("is_first").count():
         kept = kept.unionByName(rows.where("is_first").dropDuplicates(["key"]))
     return unwrapped(kept)
 

@@ -6,7 +6,7 @@ column expression, so scoring needs no model on the executors.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import log
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import named
 from tillsight.functions.literals import literal
 from tillsight.llm.documents import beside_rows, keyed_texts, unwrapped
-from tillsight.sources.scratch import cached, materialize, workspace
+from tillsight.sources.scratch import cached, checkpointed, materialize, workspace
 
 # Each statistic as SQL over ``text``, its ``words`` and ``lines``, and their counts (1 at least).
 STATISTICS = {
@@ -115,11 +115,7 @@ def fit_rules(
             rules = _proposed_rules(examples, search) if 0 < good < total else []
             if not rules:
                 return RuleEnsemble(log((good + 1) / (total - good + 1)), {})
-            lasso = LogisticRegression(
-                regParam=search.penalty, elasticNetParam=1.0, standardization=False
-            ).fit(_as_vectors(examples, [rule_sql(rule) for rule in rules]))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+            return _weighed(rules, examples, search)
 
 
 def score_quality(
@@ -164,7 +160,7 @@ def _proposed_rules(examples: DataFrame, search: RuleSearch) -> list[Rule]:
         maxBins=128,
         featureSubsetStrategy="0.5",
         seed=search.seed,
-    ).fit(_as_vectors(examples, list(STATISTICS)))
+    ).fit(examples.select(array_to_vector(_numbers(STATISTICS)).alias("features"), "label"))
     return sorted(set(_paths(forest.toDebugString)))
 
 
@@ -177,6 +173,16 @@ def _paths(outline: str) -> Iterator[Rule]:
         yield tuple(sorted(path.values()))
 
 
-def _as_vectors(examples: DataFrame, expressions: list[str]) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({value})' for value in expressions)})")
-    return examples.select(array_to_vector(values).alias("features"), "label")
+def _weighed(rules: list[Rule], examples: DataFrame, search: RuleSearch) -> RuleEnsemble:
+    """Examples that meet the same rules become one weighted row, as the lasso makes many passes."""
+    patterns = examples.groupBy(_numbers(map(rule_sql, rules)), "label").count()
+    patterns = patterns.repartition(1).sortWithinPartitions("features", "label")
+    lasso = LogisticRegression(
+        regParam=search.penalty, elasticNetParam=1.0, standardization=False, weightCol="count"
+    ).fit(checkpointed(patterns.withColumn("features", array_to_vector(F.col("features")))))
+    weights = zip(rules, lasso.coefficients.toArray().tolist())
+    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+
+
+def _numbers(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({value})' for value in expressions)}) AS features")
