@@ -52,8 +52,9 @@ def test_reports_find_the_same_clusters_again(spark, spread_spark, clustered, me
 
 def test_the_sweep_reports_true_inertia_and_silhouette(spark, medium_dir):
     points = points_of(medium_dir)
-    sweep = clusters.kmeans_sweep(spark, medium_dir, ks=[2, 6]).toPandas()
-    assert sorted(zip(sweep.k, sweep.cluster)) == [(k, n) for k in (2, 6) for n in range(k)]
+    sweep = clusters.kmeans_sweep(spark, medium_dir, ks=[2, 3, 6]).toPandas()
+    assert sorted(zip(sweep.k, sweep.cluster)) == [(k, n) for k in (2, 3, 6) for n in range(k)]
+    assert (sweep.groupby("k").inertia.max().diff().dropna() < 0).all()
     for k, rows in sweep.groupby("k"):
         centres = rows[list(AXES)].to_numpy()
         members = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)

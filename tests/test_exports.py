@@ -1,12 +1,13 @@
 """Reading the tills' CSV exports. The broken records are made up for these tests."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.building import HEADER, export_file, read_rows, write_data
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, sql_result, tuples
 from tillsight.errors import MissingInputError, UnreadableInputError
 from tillsight.plans.ingestion import (
     cohorts_from_exports,
@@ -201,3 +202,10 @@ def test_each_file_is_loaded_by_its_own_header(spark, tmp_path):
     assert tuples(headers, "fault") == [("lacks Price",), ("repeated name",), ("unclosed quote",)]
     loaded = spark.read.parquet(f"{tmp_path}/out/records_by_header").where("invoice = '9'").first()
     assert (loaded.stock_code, loaded.description, loaded.further) == ("007", None, {"Till": "4"})
+
+
+def test_receipts_of_the_sample_count_what_is_loaded_by_position(spark, small_dir):
+    receipts = load_exports_by_header(spark, small_dir)
+    for count, name in {"accepted": "ingest_invoice_exports", "rejected": "export_rejects"}.items():
+        expected = Counter(sql_result(name, small_dir)["file_id"].to_pylist())
+        assert Counter(dict(tuples(receipts, "file_id", count))) == expected

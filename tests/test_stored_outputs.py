@@ -85,6 +85,16 @@ def test_the_five_analyses_of_stored_lines_are_joined(spark, small_dir, lines_di
     assert tuples(labelled) == sorted(expected)
 
 
+def test_given_a_ledger_the_jobs_first_store_what_they_start_from(spark, awkward_dir):
+    quick = Settings(trees=1)
+    figures = ["customer_id", "recency", "frequency", "monetary", "segment"]
+    joined = refresh.analyse_stored_lines(spark, awkward_dir, settings=quick).select(figures)
+    assert_same_rows(joined, sql_result("rfm_segments", awkward_dir).select(figures))
+    profile = sql_result("segment_profile", awkward_dir)
+    explored = dashboard.segment_explorer(spark, awkward_dir, settings=quick)
+    assert_same_rows(explored.select(profile.column_names), profile)
+
+
 def test_missing_unfinished_and_incomplete_tables_are_refused(spark, tmp_path):
     with pytest.raises(MissingOutputError):
         refresh.analyse_stored_lines(spark, tmp_path)

@@ -95,7 +95,7 @@ def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def file_records(lines: DataFrame) -> DataFrame:
     """The non-empty ``file_lines`` after each file's first."""
-    headers = _first_lines(lines)
+    headers = _first_lines(lines.where("offset = 0"))
     if unusual := headers.where(~_names().eqNullSafe(array_of(EXPORT_HEADER))).count():
         log.warning("%d files with an unusual header are read in the usual column order", unusual)
     return _after_headers(lines.where("record != ''"), headers).drop("header")
