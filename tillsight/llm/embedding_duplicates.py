@@ -34,7 +34,7 @@ class GraphSearch:
     ``max_beam`` does not reach ``recall``, the task compares its two shards in full.
     """
 
-    shard_size: int = 16_384
+    shard_size: int = 32_768
     shard_values: int = 1 << 22
     degree: int = 16
     build_beam: int = 32
