@@ -69,12 +69,21 @@ def join_by_key(
 ) -> DataFrame:
     """Join rows that have a ``key`` to a narrow table with one row per key.
 
-    A small table is broadcast. A larger one is joined by shuffle, except for the rows of heavy
-    keys, which stay where they are and get their few partners by broadcast. If the table has a
-    column ``counted`` with each key's number of rows, they need not be counted again.
+    A small table is broadcast, and a larger one is left to ``join_by_shuffle``.
     """
     if is_small(table.count()):
         return rows.join(F.broadcast(table), key, how)
+    return join_by_shuffle(rows, table, key, how, counted)
+
+
+def join_by_shuffle(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: str | None = None
+) -> DataFrame:
+    """Join rows that have a ``key`` to a table of any size with one row per key.
+
+    The rows of heavy keys stay where they are and get their few partners by broadcast. If the
+    table has a column ``counted`` with each key's number of rows, they are not counted again.
+    """
     is_heavy = is_among(key, heavy_keys(table, key, counted) if counted else heavy_keys(rows, key))
     ordinary = rows.where(f"NOT {is_heavy}").join(table, key, how)
     heavy = rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), key, how)
