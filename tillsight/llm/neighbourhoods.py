@@ -17,7 +17,7 @@ from tillsight.functions import named
 from tillsight.llm.batches import lists_of, offsets_of, text_batches
 from tillsight.llm.components import smallest_reachable
 from tillsight.llm.shingles import Similarity, shingle_sets
-from tillsight.operators.skew import broadcast_if_small, join_by_key
+from tillsight.operators.skew import broadcast_if_small, join_by_key, join_by_shuffle
 from tillsight.sources.scratch import Store
 
 # A sample holds this many times the shingles that a set may lack in a partner, plus a few.
@@ -77,7 +77,7 @@ def with_regions(sets: DataFrame, similarity: Similarity, store: Store) -> DataF
     entries = sets.selectExpr("id", f"{needed} AS needed", "shingles")
     entries = entries.selectExpr("id", "needed", "explode(shingles) AS shingle")
     shared = store(entries.groupBy("shingle").count().where("count > 1"))
-    ranked = join_by_key(entries, shared, "shingle", counted="count").withColumn(
+    ranked = join_by_shuffle(entries, shared, "shingle", counted="count").withColumn(
         "from_last", F.expr("row_number() OVER (PARTITION BY id ORDER BY count DESC, shingle)")
     )
     rarest = store(ranked.where("from_last >= needed").select("id", "shingle"))
