@@ -22,7 +22,7 @@ from tillsight.llm.batches import text_batches
 from tillsight.llm.documents import beside_rows, keyed_texts, unwrapped, whole_text
 from tillsight.llm.identifiers import HINT, Span, digits_of, find_identifiers
 from tillsight.operators import skew
-from tillsight.operators.skew import is_small, join_by_key
+from tillsight.operators.skew import broadcast_if_small, is_small, join_by_key
 from tillsight.sources.scratch import Store, materialize, workspace
 
 _TERM = regex.compile(r"[\p{L}\p{N}\p{M}]+")
@@ -111,8 +111,9 @@ def _revealing(
     pairs = store(pairs.where(F.col("count") >= disclosure.min_documents))
 
     stems = frequencies.groupBy(*named(term=stem)).agg(*named(with_term="max(with_term)"))
-    pairs = join_by_key(pairs, entities, "entity")
-    pairs = join_by_key(pairs, frequencies.unionByName(store(stems)), "term")
+    paired = broadcast_if_small(pairs.select("term").distinct())
+    paired = store(frequencies.unionByName(stems).join(paired, "term", "left_semi"))
+    pairs = join_by_key(join_by_key(pairs, entities, "entity"), paired, "term")
     certainty = F.col("count") / F.greatest("with_term", "count")
     content = F.log2(texts.count() / F.col("with_entity"))
     bits = content + F.log2(certainty)
