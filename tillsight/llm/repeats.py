@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import named
 from tillsight.llm.batches import text_batches
 from tillsight.llm.documents import beside_rows, document_key, unwrapped, whole_text
-from tillsight.operators.skew import join_by_key
+from tillsight.operators.skew import join_by_shuffle
 from tillsight.sources.scratch import materialize, workspace
 
 # Patterns for a unit with the separator that follows it.
@@ -58,7 +58,7 @@ def repeated_spans(
         occurrences = store(_occurrences(texts.select("key.*", "rank", "text"), units))
         summary = F.min(place).alias("first"), F.count("*").alias("n")
         firsts = occurrences.groupBy("digest").agg(*summary)
-        later = join_by_key(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
+        later = join_by_shuffle(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
         later = later.where(place > F.col("first")).selectExpr(
             "struct(id, content) AS key", *_UNIT_FIELDS[:-1], "first.id AS first_id"
         )
