@@ -28,7 +28,8 @@ def overlaps(text: str | None, item: str | None) -> bool:
     )
 
 
-def test_every_overlap_within_the_tolerance_is_found_and_no_other(big_spark):
+@pytest.mark.parametrize("seeds", [SEEDS, SpacedSeeds(block_words=25)], ids=["whole", "in blocks"])
+def test_every_overlap_within_the_tolerance_is_found_and_no_other(big_spark, seeds):
     random = Random(1)
     items = [(number, prose(random, size)) for number, size in enumerate([30, 13, 16, 9, 4])]
     rows = []
@@ -44,7 +45,7 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(big_spark):
 
     odd_items = [(7, None), (8, ""), (9, items[0][1]), items[1]]
     docs = documents(big_spark, rows + odd_rows())
-    found = flag_contamination(docs, benchmark(big_spark, items + odd_items)).collect()
+    found = flag_contamination(docs, benchmark(big_spark, items + odd_items), seeds).collect()
     expected += [(number, ()) for number, _ in odd_rows()]
     assert Counter((row.doc_id, tuple(row.item_ids)) for row in found) == Counter(expected)
     assert all(row.contaminated == bool(row.item_ids) for row in found)
@@ -59,6 +60,15 @@ def test_an_overlap_is_located_in_words(spark):
     assert (found.doc_start, found.item_start, found.n_words, found.substitutions) == (2, 0, 17, 1)
 
 
+def test_a_stock_phrase_in_all_items_and_documents_is_no_overlap(spark):
+    random, phrase = Random(3), "which of the following best describes the"
+    items = [(number, f"{phrase} {prose(random, 20)}") for number in range(300)]
+    rows = [(number, f"they asked {phrase} weather of this long week") for number in range(3000)]
+    rows += [(3000, f"so {items[7][1]}"), (3001, " ".join([rows[0][1]] * 2000))]
+    found = benchmark_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert found.select("key.id", "item_id", "doc_start", "n_words").collect() == [(3000, 7, 1, 27)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("11111",))

@@ -2,11 +2,16 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The
 masks are chosen so that however the allowed substitutions fall in a window, one of them fits
-between. Joining the seeds of both sides therefore misses no overlap, and each hit is then verified
-word by word along its alignment. Everything runs as column expressions.
+between. Joining the seeds of both sides therefore misses no overlap, and the windows around each
+hit are then verified word by word.
+
+The benchmark is broadcast in blocks of bounded size, so seeds are joined and verified in the task
+that reads their document. Only overlaps are shuffled, and a seed may be as common as it likes on
+either side. Everything runs as column expressions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +19,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import named
 from tillsight.functions.literals import array_of
-from tillsight.llm.documents import beside_rows, keyed_texts, unwrapped, whole_text
-from tillsight.operators.skew import broadcast_if_small, is_small
+from tillsight.llm.documents import beside_rows, document_key, unwrapped, whole_text
+from tillsight.operators.ranking import with_running_sums
 from tillsight.sources.scratch import materialize, workspace
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
-# Beyond a broadcast, the seeds of all documents must be shuffled. That is worth some hundreds of
-# megabytes on every executor, so this many seeds count as one row of a broadcast.
-_SEEDS_PER_ROW = 10
-
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -31,11 +32,16 @@ def _offsets(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is a ``window`` of aligned words of which at most ``substitutions`` differ."""
+    """An overlap is a ``window`` of aligned words of which at most ``substitutions`` differ.
+
+    The corpus is read once per block of the benchmark. A block exceeds ``block_words`` by one item
+    at most, and takes some hundreds of megabytes on every executor. No result depends on its size.
+    """
 
     window: int = 13
     substitutions: int = 3
     masks: tuple[str, ...] = ("111101", "100100111", "110010001001")
+    block_words: int = 3_000_000
 
     def __post_init__(self):
         if self.tolerance(self.window) < self.substitutions:
@@ -66,26 +72,15 @@ def benchmark_overlaps(
     words count as one, under their smallest id.
 
     Columns: the document's ``key``, item_id, doc_start and item_start (in words, from 0), n_words
-    from the first overlapping window to the end of the last, and the substitutions among them.
+    from the first overlapping window to the end of the last, and the substitutions in the closest.
     """
+    doc_seeds = _seeds(docs.select(document_key(), _words()), seeds)
     with workspace(docs.sparkSession) as store:
-        items = benchmark.groupBy(_words(whole_text())).agg(F.min("item_id").alias("item_id"))
-        items = store(items.withColumn("item", F.monotonically_increasing_id()))
-        item_seeds = store(_seeds(items, "item", seeds).toDF("item", "item_position", "seed"))
-        all_words = items.agg(F.sum(F.size("words") + 1)).first()[0] or 0
-        items = items.withColumnRenamed("words", "item_words")
-        if is_small(all_words * len(seeds.masks) / _SEEDS_PER_ROW):
-            items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
-
-        texts = keyed_texts(docs)
-        hits = _seeds(texts.select("key", _words(F.col("text"))), "key", seeds)
-        hits = hits.join(item_seeds, "seed")
-        hits = store(hits.selectExpr("key", "item", "position - item_position AS shift").distinct())
-
-        suspects = broadcast_if_small(hits.select("key").distinct())
-        suspects = texts.join(suspects, "key", "left_semi").select("key", _words(F.col("text")))
-        aligned = suspects.join(hits.hint("merge"), "key").join(items, "item")
-        return materialize(_verified(aligned, seeds).distinct())
+        items = store(_items_in_blocks(benchmark, seeds.block_words))
+        last_block = items.agg(F.max("block")).first()[0] or 0
+        blocks = (items.where(F.col("block") == number) for number in range(last_block + 1))
+        found = (materialize(_verified(_hits(doc_seeds, block, seeds), seeds)) for block in blocks)
+        return reduce(DataFrame.union, found)
 
 
 def flag_contamination(
@@ -114,48 +109,70 @@ def drop_contaminated(
     return unwrapped(beside_rows(docs, found).where("count IS NULL"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0).alias("words")
+def _words() -> Column:
+    """The ``words`` of a row's text, each as a 64-bit hash."""
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
+
 
+def _items_in_blocks(benchmark: DataFrame, block_words: int) -> DataFrame:
+    """The distinct items laid end to end; each belongs to the ``block`` in which it starts."""
+    items = benchmark.groupBy(_words()).agg(F.min("item_id").alias("item_id"))
+    items = items.select("*", *named(item="xxhash64(words)", size="size(words)"))
+    line = with_running_sums(items, ["item"], ["size"], within=[])
+    block = named(block=f"(running_size - size) DIV {block_words}")
+    return line.select("item", "item_id", "words", *block)
 
-def _seeds(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
+
+def _seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The rows with the ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
     hashes = []
     for number, mask in enumerate(seeds.masks):
-        kept = ", ".join(f"words[position + {offset}]" for offset in _offsets(mask))
+        kept = ", ".join(f"get(words, position + {offset})" for offset in _offsets(mask))
         fits = f"position + {len(mask)} <= size(words)"
         hashes.append(f"if({fits}, xxhash64({number}, {kept}), NULL)")
-    positions = rows.selectExpr(owner, "words", "explode(sequence(0, size(words))) AS position")
+    positions = rows.selectExpr("*", "explode(sequence(0, size(words))) AS position")
     stacked = f"stack({len(hashes)}, {', '.join(hashes)}) AS seed"
-    return positions.selectExpr(owner, "position", stacked).where("seed IS NOT NULL")
+    return positions.selectExpr("*", stacked).where("seed IS NOT NULL")
 
 
-def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The alignments, given as the ``shift`` of the item's words, that hold an overlap."""
-    tolerances = array_of(seeds.tolerance(length) for length in range(seeds.window + 1))
-    compared = aligned.select(
-        "key",
-        "item_id",
-        "shift",
-        *named(first="greatest(0, -shift)", width=f"least({seeds.window}, size(item_words))"),
-        # Exploding a single value keeps the planner from computing it anew for every use.
-        F.expr(
-            """explode(array(transform(
-                sequence(greatest(0, -shift), least(size(item_words), size(words) - shift) - 1),
-                i -> item_words[i] != words[i + shift]))) AS differs"""
-        ),
-    ).withColumn("allowed", tolerances[F.col("width")])
-    windows = compared.selectExpr(
+def _hits(doc_seeds: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The equal seeds of documents and a block of items, beside the words of both."""
+    item_seeds = _seeds(items, seeds).selectExpr("seed", "item", "position AS item_position")
+    items = items.selectExpr("item", "item_id", "words AS item_words")
+    return doc_seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item")
+
+
+def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Try every window around each hit, and sum up those that overlap by their alignment.
+
+    The comparisons are spelled out because a lambda function would end the generated loop that
+    runs from the seeds to here, and every hit would then copy all words of its document.
+    """
+    reach = seeds.window - min(map(len, seeds.masks))
+    windows = hits.selectExpr("*", f"explode(sequence(0, {reach})) AS back").select(
         "*",
-        """explode(array(filter(sequence(0, size(differs)), i -> i + width <= size(differs)
-            AND size(array_remove(slice(differs, i + 1, width), false)) <= allowed))) AS starts""",
-    ).where("size(starts) > 0")
-    windows = windows.withColumn("n_words", F.expr("array_max(starts) - starts[0] + width"))
-    return windows.selectExpr(
-        "key",
-        "item_id",
-        "first + starts[0] + shift AS doc_start",
-        "first + starts[0] AS item_start",
-        "n_words",
-        "size(array_remove(slice(differs, starts[0] + 1, n_words), false)) AS substitutions",
+        *named(
+            start="position - back",
+            in_item="item_position - back",
+            width=f"least({seeds.window}, size(item_words))",
+        ),
+    )
+    margins = "start, in_item, size(words) - start - width, size(item_words) - in_item - width"
+    differences = " + ".join(
+        f"if(get(words, start + {offset}) != get(item_words, in_item + {offset}), 1, 0)"
+        for offset in range(seeds.window)
+    )
+    tolerances = array_of(seeds.tolerance(length) for length in range(seeds.window + 1))
+    windows = windows.where(f"least({margins}) >= 0")
+    # Exploding a single value generates the sum once. Twice is more code than the JVM compiles.
+    windows = windows.selectExpr("*", f"explode(array({differences})) AS differences")
+    overlapping = windows.where(F.col("differences") <= tolerances[F.col("width")])
+    extent = named(
+        doc_start="min(start)",
+        item_start="min(in_item)",
+        n_words="max(start + width) - min(start)",
+        substitutions="min(differences)",
     )
+    alignments = overlapping.groupBy("key", "item", "item_id", *named(shift="start - in_item"))
+    return alignments.agg(*extent).drop("item", "shift")
