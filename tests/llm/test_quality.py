@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import assert_clashes_untouched, documents, odd_rows, prose, sample_rows
 from tillsight.llm import jobs, quality
 from tillsight.llm.quality import Condition, RuleEnsemble, RuleSearch
+from tillsight.llm.tables import read_table
 
 
 def labels(spark, rows):
@@ -31,18 +32,26 @@ def test_a_few_rules_from_a_bounded_sample_separate_junk(spark):
     # Every fourth text is spoiled on purpose.
     rows = [(n, text if n % 4 else text.replace(" ", "$$$ ")) for n, text in enumerate(texts)]
     marks = [(number, int(number % 4 > 0)) for number in range(400)]
-    statistics = quality.text_statistics(documents(spark, rows))
-    search = RuleSearch(trees=5, max_examples=150)
-    ensemble = quality.fit_rules(statistics, labels(spark, marks), search)
+    absent = [(number, 0) for number in range(1000, 9000)]
+    docs, search = documents(spark, rows), RuleSearch(trees=5, max_examples=150)
+    ensemble = quality.fit_rules(docs, labels(spark, marks + absent), search)
     assert 0 < len(ensemble.weights) <= 10
-    assert sorted(statistics.select("key.id", ensemble.score() > 0.5).collect()) == marks
+    verdicts = quality.text_statistics(docs).select("row.doc_id", ensemble.score() > 0.5)
+    assert sorted(verdicts.collect()) == marks
+
+
+def test_filtering_is_one_pass_that_computes_each_statistic_once(spark, medium_dir, capsys):
+    docs, marks = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    quality.drop_low_quality(docs, marks).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count(r"\p{Lu}") == 1
 
 
 def test_rules_compile_to_their_weighted_sum(spark):
     short, loud = Condition("log_words", "<=", 2.0), Condition("capital_share", ">", 0.5)
     ensemble = RuleEnsemble(1.0, {(short,): -0.5, (short, loud): -2.0})
     docs = documents(spark, [(1, "a b c d e f g h"), (2, "a b"), (3, "AB CD")])
-    scores = sorted(quality.text_statistics(docs).select("key.id", ensemble.score()).collect())
+    scores = sorted(quality.text_statistics(docs).select("row.doc_id", ensemble.score()).collect())
     assert [s for _, s in scores] == pytest.approx([1 / (1 + exp(-x)) for x in (1, 0.5, -1.5)])
 
 

@@ -2,7 +2,7 @@
 
 Every path of a forest of shallow trees proposes a rule, a conjunction of limits on statistics.
 Logistic regression with a lasso penalty keeps the few that matter, and those are compiled into one
-column expression, so scoring needs no model on the executors.
+column expression. So scoring is one pass over the texts, without a shuffle or a model to send.
 """
 
 import re
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import named
 from tillsight.functions.literals import literal
-from tillsight.llm.documents import beside_rows, keyed_texts, unwrapped
-from tillsight.sources.scratch import cached, checkpointed, materialize, workspace
+from tillsight.llm.documents import unwrapped, whole_text, wrapped
+from tillsight.operators.skew import broadcast_if_small
+from tillsight.sources.scratch import cached, checkpointed, workspace
 
 # Each statistic as SQL over ``text``, its ``words`` and ``lines``, and their counts (1 at least).
 STATISTICS = {
@@ -82,7 +83,7 @@ def rule_sql(rule: Rule) -> str:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """The ``key`` and the ``STATISTICS`` of every row. They depend on the text alone."""
+    """Every row as the struct ``row``, beside its ``STATISTICS``. They depend on the text alone."""
     parts = named(words=r"regexp_extract_all(text, r'\S+', 0)", lines=r"split(text, '\n')")
     counts = named(
         n_chars="greatest(length(text), 1)",
@@ -90,26 +91,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         n_distinct="size(array_distinct(words))",
         n_lines="greatest(size(lines), 1)",
     )
-    return keyed_texts(docs).select("*", *parts).select("*", *counts).select(
-        "key", *named(**STATISTICS)
-    )
+    texts = wrapped(docs, whole_text().alias("text")).select("*", *parts).select("*", *counts)
+    # Exploding a single value keeps a later filter from computing a statistic anew for every rule.
+    return texts.select("row", F.inline(F.array(F.struct(*named(**STATISTICS)))))
 
 
 def fit_rules(
-    statistics: DataFrame, labels: DataFrame, search: RuleSearch = RuleSearch()
+    docs: DataFrame, labels: DataFrame, search: RuleSearch = RuleSearch()
 ) -> RuleEnsemble:
-    """Learn from the documents that ``labels`` (doc_id, quality) marks with 0 or 1.
+    """Learn from those of ``docs`` that ``labels`` (doc_id, quality) marks with 0 or 1.
 
     Other labels and those without an id are ignored, and of conflicting ones the lower counts.
     Without examples of both kinds there are no rules, and all scores are the smoothed share of
     good examples: 0.5 if there is no example at all.
     """
-    marks = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").alias("id"))
-    examples = statistics.selectExpr("key.*", *STATISTICS).distinct()
-    examples = examples.join(marks.agg(F.min("quality").cast("double").alias("label")), "id")
-    with workspace(statistics.sparkSession) as store:
-        examples = _bounded_sample(store(examples), search)
-        examples = examples.repartition(_FIT_PARTITIONS, "id").sortWithinPartitions("id", "content")
+    marks = labels.where("quality IN (0, 1)").groupBy("doc_id")
+    marks = marks.agg(F.min("quality").cast("double").alias("label"))
+    with workspace(docs.sparkSession) as store:
+        marks = store(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        examples = _examples(docs, _bounded_sample(marks, search))
         with cached(examples):
             total, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
             rules = _proposed_rules(examples, search) if 0 < good < total else []
@@ -123,36 +123,39 @@ def score_quality(
 ) -> DataFrame:
     """The rows of ``docs`` with a ``score`` from 0 to 1, by rules learned from ``labels``.
 
-    A null text scores as an empty one. Repeated rows are one example, and rows without an id are
-    scored but not learned from.
+    A null text scores as an empty one. Rows that share an id are one example, and rows without an
+    id are scored but not learned from.
     """
-    return unwrapped(beside_rows(docs, _scores(docs, labels, search)), score=F.col("score"))
+    return unwrapped(text_statistics(docs), score=fit_rules(docs, labels, search).score())
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, threshold: float = 0.5, search: RuleSearch = RuleSearch()
 ) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` gives ``threshold`` or more, as they are."""
-    rejected = _scores(docs, labels, search).where(F.col("score") < threshold)
-    return unwrapped(beside_rows(docs, rejected).where("score IS NULL"))
-
+    is_good = fit_rules(docs, labels, search).score() >= threshold
+    return unwrapped(text_statistics(docs).where(is_good))
 
-def _scores(docs: DataFrame, labels: DataFrame, search: RuleSearch) -> DataFrame:
-    statistics = materialize(text_statistics(docs))
-    ensemble = fit_rules(statistics, labels, search)
-    return statistics.select("key", ensemble.score().alias("score")).distinct()
 
-
-def _bounded_sample(examples: DataFrame, search: RuleSearch) -> DataFrame:
-    """The examples whose hashed id lies under a limit that lets ``max_examples`` at most pass."""
-    draw = F.pmod(F.xxhash64("id", F.lit(search.seed)), F.lit(1 << 52)) / (1 << 52)
-    sample, share = examples, 1.0
+def _bounded_sample(marks: DataFrame, search: RuleSearch) -> DataFrame:
+    """The labels whose hashed id lies under a limit that lets ``max_examples`` at most pass."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(search.seed)), F.lit(1 << 52)) / (1 << 52)
+    sample, share = marks, 1.0
     while (size := sample.count()) > search.max_examples:
         share *= 0.99 * search.max_examples / size
-        sample = examples.where(draw < share)
+        sample = marks.where(draw < share)
     return sample
 
 
+def _examples(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The label and statistics of each marked id. If it has several texts, one stands for all."""
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id")
+    examples = text_statistics(labelled).groupBy("row.doc_id", "row.label")
+    examples = examples.agg(F.min(F.struct(*STATISTICS)).alias("statistics"))
+    examples = examples.select("doc_id", "label", "statistics.*")
+    return examples.repartition(_FIT_PARTITIONS, "doc_id").sortWithinPartitions("doc_id")
+
+
 def _proposed_rules(examples: DataFrame, search: RuleSearch) -> list[Rule]:
     forest = RandomForestClassifier(
         numTrees=search.trees,
