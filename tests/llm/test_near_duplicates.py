@@ -20,7 +20,13 @@ from tests.llm.corpus import (
 )
 from tillsight.llm import jobs
 from tillsight.llm.components import smallest_reachable
-from tillsight.llm.metric_join import Regions, split_regions, voronoi_cells
+from tillsight.llm.metric_join import (
+    CONNECTED_CORES,
+    LINKED_CORES,
+    Regions,
+    split_regions,
+    voronoi_cells,
+)
 from tillsight.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillsight.llm.shingles import Similarity, shingle_sets
 from tillsight.sources.scratch import materialize
@@ -68,10 +74,17 @@ def test_groups_are_exact_when_regions_are_split_and_tiled(big_spark, drifting):
     assert sorted(map(tuple, found.collect())) == expected_groups(rows, 4, 85)
 
 
-def test_a_crowd_of_close_variants_is_never_compared_with_itself(spark):
-    variant = "array_append(sequence(-99L, -1L), id) AS shingles"
+def test_the_first_of_each_group_stays_when_regions_are_split(spark, drifting):
+    kept = drop_near_duplicates(documents(spark, drifting), regions=TINY_TASKS).collect()
+    firsts = {component for _, _, component, _ in expected_groups(drifting, 5, 80)}
+    assert sorted(row.doc_id for row in kept) == sorted(firsts)
+
+
+@pytest.mark.parametrize(("own", "reach"), [(1, LINKED_CORES), (9, CONNECTED_CORES)])
+def test_a_crowd_of_close_variants_is_never_compared_with_itself(spark, own, reach):
+    variant = f"concat(sequence(-99L, -1L), sequence(10 * id + 1, 10 * id + {own})) AS shingles"
     members = spark.range(3000).selectExpr("'all' AS region", "id", "1L AS copies", variant)
-    tasks, (core,) = split_regions(members, Similarity(), Regions(), materialize, with_cores=True)
+    tasks, (core,) = split_regions(members, Similarity(), Regions(), materialize, reach)
     assert (tasks.count(), core.count()) == (0, 3000)
 
 

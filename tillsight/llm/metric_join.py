@@ -8,7 +8,8 @@ cells with a lower number, and two visitors are never compared, so every pair me
 Spark splits regions until they fit a task, and the task goes on splitting until few sets are left
 to compare. A region so dense that its windows cover it is cut into tiles of a task's size. The
 inequality helps there too: sets within half the radius of one pivot all link with each other, so
-such a core, however large, need not be compared with itself.
+such a core, however large, need not be compared with itself. Where only groups are asked for, a
+core takes in every set that links with its pivot.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,10 @@ from tillsight.llm.shingles import Similarity
 from tillsight.operators.skew import join_by_key
 from tillsight.sources.scratch import Store
 
+# How far a core reaches around its pivot, as a share of the radius: not at all, so far that any two
+# of its sets link, or so far that all of them link with the pivot.
+NO_CORES, LINKED_CORES, CONNECTED_CORES = 0.0, 0.5, 1.0
+
 _MEMBER = ("region", "id", "copies", "marks", "shingles")
 
 # Sets that share a bit of their ``marks`` are not compared. Each split has a bit for its visitors,
@@ -60,12 +65,12 @@ class Stays(NamedTuple):
 
 
 def split_regions(
-    members: DataFrame, similarity: Similarity, regions: Regions, store: Store, with_cores: bool
+    members: DataFrame, similarity: Similarity, regions: Regions, store: Store, core_reach: float
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Split the regions of ``members`` (region, id, copies, shingles) until each fits a task.
 
-    ``with_cores`` also gives tables (region, id, copies) in which all sets of a region link with
-    each other. ``join_regions`` then finds all links but these.
+    Also gives tables (region, id, copies) whose regions are the cores of that ``core_reach``.
+    ``join_regions`` then finds all links but those within a core.
     """
     radius = 1 - similarity.threshold
     members = members.select("*", *named(marks="0L", parent_load="double('inf')"))
@@ -80,10 +85,10 @@ def split_regions(
         finished += [members.where("load IS NULL"), _tiles(members.where(~can_split))]
         if not members.where(can_split).count():
             break
-        core_mark = with_cores << (_SPARK_LEVELS + level)
-        members = store(_split(members.where(can_split), level, core_mark, radius, regions))
-        if with_cores:
-            cores.append(members.where(F.col("marks") == core_mark).select(*_MEMBER[:3]).distinct())
+        members = store(_split(members.where(can_split), level, radius, core_reach, regions))
+        if core_reach:
+            core = members.where(F.col("marks") == _core_mark(level))
+            cores.append(core.select(*_MEMBER[:3]).distinct())
     return reduce(DataFrame.union, (part.select(*_MEMBER) for part in finished)), cores
 
 
@@ -141,8 +146,12 @@ def _overloads(members: DataFrame, regions: Regions) -> DataFrame:
     return loads.agg(*named(load="sum(load)", crowd=crowd)).where("load > 1")
 
 
+def _core_mark(level: int) -> int:
+    return 1 << (_SPARK_LEVELS + level)
+
+
 def _split(
-    members: DataFrame, level: int, core_mark: int, radius: float, regions: Regions
+    members: DataFrame, level: int, radius: float, core_reach: float, regions: Regions
 ) -> DataFrame:
     """Move the members of large regions into Voronoi cells, a task's worth at a time."""
     draw = f"xxhash64(id, {level})"
@@ -161,7 +170,8 @@ def _split(
         cell_names = pa.array(cells).cast(stays["region"].type)
         region = pc.binary_join_element_wise(stays["region"], cell_names, "/")
         marks = stays["marks"].to_numpy() | is_visit.astype(np.int64) << level
-        marks[(marks == 0) & (cells > 0) & (distances < radius / 2 - _ROUNDING)] = core_mark
+        is_close = (cells > 0) & (distances < core_reach * radius - _ROUNDING)
+        marks[is_close & (marks == 0)] = _core_mark(level)
         values = [region, stays["id"], stays["copies"], marks, stays["shingles"], stays["load"]]
         return pa.table(values, names=columns.names)
 

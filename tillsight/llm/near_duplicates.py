@@ -15,7 +15,14 @@ from tillsight.functions import named
 from tillsight.llm.batches import lists_of, text_batches
 from tillsight.llm.components import LINK_SUMMARY, LinkSummary, with_components
 from tillsight.llm.documents import document_key, given_id, keyed_texts, unwrapped, wrapped
-from tillsight.llm.metric_join import Regions, join_regions, split_regions
+from tillsight.llm.metric_join import (
+    CONNECTED_CORES,
+    LINKED_CORES,
+    NO_CORES,
+    Regions,
+    join_regions,
+    split_regions,
+)
 from tillsight.llm.neighbourhoods import own_shingles, sampled_sets, with_regions
 from tillsight.llm.shingles import Similarity, shingle_sets
 from tillsight.operators.skew import broadcast_if_small, join_by_key
@@ -33,7 +40,7 @@ def near_duplicate_groups(
     different texts under one id, one stands for all. Documents without an id link like any other,
     and a component of only such documents has a null id. Other columns are ignored.
     """
-    groups = _groups(docs, similarity, regions)
+    groups = _groups(docs, similarity, regions, LINKED_CORES)
     component = given_id("component").alias("component_id")
     return groups.select(given_id().alias("doc_id"), "n_shingles", component, "n_links")
 
@@ -42,7 +49,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), regions: Regions = Regions()
 ) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, as it is and only once."""
-    affected = _groups(docs, similarity, regions).where("component != id OR n_rows > 1")
+    groups = _groups(docs, similarity, regions, CONNECTED_CORES)
+    affected = groups.where("component != id OR n_rows > 1")
     affected = affected.selectExpr("id", "component = id AS is_first")
     rows = wrapped(docs, document_key()).withColumn("id", F.col("key.id"))
     rows = rows.join(broadcast_if_small(affected), "id", "left")
@@ -66,14 +74,18 @@ def similar_pairs(
 
     with workspace(docs.sparkSession) as store:
         *_, members = _classes(docs, similarity, store)
-        tasks, _ = split_regions(members, similarity, regions, store, with_cores=False)
+        tasks, _ = split_regions(members, similarity, regions, store, NO_CORES)
         columns = "id long, other long, jaccard double"
         links = join_regions(tasks, similarity, regions, pairs, columns)
         ids = given_id().alias("doc_id"), given_id("other").alias("other_id")
         return materialize(links.select(*ids, "jaccard"))
 
 
-def _groups(docs: DataFrame, similarity: Similarity, regions: Regions) -> DataFrame:
+def _groups(
+    docs: DataFrame, similarity: Similarity, regions: Regions, core_reach: float
+) -> DataFrame:
+    """Each document's ``component``, and ``n_links`` as if all sets of a core were linked."""
+
     def summarize(sets: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
         summary = LinkSummary(sets["id"].to_numpy(), sets["copies"].to_numpy())
         summary.add(a, b)
@@ -81,7 +93,7 @@ def _groups(docs: DataFrame, similarity: Similarity, regions: Regions) -> DataFr
 
     with workspace(docs.sparkSession) as store:
         documents, classes, members = _classes(docs, similarity, store)
-        tasks, cores = split_regions(members, similarity, regions, store, with_cores=True)
+        tasks, cores = split_regions(members, similarity, regions, store, core_reach)
         found = join_regions(tasks, similarity, regions, summarize, LINK_SUMMARY)
         for core in cores:
             totals = core.groupBy("region").agg(*named(root="min(id)", total="sum(copies)"))
