@@ -98,6 +98,28 @@ def test_restating_covers_every_kind_of_change_and_happens_once(spark, output):
     assert tuples(reports.read_kpi_summary(output)) == [(1, 4, 4, "2023-02-01 to 2023-04-06")]
 
 
+def test_restated_reports_equal_fresh_ones_after_a_stop(spark, awkward_dir, output, tmp_path):
+    with stopping_after("retail_invoices", 1):
+        updates.restate_monthly_revenue(spark, awkward_dir, output_dir=output.root)
+    changes = updates.restate_monthly_revenue(spark, awkward_dir, output_dir=output.root)
+    assert_same_rows(changes, sql_result("restate_monthly_revenue", awkward_dir))
+
+    lines = read_rows(awkward_dir, "invoice_lines") + read_rows(awkward_dir, "invoice_feed")
+    fresh = sql_result("kpi_summary", write_data(tmp_path / "merged", invoice_lines=lines))
+    assert_same_rows(money_as_double(reports.read_kpi_summary(output)), fresh)
+
+
+def test_a_shared_invoice_counts_once_while_a_customer_leaves_and_returns(spark, output):
+    ledger = [line(1, "1", quantity=2), line(2, "1"), line(3, "2", day=40)]
+    published = PublishedRevenue(output, lines_frame(spark, ledger))
+    published.start()
+    published.absorb(lines_frame(spark, [line(1, "C3", day=1, quantity=-3)]))
+    assert tuples(reports.read_kpi_summary(output)) == [(2, 2, 2, "2023-01-01 to 2023-02-10")]
+    assert tuples(published.invoices.stored([1]), "invoice", "n_lines") == [("1", -1)]
+    published.absorb(lines_frame(spark, [line(1, "4", day=41, quantity=5)]))
+    assert tuples(reports.read_kpi_summary(output)) == [(3, 4, 6, "2023-01-01 to 2023-02-11")]
+
+
 def test_a_history_that_is_months_behind_catches_up(spark, tmp_path):
     lines = [line(1 + month % 3, str(month), day=31 * month) for month in range(7)]
     for known in (2, 7):
@@ -175,7 +197,7 @@ def test_a_delivery_reads_only_its_own_customers_and_times(spark, small_dir, out
     totals = CustomerTotals(output, read_ledger(spark, small_dir), count_products=True)
     totals.start()
     delivery = lines_frame(spark, [line(77)])
-    totals.values.of_customers(delivery, before=1).explain("formatted")
+    totals.values.touched_by(delivery, before=1).explain("formatted")
     plan = capsys.readouterr().out
     assert "LessThanOrEqual(customer_id,77)" in plan and "invoice_lines" not in plan
     totals.added.contemporaries(delivery).explain("formatted")

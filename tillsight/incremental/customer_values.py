@@ -1,59 +1,36 @@
 """The invoices and products that each customer has had, which keep distinct counts exact."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillsight.incremental.lines import absent_from
-from tillsight.operators.skew import broadcast_if_small
-from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
+from tillsight.incremental.sorted_tables import SortedTable
+from tillsight.sources.batch_tables import STARTING_BATCH
 from tillsight.sources.outputs import OutputFolder
 
 _KEY = ("customer_id", "invoice", "stock_code")
 
-# A delivery's customers are covered by this many ranges of ids at most.
-_RANGES = 64
 
-
-class CustomerValues(BatchTable):
-    """A row per customer and distinct invoice or stock code, in order of customer.
-
-    That order lets a delivery skip the row groups and pages of customers it does not touch.
-    """
+class CustomerValues(SortedTable):
+    """A row per customer and distinct invoice or stock code, in order of customer."""
 
     def __init__(self, folder: OutputFolder, with_products: bool):
         schema = "customer_id bigint, invoice string, stock_code string"
-        super().__init__(folder, "customer_values", schema)
+        super().__init__(folder, "customer_values", schema, order=_KEY)
         self.with_products = with_products
 
     def start(self, lines: DataFrame) -> None:
         """Store the values of the starting lines, unless that is done."""
-        self._append_in_order(STARTING_BATCH, self._values(lines))
+        self.append(STARTING_BATCH, self._values(lines))
 
     def insert_absent(self, batch: int, lines: DataFrame) -> DataFrame:
         """Store as that batch, and return, the values of ``lines`` that no earlier batch has."""
         if not self.has(batch):
-            new = absent_from(self._values(lines), self.of_customers(lines, before=batch), _KEY)
-            self._append_in_order(batch, new)
+            new = absent_from(self._values(lines), self.touched_by(lines, before=batch), _KEY)
+            self.append(batch, new)
         return self.stored([batch])
 
-    def of_customers(self, lines: DataFrame, before: int) -> DataFrame:
-        """The values that the customers of ``lines`` had before a batch."""
-        earlier = [number for number in self.batches() if number < before]
-        if not earlier:
-            return self.stored([])
-        customers = lines.select("customer_id").distinct()
-        ranges = customers.repartitionByRange(_RANGES, "customer_id")
-        ranges = ranges.groupBy(F.spark_partition_id())
-        ranges = ranges.agg(F.min("customer_id"), F.max("customer_id")).collect()
-        touched = " OR ".join(f"customer_id BETWEEN {low}L AND {high}L" for _, low, high in ranges)
-        nearby = self.stored(earlier).where(touched or "false")
-        return nearby.join(broadcast_if_small(customers), "customer_id", "left_semi")
-
     def _values(self, lines: DataFrame) -> DataFrame:
         code = "stock_code" if self.with_products else "string(NULL)"
         stacked = f"stack(2, invoice, NULL, NULL, {code}) AS (invoice, stock_code)"
         values = lines.selectExpr("customer_id", stacked)
         return values.where("coalesce(invoice, stock_code) IS NOT NULL").distinct()
-
-    def _append_in_order(self, batch: int, values: DataFrame) -> None:
-        self.append(batch, values.orderBy(*_KEY))

@@ -1,31 +1,50 @@
 """The published revenue reports, restated when new or late lines come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import display, named, sums
+from tillsight.functions.numbers import total
+from tillsight.functions.times import day, month_end
 from tillsight.incremental.lines import LineTable
-from tillsight.operators import revenue
+from tillsight.incremental.sorted_tables import SortedTable
 from tillsight.operators.cleaning import clean_lines, usable_lines
-from tillsight.operators.customer_base import TradingHistory, ledger_activity
-from tillsight.operators.totals import invoice_activity
+from tillsight.operators.cohorts import RETAIL, cohort
+from tillsight.operators.customer_base import ledger_activity
+from tillsight.operators.revenue import revenue_changes
+from tillsight.operators.skew import join_customers
+from tillsight.operators.spines import fill_spine, month_spine
+from tillsight.operators.totals import ACTIVITY_KEY, customer_totals, invoice_activity
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import reports
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
-from tillsight.sources.schemas import MONEY, MONTHLY_REVENUE
-from tillsight.sources.scratch import materialize
+from tillsight.sources.schemas import MONEY
+from tillsight.sources.scratch import materialize, workspace
 
 _ACTIVITY = (
     "customer_id bigint, invoice string, invoice_ts timestamp_ntz, n_lines bigint, "
     f"net_quantity bigint, net_spend {MONEY}"
 )
+_INVOICES = "invoice string, n_lines bigint"
+_JOURNAL = f"day date, n_lines bigint, revenue {MONEY}, n_customers bigint, n_transactions bigint"
 
 
 class PublishedRevenue:
-    """The monthly series and the summary record, with the invoice activity behind them.
+    """The monthly series and the summary record, as the sums of a journal of changes.
+
+    One late line can change a customer's cohort and with it every month they bought in. A delivery
+    therefore books the new activity of retail customers, and books in or out the earlier activity
+    of those who enter or leave that cohort. It reads only the customers and invoices it touches.
 
-    One late line can change a customer's cohort and with it every month they bought in. Months
-    are therefore summed anew from the stored activity; the ledger's lines are cleaned only once.
+    Attributes:
+        added: The delivered lines that were new.
+        activity: The activity of the customers of all cohorts.
+        invoices: How many retail lines each batch adds to an invoice, or takes from it.
+        journal: The same per day, with the revenue; and without a day, the change in the numbers
+            of retail customers and invoices.
     """
 
     def __init__(self, folder: OutputFolder, ledger: DataFrame, settings: Settings = DEFAULTS):
@@ -33,32 +52,86 @@ class PublishedRevenue:
         self.ledger = ledger
         self.settings = settings
         self.added = LineTable(folder, "added_lines", ledger=usable_lines(ledger, settings))
-        self.activity = BatchTable(folder, "invoice_activity", _ACTIVITY)
-        self.starting = BatchTable(folder, "starting_revenue", MONTHLY_REVENUE)
+        self.activity = SortedTable(folder, "invoice_activity", _ACTIVITY, order=ACTIVITY_KEY)
+        self.invoices = SortedTable(folder, "retail_invoices", _INVOICES, order=["invoice"])
+        self.journal = BatchTable(folder, "revenue_journal", _JOURNAL)
 
     def start(self) -> None:
-        """Keep the ledger's own series and publish it, unless that is done."""
+        """Book the ledger and publish its series, unless that is done."""
         if not self.activity.has(STARTING_BATCH):
-            self.activity.append(STARTING_BATCH, ledger_activity(self.ledger, self.settings))
-        if not self.starting.has(STARTING_BATCH):
-            series = revenue.monthly_revenue(self._history())
-            self.starting.append(STARTING_BATCH, reports.write_monthly_revenue(self.folder, series))
+            with workspace(self.folder.spark) as store:
+                # A sort reads its input twice, and the lines should be cleaned only once.
+                activity = store(ledger_activity(self.ledger, self.settings))
+                self.activity.append(STARTING_BATCH, activity)
+        if not self.journal.has(STARTING_BATCH):
+            self._book(STARTING_BATCH)
+        if not self.folder.has(reports.MONTHLY_REVENUE):
+            reports.write_monthly_revenue(self.folder, self._series())
 
     def absorb(self, raw: DataFrame) -> DataFrame:
         """Take in raw lines, update both reports, and compare each month with the start."""
         self.added.insert_absent(clean_lines(raw, self.settings))
-        for batch in self.activity.lagging_behind(self.added):
+        for batch in self.journal.lagging_behind(self.added):
             self.activity.append(batch, invoice_activity(self.added.read([batch])))
+            self._book(batch)
 
-        history = self._history()
-        starting = self.starting.stored().drop("batch")
-        changes = materialize(revenue.revenue_changes(starting, revenue.monthly_revenue(history)))
+        changes = materialize(revenue_changes(self._series([STARTING_BATCH]), self._series()))
         merged = changes.where(F.col("status") != "deleted")
         merged = merged.select("month_end", F.col("new_revenue").alias("revenue"))
         reports.write_monthly_revenue(self.folder, merged)
-        reports.write_kpi_summary(self.folder, revenue.headline_figures(history))
+        reports.write_kpi_summary(self.folder, self._summary())
         return changes
 
-    def _history(self) -> TradingHistory:
-        lines = self.added.read().unionByName(self.added.ledger, allowMissingColumns=True)
-        return TradingHistory(self.activity.stored(), lines, self.settings)
+    def _book(self, batch: int) -> None:
+        """Enter in the journal what a stored batch of activity changes."""
+        new = self.activity.stored([batch])
+        with workspace(self.folder.spark) as store:
+            earlier = store(self.activity.touched_by(new, before=batch))
+            activity = earlier.unionByName(new)
+            customers = store(self._standing(earlier, activity))
+            sign = F.when(F.col("batch") == batch, F.col("is_retail")).otherwise(F.col("entered"))
+            signed = join_customers(activity, customers).withColumn("sign", sign).where("sign != 0")
+            lines = named(n_lines="sum(sign * n_lines)")
+            revenue = named(revenue="sum(if(sign > 0, net_spend, -net_spend))")
+
+            invoices = signed.where("invoice IS NOT NULL").groupBy("invoice").agg(*lines)
+            self.invoices.append(batch, invoices)
+            entries = signed.groupBy(day("invoice_ts").alias("day")).agg(*lines, *revenue)
+            gained_customers = customers.agg(*named(n_customers="sum(entered)"))
+            for count in (gained_customers, self._gained_invoices(batch)):
+                entries = entries.unionByName(count, allowMissingColumns=True)
+            self.journal.append(batch, entries)
+
+    def _standing(self, earlier: DataFrame, now: DataFrame) -> DataFrame:
+        """Per customer ``is_retail``, 1 or 0, and ``entered``, which is -1 for those who left."""
+        is_retail = (cohort(self.settings) == RETAIL).cast("int")
+        before = customer_totals(earlier).select("customer_id", is_retail.alias("was_retail"))
+        customers = customer_totals(now).join(before, "customer_id", "left")
+        entered = (is_retail - F.zeroifnull("was_retail")).alias("entered")
+        return customers.select("customer_id", is_retail.alias("is_retail"), entered)
+
+    def _gained_invoices(self, batch: int) -> DataFrame:
+        """An invoice counts as long as any of its customers is retail."""
+        changed = self.invoices.stored([batch])
+        entries = self.invoices.touched_by(changed, before=batch).unionByName(changed)
+        lines = named(now="sum(n_lines)", earlier=f"sum(if(batch < {batch}, n_lines, 0))")
+        gained = named(n_transactions="count_if(now > 0) - count_if(earlier > 0)")
+        return entries.groupBy("invoice").agg(*lines).agg(*gained)
+
+    def _balances(self, batches: Sequence[int] | None = None) -> DataFrame:
+        _, *figures = self.journal.schema.names
+        return self.journal.stored(batches).groupBy("day").agg(*sums(*figures))
+
+    def _series(self, batches: Sequence[int] | None = None) -> DataFrame:
+        days = self._balances(batches).where("n_lines > 0")
+        months = days.groupBy(month_end("day").alias("month_end")).agg(*sums("revenue"))
+        return fill_spine(month_spine(days, "day", "day"), months, zeros=["revenue"])
+
+    def _summary(self) -> DataFrame:
+        trading_day = F.when(F.col("n_lines") > 0, F.col("day"))
+        return self._balances().agg(
+            total("n_customers").alias("n_customers"),
+            total("n_transactions").alias("n_transactions"),
+            total("revenue").alias("total_revenue"),
+            display.date_range(F.min(trading_day), F.max(trading_day)).alias("date_range"),
+        )
