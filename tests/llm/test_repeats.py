@@ -44,6 +44,41 @@ def test_long_repeats_go_with_their_offsets_and_short_ones_stay(spark):
     assert found[3].text == found[None].text == ""
 
 
+def test_a_passage_goes_whole_though_it_starts_and_ends_inside_sentences(spark):
+    random = Random(5)
+    sentence = prose(random, 22)
+    passages = [f"{prose(random, 15)}. {sentence}. {prose(random, 16)}", prose(random, 25)]
+    short = prose(random, 24)
+    rows = [(0, f"{sentence}. Elsewhere first")]
+    for number, passage in enumerate([*passages, short]):
+        rows += [(1 + number, f"So {passage} then"), (11 + number, f"É 😀 {passage.upper()}\nend")]
+    found = {row.doc_id: row.text for row in remove_repeats(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {11: "É 😀 \nend", 12: "É 😀 \nend"}
+
+
+def test_a_short_document_made_only_of_repeats_goes(spark):
+    note = "\nSee you. Take care.\nBye\n"
+    rows = [(1, note), (2, note), (3, "Bye\nTake care.\n"), (4, "Bye\nfor now\nTake care.")]
+    found = {row.doc_id: row.text for row in remove_repeats(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {2: "", 3: ""}
+
+
+def test_passages_are_those_of_a_search_through_every_window(big_spark):
+    random = Random(6)
+    rows = [(number, prose(random, random.randint(0, 120), vocabulary=3)) for number in range(60)]
+    seen, expected = set(), {}
+    for number, text in rows:
+        words, cut = text.split(), set()
+        for start in range(len(words) - 7):
+            if (window := tuple(words[start : start + 8])) in seen:
+                cut.update(range(start, start + 8))
+            seen.add(window)
+        expected[number] = [word for place, word in enumerate(words) if place not in cut]
+
+    found = remove_repeats(documents(big_spark, rows), Units((), passage_words=8)).collect()
+    assert {row.doc_id: row.text.split() for row in found} == expected
+
+
 def test_the_best_rank_keeps_a_paragraph_and_ties_go_to_the_lowest_id(spark):
     docs = documents(spark, [(n, f"own {n}\n\nshared\nlines") for n in range(4)])
     rank = F.expr("CASE doc_id WHEN 0 THEN NULL WHEN 1 THEN 5 ELSE 2 END")

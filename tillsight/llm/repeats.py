@@ -1,11 +1,11 @@
 """Removing text that a corpus repeats, by hashing its lines or paragraphs.
 
 Every unit is normalised and hashed, the digests are grouped over the whole corpus, and all but the
-earliest occurrence of each is cut out. Cuts are reported as offsets into the original text.
+earliest occurrence of each is cut out. Passages that start or end inside a unit are matched word by
+word. Cuts are reported as offsets into the original text.
 """
 
 import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from tillsight.functions import named
 from tillsight.llm.batches import text_batches
 from tillsight.llm.documents import beside_rows, document_key, unwrapped, whole_text
+from tillsight.llm.passages import plain_form, segments, windows
 from tillsight.operators.skew import join_by_shuffle
-from tillsight.sources.scratch import materialize, workspace
+from tillsight.sources.scratch import Store, materialize, workspace
 
 # Patterns for a unit with the separator that follows it.
 PARAGRAPHS = r"(?:[^\r\n]+\r?\n?)+[\r\n]*"
 LINES = r"[^\n]+\n*"
 SENTENCES = r"(?:[^.!?\n]+|[.!?](?! ))+(?:[.!?] +)?"
 
-_UNIT_FIELDS = ("level", "number", "start", "end", "n_words", "digest")
+# text_start and text_end are null unless only white space lies between the unit and that edge.
+_UNIT_FIELDS = ("level", "number", "start", "end", "text_start", "text_end", "n_words", "digest")
+_SPAN_FIELDS = ("key", "start", "end", "first_id")
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,15 @@ class Units:
     Each of the ``patterns`` cuts all texts into units. Lines are also cut into their sentences by
     default, since a passage that was pasted into a line repeats no whole line. Neighbouring repeats
     go if they have ``min_words`` together, which spares headings and stock phrases; at 1, every
-    repeated unit goes.
+    repeated unit goes. A document made only of repeated units goes however short it is.
+
+    Any ``passage_words`` words in a row that came earlier go as well, wherever they start and end.
+    With None, only whole units go.
     """
 
     patterns: tuple[str, ...] = (LINES, SENTENCES)
     min_words: int = 25
+    passage_words: int | None = 25
 
 
 def repeated_spans(
@@ -48,21 +55,18 @@ def repeated_spans(
     """The stretches that ``remove_repeats`` cuts: key, start, end and first_id.
 
     Offsets count code points of the original text from 0, the end excluded, and stretches neither
-    overlap nor touch. first_id is the id of the document that keeps the stretch's first unit.
+    overlap nor touch. first_id is the id of the earliest document with the stretch's first repeat.
     """
     rank = F.lit(0) if rank is None else rank
     rank = F.coalesce(rank.cast("double"), F.lit(float("inf"))).alias("rank")
     texts = docs.select(document_key(), rank, whole_text().alias("text"))
-    place = F.struct("rank", "id", "content", "start")
+    texts = texts.select("key.*", "rank", "text")
     with workspace(docs.sparkSession) as store:
-        occurrences = store(_occurrences(texts.select("key.*", "rank", "text"), units))
-        summary = F.min(place).alias("first"), F.count("*").alias("n")
-        firsts = occurrences.groupBy("digest").agg(*summary)
-        later = join_by_shuffle(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
-        later = later.where(place > F.col("first")).selectExpr(
-            "struct(id, content) AS key", *_UNIT_FIELDS[:-1], "first.id AS first_id"
-        )
-        return materialize(_stretches(later.repartition("key").distinct(), units.min_words))
+        spans = _repeated_runs(texts, units, store)
+        if units.passage_words:
+            spans = spans.unionByName(_repeated_passages(texts, units.passage_words, store))
+        source = "min_by(first_id, struct(start, -end, first_id))"
+        return materialize(_stretches(spans, first_id=source))
 
 
 def remove_repeats(
@@ -99,12 +103,15 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
     patterns = [re.compile(pattern) for pattern in units.patterns]
 
     def cut_up(row: int, text: str) -> Iterator[tuple]:
+        first, last = len(text) - len(text.lstrip()), len(text.rstrip())
         for level, pattern in enumerate(patterns):
             number = 0
             for unit in pattern.finditer(text):
-                if words := unicodedata.normalize("NFKC", unit[0]).casefold().split():
+                if words := plain_form(unit[0]).split():
                     digest = xxhash.xxh3_128_digest(" ".join(words).encode(), level)
-                    yield row, level, number, *unit.span(), len(words), digest
+                    start, end = unit.span()
+                    edges = 0 if start <= first else None, len(text) if end >= last else None
+                    yield row, level, number, start, end, *edges, len(words), digest
                     number += 1
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,16 +127,66 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
     return texts.mapInArrow(hashed, f"id long, content long, rank double, {numbers}, digest binary")
 
 
-def _stretches(later: DataFrame, min_words: int) -> DataFrame:
-    """Join neighbouring repeats into runs, keep the long ones, and merge those of all patterns."""
-    extent = named(start="min(start)", end="max(end)")
-    run = "number - row_number() OVER (PARTITION BY key, level ORDER BY number)"
-    runs = later.withColumn("run", F.expr(run)).groupBy("key", "level", "run")
-    runs = runs.agg(*extent, *named(first_id="min_by(first_id, start)", n_words="sum(n_words)"))
+def _later(occurrences: DataFrame, store: Store) -> DataFrame:
+    """All but the earliest occurrence of each digest, with their ``key`` and its ``first_id``."""
+    place = F.struct("rank", "id", "content", "start")
+    firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = join_by_shuffle(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
+    later = later.where(place > F.col("first"))
+    later = later.selectExpr("*", "struct(id, content) AS key", "first.id AS first_id")
+    return later.drop("id", "content", "rank", "digest", "first", "n")
+
+
+def _repeated_runs(texts: DataFrame, units: Units, keep: Store) -> DataFrame:
+    """The runs of neighbouring repeated units that are long enough or make up their document."""
+    with workspace(texts.sparkSession) as store:
+        later = _later(store(_occurrences(texts, units)), store).repartition("key").distinct()
+        run = "number - row_number() OVER (PARTITION BY key, level ORDER BY number)"
+        is_whole = "count(text_start) > 0 AND count(text_end) > 0"
+        summary = named(
+            start=f"if({is_whole}, 0, min(start))",
+            end=f"if({is_whole}, max(text_end), max(end))",
+            first_id="min_by(first_id, start)",
+            goes=f"{is_whole} OR sum(n_words) >= {units.min_words}",
+        )
+        runs = later.withColumn("run", F.expr(run)).groupBy("key", "level", "run").agg(*summary)
+        return keep(runs.where("goes").select(*_SPAN_FIELDS))
+
 
-    in_order = "PARTITION BY key ORDER BY start, level ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    runs = runs.where(F.col("n_words") >= min_words)
-    runs = runs.withColumn("is_apart", F.expr(f"start > max(end) OVER ({in_order} 1 PRECEDING)"))
-    runs = runs.withColumn("stretch", F.expr(f"count_if(is_apart) OVER ({in_order} CURRENT ROW)"))
-    source = named(first_id="min_by(first_id, struct(start, level))")
-    return runs.groupBy("key", "stretch").agg(*extent, *source).drop("stretch")
+def _repeated_passages(texts: DataFrame, n_words: int, keep: Store) -> DataFrame:
+    """Spans that cover exactly the windows of ``n_words`` words that came earlier.
+
+    Equal windows lie in segments with the same anchor. A segment that equals an earlier one goes
+    whole, so windows are compared one by one only where different segments share an anchor.
+    """
+    with workspace(texts.sparkSession) as store:
+        with workspace(texts.sparkSession) as briefly:
+            every = briefly(segments(texts.withColumn("offset", F.lit(0)), n_words))
+            shared = store(_sharing_an_anchor(every, briefly))
+        copies = keep(_later(shared, store).select(*_SPAN_FIELDS))
+
+        first = named(first="min(struct(rank, id, content, start, end, anchor))")
+        variants = store(shared.groupBy("digest").agg(*first).select("first.*"))
+        key = F.struct("id", "content").alias("key")
+        doubtful = _stretches(_sharing_an_anchor(variants, store).select(key, "start", "end"))
+        doubtful = doubtful.groupBy("key").agg(*named(spans="collect_list(struct(start, end))"))
+        excerpts = beside_rows(texts, store(doubtful), key, entries="size(spans)")
+        excerpt = "substr(row.text, span.start + 1, span.end - span.start) AS text"
+        listed = f"inline(transform(spans, span -> struct(span.start AS offset, {excerpt})))"
+        excerpts = excerpts.selectExpr("row.id", "row.content", "row.rank", listed)
+        parts = _later(store(windows(excerpts, n_words)), store)
+        return copies.unionByName(keep(parts.select(*_SPAN_FIELDS)))
+
+
+def _sharing_an_anchor(rows: DataFrame, store: Store) -> DataFrame:
+    counts = rows.groupBy("anchor").agg(F.count("*").alias("n"))
+    return join_by_shuffle(rows, store(counts.where("n > 1")), "anchor", counted="n").drop("n")
+
+
+def _stretches(spans: DataFrame, **summary: str) -> DataFrame:
+    """Merge the spans of a key that overlap or touch, with a ``summary`` of each stretch."""
+    in_order = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    spans = spans.withColumn("is_apart", F.expr(f"start > max(end) OVER ({in_order} 1 PRECEDING)"))
+    spans = spans.withColumn("stretch", F.expr(f"count_if(is_apart) OVER ({in_order} CURRENT ROW)"))
+    extent = named(start="min(start)", end="max(end)", **summary)
+    return spans.groupBy("key", "stretch").agg(*extent).drop("stretch")
