@@ -82,6 +82,23 @@ def test_a_term_reveals_its_mutual_information_with_a_protected_one(spark):
     assert list(map(tuple, found.collect())) == [("colchicine", 4.0, "[REDACTED]")]
 
 
+def test_a_unique_name_is_hidden_beside_an_address_that_occurs_once(spark):
+    # The name and the address are made up for the test.
+    rows = [(1, "write to Quirk at zq@mail.example")]
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows + FILLER)).collect()}
+    assert found == dict(FILLER) | {1: "write to [REDACTED] at [EMAIL]"}
+
+
+def test_a_name_counts_far_from_the_address_and_copies_add_no_evidence(spark):
+    # The letters, names and addresses are made up for the test.
+    body = "write to the ward " * 10
+    letters = [f"Quirk {body}{end} zq@mail.example" for end in ("at", "or")]
+    copies = [f"Yonder {body}at y@mail.example"] * 2
+    rows = list(enumerate([*letters, *copies, "call Quirk or Yonder"]))
+    found = revealing_terms(documents(spark, rows + FILLER)).collect()
+    assert [row.term for row in found] == ["quirk"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 

@@ -7,10 +7,9 @@ reveals too much is cut down to its first letters if those are harmless, and rem
 every document that has it.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 import regex
@@ -22,7 +21,7 @@ from tillsight.llm.batches import text_batches
 from tillsight.llm.documents import beside_rows, keyed_texts, unwrapped, whole_text
 from tillsight.llm.identifiers import HINT, Span, digits_of, find_identifiers
 from tillsight.operators import skew
-from tillsight.operators.skew import broadcast_if_small, is_small, join_by_key
+from tillsight.operators.skew import is_small, join_by_key
 from tillsight.sources.scratch import Store, materialize, workspace
 
 _TERM = regex.compile(r"[\p{L}\p{N}\p{M}]+")
@@ -33,16 +32,15 @@ _REMOVED = "[REDACTED]"
 class Disclosure:
     """When a term reveals too much of an entity.
 
-    It must stand within ``window`` terms of the entity in ``min_documents`` documents, which are
-    more than ``confidence`` of all that have the term, and carry ``share`` of the entity's bits.
+    It must carry ``share`` of the entity's bits, and a text with the term must hold the entity,
+    anywhere in it, with a chance above ``confidence``. If k of the term's n texts do, the chance is
+    smoothed to (k + 1) / (n + 2). Exact copies are no further evidence and count once in that.
     ``protected`` names further entities, as terms in lower case. A generalised term keeps
     ``stem_length`` letters.
     """
 
     share: float = 0.8
     confidence: float = 0.5
-    min_documents: int = 2
-    window: int = 8
     stem_length: int = 3
     protected: frozenset[str] = frozenset()
 
@@ -51,7 +49,7 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
     """Each ``term`` that reveals too much, with the most ``bits`` and its ``replacement``."""
     with workspace(docs.sparkSession) as store:
         texts = keyed_texts(docs)
-        return materialize(_revealing(texts, store(_frequencies(texts)), disclosure, store))
+        return materialize(_revealing(texts, _frequencies(texts, store), disclosure, store))
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -64,7 +62,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """
     with workspace(docs.sparkSession) as store:
         texts = keyed_texts(docs)
-        frequencies = store(_frequencies(texts))
+        frequencies = _frequencies(texts, store)
         revealing = store(_revealing(texts, frequencies, disclosure, store).drop("bits"))
         found = materialize(_terms_to_replace(texts, revealing, frequencies))
 
@@ -93,9 +91,14 @@ def _terms() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0)
 
 
-def _frequencies(texts: DataFrame) -> DataFrame:
-    mentions = texts.select(F.explode(F.array_distinct(_terms())).alias("term"))
-    return mentions.groupBy("term").agg(*named(with_term="count(*)"))
+def _frequencies(texts: DataFrame, store: Store) -> DataFrame:
+    """The number of documents ``with_term``, and of different ``texts_with_term``."""
+    texts = texts.select("key.content", "text")
+    copies = store(texts.groupBy("content").agg(*named(copies="count(*)")).where("copies > 1"))
+    texts = join_by_key(texts, copies, "content", "left", counted="copies")
+    mentions = texts.select("copies", F.explode(F.array_distinct(_terms())).alias("term"))
+    counts = named(with_term="count(*)", texts_with_term="round(sum(1 / coalesce(copies, 1)))")
+    return store(mentions.groupBy("term").agg(*counts))
 
 
 def _revealing(
@@ -103,22 +106,17 @@ def _revealing(
 ) -> DataFrame:
     """Stems are tested like terms, as if only their most frequent term occurred, which is safe."""
     stem = f"concat(left(term, {disclosure.stem_length}), '*')"
-    contexts = store(_contexts(texts, disclosure))
-    entities = contexts.groupBy("entity").agg(*named(with_entity="count(*)"))
-    entities = store(entities.where(F.col("with_entity") >= disclosure.min_documents))
-    forms = f"explode(array_union(terms, transform(terms, term -> {stem}))) AS term"
-    pairs = contexts.selectExpr("entity", forms).groupBy("entity", "term").count()
-    pairs = store(pairs.where(F.col("count") >= disclosure.min_documents))
-
-    stems = frequencies.groupBy(*named(term=stem)).agg(*named(with_term="max(with_term)"))
-    paired = broadcast_if_small(pairs.select("term").distinct())
-    paired = store(frequencies.unionByName(stems).join(paired, "term", "left_semi"))
-    pairs = join_by_key(join_by_key(pairs, entities, "entity"), paired, "term")
+    forms = F.expr(f"array_union(terms, transform(terms, term -> {stem}))")
+    pairs = store(_pairs(_contexts(texts, disclosure).withColumn("terms", forms), store))
+    highest = named(with_term="max(with_term)", texts_with_term="max(texts_with_term)")
+    stems = frequencies.groupBy(*named(term=stem)).agg(*highest)
+    pairs = pairs.join(frequencies.unionByName(stems), "term")
+    chance = (F.col("n_texts") + 1) / (F.greatest("texts_with_term", "n_texts") + 2)
     certainty = F.col("count") / F.greatest("with_term", "count")
     content = F.log2(texts.count() / F.col("with_entity"))
     bits = content + F.log2(certainty)
     is_telling = (bits > 0) & (bits >= disclosure.share * content)
-    is_over = is_telling & (certainty > disclosure.confidence)
+    is_over = is_telling & (chance > disclosure.confidence)
     over = store(pairs.where(is_over).groupBy("term").agg(F.max(bits).alias("bits")))
 
     is_stem = F.col("term").endswith("*")
@@ -129,6 +127,26 @@ def _revealing(
     return terms.select("term", "bits", replacement.alias("replacement"))
 
 
+def _pairs(contexts: DataFrame, store: Store) -> DataFrame:
+    """How often each ``term`` meets an entity: in ``count`` documents with ``n_texts`` texts.
+
+    Of the entity, only the number of documents ``with_entity`` is left, and equal rows come once.
+    """
+    once = named(copies="count(*)", entities="first(entities)", terms="first(terms)")
+    contexts = store(contexts.groupBy("content").agg(*once))
+    mentions = contexts.select("content", "copies", F.explode("entities").alias("entity"))
+    # Entities found in the same texts give the same counts, so one stands for all of them. A long
+    # list of addresses would otherwise pair each of them with each of its terms.
+    spread = named(with_entity="sum(copies)", found_in="bit_xor(content)")
+    entities = mentions.groupBy("entity").agg(*spread).groupBy("with_entity", "found_in")
+    entities = store(entities.agg(*named(entity="min(entity)")).drop("found_in"))
+    mentions = join_by_key(mentions, entities, "entity")
+    pairs = mentions.join(contexts.select("content", "terms"), "content")
+    pairs = pairs.select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
+    counts = named(count="sum(copies)", n_texts="count(*)")
+    return pairs.groupBy("entity", "with_entity", "term").agg(*counts).drop("entity").distinct()
+
+
 def _terms_to_replace(texts: DataFrame, revealing: DataFrame, frequencies: DataFrame) -> DataFrame:
     """For each key that has revealing terms, ``terms`` maps them to their replacements."""
     mentions = texts.select("key", F.explode(_terms()).alias("term"))
@@ -143,29 +161,28 @@ def _terms_to_replace(texts: DataFrame, revealing: DataFrame, frequencies: DataF
 
 
 def _contexts(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """A row per document and ``entity`` in it, with the distinct ``terms`` near the entity."""
-    schema = pa.schema({"entity": pa.string(), "terms": pa.list_(pa.string())})
-
-    def near_entities(text: str) -> dict[str, set[str]]:
-        near, entities = defaultdict(set), _entities(text, disclosure)
-        terms = list(_terms_outside(text, entities)) if entities else []
-        starts = [term.start() for term in terms]
-        for kind, start, end in entities:
-            value = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end]
-            first = max(0, bisect_right(starts, start) - disclosure.window)
-            around = terms[first : bisect_left(starts, end) + disclosure.window]
-            near[f"{kind}:{value.lower()}"].update(term[0].lower() for term in around)
-        return near
+    """A row per document with ``entities``: their digests, and all its other distinct ``terms``."""
+    lists = {"entities": pa.list_(pa.binary()), "terms": pa.list_(pa.string())}
+    schema = pa.schema({"content": pa.int64(), **lists})
+
+    def digest(kind: str, match: str) -> bytes:
+        value = digits_of(match) if kind in ("card", "phone") else match.lower()
+        return sha256(f"{kind}:{value}".encode()).digest()
+
+    def context(content: int, text: str) -> Iterator[dict]:
+        if spans := _entities(text, disclosure):
+            entities = {digest(kind, text[start:end]) for kind, start, end in spans}
+            terms = {term[0].lower() for term in _terms_outside(text, spans)}
+            yield {"content": content, "entities": list(entities), "terms": list(terms)}
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            found = (near_entities(text).items() for text in batch["text"].to_pylist())
-            rows = [{"entity": name, "terms": list(terms)} for own in found for name, terms in own]
+            rows = [found for row in batch.to_pylist() for found in context(**row)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    suspects = texts.select("text").where(_may_hold_entity(F.col("text"), disclosure))
-    contexts = suspects.mapInArrow(gather, "entity string, terms array<string>")
-    return contexts.withColumn("entity", F.unhex(F.sha2("entity", 256)))
+    suspects = texts.where(_may_hold_entity(F.col("text"), disclosure))
+    suspects = suspects.select("key.content", "text")
+    return suspects.mapInArrow(gather, "content long, entities array<binary>, terms array<string>")
 
 
 def _entities(text: str, disclosure: Disclosure) -> list[Span]:
