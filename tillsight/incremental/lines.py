@@ -1,13 +1,20 @@
 """A table that holds every invoice line once, however often and however late it is delivered."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import named
 from tillsight.functions.literals import literal
 from tillsight.functions.times import month_end
+from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.skew import tasks_for
+from tillsight.operators.totals import ACTIVITY_KEY
+from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
 from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.schemas import CLEANED_LINES, LINE_COLUMNS
@@ -46,34 +53,88 @@ class LineTable(BatchTable):
         self.columns = self.schema.names[:-1]
 
     def start(self, lines: DataFrame) -> None:
-        """Store the starting lines, which must be distinct."""
-        self._append_by_month(STARTING_BATCH, lines)
+        """Store the starting lines, unless that is done."""
+        if not self.has(STARTING_BATCH):
+            self.append(STARTING_BATCH, self._unseen(lines))
+
+    def absorb(self, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Clean raw lines and store the new ones as the next batch. They are shuffled once."""
+        self.append(self.next_batch(), clean_lines(raw, settings, self._unseen))
 
     def insert_absent(self, lines: DataFrame) -> None:
         """Store as the next batch those of the distinct ``lines`` that are new."""
         with cached(lines):
-            absent = absent_from(lines, self.contemporaries(lines), self.key)
-            self._append_by_month(self.next_batch(), absent)
+            self.append(self.next_batch(), self._unseen(lines, F.rank))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The stored lines, or those that the given batches added."""
         return self.stored(batches).select(*self.columns)
 
     def contemporaries(self, lines: DataFrame) -> DataFrame:
-        """The stored and the ledger's lines from the time spans of ``lines``, with their batch.
+        """The stored and the ledger's lines from the time spans of ``lines``, with their batch."""
+        return self._known_during(_monthly_spans(lines))
 
-        The months skip folders, and their time spans skip row groups, also in the ledger.
-        """
-        months = lines.groupBy(month_end("invoice_ts").alias("month_end"))
-        spans = months.agg(*named(first="min(invoice_ts)", last="max(invoice_ts)")).collect()
+    def _known_during(self, spans: Sequence[Row]) -> DataFrame:
+        """The months skip folders, and their time spans skip row groups, also in the ledger."""
         known = self.stored_partitions([f"month_end={span.month_end}" for span in spans])
         if self.ledger is not None:
             known = known.unionByName(self.ledger.select(*LINE_COLUMNS), allowMissingColumns=True)
-        during = (f"invoice_ts BETWEEN {literal(s.first)} AND {literal(s.last)}" for s in spans)
-        return known.where(" OR ".join(during) or "false")
-
-    def _append_by_month(self, batch: int, lines: DataFrame) -> None:
-        """Rebalancing gives a month one file, or several of a good size if it is large."""
-        dated = lines.withColumn("month_end", month_end("invoice_ts"))
-        dated = dated.hint("rebalance", "month_end")
-        self.append(batch, dated.sortWithinPartitions("month_end", "invoice_ts"))
+        return known.where(_is_during(spans))
+
+    def _unseen(self, lines: DataFrame, place: Callable[[], Column] = F.row_number) -> DataFrame:
+        """The lines that are not known, with their month, arranged as they are stored.
+
+        A line stays if it takes first ``place`` among its copies, where known ones go ahead.
+        """
+        spans = _monthly_spans(lines)
+        if not spans:
+            return _with_month(lines)
+        known, sizes = self._possible_copies(lines, spans)
+        identity = list(dict.fromkeys(["invoice_ts", *self.key]))
+        known = known.select(*identity, F.lit(True).alias("_is_known"))
+        both = self._dealt(lines.unionByName(known, allowMissingColumns=True), sizes)
+        copies = Window.partitionBy("month_end", *identity, "_task").orderBy(F.desc("_is_known"))
+        new = both.withColumn("_place", place().over(copies))
+        new = new.where("_place = 1 AND _is_known IS NULL").drop("_place", "_is_known", "_task")
+        return new.sortWithinPartitions("month_end", "invoice_ts")
+
+    def _possible_copies(self, lines: DataFrame, spans: list[Row]) -> tuple[DataFrame, Counter]:
+        """The known lines that may equal one of ``lines``, and the rows to compare per month."""
+        known = self._known_during(spans)
+        return known, _monthly_sizes(spans + _monthly_spans(known))
+
+    def _dealt(self, lines: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+        """Give a month one ``_task``, and so one file, or as many as its size calls for.
+
+        The lines of an invoice stay together, since they compress far better that way.
+        """
+
+        def of_month(numbers: Iterable[int]) -> Column:
+            entries = (f"{literal(month)}, {number}" for month, number in zip(sizes, numbers))
+            return F.expr(f"map({', '.join(entries)})[month_end]")
+
+        tasks = [tasks_for(size) for size in sizes.values()]
+        together = [name for name in ACTIVITY_KEY if name in self.key] or self.key
+        task = of_month(accumulate(tasks, initial=0)) + F.pmod(F.hash(*together), of_month(tasks))
+        return _with_month(lines).withColumn("_task", task).repartitionById(sum(tasks), "_task")
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month_end", month_end("invoice_ts"))
+
+
+def _monthly_spans(lines: DataFrame) -> list[Row]:
+    extent = named(first="min(invoice_ts)", last="max(invoice_ts)", n_lines="count(*)")
+    return _with_month(lines).groupBy("month_end").agg(*extent).collect()
+
+
+def _monthly_sizes(spans: Iterable[Row]) -> Counter:
+    sizes = Counter()
+    for span in spans:
+        sizes[span.month_end] += span.n_lines
+    return sizes
+
+
+def _is_during(spans: Iterable[Row]) -> str:
+    during = (f"invoice_ts BETWEEN {literal(s.first)} AND {literal(s.last)}" for s in spans)
+    return " OR ".join(during) or "false"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.incremental.customer_values import CustomerValues
 from tillsight.incremental.lines import LineTable
-from tillsight.operators.cleaning import clean_lines, is_cancellation, usable_lines
+from tillsight.operators.cleaning import is_cancellation, usable_lines
 from tillsight.operators.customer_base import ledger_totals
 from tillsight.operators.totals import AMOUNTS, line_activity
 from tillsight.settings import DEFAULTS, Settings
@@ -60,7 +60,7 @@ class CustomerTotals:
 
     def absorb(self, raw: DataFrame) -> None:
         """Take in a delivery of raw lines, and finish any earlier one that was interrupted."""
-        self.added.insert_absent(clean_lines(raw, self.settings))
+        self.added.absorb(raw, self.settings)
         for batch in self.table.lagging_behind(self.added):
             lines = self.added.read([batch])
             additions = self._amounts(lines).unionByName(self._new_values(lines, batch))

@@ -3,6 +3,8 @@
 Text is compared exactly throughout: ``m`` and ``POST `` are products, ``c123`` is a purchase.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,18 @@ def usable_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return raw.where(~is_anonymous() & is_priced() & is_product(settings))
 
 
-def clean_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_lines(
+    raw: DataFrame,
+    settings: Settings = DEFAULTS,
+    drop_repeats: Callable[[DataFrame], DataFrame] = lambda lines: lines.distinct(),
+) -> DataFrame:
     """Usable lines, once each, with ``is_cancellation`` and ``line_total``.
 
     Cancellations stay so that they net out of a customer's spend. Further input columns pass
-    through and count in the test for repeats.
+    through and count in the test for repeats. A table that knows earlier lines brings its own
+    ``drop_repeats``, so that one shuffle finds the repeats among the new lines and of the old.
     """
-    distinct = usable_lines(raw, settings).distinct()
+    distinct = drop_repeats(usable_lines(raw, settings))
     return distinct.withColumns({"is_cancellation": is_cancellation(), "line_total": line_total()})
 
 

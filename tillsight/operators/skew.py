@@ -15,6 +15,9 @@ from tillsight.functions.literals import Constant, is_among
 # The most rows of a few narrow columns that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# The invoice lines that one task sorts or aggregates: about a hundred megabytes of memory.
+ROWS_PER_TASK = 500_000
+
 # A customer is heavy with more than one part in this many of an average shuffle partition.
 _PARTS_PER_PARTITION = 4
 
@@ -29,6 +32,11 @@ def is_small(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def tasks_for(row_count: int) -> int:
+    """The number of tasks among which that many rows fit in memory."""
+    return -(-row_count // ROWS_PER_TASK)
+
+
 def heavy_keys(rows: DataFrame, key: str, weight: str = "1") -> list[Constant]:
     """Values of ``key`` with too many rows for one task; a row counts ``weight`` times.
 
