@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.building import line, lines_frame
+from tests.building import line, lines_frame, write_data
 from tests.measuring import measured
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
+from tillsight.plans import updates
 
 SIZE = 6000
 # Twenty customers with ten invoices of thirty products each, over ten months.
@@ -24,3 +25,11 @@ def test_a_delivery_is_shuffled_once_into_tasks_of_bounded_size(spark, output, s
     assert totals.added.read().count() == SIZE
     assert figures["shuffled"] < 1.3 * SIZE
     assert len(totals.added.stored().inputFiles()) >= SIZE / 400
+
+
+def test_the_starting_lines_are_cleaned_and_stored_with_one_shuffle(spark, tmp_path):
+    data_dir = write_data(tmp_path, invoice_lines=LINES + LINES[::100])
+    with measured(spark) as figures:
+        merged = updates.merge_feed_into_cleaned(spark, data_dir)
+    assert merged.count() == SIZE
+    assert figures["shuffled"] < 1.1 * SIZE

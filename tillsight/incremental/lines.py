@@ -52,10 +52,10 @@ class LineTable(BatchTable):
         self.key = key
         self.columns = self.schema.names[:-1]
 
-    def start(self, lines: DataFrame) -> None:
-        """Store the starting lines, unless that is done."""
+    def start(self, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Clean raw lines and store them as the starting batch, unless that is done."""
         if not self.has(STARTING_BATCH):
-            self.append(STARTING_BATCH, self._unseen(lines))
+            self.append(STARTING_BATCH, clean_lines(raw, settings, self._unseen))
 
     def absorb(self, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Clean raw lines and store the new ones as the next batch. They are shuffled once."""

@@ -50,8 +50,8 @@ def merge_feed_into_cleaned(
     schema = f"{CLEANED_LINES}, first_arrived_at timestamp_ntz"
     output = continued_output(spark, output_dir, settings, data_dir)
     table = LineTable(output, "cleaned_lines", schema)
-    ledger = clean_lines(read_ledger(spark, data_dir).select(*LINE_COLUMNS), settings)
-    table.start(ledger.withColumn("first_arrived_at", moment(None)))
+    ledger = read_ledger(spark, data_dir).select(*LINE_COLUMNS)
+    table.start(ledger.withColumn("first_arrived_at", moment(None)), settings)
     for delivery in in_order_of(read_feed(spark, data_dir), "arrived_at", batches):
         table.insert_absent(clean_lines(first_arrivals(delivery), settings))
     return table.read()
