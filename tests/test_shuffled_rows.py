@@ -3,10 +3,14 @@
 import pytest
 
 from tests.building import line, lines_frame, write_data
+from tests.comparing import tuples
 from tests.measuring import measured
+from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
 from tillsight.plans import updates
+from tillsight.sources import schemas
+from tillsight.sources.outputs import OutputFolder
 
 SIZE = 6000
 # Twenty customers with ten invoices of thirty products each, over ten months.
@@ -33,3 +37,17 @@ def test_the_starting_lines_are_cleaned_and_stored_with_one_shuffle(spark, tmp_p
         merged = updates.merge_feed_into_cleaned(spark, data_dir)
     assert merged.count() == SIZE
     assert figures["shuffled"] < 1.1 * SIZE
+
+
+@pytest.mark.parametrize(("broadcast_rows", "share"), [(1000, 0.1), (40, 0.7), (0, 1.1)])
+def test_late_lines_bring_only_their_likely_copies_into_the_shuffle(
+    spread_spark, tmp_path, monkeypatch, broadcast_rows, share
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    folder = OutputFolder(spread_spark, tmp_path)
+    table = LineTable(folder, "lines", schemas.LINES, lines_frame(spread_spark, LINES))
+    late = lines_frame(spread_spark, [*LINES[::100], LINES[0] | {"country": None}])
+    with measured(spread_spark) as figures:
+        table.insert_absent(late.withColumn("customer_id", late.customer_id.cast("int")))
+    assert tuples(table.read(), "stock_code", "country") == [("0", None)]
+    assert figures["shuffled"] < share * SIZE

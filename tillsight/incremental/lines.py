@@ -12,7 +12,7 @@ from tillsight.functions import named
 from tillsight.functions.literals import literal
 from tillsight.functions.times import month_end
 from tillsight.operators.cleaning import clean_lines
-from tillsight.operators.skew import tasks_for
+from tillsight.operators.skew import is_small, tasks_for
 from tillsight.operators.totals import ACTIVITY_KEY
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import STARTING_BATCH, BatchTable
@@ -99,9 +99,21 @@ class LineTable(BatchTable):
         return new.sortWithinPartitions("month_end", "invoice_ts")
 
     def _possible_copies(self, lines: DataFrame, spans: list[Row]) -> tuple[DataFrame, Counter]:
-        """The known lines that may equal one of ``lines``, and the rows to compare per month."""
-        known = self._known_during(spans)
-        return known, _monthly_sizes(spans + _monthly_spans(known))
+        """The known lines that may equal one of ``lines``, and the rows to compare per month.
+
+        A few late lines can span the whole history. The months with the fewest lines, as many as
+        fit a broadcast, therefore bring only known lines with the same hash as one of those.
+        """
+        spans = sorted(spans, key=lambda span: span.n_lines)
+        count = sum(map(is_small, accumulate(span.n_lines for span in spans)))
+        sparse, busy = spans[:count], spans[count:]
+        digest = F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.key])
+        wanted = lines.where(_is_during(sparse)).select(digest.alias("_digest")).distinct()
+        alike = self._known_during(sparse).join(
+            F.broadcast(wanted), digest == F.col("_digest"), "left_semi"
+        )
+        others = self._known_during(busy)
+        return alike.unionByName(others), _monthly_sizes(spans + _monthly_spans(others))
 
     def _dealt(self, lines: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
         """Give a month one ``_task``, and so one file, or as many as its size calls for.
