@@ -51,3 +51,18 @@ def test_late_lines_bring_only_their_likely_copies_into_the_shuffle(
         table.insert_absent(late.withColumn("customer_id", late.customer_id.cast("int")))
     assert tuples(table.read(), "stock_code", "country") == [("0", None)]
     assert figures["shuffled"] < share * SIZE
+
+
+def test_products_are_shuffled_once_at_the_start_and_once_per_delivery(spread_spark, tmp_path):
+    ledger = lines_frame(spread_spark, LINES)
+    values = CustomerTotals(OutputFolder(spread_spark, tmp_path), count_products=True).values
+    with measured(spread_spark) as figures:
+        values.start(ledger)
+    assert values.stored().count() == SIZE + SIZE / 30
+    assert figures["shuffled"] < 1.1 * SIZE
+
+    delivery = lines_frame(spread_spark, [*LINES[::300], line(0, "0", stock_code="new")])
+    with measured(spread_spark) as figures:
+        new = values.insert_absent(1, delivery)
+    assert tuples(new, "customer_id", "invoice", "stock_code") == [(0, None, "new")]
+    assert figures["shuffled"] < 1.1 * SIZE

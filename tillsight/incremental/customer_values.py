@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillsight.incremental.lines import absent_from
 from tillsight.incremental.sorted_tables import SortedTable
+from tillsight.operators.skew import per_customer
 from tillsight.sources.batch_tables import STARTING_BATCH
 from tillsight.sources.outputs import OutputFolder
+from tillsight.sources.scratch import workspace
 
 _KEY = ("customer_id", "invoice", "stock_code")
 
@@ -20,13 +22,22 @@ class CustomerValues(SortedTable):
 
     def start(self, lines: DataFrame) -> None:
         """Store the values of the starting lines, unless that is done."""
-        self.append(STARTING_BATCH, self._values(lines))
+        if self.has(STARTING_BATCH):
+            return
+        if self.with_products:
+            # Products are almost as many as lines, so grouping before the shuffle saves little.
+            values = per_customer(lines, self._values, in_ranges=True)
+            self.append_ranges(STARTING_BATCH, values)
+        else:
+            self.append(STARTING_BATCH, self._values(lines))
 
     def insert_absent(self, batch: int, lines: DataFrame) -> DataFrame:
         """Store as that batch, and return, the values of ``lines`` that no earlier batch has."""
         if not self.has(batch):
             new = absent_from(self._values(lines), self.touched_by(lines, before=batch), _KEY)
-            self.append(batch, new)
+            with workspace(self.folder.spark) as store:
+                # A sort reads its input twice, and the join should run only once.
+                self.append(batch, store(new))
         return self.stored([batch])
 
     def _values(self, lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tillsight.sources.scratch import cached
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose ``key``, null equal to null, is not among the ``known`` rows."""
-    known = known.selectExpr(*[f"{name} AS _known_{name}" for name in key]).distinct()
+    known = known.selectExpr(*[f"{name} AS _known_{name}" for name in key])
     same = " AND ".join(f"{name} <=> _known_{name}" for name in key)
     return rows.join(known, F.expr(same), "left_anti")
 

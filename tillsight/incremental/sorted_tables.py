@@ -10,8 +10,9 @@ from tillsight.operators.skew import broadcast_if_small
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.outputs import OutputFolder
 
-# A delivery's keys are covered by this many ranges at most.
-_RANGES = 64
+# A delivery's keys are covered by this many ranges at most. Every row that is read is tested
+# against each, so many more would cost more than they skip.
+_RANGES = 16
 
 
 class SortedTable(BatchTable):
@@ -27,6 +28,10 @@ class SortedTable(BatchTable):
     def append(self, batch: int, rows: DataFrame) -> None:
         super().append(batch, rows.orderBy(*self.order))
 
+    def append_ranges(self, batch: int, rows: DataFrame) -> None:
+        """``append`` without a shuffle, for rows whose partitions hold ranges of the key."""
+        super().append(batch, rows.sortWithinPartitions(self.order[0]))
+
     def touched_by(self, rows: DataFrame, before: int) -> DataFrame:
         """What was stored before a batch under the keys of ``rows``, which must not be null."""
         earlier = [number for number in self.batches() if number < before]

@@ -37,6 +37,16 @@ def tasks_for(row_count: int) -> int:
     return -(-row_count // ROWS_PER_TASK)
 
 
+def in_bounded_tasks(rows: DataFrame, *key: str, in_ranges: bool = False) -> DataFrame:
+    """Bring rows with equal ``key`` together, in partitions whose number follows a row count.
+
+    Partitions go by the key's hash or, with ``in_ranges``, by its order.
+    """
+    deal = rows.repartitionByRange if in_ranges else rows.repartition
+    tasks, cores = tasks_for(rows.count()), rows.sparkSession.sparkContext.defaultParallelism
+    return deal(-(-tasks // cores) * cores, *key) if tasks > 1 else deal(*key)
+
+
 def heavy_keys(rows: DataFrame, key: str, weight: str = "1") -> list[Constant]:
     """Values of ``key`` with too many rows for one task; a row counts ``weight`` times.
 
@@ -57,16 +67,17 @@ def per_customer(
     rows: DataFrame,
     work: Callable[[DataFrame], DataFrame],
     heavy_work: Callable[[DataFrame], DataFrame] | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Apply ``work``, which must treat customers independently, with a single shuffle.
 
     Heavy customers are not co-located; they go through ``heavy_work``, by default the same
-    function. Rows without a customer are left out.
+    function. Rows without a customer are left out. ``in_ranges`` gives a task neighbouring ids.
     """
     heavy = heavy_customers(rows)
     is_heavy = is_among("customer_id", heavy)
     ordinary = rows.where(f"customer_id IS NOT NULL AND NOT {is_heavy}")
-    result = work(ordinary.repartition("customer_id"))
+    result = work(in_bounded_tasks(ordinary, "customer_id", in_ranges=in_ranges))
     if heavy:
         result = result.unionByName((heavy_work or work)(rows.where(is_heavy)))
     return result
