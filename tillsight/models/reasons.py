@@ -1,24 +1,31 @@
 """Why a customer has their churn score: exact Shapley values against the typical customer.
 
-With seven features there are 128 mixtures of a customer and the typical one. The model scores them
-all where the customer's row lies, and they are summed up again before anything is shuffled.
+The log-odds are a sum over the trees' leaves, and so are their Shapley values. A leaf's part
+depends only on which of its few conditions a customer meets. It is tabulated once, and looked up
+where the customer's row lies; nothing is shuffled.
 """
 
-from math import factorial
+import re
+from collections import Counter
+from collections.abc import Sequence
+from math import comb, inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import named
 from tillsight.functions.literals import literal
+from tillsight.models.classifiers import with_probability
 from tillsight.operators.churn import FEATURES
 from tillsight.operators.statistics import describe
 
-# Log-odds are summed as whole multiples of one part in this many. The order of addition then has no
-# effect, so equal customers get equal contributions and an idle feature gets exactly 0.
-_PARTS = 10**12
+# The way to a leaf: for some features, their position and the bounds in low < value <= high.
+Conditions = tuple[tuple[int, float, float], ...]
+
+_TREE = re.compile(r" +Tree \d+ \(weight (\S+)\):\n")
+_NODE = re.compile(r"( +)(?:(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))")
 
 
 def score_reasons(customers: DataFrame, training: DataFrame, boosted: PipelineModel) -> DataFrame:
@@ -26,43 +33,87 @@ def score_reasons(customers: DataFrame, training: DataFrame, boosted: PipelineMo
 
     The typical value of a feature is its median in ``training``.
     """
-    typical = dict(describe(training, FEATURES, percents=[50]).select("measure", "p50").collect())
-    count, all_own = len(FEATURES), 2 ** len(FEATURES) - 1
-    own = ", ".join(f"double({name})" for name in FEATURES)
-    mixtures = customers.selectExpr(
-        "customer_id", f"array({own}) AS own", f"explode(sequence(0, {all_own})) AS switched"
-    ).withColumns(
-        {
-            name: F.expr(f"if(getbit(switched, {i}) = 1, own[{i}], {literal(typical[name])})")
-            for i, name in enumerate(FEATURES)
-        }
-    )
-    # MLlib's margin is half the log-odds.
-    log_odds = 2 * vector_to_array(F.col("rawPrediction"))[1]
-    scored = boosted.transform(mixtures).withColumns(
-        {"parts": F.rint(log_odds * _PARTS).cast("long"), "p": vector_to_array("probability")[1]}
-    )
-
-    # In how many orders a feature is switched after so many others.
-    ways = (factorial(others) * factorial(count - 1 - others) for others in range(count))
-    orders = f"array({', '.join(map(literal, ways))})"
-    after, before = f"{orders}[bit_count(switched) - 1]", f"{orders}[bit_count(switched)]"
-    sums = (f"sum(parts * if(getbit(switched, {i}) = 1, {after}, -{before}))" for i in range(count))
-    summed = scored.groupBy("customer_id").agg(
-        *named(
-            **{name: f"max(own[{i}])" for i, name in enumerate(FEATURES)},
-            sums=f"array({', '.join(sums)})",
-            base_log_odds=f"max(if(switched = 0, parts, NULL)) / {_PARTS}",
-            churn_probability=f"max(if(switched = {all_own}, p, NULL))",
-        )
-    )
+    medians = dict(describe(training, FEATURES, percents=[50]).select("measure", "p50").collect())
+    typical, leaves = [float(medians[name]) for name in FEATURES], _leaves(boosted)
+    base = sum(value for conditions, value in leaves.items() if all(_met(conditions, typical)))
+    scored = with_probability(customers.select("customer_id", *FEATURES), boosted)
+    scored = scored.withColumn("parts", _contributions(leaves, typical))
     reasons = (
-        f"'{name}', {name}, {literal(typical[name])}, sums[{i}] / {_PARTS * factorial(count)}"
+        f"struct(-parts[{i}] AS descending, '{name}' AS feature, double({name}) AS feature_value, "
+        f"{literal(typical[i])} AS typical_value, parts[{i}] AS contribution)"
         for i, name in enumerate(FEATURES)
     )
-    columns = ("feature", "feature_value", "typical_value", "contribution")
-    rows = summed.selectExpr("*", f"stack({count}, {', '.join(reasons)}) AS ({', '.join(columns)})")
-    rank = "row_number() OVER (PARTITION BY customer_id ORDER BY contribution DESC, feature)"
-    return rows.select(
-        "customer_id", *columns, *named(reason_rank=rank), "base_log_odds", "churn_probability"
+    ranked = f"posexplode(sort_array(array({', '.join(reasons)}))) AS (place, reason)"
+    return scored.selectExpr("customer_id", "churn_probability", ranked).selectExpr(
+        "customer_id",
+        "reason.feature",
+        "reason.feature_value",
+        "reason.typical_value",
+        "reason.contribution",
+        "place + 1 AS reason_rank",
+        f"{literal(base)} AS base_log_odds",
+        "churn_probability",
     )
+
+
+def _leaves(boosted: PipelineModel) -> Counter[Conditions]:
+    """What the trees add to the log-odds of a customer who meets each set of conditions."""
+    listing, leaves = _TREE.split(boosted.stages[-1].toDebugString), Counter()
+    for weight, tree in zip(listing[1::2], listing[2::2]):
+        bounds_at = {}
+        for node in tree.splitlines():
+            indent, feature, side, threshold, prediction = _NODE.fullmatch(node).groups()
+            bounds = bounds_at.get(len(indent), {})
+            if prediction:
+                conditions = tuple((i, *bounds[i]) for i in sorted(bounds))
+                # MLlib's margin is half the log-odds.
+                leaves[conditions] += 2 * float(weight) * float(prediction)
+            else:
+                i, cut = int(feature), float(threshold)
+                low, high = bounds.get(i, (-inf, inf))
+                narrowed = (low, min(high, cut)) if side == "<=" else (max(low, cut), high)
+                bounds_at[len(indent) + 1] = bounds | {i: narrowed}
+    return leaves
+
+
+def _met(conditions: Conditions, values: Sequence[float]) -> list[bool]:
+    return [low < values[i] <= high for i, low, high in conditions]
+
+
+def _shares(typical_meets: Sequence[bool]) -> np.ndarray:
+    """Each condition's share of a leaf's value, by the bit pattern of those a customer meets.
+
+    The leaf is reached once all features that only the customer meets are switched, and left
+    with the first of those that only the typical customer meets.
+    """
+    shares = np.zeros((len(typical_meets), 2 ** len(typical_meets)))
+    gained = [bit for bit, meets in enumerate(typical_meets) if not meets]
+    for pattern in range(shares.shape[1]):
+        if all(pattern >> bit & 1 for bit in gained):
+            lost = [bit for bit in range(len(typical_meets)) if not pattern >> bit & 1]
+            reached = 1 / comb(len(gained) + len(lost), len(lost))
+            for bit in gained:
+                shares[bit, pattern] = reached / len(gained)
+            for bit in lost:
+                shares[bit, pattern] = -reached / len(lost)
+    return shares
+
+
+def _contributions(leaves: Counter[Conditions], typical: Sequence[float]) -> Column:
+    """An array in the order of the features. Equal customers get equal sums, to the last bit."""
+    tables = [(way, value * _shares(_met(way, typical))) for way, value in leaves.items()]
+
+    @F.arrow_udf("array<double>")
+    def looked_up(*features: pa.Array) -> pa.Array:
+        own = np.array([feature.to_numpy(zero_copy_only=False) for feature in features])
+        sums = np.zeros(own.shape)
+        for conditions, table in tables:
+            pattern = np.zeros(own.shape[1], np.uint8)
+            for i, low, high in reversed(conditions):
+                pattern += pattern + ((own[i] > low) & (own[i] <= high))
+            for (i, _, _), parts in zip(conditions, table.take(pattern, axis=1)):
+                sums[i] += parts
+        offsets = np.arange(0, sums.size + 1, len(features), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, sums.T.ravel())
+
+    return looked_up(*[F.col(name).cast("double") for name in FEATURES])
