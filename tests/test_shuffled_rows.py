@@ -9,6 +9,7 @@ from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
 from tillsight.plans import updates
+from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
 
@@ -66,3 +67,11 @@ def test_products_are_shuffled_once_at_the_start_and_once_per_delivery(spread_sp
         new = values.insert_absent(1, delivery)
     assert tuples(new, "customer_id", "invoice", "stock_code") == [(0, None, "new")]
     assert figures["shuffled"] < 1.1 * SIZE
+
+
+def test_refreshed_actions_take_features_and_totals_from_one_pass_over_products(spark, tmp_path):
+    data_dir = write_data(tmp_path, invoice_lines=[*LINES, line(0, "0", 299, stock_code="0")])
+    with measured(spark) as figures:
+        actions = updates.refresh_actions_after_feed(spark, data_dir, settings=Settings(trees=1))
+    assert tuples(actions, "status") == [("unchanged",)] * 20
+    assert figures["shuffled"] < 2.5 * SIZE

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillsight.functions import named
 from tillsight.incremental.lines import absent_from
 from tillsight.incremental.sorted_tables import SortedTable
 from tillsight.operators.skew import per_customer
@@ -10,14 +11,17 @@ from tillsight.sources.outputs import OutputFolder
 from tillsight.sources.scratch import workspace
 
 _KEY = ("customer_id", "invoice", "stock_code")
+_SCHEMA = "customer_id bigint, invoice string, stock_code string, invoice_ts timestamp_ntz"
 
 
 class CustomerValues(SortedTable):
-    """A row per customer and distinct invoice or stock code, in order of customer."""
+    """A row per customer and distinct invoice or stock code, in order of customer.
+
+    ``invoice_ts`` is the time of the value's first line in the batch that brought it.
+    """
 
     def __init__(self, folder: OutputFolder, with_products: bool):
-        schema = "customer_id bigint, invoice string, stock_code string"
-        super().__init__(folder, "customer_values", schema, order=_KEY)
+        super().__init__(folder, "customer_values", _SCHEMA, order=_KEY)
         self.with_products = with_products
 
     def start(self, lines: DataFrame) -> None:
@@ -31,6 +35,11 @@ class CustomerValues(SortedTable):
         else:
             self.append(STARTING_BATCH, self._values(lines))
 
+    def starting_products(self) -> DataFrame:
+        """When each customer first had each product on one of the starting lines."""
+        values = self.folder.read_checked(self._batch_name(STARTING_BATCH), _SCHEMA)
+        return values.where("stock_code IS NOT NULL").drop("invoice")
+
     def insert_absent(self, batch: int, lines: DataFrame) -> DataFrame:
         """Store as that batch, and return, the values of ``lines`` that no earlier batch has."""
         if not self.has(batch):
@@ -43,5 +52,6 @@ class CustomerValues(SortedTable):
     def _values(self, lines: DataFrame) -> DataFrame:
         code = "stock_code" if self.with_products else "string(NULL)"
         stacked = f"stack(2, invoice, NULL, NULL, {code}) AS (invoice, stock_code)"
-        values = lines.selectExpr("customer_id", stacked)
-        return values.where("coalesce(invoice, stock_code) IS NOT NULL").distinct()
+        values = lines.selectExpr("customer_id", stacked, "invoice_ts")
+        values = values.where("coalesce(invoice, stock_code) IS NOT NULL")
+        return values.groupBy(*_KEY).agg(*named(invoice_ts="min(invoice_ts)"))

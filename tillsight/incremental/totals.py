@@ -58,6 +58,11 @@ class CustomerTotals:
             self.values.start(self.added.ledger)
             self.table.upsert(STARTING_BATCH, self._ledger_totals() if totals is None else totals)
 
+    def ledger_products(self) -> DataFrame:
+        """When each customer first had each product in the ledger; products must be counted."""
+        self.values.start(self.added.ledger)
+        return self.values.starting_products()
+
     def absorb(self, raw: DataFrame) -> None:
         """Take in a delivery of raw lines, and finish any earlier one that was interrupted."""
         self.added.absorb(raw, self.settings)

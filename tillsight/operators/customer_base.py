@@ -82,17 +82,19 @@ class TradingHistory(CustomerBase):
         lines: DataFrame,
         settings: Settings = DEFAULTS,
         all_retail: bool = False,
+        products: DataFrame | None = None,
     ):
         """``lines`` may hold repeats; they are read only if a job counts products.
 
         With ``all_retail``, an earlier job has decided the cohorts and kept only that one.
+        Pass the ``products`` if they are at hand, and the lines are not read at all.
         """
         totals = customer_totals(activity)
         if all_retail:
             totals = totals.withColumn("cohort", F.lit(RETAIL))
         super().__init__(totals, settings)
         self.activity = activity
-        self.products = first_seen(lines, "stock_code")
+        self.products = first_seen(lines, "stock_code") if products is None else products
 
     @cached_property
     def retail_activity(self) -> DataFrame:
@@ -162,10 +164,12 @@ def ledger_activity(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return per_customer(raw, lambda lines: invoice_activity(clean_lines(lines, settings)))
 
 
-def ledger_history(raw: DataFrame, settings: Settings = DEFAULTS) -> TradingHistory:
-    """The trading history of raw lines."""
+def ledger_history(
+    raw: DataFrame, settings: Settings = DEFAULTS, products: DataFrame | None = None
+) -> TradingHistory:
+    """The trading history of raw lines. Pass its ``products`` if they are at hand."""
     activity = materialize(ledger_activity(raw, settings))
-    return TradingHistory(activity, usable_lines(raw, settings), settings)
+    return TradingHistory(activity, usable_lines(raw, settings), settings, products=products)
 
 
 def retail_history(retail: DataFrame, settings: Settings = DEFAULTS) -> TradingHistory:

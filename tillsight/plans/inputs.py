@@ -52,8 +52,13 @@ def load_customers(
     return CustomerBase(load_totals(spark, data_dir, settings), settings, cohort_name)
 
 
-def load_history(spark: SparkSession, data_dir: str, settings: Settings) -> TradingHistory:
-    """The retail customers together with their past activity."""
+def load_history(
+    spark: SparkSession, data_dir: str, settings: Settings, known_products: DataFrame | None = None
+) -> TradingHistory:
+    """The retail customers together with their past activity.
+
+    ``known_products``, when each customer first had each product, spares a pass over the ledger.
+    """
     if holds_stored_lines(spark, data_dir):
         return retail_history(stored_lines(spark, data_dir), settings)
     if stages := _prepared_stages(spark, data_dir, settings):
@@ -63,7 +68,7 @@ def load_history(spark: SparkSession, data_dir: str, settings: Settings) -> Trad
 
         activity = _prepared_activity(stages, data_dir, settings)
         return TradingHistory(activity, _prepared(stages, "products", data_dir, products), settings)
-    return ledger_history(read_ledger(spark, data_dir), settings)
+    return ledger_history(read_ledger(spark, data_dir), settings, known_products)
 
 
 def summarize_lines(

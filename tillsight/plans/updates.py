@@ -199,7 +199,9 @@ class _ScoredStart:
         self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
     ):
         self.output = continued_output(spark, output_dir, settings, data_dir)
-        self._history = cache(lambda: load_history(spark, data_dir, settings))
+        self._history = cache(
+            lambda: load_history(spark, data_dir, settings, self._totals.ledger_products())
+        )
         self._feed = read_feed(spark, data_dir).select(*LINE_COLUMNS)
         ledger = read_ledger(spark, data_dir)
         self._totals = CustomerTotals(self.output, ledger, settings, count_products=True)

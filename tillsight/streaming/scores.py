@@ -116,7 +116,7 @@ def stream_churn_scores(
     ledger, model_dir = read_ledger(spark, data_dir), output.path("baseline_model")
     totals = CustomerTotals(output, ledger, settings, count_products=True)
     if not totals.is_started():
-        history = ledger_history(ledger, settings)
+        history = ledger_history(ledger, settings, totals.ledger_products())
         save_model(fit_logistic(materialize(history.training_rows), settings), model_dir)
         totals.start(history.with_products(history.everybody))
     scores = OrderScores(output, totals, load_model(model_dir))
