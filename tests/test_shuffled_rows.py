@@ -75,3 +75,11 @@ def test_refreshed_actions_take_features_and_totals_from_one_pass_over_products(
         actions = updates.refresh_actions_after_feed(spark, data_dir, settings=Settings(trees=1))
     assert tuples(actions, "status") == [("unchanged",)] * 20
     assert figures["shuffled"] < 2.5 * SIZE
+
+
+def test_rescoring_takes_features_and_totals_from_one_pass_over_products(spark, tmp_path):
+    data_dir = write_data(tmp_path, invoice_lines=[*LINES, line(0, "0", 299, stock_code="0")])
+    with measured(spark) as figures:
+        scores = updates.rescore_with_saved_model(spark, data_dir, settings=Settings(trees=1))
+    assert tuples(scores, "frequency", "n_unique_products") == [(10, 300)] * 20
+    assert figures["shuffled"] < 2.5 * SIZE
