@@ -12,6 +12,7 @@ from tillsight.plans import updates
 from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
+from tillsight.streaming.customers import AddedRevenue
 
 SIZE = 6000
 # Twenty customers with ten invoices of thirty products each, over ten months.
@@ -83,3 +84,12 @@ def test_rescoring_takes_features_and_totals_from_one_pass_over_products(spark,
         scores = updates.rescore_with_saved_model(spark, data_dir, settings=Settings(trees=1))
     assert tuples(scores, "frequency", "n_unique_products") == [(10, 300)] * 20
     assert figures["shuffled"] < 2.5 * SIZE
+
+
+def test_added_revenue_shuffles_only_the_delivery_and_its_hashes(spark, output):
+    job = AddedRevenue(output, lines_frame(spark, LINES))
+    delivery = [*LINES[::100], *[each | {"quantity": 2} for each in LINES]]
+    with measured(spark) as figures:
+        job.process(lines_frame(spark, delivery))
+    assert sum(revenue for (revenue,) in tuples(job.result(), "revenue")) == 2 * SIZE
+    assert figures["shuffled"] < 2.2 * SIZE

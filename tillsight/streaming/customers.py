@@ -9,7 +9,7 @@ from tillsight.incremental.deliveries import DEFAULT_BATCHES
 from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.job import job
-from tillsight.operators.cleaning import clean_lines, usable_lines
+from tillsight.operators.cleaning import usable_lines
 from tillsight.operators.cohorts import NO_COHORT, RETAIL, cohort
 from tillsight.operators.customer_base import CustomerBase, ledger_totals
 from tillsight.operators.rfm import with_metrics
@@ -73,7 +73,7 @@ class AddedRevenue(StreamJob):
         self.months = KeyedTable(folder, "added_revenue", _ADDED_REVENUE, ["month_end", "cohort"])
 
     def process(self, rows: DataFrame) -> None:
-        self.added.insert_absent(clean_lines(rows.select(*LINE_COLUMNS), self.settings))
+        self.added.absorb(rows.select(*LINE_COLUMNS), self.settings)
         for number in self.months.lagging_behind(self.added):
             additions = (
                 self.added.read([number])
@@ -106,7 +106,7 @@ class Winbacks(StreamJob):
 
     def process(self, rows: DataFrame) -> None:
         later = rows.where(F.col("invoice_ts") > moment(self.closed_at)).select(*LINE_COLUMNS)
-        self.lines.insert_absent(clean_lines(later, self.settings))
+        self.lines.absorb(later, self.settings)
         for number in self.returned.lagging_behind(self.lines):
             lines = self.lines.read([number])
             additions = (

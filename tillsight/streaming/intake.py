@@ -14,7 +14,7 @@ from tillsight.incremental.deliveries import DEFAULT_BATCHES
 from tillsight.incremental.lines import LineTable
 from tillsight.job import job
 from tillsight.operators.audits import BAD_PRICE, Fate, first_copy_fate, has_fate
-from tillsight.operators.cleaning import clean_lines, is_anonymous
+from tillsight.operators.cleaning import is_anonymous
 from tillsight.operators.skew import join_by_key
 from tillsight.plans.inputs import continued_output
 from tillsight.settings import DEFAULTS, Settings
@@ -58,7 +58,7 @@ class ExportIngest(StreamJob):
             rejects = join_by_key(rejects, quarantined, "file_id", "left_anti")
             self.rejects.append(self.rejects.next_batch(), rejects)
             accepted = exports.accepted_lines(checked).drop("file_id")
-            self.lines.insert_absent(clean_lines(accepted, self.settings))
+            self.lines.absorb(accepted, self.settings)
 
     def result(self) -> DataFrame:
         return self.lines.read()
@@ -80,7 +80,7 @@ class FeedCleaner(StreamJob):
         late = is_late(self.settings)
         self.late.insert_absent(rows.where(late))
         on_time = rows.where(~late).select(*schemas.LINE_COLUMNS)
-        self.lines.insert_absent(clean_lines(on_time, self.settings))
+        self.lines.absorb(on_time, self.settings)
 
     def result(self) -> DataFrame:
         return self.lines.read()
