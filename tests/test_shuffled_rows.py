@@ -8,7 +8,7 @@ from tests.measuring import measured
 from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
-from tillsight.plans import updates
+from tillsight.plans import preparation, updates
 from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
@@ -93,3 +93,9 @@ def test_added_revenue_shuffles_only_the_delivery_and_its_hashes(spark, output):
         job.process(lines_frame(spark, delivery))
     assert sum(revenue for (revenue,) in tuples(job.result(), "revenue")) == 2 * SIZE
     assert figures["shuffled"] < 2.2 * SIZE
+
+
+def test_cleaning_takes_more_tasks_for_more_lines(spark, tmp_path, small_tasks):
+    data_dir = write_data(tmp_path, invoice_lines=LINES + LINES[::100])
+    sizes = preparation.clean_transactions(spark, data_dir).rdd.glom().map(len).collect()
+    assert sum(sizes) == SIZE and max(sizes) <= 2 * 400

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillsight.job import job
 from tillsight.operators import cohorts
 from tillsight.operators.cleaning import clean_lines, usable_lines
-from tillsight.operators.totals import return_rates
+from tillsight.operators.skew import in_bounded_tasks
+from tillsight.operators.totals import ACTIVITY_KEY, return_rates
 from tillsight.plans.inputs import COHORT_LINES, load_totals
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.ledger import read_ledger
@@ -36,7 +37,8 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each priced product line of a known customer once, and flag cancellations."""
-    return clean_lines(read_ledger(spark, data_dir), settings)
+    # Few lines repeat, so looking for repeats before the shuffle would hold whole files in memory.
+    return clean_lines(in_bounded_tasks(read_ledger(spark, data_dir), *ACTIVITY_KEY), settings)
 
 
 @job
