@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashes_untouched, documents, odd_rows, prose
+from tests.measuring import measured
 from tillsight.llm import jobs
 from tillsight.llm.repeats import LINES, PARAGRAPHS, Units, remove_repeats
 
@@ -96,3 +97,16 @@ def test_the_job_accounts_for_every_character(spark, small_dir):
     rows = cut.join(sizes, "doc_id").collect()
     assert len(rows) == sizes.count() and any(row.removed_chars for row in rows)
     assert all(len(row.text) + row.removed_chars == row.n_chars for row in rows)
+
+
+def test_rare_lines_are_shuffled_once_and_cut_like_frequent_ones(big_spark):
+    random = Random(11)
+    own = ["".join(f"{prose(random, 8)}\n" for _ in range(50)) for _ in range(40)]
+    rows = [(number, text + "Read on\n" * 6) for number, text in enumerate(own)]
+    rows.append((40, own[7] + "Farewell"))
+    with measured(big_spark) as figures:
+        found = remove_repeats(documents(big_spark, rows), Units((LINES,), 1, None)).collect()
+    found.sort(key=lambda row: row.doc_id)
+    assert [row.text for row in found] == [own[0] + "Read on\n", *own[1:], "Farewell"]
+    assert [row.removed[0].first_id for row in found] == [0] * 40 + [7]
+    assert figures["shuffled"] < 1.7 * 40 * 56

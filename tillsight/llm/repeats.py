@@ -11,14 +11,15 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import named
+from tillsight.functions.literals import is_among
 from tillsight.llm.batches import text_batches
 from tillsight.llm.documents import beside_rows, document_key, unwrapped, whole_text
 from tillsight.llm.passages import plain_form, segments, windows
-from tillsight.operators.skew import join_by_shuffle
+from tillsight.operators.skew import heavy_keys, join_by_shuffle
 from tillsight.sources.scratch import Store, materialize, workspace
 
 # Patterns for a unit with the separator that follows it.
@@ -28,8 +29,12 @@ SENTENCES = r"(?:[^.!?\n]+|[.!?](?! ))+(?:[.!?] +)?"
 
 # text_start and text_end are null unless only white space lies between the unit and that edge.
 _UNIT_FIELDS = ("level", "number", "start", "end", "text_start", "text_end", "n_words", "digest")
+_PLACE = ("rank", "id", "content", "start")
 _SPAN_FIELDS = ("key", "start", "end", "first_id")
 
+# Frequent digests are found by counting rows per hash bucket, which shuffles next to nothing.
+_BUCKETS_PER_PARTITION = 64
+
 
 @dataclass(frozen=True)
 class Units:
@@ -128,13 +133,38 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def _later(occurrences: DataFrame, store: Store) -> DataFrame:
-    """All but the earliest occurrence of each digest, with their ``key`` and its ``first_id``."""
-    place = F.struct("rank", "id", "content", "start")
+    """All but the earliest occurrence of each digest, with their ``key`` and its ``first_id``.
+
+    One shuffle and one sort rank the occurrences. Only the buckets of digests that are too
+    frequent for one task are aggregated and joined back instead, which spreads them.
+    """
+    partitions = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    rows = occurrences.withColumn("bucket", bucket)
+    crowded = heavy_keys(rows, "bucket")
+    is_crowded = F.expr(is_among("bucket", crowded))
+    later = _later_by_rank(rows.where(~is_crowded))
+    if crowded:
+        later = later.unionByName(_later_by_join(store(rows.where(is_crowded)), store))
+    later = later.withColumn("key", F.struct("id", "content"))
+    return later.drop("id", "content", "rank", "digest", "bucket")
+
+
+def _later_by_rank(occurrences: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("digest").orderBy(*_PLACE)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = occurrences.withColumns(
+        {"turn": F.rank().over(so_far), "first_id": F.first("id").over(so_far)}
+    )
+    return ranked.where("turn > 1").drop("turn")
+
+
+def _later_by_join(occurrences: DataFrame, store: Store) -> DataFrame:
+    place = F.struct(*_PLACE)
     firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     later = join_by_shuffle(occurrences, store(firsts.where("n > 1")), "digest", counted="n")
-    later = later.where(place > F.col("first"))
-    later = later.selectExpr("*", "struct(id, content) AS key", "first.id AS first_id")
-    return later.drop("id", "content", "rank", "digest", "first", "n")
+    later = later.where(place > F.col("first")).withColumn("first_id", F.col("first.id"))
+    return later.drop("first", "n")
 
 
 def _repeated_runs(texts: DataFrame, units: Units, keep: Store) -> DataFrame:
