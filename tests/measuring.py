@@ -19,8 +19,13 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for number in {number for job in jobs for number in job.stageIds}:
+    tracker, stages = context.statusTracker(), set()
+    for job in core.statusTracker().getJobIdsForTag(tag):
+        # A long session forgets skipped stages first. None that ran may be missing.
+        kept = list(filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        assert len(kept) >= core.statusStore().job(job).numCompletedStages()
+        stages.update(kept)
+    for number in stages:
         stage = core.statusStore().lastStageAttempt(number)
         figures["shuffled"] += stage.shuffleWriteRecords()
         if stage.shuffleReadRecords():
