@@ -99,3 +99,16 @@ def test_cleaning_takes_more_tasks_for_more_lines(spark, tmp_path, small_tasks):
     data_dir = write_data(tmp_path, invoice_lines=LINES + LINES[::100])
     sizes = preparation.clean_transactions(spark, data_dir).rdd.glom().map(len).collect()
     assert sum(sizes) == SIZE and max(sizes) <= 2 * 400
+
+
+def test_a_delivery_for_many_customers_shuffles_their_products_once(
+    spread_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    values = CustomerTotals(OutputFolder(spread_spark, tmp_path), count_products=True).values
+    values.start(lines_frame(spread_spark, LINES))
+    delivery = lines_frame(spread_spark, [*LINES[::400], line(0, "0", stock_code="900")])
+    with measured(spread_spark) as figures:
+        new = values.insert_absent(1, delivery)
+    assert tuples(new, "customer_id", "invoice", "stock_code") == [(0, None, "900")]
+    assert figures["shuffled"] < 1.1 * SIZE

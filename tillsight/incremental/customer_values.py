@@ -43,7 +43,8 @@ class CustomerValues(SortedTable):
     def insert_absent(self, batch: int, lines: DataFrame) -> DataFrame:
         """Store as that batch, and return, the values of ``lines`` that no earlier batch has."""
         if not self.has(batch):
-            new = absent_from(self._values(lines), self.touched_by(lines, before=batch), _KEY)
+            known = self.touched_by(lines, before=batch, exactly=False)
+            new = absent_from(self._values(lines), known, _KEY)
             with workspace(self.folder.spark) as store:
                 # A sort reads its input twice, and the join should run only once.
                 self.append(batch, store(new))

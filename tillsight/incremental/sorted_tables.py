@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import named
 from tillsight.functions.literals import literal
-from tillsight.operators.skew import broadcast_if_small
+from tillsight.operators.skew import is_small
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.outputs import OutputFolder
 
@@ -32,15 +33,20 @@ class SortedTable(BatchTable):
         """``append`` without a shuffle, for rows whose partitions hold ranges of the key."""
         super().append(batch, rows.sortWithinPartitions(self.order[0]))
 
-    def touched_by(self, rows: DataFrame, before: int) -> DataFrame:
-        """What was stored before a batch under the keys of ``rows``, which must not be null."""
+    def touched_by(self, rows: DataFrame, before: int, exactly: bool = True) -> DataFrame:
+        """What was stored before a batch under the keys of ``rows``, which must not be null.
+
+        Without ``exactly``, rows of other keys stay if it would take a shuffle to remove them.
+        """
         earlier = [number for number in self.batches() if number < before]
         if not earlier:
             return self.stored([])
         key = self.order[0]
         keys = rows.select(key).distinct()
         ranges = keys.repartitionByRange(_RANGES, key).groupBy(F.spark_partition_id())
-        ranges = ranges.agg(F.min(key), F.max(key)).collect()
-        touched = (f"{key} BETWEEN {literal(low)} AND {literal(high)}" for _, low, high in ranges)
+        ranges = ranges.agg(*named(low=f"min({key})", high=f"max({key})", n="count(*)")).collect()
+        touched = (f"{key} BETWEEN {literal(r.low)} AND {literal(r.high)}" for r in ranges)
         nearby = self.stored(earlier).where(" OR ".join(touched) or "false")
-        return nearby.join(broadcast_if_small(keys), key, "left_semi")
+        if is_small(sum(r.n for r in ranges)):
+            return nearby.join(F.broadcast(keys), key, "left_semi")
+        return nearby.join(keys, key, "left_semi") if exactly else nearby
