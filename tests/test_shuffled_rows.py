@@ -8,7 +8,7 @@ from tests.measuring import measured
 from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
-from tillsight.plans import preparation, updates
+from tillsight.plans import preparation, refresh, updates
 from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
@@ -112,3 +112,18 @@ def test_a_delivery_for_many_customers_shuffles_their_products_once(
         new = values.insert_absent(1, delivery)
     assert tuples(new, "customer_id", "invoice", "stock_code") == [(0, None, "900")]
     assert figures["shuffled"] < 1.1 * SIZE
+
+
+@pytest.fixture
+def short_invoices_dir(tmp_path):
+    """An invoice per line, and six customers who come back on the last day."""
+    lines = [each | {"invoice": str(n)} for n, each in enumerate(LINES)]
+    return write_data(tmp_path, invoice_lines=lines + [line(n, "last", 299) for n in range(6)])
+
+
+def test_stored_lines_are_shuffled_once_for_all_five_analyses(spark, short_invoices_dir):
+    with measured(spark) as figures:
+        joined = refresh.analyse_stored_lines(spark, short_invoices_dir, settings=Settings(trees=1))
+    expected = [(300, None)] * 6 + [(300, 300)] * 8 + [(301, 300)] * 6
+    assert tuples(joined, "frequency", "training_products") == expected
+    assert figures["shuffled"] < 2.2 * SIZE

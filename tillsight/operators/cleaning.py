@@ -3,11 +3,12 @@
 Text is compared exactly throughout: ``m`` and ``POST `` are products, ``c123`` is a purchase.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import quoted
 from tillsight.functions.literals import is_among
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.ledger import require_columns
@@ -64,6 +65,27 @@ def clean_lines(
     return distinct.withColumns({"is_cancellation": is_cancellation(), "line_total": line_total()})
 
 
+def with_place(lines: DataFrame, within: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
+    """Number a customer's lines that agree ``within`` one or two columns by time, as ``_place``.
+
+    Lines that tie share a ``_rank``. The sort leads with one number made of the customer and those
+    columns, so it rarely compares texts and leaves a customer's lines side by side.
+    """
+    lead = "bigint(customer_id)"
+    for name in within:
+        lead = f"shiftleft({lead}, 16) | (hash({name}) & 65535)"
+    group = Window.partitionBy("_lead", "customer_id", *within)
+    in_order = group.orderBy(F.asc_nulls_last("invoice_ts"), *quoted(tie_break))
+    numbers = {"_place": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
+    return lines.withColumn("_lead", F.expr(lead)).withColumns(numbers).drop("_lead")
+
+
+def distinct_with_place(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """``with_place`` that drops repeats in the same sort: ordered by all columns, only they tie."""
+    others = [name for name in lines.columns if name not in ("customer_id", "invoice_ts", *within)]
+    return with_place(lines, within, others).where("_place = _rank").drop("_rank")
+
+
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Each distinct line of a feed, with the time of its earliest copy as ``first_arrived_at``."""
     return feed.groupBy(*LINE_COLUMNS).agg(F.min("arrived_at").alias("first_arrived_at"))

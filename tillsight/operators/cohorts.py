@@ -5,15 +5,13 @@ apart. A negative net spend means that the purchases behind a refund predate the
 customers are excluded unless they buy in bulk.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import quoted
 from tillsight.functions.literals import literal
 from tillsight.functions.numbers import ratio
-from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.cleaning import clean_lines, distinct_with_place
 from tillsight.operators.skew import per_customer
 from tillsight.operators.spines import fill_labels
 from tillsight.operators.statistics import describe
@@ -66,17 +64,22 @@ def cohort_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cleaned lines with their customer's ``cohort``.
 
     The lines are shuffled once: deduplication, totals and the join back all use that layout. Only
-    the cohorts of heavy customers, whose number is bounded, are broadcast.
+    the cohorts of heavy customers, whose number is bounded, are broadcast. The other customers'
+    lines come out by customer and invoice, which makes them cheaper to total, store and read.
     """
 
-    def label(lines: DataFrame, join_hint: str) -> DataFrame:
-        cleaned = clean_lines(lines, settings)
+    def once_by_invoice(lines: DataFrame) -> DataFrame:
+        return distinct_with_place(lines, ["invoice", "stock_code"]).drop("_place")
+
+    def label(cleaned: DataFrame, join_hint: str) -> DataFrame:
         cohorts = line_totals(cleaned).select("customer_id", cohort(settings).alias("cohort"))
         labelled = cleaned.join(cohorts.hint(join_hint), "customer_id")
         return labelled.select(*quoted(cleaned.columns), "cohort")
 
     return per_customer(
-        raw, partial(label, join_hint="shuffle_hash"), partial(label, join_hint="broadcast")
+        raw,
+        lambda lines: label(clean_lines(lines, settings, once_by_invoice), "shuffle_hash"),
+        lambda lines: label(clean_lines(lines, settings), "broadcast"),
     )
 
 

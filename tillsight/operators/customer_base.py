@@ -10,8 +10,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import total
 from tillsight.functions.times import days, moment
 from tillsight.operators import churn, rfm
+from tillsight.operators.bookings import (
+    NEW_PRODUCTS,
+    line_bookings,
+    plain_activity,
+)
 from tillsight.operators.cleaning import clean_lines, usable_lines
 from tillsight.operators.cohorts import RETAIL, cohort
 from tillsight.operators.lifetime_value import with_lifetime_value
@@ -88,13 +94,19 @@ class TradingHistory(CustomerBase):
 
         With ``all_retail``, an earlier job has decided the cohorts and kept only that one.
         Pass the ``products`` if they are at hand, and the lines are not read at all.
+        If ``activity`` holds bookings, totals and product counts are sums over those.
         """
         totals = customer_totals(activity)
         if all_retail:
             totals = totals.withColumn("cohort", F.lit(RETAIL))
         super().__init__(totals, settings)
-        self.activity = activity
+        self._booked = activity
+        self.activity = plain_activity(activity)
         self.products = first_seen(lines, "stock_code") if products is None else products
+        if products is None and NEW_PRODUCTS in activity.columns:
+            self._new_products = activity
+        else:
+            self._new_products = self.products.withColumn(NEW_PRODUCTS, F.lit(1))
 
     @cached_property
     def retail_activity(self) -> DataFrame:
@@ -104,7 +116,7 @@ class TradingHistory(CustomerBase):
     @cached_property
     def holdout(self) -> DataFrame:
         """Totals at the cutoff, with ``is_churned`` and ``outcome_spend`` from after it."""
-        return materialize(churn.totals_at_cutoff(self.activity, self.members, self.cutoff))
+        return materialize(churn.totals_at_cutoff(self._booked, self.members, self.cutoff))
 
     @cached_property
     def segmented_at_cutoff(self) -> DataFrame:
@@ -116,16 +128,16 @@ class TradingHistory(CustomerBase):
     @cached_property
     def product_counts(self) -> DataFrame:
         """Each customer's distinct products by now and by the cutoff, from one pass."""
-        counts = self.products.groupBy("customer_id").agg(
-            F.count("*").alias("by_now"),
-            F.count_if(F.col("invoice_ts") <= self.cutoff).alias("by_cutoff"),
+        counts = self._new_products.groupBy("customer_id").agg(
+            total(NEW_PRODUCTS).alias("by_now"),
+            total(NEW_PRODUCTS, F.col("invoice_ts") <= self.cutoff).alias("by_cutoff"),
         )
         return materialize(counts)
 
     @cached_property
     def training_rows(self) -> DataFrame:
         """Features at the cutoff and the churn label, for customers seen by then."""
-        totals = churn.totals_at_cutoff(self.activity, self.members, self.cutoff)
+        totals = churn.totals_at_cutoff(self._booked, self.members, self.cutoff)
         featured = churn.with_features(self.with_products(totals, "by_cutoff"), self.cutoff)
         return featured.select("customer_id", *churn.FEATURES, churn.LABEL)
 
@@ -174,4 +186,4 @@ def ledger_history(
 
 def retail_history(retail: DataFrame, settings: Settings = DEFAULTS) -> TradingHistory:
     """The trading history of lines that are cleaned and known to be retail."""
-    return TradingHistory(materialize(invoice_activity(retail)), retail, settings, all_retail=True)
+    return TradingHistory(materialize(line_bookings(retail)), retail, settings, all_retail=True)

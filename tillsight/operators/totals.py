@@ -17,28 +17,37 @@ from tillsight.sources.schemas import MONEY
 
 AMOUNTS = ("n_lines", "net_quantity", "net_spend")
 ACTIVITY_KEY = ("customer_id", "invoice", "invoice_ts")
+OPENS_INVOICE = "opens_invoice"
 
 
-def line_activity(cleaned: DataFrame) -> DataFrame:
+def line_activity(cleaned: DataFrame, *further: str) -> DataFrame:
     """Cleaned lines in the shape of activity, one row each. Missing amounts count as 0."""
     return cleaned.selectExpr(
         *ACTIVITY_KEY,
         "1 AS n_lines",
         "coalesce(quantity, 0) AS net_quantity",
         f"CAST(coalesce(line_total, 0) AS {MONEY}) AS net_spend",
+        *further,
     )
 
 
-def invoice_activity(cleaned: DataFrame) -> DataFrame:
+def invoice_activity(cleaned: DataFrame, *further: str) -> DataFrame:
     """Activity summed per customer, invoice and time: far fewer and narrower rows than lines."""
-    return line_activity(cleaned).groupBy(*ACTIVITY_KEY).agg(*sums(*AMOUNTS))
+    return line_activity(cleaned, *further).groupBy(*ACTIVITY_KEY).agg(*sums(*AMOUNTS, *further))
 
 
 def customer_totals(activity: DataFrame) -> DataFrame:
-    """Totals per customer. Grouping by invoice first turns distinct counts into plain counts."""
-    invoices = activity.groupBy("customer_id", "invoice").agg(
-        *named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)"), *sums(*AMOUNTS)
-    )
+    """Totals per customer. Grouping by invoice first turns distinct counts into plain counts.
+
+    Activity that marks the first row of each invoice with ``opens_invoice`` is spared that shuffle.
+    """
+    if OPENS_INVOICE in activity.columns:
+        time, opened = F.col("invoice_ts"), F.when(F.col(OPENS_INVOICE), F.col("invoice"))
+        invoices = activity.withColumns({"first_ts": time, "last_ts": time, "invoice": opened})
+    else:
+        invoices = activity.groupBy("customer_id", "invoice").agg(
+            *named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)"), *sums(*AMOUNTS)
+        )
     return invoices.groupBy("customer_id").agg(
         *named(first_ts="min(first_ts)", last_ts="max(last_ts)", n_invoices="count(invoice)"),
         F.count_if(is_cancellation()).alias("n_cancelled"),
