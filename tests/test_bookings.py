@@ -8,7 +8,7 @@ from tests.building import line, lines_frame
 from tests.comparing import assert_same_rows
 from tillsight.operators import skew
 from tillsight.operators.cleaning import clean_lines
-from tillsight.operators.customer_base import TradingHistory, retail_history
+from tillsight.operators.customer_base import TradingHistory, ledger_history, retail_history
 from tillsight.operators.totals import invoice_activity
 
 
@@ -41,3 +41,7 @@ def assert_equals_counting(history: TradingHistory, cleaned, all_retail: bool) -
 def test_the_bookings_of_cleaned_lines_count_each_invoice_and_product_once(raw):
     cleaned = clean_lines(raw)
     assert_equals_counting(retail_history(cleaned), cleaned, all_retail=True)
+
+
+def test_the_bookings_of_raw_lines_drop_only_exact_repeats(raw):
+    assert_equals_counting(ledger_history(raw), clean_lines(raw), all_retail=False)

@@ -9,6 +9,7 @@ from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
 from tillsight.plans import preparation, refresh, updates
+from tillsight.plans.churn_models import boosted_holdout_scores
 from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
@@ -127,3 +128,10 @@ def test_stored_lines_are_shuffled_once_for_all_five_analyses(spark, short_invoi
     expected = [(300, None)] * 6 + [(300, 300)] * 8 + [(301, 300)] * 6
     assert tuples(joined, "frequency", "training_products") == expected
     assert figures["shuffled"] < 2.2 * SIZE
+
+
+def test_holdout_scores_take_one_shuffle_of_the_lines(spark, short_invoices_dir):
+    with measured(spark) as figures:
+        scores = boosted_holdout_scores(spark, short_invoices_dir, settings=Settings(trees=1))
+    assert tuples(scores, "customer_id", "is_churned") == [(n, int(n >= 6)) for n in range(14)]
+    assert figures["shuffled"] < 1.1 * SIZE

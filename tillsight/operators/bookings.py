@@ -5,18 +5,31 @@ invoice, and ``new_products`` counts the products that they had there for the fi
 found while a customer's lines lie in one task anyway, so no line or invoice is shuffled again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import with_place
+from tillsight.operators.cleaning import clean_lines, distinct_with_place, usable_lines, with_place
 from tillsight.operators.skew import per_customer
 from tillsight.operators.totals import OPENS_INVOICE, first_seen, invoice_activity
+from tillsight.settings import DEFAULTS, Settings
 
 NEW_PRODUCTS = "new_products"
 
 _PRODUCT = ("stock_code",)
 
 
+def ledger_bookings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean raw lines and sum them into bookings, with one shuffle."""
+    drop_repeats = partial(distinct_with_place, within=_PRODUCT)
+    return per_customer(
+        raw,
+        lambda lines: _gathered(clean_lines(lines, settings, drop_repeats)),
+        lambda lines: _spread(clean_lines(lines, settings), usable_lines(lines, settings)),
+    )
+
+
 def line_bookings(cleaned: DataFrame) -> DataFrame:
     """Sum cleaned lines into bookings, with one shuffle."""
     return per_customer(

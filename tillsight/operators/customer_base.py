@@ -15,6 +15,7 @@ from tillsight.functions.times import days, moment
 from tillsight.operators import churn, rfm
 from tillsight.operators.bookings import (
     NEW_PRODUCTS,
+    ledger_bookings,
     line_bookings,
     plain_activity,
 )
@@ -180,8 +181,8 @@ def ledger_history(
     raw: DataFrame, settings: Settings = DEFAULTS, products: DataFrame | None = None
 ) -> TradingHistory:
     """The trading history of raw lines. Pass its ``products`` if they are at hand."""
-    activity = materialize(ledger_activity(raw, settings))
-    return TradingHistory(activity, usable_lines(raw, settings), settings, products=products)
+    bookings = materialize(ledger_bookings(raw, settings))
+    return TradingHistory(bookings, usable_lines(raw, settings), settings, products=products)
 
 
 def retail_history(retail: DataFrame, settings: Settings = DEFAULTS) -> TradingHistory:
