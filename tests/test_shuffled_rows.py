@@ -9,7 +9,7 @@ from tillsight.incremental.lines import LineTable
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.operators import skew
 from tillsight.plans import preparation, refresh, updates
-from tillsight.plans.churn_models import boosted_holdout_scores
+from tillsight.plans.churn_models import boosted_holdout_scores, compare_churn_models
 from tillsight.settings import Settings
 from tillsight.sources import schemas
 from tillsight.sources.outputs import OutputFolder
@@ -135,3 +135,10 @@ def test_holdout_scores_take_one_shuffle_of_the_lines(spark, short_invoices_dir)
         scores = boosted_holdout_scores(spark, short_invoices_dir, settings=Settings(trees=1))
     assert tuples(scores, "customer_id", "is_churned") == [(n, int(n >= 6)) for n in range(14)]
     assert figures["shuffled"] < 1.1 * SIZE
+
+
+def test_the_model_comparison_takes_one_shuffle_of_the_lines(spark, short_invoices_dir):
+    with measured(spark) as figures:
+        report = compare_churn_models(spark, short_invoices_dir, settings=Settings(trees=1))
+    assert tuples(report, "n_train", "n_test") == [(11, 3)] * 2
+    assert figures["shuffled"] < 1.1 * SIZE
