@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.errors import UntrainableError
 from tillsight.functions.literals import literal
 from tillsight.models.layout import arranged_for_fitting
+from tillsight.models.lookalikes import merge_lookalikes
 from tillsight.operators.churn import FEATURES, LABEL
 from tillsight.operators.statistics import scales, standardized
 from tillsight.settings import DEFAULTS, Settings
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 LOGISTIC, BOOSTED_TREES = "logistic", "boosted_trees"
 
+# With fewer customers, the passes of boosting cost little more than it takes to start their tasks.
+MERGE_FROM_CUSTOMERS = 200_000
+
 _LOGISTIC_ITERATIONS = 1000
 _LOGISTIC_TOLERANCE = 1e-12
 
@@ -56,7 +60,12 @@ def fit_boosted_trees(training: DataFrame, settings: Settings = DEFAULTS) -> Pip
         minInstancesPerNode=settings.min_leaf_customers,
         seed=settings.seed,
     )
-    model = _fit(trees, training, _trainable_size(training), settings)
+    size = _trainable_size(training)
+    if size < MERGE_FROM_CUSTOMERS:
+        model = _fit(trees, training, size, settings)
+    else:
+        trees, vectors = merge_lookalikes(trees, training, size, settings)
+        model = PipelineModel([_assembler(), trees.fit(vectors)])
     if model.stages[-1].totalNumNodes == settings.trees:
         log.warning("No tree could split, so all risks are equal; try a lower min_leaf_customers")
     return model
@@ -139,9 +148,13 @@ def _trainable_size(training: DataFrame) -> int:
     return size
 
 
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+
+
 def _fit(
     classifier: Estimator, training: DataFrame, size: int, settings: Settings
 ) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    assembler = _assembler()
     vectors = assembler.transform(training).select("customer_id", "features", LABEL)
     return PipelineModel([assembler, classifier.fit(arranged_for_fitting(vectors, size, settings))])

@@ -12,13 +12,17 @@ from tillsight.sources.scratch import checkpointed
 _ROWS_PER_SQUARED_PARTITION = 2_000
 
 
+def partitions_for(row_count: int) -> int:
+    """The number of partitions in which that many rows are fitted, unless it is set."""
+    return max(2, math.ceil(math.sqrt(row_count / _ROWS_PER_SQUARED_PARTITION)))
+
+
 def arranged_for_fitting(customers: DataFrame, row_count: int, settings: Settings) -> DataFrame:
     """The rows in partitions and an order that depend on the customers alone.
 
     MLlib seeds its sampling per partition, so a seed repeats a fit only on the same arrangement.
     A checkpoint keeps that arrangement, and spares hundreds of passes the plan behind the rows.
     """
-    by_size = max(2, math.ceil(math.sqrt(row_count / _ROWS_PER_SQUARED_PARTITION)))
-    partitions = settings.fit_partitions or by_size
+    partitions = settings.fit_partitions or partitions_for(row_count)
     ordered = customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     return checkpointed(ordered)
